@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -111,6 +112,12 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def side_by_side(check: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Run many small Spark checks at once, as each alone leaves most cores idle. Each outcome is kept apart."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """ROC-AUC by its definition: the share of positive-negative pairs in the right order, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)

@@ -213,26 +213,17 @@ class BoostedTrees(_TreeEnsemble):
         )
 
 
-# Two settings from each tree family's space, for runs that should take seconds rather than hours.
-SHORT_FOREST_SEARCH = Forest(
-    grid(
-        {
-            "n_estimators": [50],
-            "max_depth": [5, 10],
-            "min_samples_split": [2],
-            "min_samples_leaf": [2],
-            "max_features": ["sqrt"],
-        }
-    )
-)
-SHORT_BOOSTING_SEARCH = BoostedTrees(
-    grid(
-        {
-            "n_estimators": [50],
-            "max_depth": [3],
-            "learning_rate": [0.05, 0.1],
-            "subsample": [0.7],
-            "colsample_bytree": [0.9],
-        }
-    )
+def _by_name(*families: Family) -> dict[str, Family]:
+    return {family.name: family for family in families}
+
+
+FULL_SEARCH = _by_name(Logistic(), Forest(), BoostedTrees())
+
+# Two settings from each tree family's space, for a run that should take a minute rather than hours.
+_SMALL_FOREST = {"n_estimators": 50, "min_samples_split": 2, "min_samples_leaf": 2, "max_features": "sqrt"}
+_SMALL_BOOSTING = {"n_estimators": 50, "max_depth": 3, "subsample": 0.7, "colsample_bytree": 0.9}
+SHORT_SEARCH = _by_name(
+    Logistic(),
+    Forest([_SMALL_FOREST | {"max_depth": depth} for depth in (5, 10)]),
+    BoostedTrees([_SMALL_BOOSTING | {"learning_rate": rate} for rate in (0.05, 0.1)]),
 )

@@ -58,7 +58,9 @@ def mix_drift(history: DataFrame, batch: DataFrame, features: Sequence[str]) ->
 def _compare_shares(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Compare each category's share of the rows marked `_is_first` with its share of the other rows."""
     values = melt(df, {name: f"string({quote(name)})" for name in features}, ("feature", "category"), ["_is_first"])
-    counts = aggregate(values, ["feature", "category"], n_first="count_if(_is_first)", n_second="count_if(NOT _is_first)")
+    # Both uses of `counts` share one scan and shuffle. With `count_if`, Spark would not see that they are equal.
+    n_first = "sum(int(_is_first))"
+    counts = aggregate(values, ["feature", "category"], n_first=n_first, n_second=f"count(*) - {n_first}")
     totals = aggregate(counts, ["feature"], total_first="sum(n_first)", total_second="sum(n_second)")
     p, q = (clip(ratio(f"n_{side}", f"total_{side}"), SHARE_MARGIN, 1 - SHARE_MARGIN) for side in ("first", "second"))
     # `totals` has one row per feature.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from txrisk import defaults
 from txrisk.frames import aggregate, small_table, union_tagged
-from txrisk.learning.families import LOGISTIC_SPACE, BoostedTrees, Family, Forest, Logistic, Trial
+from txrisk.learning.families import FULL_SEARCH, LOGISTIC_SPACE, Family, Trial
 from txrisk.learning.logistic import Fit, fit_logistic, require_both_classes
 from txrisk.operators.quality import check_structure
 from txrisk.operators.sampling import SPLIT
@@ -61,7 +61,7 @@ def train_family(data: TrainingData, family: Family, output: str) -> Tuned:
 def train_and_select(
     ledger: DataFrame,
     output: str,
-    families: Sequence[Family] = (Logistic(), Forest(), BoostedTrees()),
+    families: Sequence[Family] = tuple(FULL_SEARCH.values()),
     features: Sequence[str] = MODEL_FEATURES,
     seed: int = defaults.SEED,
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.functions.sql import literal
-from txrisk.learning.families import SHORT_BOOSTING_SEARCH, SHORT_FOREST_SEARCH, Family, Logistic
+from txrisk.learning.families import SHORT_SEARCH, Family
 from txrisk.operators.labels import with_verdicts
 from txrisk.operators.metrics import THRESHOLD_METRICS
 from txrisk.operators.rfm import rfm_figures
@@ -43,17 +43,17 @@ def logistic_fit_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return path.selectExpr("int(round(log10(c))) AS c_exponent", "* EXCEPT (c)")
 
 
-def train_logistic(spark: SparkSession, data_dir: str, family: Family = Logistic()) -> DataFrame:
+def train_logistic(spark: SparkSession, data_dir: str, family: Family = SHORT_SEARCH["logistic_regression"]) -> DataFrame:
     """All labelled cases scored by the cross-validated best L2 logistic model."""
     return _tune_and_score(spark, data_dir, family)
 
 
-def train_forest(spark: SparkSession, data_dir: str, family: Family = SHORT_FOREST_SEARCH) -> DataFrame:
+def train_forest(spark: SparkSession, data_dir: str, family: Family = SHORT_SEARCH["random_forest"]) -> DataFrame:
     """All labelled cases scored by the cross-validated best random forest."""
     return _tune_and_score(spark, data_dir, family)
 
 
-def train_boosted(spark: SparkSession, data_dir: str, family: Family = SHORT_BOOSTING_SEARCH) -> DataFrame:
+def train_boosted(spark: SparkSession, data_dir: str, family: Family = SHORT_SEARCH["boosted_trees"]) -> DataFrame:
     """All labelled cases scored by the cross-validated best boosted trees."""
     return _tune_and_score(spark, data_dir, family)
 
@@ -74,7 +74,7 @@ def _tune_and_score(spark: SparkSession, data_dir: str, family: Family) -> DataF
 def train_and_select_model(
     spark: SparkSession,
     data_dir: str,
-    families: Sequence[Family] = (Logistic(), SHORT_FOREST_SEARCH, SHORT_BOOSTING_SEARCH),
+    families: Sequence[Family] = tuple(SHORT_SEARCH.values()),
 ) -> DataFrame:
     """Three tuned model families compared on the proxy-labelled ledger; the best is saved."""
     comparison = train_and_select(read_table(spark, data_dir, "ledger"), new_work_folder(spark, "training"), families)

@@ -16,7 +16,7 @@ def build_session(app_name: str = "txrisk", settings: dict[str, str] | None = No
     """Start or join a session. The master and sizes come from `spark-submit` or from `settings`."""
     own = {
         "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     return SparkSession.builder.appName(app_name).config(map=own | (settings or {})).getOrCreate()
