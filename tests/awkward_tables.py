@@ -15,9 +15,11 @@ from txrisk.schema import FEED_SCHEMA, LEDGER_SCHEMA, MODEL_FEATURES, REQUEST_SC
 # A clock reading that does not exist in the session zone of the tests.
 SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30)
 
-_TEXTS = ["web", "Web", " web", "", "Other", "nan", "café", "café", "it's", 'a,"b"', "${x}\\", "a.b`c", None]
-_TEXTS += ["\U0001f600", "～"]
-_NUMBER_FIELDS = ["12", " 7 ", "-3.5", "+.5", "2.5e3", "1.0", "1e999", '"1,250.00"', "--3", "1d", "NA", '"N/A"', "", "inf"]
+_TEXTS = ["web", "Web", " web", "", "Other", "nan", "caf\xe9", "cafe\N{COMBINING ACUTE ACCENT}", "it's", 'a,"b"']
+_TEXTS += ["${x}\\", "a.b`c", None, "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
+_NUMBER_FIELDS = ["12", " 7 ", "-3.5", "+.5", "2.5e3", "1.0"]
+_NUMBER_FIELDS += ["1e999", '"1,250.00"', "--3", "1d", "NA", '"N/A"', "", "inf"]
+_CENTERS = {7: (5.0, 8.0, 900.0), 2: (60.0, 1.0, 0.0), 9: (5.0, 8.0, 900.0), 4: (0.0, 99.0, 0.0)}
 _TIME_FIELDS = ["2024-03-10T02:30:00Z", '"2024-02-29T23:59:59Z"', "2023-02-29T10:00:00Z", "2024-01-15", "NULL", "soon"]
 _TEXT_FIELDS = ["web", " web ", '"a,b"', '"say ""hi"""', '""', "NaN", "007", "back\\slash", "#1", "café"]
 
@@ -49,7 +51,7 @@ def write_awkward_tables(folder: Path) -> None:
         {"cluster_id": cluster_id}
         | {f"{f}_center": center for f, center in zip(RFM_FEATURES, place)}
         | {f"{f}_scale": scale for f, scale in zip(RFM_FEATURES, (20.0, 5.0, 9000.0))}
-        for cluster_id, place in {7: (5.0, 8.0, 900.0), 2: (60.0, 1.0, 0.0), 9: (5.0, 8.0, 900.0), 4: (0.0, 99.0, 0.0)}.items()
+        for cluster_id, place in _CENTERS.items()
     ]
     tables = {
         "ledger": pa.Table.from_pylist(ledger, to_arrow_schema(LEDGER_SCHEMA)),
@@ -89,7 +91,8 @@ def _bodies(rng: random.Random) -> list[str | None]:
     values = [0, 3, 12.5, "12.5", "1e2", 4000, 90] * 6 + [-1, None, "NaN", "many", True, [1], {"a": 1}, ""]
     bodies = [json.dumps({"features": {f: rng.choice(values) for f in MODEL_FEATURES}}) for _ in range(80)]
     good = json.dumps({"features": dict.fromkeys(MODEL_FEATURES, 0), "other": {"features": 1}}, indent=1)
-    broken = [None, "", "null", "{}", '{"features": {}}', '{"features": 5}', f"[{good}]", good[:-1], good + "x", good + "]"]
+    broken = [None, "", "null", "{}", '{"features": {}}', '{"features": 5}']
+    broken += [f"[{good}]", good[:-1], good + "x", good + "]"]
     return [*bodies, *broken, good, good, f"{good},{good}", good.replace('"', "'"), good.replace("amount", "Amount")]
 
 

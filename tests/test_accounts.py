@@ -22,7 +22,8 @@ def daily_ledger(spark):
 
 def test_rfm_of_five_accounts_taking_turns(daily_ledger):
     rows = sorted(checked_rfm_table(daily_ledger).collect())
-    assert [(row.recency_days, row.frequency, row.monetary_total) for row in rows] == [(4 - i, 20, 20) for i in range(5)]
+    assert [row.recency_days for row in rows] == [4, 3, 2, 1, 0]
+    assert {(row.frequency, row.monetary_total) for row in rows} == {(20, 20)}
 
 
 def test_rfm_takes_another_time_and_other_column_names(daily_ledger):
@@ -32,7 +33,11 @@ def test_rfm_takes_another_time_and_other_column_names(daily_ledger):
 
 
 def test_rfm_with_gaps(spark):
-    rows = [{TIME: START}, {"account_id": "bare", TIME: None, "amount": NAN}, {"account_id": None, TIME: datetime(2019, 1, 3)}]
+    rows = [
+        {TIME: START},
+        {"account_id": "bare", TIME: None, "amount": NAN},
+        {"account_id": None, TIME: datetime(2019, 1, 3)},
+    ]
     rfm = by_key(checked_rfm_table(ledger_of(spark, rows)), "account_id")
     assert rfm == {"a": ("a", 2, START, 1, 1, 1, 1, 0), "bare": ("bare", None, None, 1, 0, None, None, 0)}
 

@@ -48,7 +48,8 @@ def test_start_of_hour_ignores_the_session_zone(spark):
 
 
 def test_clip_keeps_null_and_ratio_has_a_default(spark):
-    assert values_of(column_of(spark, [-5.0, 0.5, 5.0, None]).selectExpr(f"{clip('x', 0.0, 1.0)} AS x")) == [0, 0.5, 1, None]
+    clipped = column_of(spark, [-5.0, 0.5, 5.0, None]).selectExpr(f"{clip('x', 0.0, 1.0)} AS x")
+    assert values_of(clipped) == [0, 0.5, 1, None]
     assert evaluate(spark, ratio("1", "0", default=7)) == 7
 
 
@@ -59,7 +60,8 @@ def test_numbers_convert_only_from_plain_notation(spark):
 
 
 def test_whole_numbers_may_be_written_as_decimals(spark):
-    assert parse_all(spark, parsing.parse_whole_number, ["1.0", "1e1", "0.5", "1e12", "no"]) == [1, 10, None, None, None]
+    cases = {"1.0": 1, "1e1": 10, "0.5": None, "1e12": None, "no": None}
+    assert parse_all(spark, parsing.parse_whole_number, cases) == list(cases.values())
 
 
 def test_times_must_be_real_and_complete(spark):

@@ -57,7 +57,8 @@ def test_estimate_becomes_exact_where_scores_crowd_into_one_bucket(spark):
 def test_estimated_auc_over_the_ledger(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     _, rows = run_sql(
-        f"""SELECT model_version, list(if(account_id IN {sql_parts.RISKY_ACCOUNTS}, 1, 0)), list({sql_parts.MODEL_PROBABILITY})
+        f"""SELECT model_version, list(if(account_id IN {sql_parts.RISKY_ACCOUNTS}, 1, 0)),
+                   list({sql_parts.MODEL_PROBABILITY})
             FROM ({labels.ATTACH_RFM_FEATURES_SQL}), model_versions GROUP BY 1""",
         data_dir,
     )

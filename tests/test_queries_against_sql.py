@@ -9,7 +9,7 @@ from tests.support import assert_matches_sql, session_settings, side_by_side
 from txrisk import queries
 from txrisk.operators.joins import BROADCAST_LIMIT_SETTING
 
-MODULES = [importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
+MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, "txrisk.queries.")]
 CASES = {
     name: (query, getattr(module, f"{name.upper()}_SQL"))
     for module in MODULES

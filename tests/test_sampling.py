@@ -92,7 +92,8 @@ def test_folds_of_the_labelled_cases(spark, awkward_dir):
 
 
 def test_a_small_ledger_is_sampled_whole(spark, awkward_dir):
-    assert counted(sampling.sample_transactions(spark, awkward_dir)) == counted(read_table(spark, awkward_dir, "ledger"))
+    ledger = read_table(spark, awkward_dir, "ledger")
+    assert counted(sampling.sample_transactions(spark, awkward_dir)) == counted(ledger)
 
 
 def test_sample_is_a_reproducible_subset(spark, medium_dir):

@@ -28,11 +28,13 @@ def test_reasons_for_rejection(spark):
         body(amount=0, value="12.5", frequency=1e300, other=[{"amount": -1}]): "",
         f"\n {body()}\t": "",
         body(amount=-1, frequency=None): "amount:negative,frequency:missing",
-        body(value="NaN", recency_days=True, frequency=[1]): "value:not_number,recency_days:not_number,frequency:not_number",
+        body(value="NaN", recency_days=True): "value:not_number,recency_days:not_number",
+        body(frequency=[1]): "frequency:not_number",
         body().replace("1", "1e999", 1): "amount:not_number",
         body().replace("amount", "Amount"): "amount:missing",
     }
-    broken = [None, "", "[]", '{"features": []}', '{"Features": {}}', body()[:-1], body() + "}", body() + ", {}]", body() * 2]
+    broken = [None, "", "[]", '{"features": []}', '{"Features": {}}']
+    broken += [body()[:-1], body() + "}", body() + ", {}]", body() * 2]
     cases |= dict.fromkeys(broken, "malformed")
     assert values_of(check_requests(requests_of(spark, cases)), "reasons") == list(cases.values())
 

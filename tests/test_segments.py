@@ -1,7 +1,5 @@
 """Clustering, cluster quality and the proxy label."""
 
-from datetime import datetime, timedelta
-
 import numpy as np
 import pytest
 from pytest import approx
@@ -142,7 +140,8 @@ def test_choice_between_three_and_four_segments(spark, awkward_dir):
         distances = squared_distances(points, np.array([row[2:5] for row in own]))
         owner = distances.argmin(axis=1)
         assert [row.n_accounts for row in own] == list(np.bincount(owner)) and len(own) == k
-        assert own[0].inertia == approx(distances.min(axis=1).sum()) and own[0].inertia <= 1.02 * least_inertia(points, k)
+        assert own[0].inertia == approx(distances.min(axis=1).sum())
+        assert own[0].inertia <= 1.02 * least_inertia(points, k)
         assert own[0].silhouette == approx(pairwise_silhouettes(points, owner).mean(), abs=0.02)
         assert {row.is_chosen for row in own} == {own[0].silhouette == best}
 
@@ -150,7 +149,8 @@ def test_choice_between_three_and_four_segments(spark, awkward_dir):
 def test_least_engaged_cluster(spark):
     ddl = "cluster_id int, frequency double, monetary_total double"
     means = small_table(spark, [(0, 25.0, 220e3), (1, 5.0, 130e3), (2, 30_005.0, -29_780e3)], ddl)
-    assert [row.engagement_score for row in sorted(rate_engagement(means).collect())] == approx([1 + 1 / 1500, 0.997, 1])
+    scores = [row.engagement_score for row in sorted(rate_engagement(means).collect())]
+    assert scores == approx([1 + 1 / 1500, 0.997, 1])
     assert least_engaged_cluster(means) == 1
     assert least_engaged_cluster(small_table(spark, [(5, 1.0, 1.0), (3, 1.0, 1.0)], ddl)) == 3
     with pytest.raises(ValidationError, match="frequency"):
@@ -173,7 +173,8 @@ def test_proxy_label_exports_are_whole_and_replaced_on_a_rerun(spark, awkward_di
     label_of = dict(accounts.select("account_id", "is_high_risk").collect())
     owners = dict(ledger.select("transaction_id", "account_id").collect())
 
-    exported = {name: spark.read.options(**CSV_OPTIONS).csv(f"{output}/{name}") for name in ("rfm", "accounts", "transactions")}
+    reader = spark.read.options(**CSV_OPTIONS)
+    exported = {name: reader.csv(f"{output}/{name}") for name in ("rfm", "accounts", "transactions")}
     assert [table.count() for table in exported.values()] == [len(label_of), len(label_of), ledger.count()]
     for row in exported["transactions"].collect():
         assert int(row.is_high_risk) == label_of.get(owners[row.transaction_id], 0)
@@ -182,8 +183,18 @@ def test_proxy_label_exports_are_whole_and_replaced_on_a_rerun(spark, awkward_di
     assert load_model(spark, f"{output}/segmenter").stages[0].columns == list(RFM_FEATURES)
 
 
+def test_proxy_label_against_verdicts(spark, awkward_dir):
+    accounts = derive_proxy_labels(read_table(spark, awkward_dir, "ledger")).accounts.toPandas()
+    verdicts = dict(run_sql("SELECT account_id, max(is_high_risk) FROM account_labels GROUP BY 1", awkward_dir)[1])
+    found = by_key(labels.proxy_label_agreement(spark, awkward_dir), "cluster_id")
+    for (cluster, label), own in accounts.groupby(["cluster_id", "is_high_risk"]):
+        known = own.account_id.map(verdicts).dropna()
+        rates = (known.mean(), (known == label).mean()) if len(known) else (None, None)
+        assert found[cluster][1:] == approx((label, len(own), len(known), *rates))
+
+
 def test_proxy_label_needs_three_accounts(spark):
-    rows = [{"account_id": f"a{day % 2}", "transaction_start_time": datetime(2024, 1, 1) + timedelta(day)} for day in range(9)]
+    rows = [{"account_id": f"a{index % 2}", "amount": float(index)} for index in range(9)]
     with pytest.raises(ValidationError, match="3 accounts"):
         derive_proxy_labels(ledger_of(spark, rows))
 

@@ -33,9 +33,15 @@ def exports(tmp_path):
     """Made-up exports, some of them deliberately broken."""
     forward, backward = REQUIRED_COLUMNS, REQUIRED_COLUMNS[::-1]
     contents = {
-        "monday/day.csv": "\n".join([",".join(forward), line(forward, transaction_id="t1"), "", line(forward) + ",extra"]),
+        "monday/day.csv": "\n".join(
+            [",".join(forward), line(forward, transaction_id="t1"), "", line(forward) + ",extra"]
+        ),
         "tuesday/day.csv": "\r\n".join(
-            ["﻿" + ",".join(backward), line(backward, transaction_id="t2", channel_id='" a,""b"" "'), "4,NA,t3"]
+            [
+                "\N{BYTE ORDER MARK}" + ",".join(backward),
+                line(backward, transaction_id="t2", channel_id='" a,""b"" "'),
+                "4,NA,t3",
+            ]
         ),
         "other/no columns.csv": "amount\n1,2\n",
         "other/header.csv": ",".join(forward),
@@ -64,7 +70,8 @@ def test_ingest_reads_each_file_by_its_own_header_and_a_rerun_replaces_the_resul
         "other/header.csv": "empty",
         "other/nothing.csv": "empty",
     }
-    assert spark.read.parquet(f"{output}/quarantine").collect() == [("monday/day.csv", line(REQUIRED_COLUMNS) + ",extra")]
+    quarantine = spark.read.parquet(f"{output}/quarantine")
+    assert quarantine.collect() == [("monday/day.csv", line(REQUIRED_COLUMNS) + ",extra")]
     assert spark.read.parquet(f"{output}/quality").first().n_rows == 3
     assert "structure" in values_of(spark.read.parquet(f"{output}/validation"), "check_name")
 
@@ -87,7 +94,8 @@ def test_ingest_fails_clearly_without_loadable_input(spark, exports, output):
 
 
 def test_coercion_skips_absent_columns(spark):
-    assert coerce_types(small_table(spark, [("1.0", "1.0")], "fraud_result string, note string")).collect() == [(1, "1.0")]
+    text = small_table(spark, [("1.0", "1.0")], "fraud_result string, note string")
+    assert coerce_types(text).collect() == [(1, "1.0")]
 
 
 def test_written_csv_reads_back_unchanged_in_another_parser(spark, tmp_path):

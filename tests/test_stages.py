@@ -4,16 +4,21 @@ import math
 from dataclasses import dataclass
 from datetime import datetime
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer
 from pytest import approx
 
-from tests.support import NAN, assert_same_rows, column_of, ledger_of, session_settings, values_of
+from tests.support import NAN, assert_same_rows, column_of, ledger_of, session_settings, standardised, values_of
 from txrisk import ValidationError
+from txrisk.defaults import KEPT_CATEGORIES
 from txrisk.frames import small_table
 from txrisk.plans.feature_matrix import build_feature_matrix
 from txrisk.plans.preparation import Preparation, audit_preparation, fit_preparation, prepare_batch, prepare_ledger
+from txrisk.queries import encoding
+from txrisk.schema import CATEGORICAL_COLUMNS
 from txrisk.sources.tables import read_table
 from txrisk.stages import (
     CalendarFeatures,
@@ -111,7 +116,8 @@ def test_a_feature_goes_even_if_the_one_it_repeats_goes_too(spark):
 
 def test_binning_breaks_ties_by_value_and_accepts_numeric_codes(spark):
     df = column_of(spark, [2, 2, 1, 1, 3, None], "int")
-    assert values_of(fit_and_apply(CategoryBinner({"x": 1, "absent": 2}), df)) == ["Other"] * 2 + ["1"] * 2 + ["Other"] * 2
+    binned = fit_and_apply(CategoryBinner({"x": 1, "absent": 2}), df)
+    assert values_of(binned) == ["Other", "Other", "1", "1", "Other", "Other"]
 
 
 def test_one_hot_drops_the_first_level_and_marks_null(spark):
@@ -180,18 +186,35 @@ def test_a_user_defined_step_is_scaled_and_saved_with_the_rest(spark, small_dir,
     assert_same_rows(prepare_batch(ledger, f"{output}/preparation", f"{output}/again").collect(), fitted.collect())
 
 
-def test_transaction_grain_adds_logs_and_weights(spark, small_dir):
-    ledger = read_table(spark, small_dir, "ledger")
-    model, features = fit_preparation(ledger, Preparation(grain="transaction"))
-    assert {"amount_log", "channel_id_woe"} <= set(features.columns) and features.count() == ledger.count()
-    assert features.selectExpr("avg(amount_log)", "stddev_pop(channel_id_woe)").first() == (approx(0, abs=1e-9), approx(1))
+def test_transaction_grain_matches_the_same_steps_in_pandas(spark, awkward_dir):
+    rows = read_table(spark, awkward_dir, "ledger").toPandas().sort_values("transaction_id")
+    for column in ("amount", "value"):
+        filled = rows[column].fillna(rows[column].mean())
+        q1, q3 = filled.quantile([0.25, 0.75])
+        rows[column] = filled.clip(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
+    rows["amount_log"] = np.log(rows.amount.abs() + 2)
+    for column in CATEGORICAL_COLUMNS:
+        ranked = rows[column].value_counts().sort_index().sort_values(ascending=False, kind="stable").index
+        if column in KEPT_CATEGORIES:
+            rows[column] = rows[column].where(rows[column].isin(ranked[: KEPT_CATEGORIES[column]]), "Other")
+        categories = rows[column].fillna(ranked[0])
+        shares = pd.crosstab(categories, rows.fraud_result, normalize="columns").clip(1e-10, 1 - 1e-10)
+        rows[f"{column}_woe"] = categories.map(np.log(shares[1] / shares[0]))
+
+    found = encoding.model_ready_transactions(spark, awkward_dir).toPandas().sort_values("transaction_id")
+    features = ["amount", "value", "amount_log", *(f"{column}_woe" for column in CATEGORICAL_COLUMNS)]
+    assert found[features].to_numpy() == approx(standardised(rows[features].to_numpy()))
+
+
+def test_a_fitted_preparation_ranks_its_encoded_columns(spark, small_dir):
+    model = fit_preparation(read_table(spark, small_dir, "ledger"), Preparation(grain="transaction")).model
     assert "channel_id" in values_of(find_stage(model, WoeEncoderModel).information_values(), "feature")
 
 
 def test_features_without_any_value_stay_null_and_are_reported(spark, output, caplog):
     timeless = ledger_of(spark, [{"transaction_start_time": None}])
     assert prepare_ledger(timeless, output).select("recency_days", "total_amount").collect() == [(None, 0)]
-    assert "recency_days has 1 null or non-finite" in caplog.text
+    assert "recency_days has 1 null or NaN" in caplog.text
     assert prepare_batch(ledger_of(spark, [{}]), f"{output}/preparation", output).first().most_common_hour is None
     audit_preparation(timeless)
     assert "recency_days has 1 missing" in caplog.text

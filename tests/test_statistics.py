@@ -42,7 +42,8 @@ def test_quantiles_are_exact(spark, name):
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.floats(-1e6, 1e6), min_size=1, max_size=40))
 def test_quantiles_of_any_few_numbers(spark, values):
-    assert exact_quantiles(column_of(spark, values), ["x"], SHARES)["x"] == approx(np.quantile(values, SHARES), abs=1e-9)
+    found = exact_quantiles(column_of(spark, values), ["x"], SHARES)
+    assert found["x"] == approx(np.quantile(values, SHARES), abs=1e-9)
 
 
 def test_statistics_of_four_known_numbers(spark):
@@ -71,7 +72,8 @@ def test_a_column_without_values(spark):
 
 
 def test_correlation_uses_only_rows_with_both_values(spark):
-    df = small_table(spark, [(1.0, 2.0, 5.0), (2.0, 1.0, 5.0), (NAN, 9.0, 6.0), (9.0, None, None)], "a double, b double, c double")
+    rows = [(1.0, 2.0, 5.0), (2.0, 1.0, 5.0), (NAN, 9.0, 6.0), (9.0, None, None)]
+    df = small_table(spark, rows, "a double, b double, c double")
     assert correlations(df, [("a", "b"), ("a", "c")]) == {("a", "b"): (2, -1), ("a", "c"): (2, None)}
 
 
@@ -101,7 +103,9 @@ def test_ledger_densities(spark, awkward_dir):
 
 
 def test_exploration_chooses_columns_by_type(spark, output):
-    df = spark.range(50).selectExpr("id AS a", "decimal(id * 2) AS b", "7 AS flat", "nullif(string(id % 30), '0') AS word")
+    df = spark.range(50).selectExpr(
+        "id AS a", "decimal(id * 2) AS b", "7 AS flat", "nullif(string(id % 30), '0') AS word"
+    )
     assert sorted(values_of(explore(df, output), "kind")) == ["numeric", "numeric", "numeric", "text"]
     sizes = {"histograms": 90, "densities": 2000, "constant_histograms": 20, "boxes": 3, "zscore_outliers": 6}
     sizes |= {"top_values": 20, "correlations": 9, "collinear_pairs": 1, "missing_values": 1}

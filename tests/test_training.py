@@ -7,6 +7,8 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support import assert_same_rows, by_key, ledger_of, pairwise_auc, run_sql, standardised, values_of
@@ -20,9 +22,10 @@ from txrisk.learning.families import (
     BoostedTrees,
     Forest,
     Logistic,
-    grid,
 )
 from txrisk.learning.logistic import LogisticClassifier
+from txrisk.learning.search import grid
+from txrisk.learning.trees import PooledCases
 from txrisk.plans.account_scoring import train_account_model
 from txrisk.plans.request_scoring import ServedModel, score_requests
 from txrisk.plans.scorecard import fit_scorecard
@@ -34,8 +37,9 @@ from txrisk.sources.tables import read_table
 from txrisk.stages import load_model
 
 FEATURES = list(MODEL_FEATURES)
-FOREST = Forest([SHORT_SEARCH["random_forest"].candidates[0] | {"n_estimators": 8, "max_depth": d} for d in (1, 5)])
-BOOSTING = BoostedTrees([SHORT_SEARCH["boosted_trees"].candidates[0] | {"n_estimators": 3, "max_depth": d} for d in (1, 3)])
+_FOREST, _BOOSTING = (SHORT_SEARCH[name].candidates[0] for name in ("random_forest", "boosted_trees"))
+FOREST = Forest([_FOREST | {"n_estimators": 8, "max_depth": depth} for depth in (1, 5)])
+BOOSTING = BoostedTrees([_BOOSTING | {"n_estimators": 3, "max_depth": depth} for depth in (1, 3)])
 
 
 def with_intercept(x):
@@ -93,12 +97,13 @@ def test_every_fit_of_the_penalty_path_is_the_optimum(spark, awkward_dir, review
 
 def test_logistic_fit_converges_on_separable_cases_with_an_outlier(spark):
     x, y = np.array([[-2.0, 0], [-1, 0], [1, 0], [2, 0], [5000, 0]]), np.array([0, 0, 1, 1, 1])
-    cases = small_table(spark, [(*point, int(label)) for point, label in zip(x, y)], "a double, b double, is_high_risk int")
+    rows = [(*point, int(label)) for point, label in zip(x, y)]
+    cases = small_table(spark, rows, "a double, b double, is_high_risk int")
     model = LogisticClassifier(["a", "b"], c=100).fit(cases)
     assert np.abs(gradient(x, y, np.array(model.coefficients), 100)).max() < 1e-6
 
 
-def test_logistic_search_matches_a_search_by_hand(reviews, output):
+def test_logistic_search_matches_a_search_by_hand(spark, awkward_dir, reviews, output):
     data = TrainingData.split(reviews, "review_id")
     tuned = train_family(data, Logistic(), output)
     train = data.cases.where("split_name = 'train'").toPandas()
@@ -109,6 +114,9 @@ def test_logistic_search_matches_a_search_by_hand(reviews, output):
         assert trial.fold_aucs == approx(by_hand)
     assert tuned.best.cv_auc == max(trial.cv_auc for trial in tuned.trials)
     assert len(json.loads(Path(output, "search.json").read_text())["trials"]) == 5
+    table = training.logistic_search_trials(spark, awkward_dir).collect()
+    assert [(json.loads(row.params), row.fold_aucs) for row in table] == tuned.trials
+    assert [row.cv_auc for row in table if row.is_best] == [tuned.best.cv_auc]
 
 
 def test_logistic_query_scores_all_cases_with_the_refitted_winner(spark, awkward_dir, reviews):
@@ -123,7 +131,9 @@ def test_logistic_query_scores_all_cases_with_the_refitted_winner(spark, awkward
 
 def test_held_out_rows_affect_nothing(reviews):
     data = TrainingData.split(reviews, "review_id")
-    spoiled = data.cases.selectExpr("* EXCEPT (amount, split_name, fold)", "if(split_name = 'test', 1e9, amount) AS amount")
+    spoiled = data.cases.selectExpr(
+        "* EXCEPT (amount, split_name, fold)", "if(split_name = 'test', 1e9, amount) AS amount"
+    )
     (plain,), (other,) = tune(data, [Logistic()]), tune(TrainingData.split(spoiled, "review_id"), [Logistic()])
     assert other.trials == plain.trials
     assert other.model.stages[0].centers == approx(plain.model.stages[0].centers)
@@ -137,7 +147,8 @@ def test_tree_search_prefers_the_depth_that_the_signal_needs(spark, banded_data,
     scores = tuned.model.transform(test).toPandas()
     assert tuned.best.params == family.candidates[1] and tuned.best.cv_auc > 0.95
     assert pairwise_auc(scores.is_high_risk, scores.risk_probability) > 0.95
-    assert_same_rows(load_model(spark, f"{output}/model").transform(test).collect(), tuned.model.transform(test).collect())
+    reloaded = load_model(spark, f"{output}/model")
+    assert_same_rows(reloaded.transform(test).collect(), tuned.model.transform(test).collect())
 
 
 @pytest.mark.parametrize(("query", "family"), [(training.train_forest, FOREST), (training.train_boosted, BOOSTING)])
@@ -150,17 +161,38 @@ def test_tree_queries_rank_held_out_cases_as_well_as_any_single_feature(spark, m
     assert pairwise_auc(test.is_high_risk, test.probability) >= best_feature - 0.02
 
 
-def test_search_spaces(spark):
+def test_a_shorter_boosted_model_scores_the_same_when_cut_from_a_longer_one(banded_data):
+    stump, short = BOOSTING.candidates
+    long = short | {"n_estimators": 5}
+    alone, shared = tune(banded_data, [BoostedTrees([short, stump]), BoostedTrees([short, long])])
+    assert shared.trials[0].fold_aucs == approx(alone.trials[0].fold_aucs, abs=1e-12)
+    assert shared.trials[0].fold_aucs != shared.trials[1].fold_aucs
+
+
+def test_trees_are_fitted_on_pooled_rows_that_keep_their_weight(spark):
+    rows = spark.range(100_000).selectExpr(
+        "double(id % 1000 = 0) AS rare", "int(id % 1000 < 100) AS is_high_risk", "int(id % 3) AS fold"
+    )
+    assert PooledCases.of(rows, ["rare"]).cells.count() == 9
+    found = Forest([FOREST.candidates[0] | {"n_estimators": 100}] * 2).search(rows, ["rare"], 3, 42)
+    scores = dict(found.classifier.transform(rows).select("rare", "risk_probability").distinct().collect())
+    assert scores[0] < 0.25 and scores[1] > 0.75 and found.best.cv_auc == approx(0.505, abs=1e-3)
+
+
+def test_search_spaces():
     assert [len(family.candidates) for family in FULL_SEARCH.values()] == [5, 20, 108]
     for name, space in (("random_forest", FOREST_SPACE), ("boosted_trees", BOOSTING_SPACE)):
         assert all(candidate in grid(space) for candidate in SHORT_SEARCH[name].candidates)
-    deepest = Forest().estimator(grid(FOREST_SPACE)[-1], 5, 42)
-    assert (deepest.getMaxDepth(), deepest.getFeatureSubsetStrategy(), deepest.getMinInstancesPerNode()) == (30, "2", 3)
+    deepest = Forest().settings(grid(FOREST_SPACE)[-1], 5)
+    assert deepest == {"numTrees": 200, "maxDepth": 30, "minInstancesPerNode": 3, "featureSubsetStrategy": "2"}
+    assert len(BoostedTrees().shared_fits(5)) == 36
     with pytest.raises(ValueError, match="two candidates"):
         Logistic([{"C": 1}])
 
 
 def test_from_ledger_to_a_model_that_serves_requests(spark, awkward_dir, output):
+    # Observing anything makes the session unserialisable, which must not stop a forest from scoring.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     ledger = read_table(spark, awkward_dir, "ledger")
     comparison = by_key(train_and_select(ledger, output, [Logistic(), FOREST, BOOSTING]), "model_name")
     predictions = spark.read.parquet(f"{output}/predictions").toPandas()
@@ -188,7 +220,8 @@ def test_training_refuses_unusable_input(spark, reviews, output):
     with pytest.raises(ValidationError, match="both classes"):
         fit_scorecard(ledger_of(spark, [{}, {}]), output)
     with pytest.raises(ValidationError, match="both classes"):
-        train_account_model(ledger_of(spark, [{}]), small_table(spark, [("a", 1)], "account_id string, is_high_risk int"), output)
+        only_risky = small_table(spark, [("a", 1)], "account_id string, is_high_risk int")
+        train_account_model(ledger_of(spark, [{}]), only_risky, output)
 
 
 def test_training_set_is_the_ledger_standardised_by_its_training_rows(spark, awkward_dir):
@@ -214,7 +247,8 @@ def test_scorecard_is_the_optimum_over_all_decided_rows(spark, awkward_dir, outp
         own = (rows[entry.feature] == entry.category).to_numpy()
         shares = np.clip([own[y == 1].mean(), own[y == 0].mean()], 1e-10, 1 - 1e-10)
         assert (entry.n_rows, entry.woe) == (own.sum(), approx(math.log(shares[0] / shares[1])))
-    x, coefficients = rows[[f"{feature}_woe" for feature in weights.index]].to_numpy(), np.r_[card.intercept[0], weights]
+    x = rows[[f"{feature}_woe" for feature in weights.index]].to_numpy()
+    coefficients = np.r_[card.intercept[0], weights]
     assert card.n_rows.sum() == 4 * len(rows)
     assert np.abs(gradient(x, y, coefficients, 1)).max() < 1e-6
     assert card.objective[0] == approx(objective(x, y, coefficients, 1))
@@ -226,8 +260,10 @@ def test_account_model_ranks_at_least_as_well_as_recency(spark, request, folder)
     data_dir = request.getfixturevalue(folder)
     scores = scoring.score_new_accounts(spark, data_dir)
     _, expected = run_sql(
-        """SELECT source_table, account_id, count(*), (SELECT max(is_high_risk) FROM account_labels l WHERE l.account_id = t.account_id)
-           FROM (SELECT 'ledger' AS source_table, account_id FROM ledger UNION ALL SELECT 'ledger_feed', account_id FROM ledger_feed) t
+        """SELECT source_table, account_id, count(*),
+                  (SELECT max(is_high_risk) FROM account_labels l WHERE l.account_id = t.account_id)
+           FROM (SELECT 'ledger' AS source_table, account_id FROM ledger
+                 UNION ALL SELECT 'ledger_feed', account_id FROM ledger_feed) t
            WHERE account_id IS NOT NULL GROUP BY 1, 2""",
         data_dir,
     )
@@ -236,4 +272,5 @@ def test_account_model_ranks_at_least_as_well_as_recency(spark, request, folder)
 
     known = scores.where("source_table = 'ledger' AND label IS NOT NULL").toPandas()
     recency = dict(run_sql(f"SELECT account_id, recency_days FROM ({accounts.MODEL_READY_FEATURES_SQL})", data_dir)[1])
-    assert pairwise_auc(known.label, known.risk_probability) >= pairwise_auc(known.label, known.account_id.map(recency)) - 0.02
+    by_recency = pairwise_auc(known.label, known.account_id.map(recency))
+    assert pairwise_auc(known.label, known.risk_probability) >= by_recency - 0.02

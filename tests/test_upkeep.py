@@ -35,7 +35,11 @@ def test_rfm_does_not_depend_on_order_or_repetition_of_deliveries(spark, awkward
 
 @pytest.mark.parametrize("failing_table", ["accounts", "transactions"])
 def test_a_correction_leaves_no_trace_even_after_a_stop(spark, output, monkeypatch, failing_table):
-    history = [{"account_id": "old", "amount": 900.0}, {"account_id": "idle"}, {"account_id": None, TIME: datetime(2030, 1, 1)}]
+    history = [
+        {"account_id": "old", "amount": 900.0},
+        {"account_id": "idle"},
+        {"account_id": None, TIME: datetime(2030, 1, 1)},
+    ]
     corrections = [
         {"feed_id": 1, "transaction_id": "t0", "account_id": "new", "amount": 5.0},
         {"feed_id": 2, "transaction_id": "t2", "account_id": None, TIME: datetime(2024, 1, 4, 12)},
@@ -55,7 +59,8 @@ def test_a_correction_leaves_no_trace_even_after_a_stop(spark, output, monkeypat
 
     store.merge(delivery)
     rows = by_key(store.read(), "account_id")
-    assert {account: (row.recency_days, row.monetary_max) for account, row in rows.items()} == {"new": (3, 5), "idle": (3, 1)}
+    figures = {account: (row.recency_days, row.monetary_max) for account, row in rows.items()}
+    assert figures == {"new": (3, 5), "idle": (3, 1)}
 
 
 def test_deliveries_cover_the_feed_once(spark):

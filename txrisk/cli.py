@@ -179,8 +179,8 @@ def _leaderboard(spark: SparkSession, args: Arguments) -> None:
 
 @_job("train-accounts", "ledger", "labels")
 def _train_accounts(spark: SparkSession, args: Arguments) -> None:
-    """Train and save a model on prepared account features."""
-    train_account_model(read_parquet(spark, args.ledger), read_parquet(spark, args.labels), f"{args.output}/model")
+    """Train and save a model on prepared account features, and score the ledger's accounts."""
+    train_account_model(read_parquet(spark, args.ledger), read_parquet(spark, args.labels), args.output)
 
 
 @_job("score-accounts", "feed", "model")

@@ -55,12 +55,11 @@ def aggregate(df: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame
     return grouped.agg(*(F.expr(f"{sql} AS {quote(name)}") for name, sql in measures.items()))
 
 
-def melt(df: DataFrame, values: Mapping[str, str], names: tuple[str, str], keep: Sequence[str] = ()) -> DataFrame:
+def melt(df: DataFrame, values: Mapping[str, str], names: tuple[str, str]) -> DataFrame:
     """One row per input row and non-null expression in `values`, as a (name, value) pair of columns."""
     name_column, value_column = names
-    wide = df.selectExpr(*map(quote, keep), *(f"{sql} AS {quote(name)}" for name, sql in values.items()))
-    long = wide.unpivot(list(map(quote, keep)), list(map(quote, values)), name_column, value_column)
-    return long.where(f"{quote(value_column)} IS NOT NULL")
+    wide = df.selectExpr(*(f"{sql} AS {quote(name)}" for name, sql in values.items()))
+    return wide.unpivot([], None, name_column, value_column).where(f"{quote(value_column)} IS NOT NULL")
 
 
 def union_tagged(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:

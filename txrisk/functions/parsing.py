@@ -5,7 +5,7 @@ from txrisk.functions.sql import literal
 # Field contents that mean "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "NaN")
 
-# Accepted spellings. Spark's own casts take more, such as "1d", "0x1p3" or a date without a time.
+# Accepted spellings; Spark's own casts take more.
 INTEGER_PATTERN = r"\A\s*[+-]?\d+\s*\z"
 NUMBER_PATTERN = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
@@ -24,15 +24,18 @@ def unless_missing(text: str) -> str:
 
 
 def parse_number(text: str) -> str:
-    """A finite double from decimal or exponent notation."""
+    """A finite double from decimal or exponent notation.
+
+    Spark's cast also takes "1d", "1f" and "0x1p3". Looking for those letters is far cheaper than a pattern.
+    """
     value = f"try_cast({text} AS DOUBLE)"
-    return f"if(abs({value}) < double('inf') AND {looks_like(text, NUMBER_PATTERN)}, {value}, NULL)"
+    is_foreign = " OR ".join(f"contains({text}, '{letter}')" for letter in "dDfFxX")
+    return f"if(abs({value}) < double('inf') AND NOT ({is_foreign}), {value}, NULL)"
 
 
 def parse_whole_number(text: str) -> str:
     """An int from any spelling of a whole number, so "1.0" gives 1."""
-    value = parse_number(text)
-    return f"if({value} = rint({value}), try_cast({value} AS INT), NULL)"
+    return f"if(try_cast({text} AS DOUBLE) % 1 = 0, try_cast({parse_number(text)} AS INT), NULL)"
 
 
 def parse_time(text: str) -> str:

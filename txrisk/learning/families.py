@@ -1,31 +1,20 @@
-"""The three model families: their search spaces, and how each is cross-validated and fitted."""
+"""The three model families and the settings that are searched for each."""
 
 import math
-import random
-from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial, reduce
-from itertools import product
-from typing import Any, ClassVar, NamedTuple
-
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any
+
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from txrisk import defaults
 from txrisk.functions.numeric import sigmoid
 from txrisk.functions.sql import literal
 from txrisk.learning.logistic import Fit, fit_logistic, log_odds
-from txrisk.operators.metrics import exact_roc_auc
+from txrisk.learning.search import Candidate, Family, Search, fold_scores, grid, random_draws
+from txrisk.learning.trees import TreeFamily
 from txrisk.operators.sampling import FOLD
-from txrisk.schema import LABEL, PROBABILITY
-from txrisk.session import materialize, run_concurrently
-from txrisk.stages.base import Step
-
-Candidate = Mapping[str, Any]
+from txrisk.schema import PROBABILITY
 
 # The settings that are searched by default.
 LOGISTIC_SPACE = {"C": [0.001, 0.01, 0.1, 1, 10]}
@@ -46,67 +35,6 @@ BOOSTING_SPACE = {
 }
 
 _DEEPEST_TREE = 30
-_SPLIT_POINTS = 64
-_VECTORS = {"featuresCol": "_features", "labelCol": LABEL, "predictionCol": ""}
-
-
-def grid(space: Mapping[str, Sequence]) -> list[Candidate]:
-    """Every combination of the settings in `space`."""
-    return [dict(zip(space, values)) for values in product(*space.values())]
-
-
-def random_draws(space: Mapping[str, Sequence], n: int, seed: int = defaults.SEED) -> list[Candidate]:
-    """`n` different combinations of the settings in `space`."""
-    return random.Random(seed).sample(grid(space), n)
-
-
-class Trial(NamedTuple):
-    """A candidate's ROC-AUC on each held-out fold; None where a fold lacks a class."""
-
-    params: Candidate
-    fold_aucs: list[float | None]
-
-    @property
-    def cv_auc(self) -> float | None:
-        """Mean over the folds that could be scored."""
-        known = [auc for auc in self.fold_aucs if auc is not None]
-        return math.fsum(known) / len(known) if known else None
-
-
-class Search(NamedTuple):
-    """All trials, the one that won, and its classifier fitted on all training rows."""
-
-    trials: list[Trial]
-    best: Trial
-    classifier: Transformer
-
-
-@dataclass(frozen=True)
-class Family(ABC):
-    """A kind of classifier with the candidate settings to choose from."""
-
-    name: ClassVar[str]
-    candidates: Sequence[Candidate]
-
-    def __post_init__(self) -> None:
-        if len(self.candidates) < 2:
-            raise ValueError("A search needs at least two candidates")
-
-    @abstractmethod
-    def search(self, train: DataFrame, features: Sequence[str], n_folds: int, seed: int) -> Search:
-        """Cross-validate every candidate over the `fold` column of `train` and refit the best one."""
-
-    def _trials(self, aucs: Mapping[int, float], n_folds: int) -> tuple[list[Trial], int]:
-        """Trials from the AUC of fit number candidate * n_folds + fold, and the first best candidate."""
-        trials = [
-            Trial(candidate, [aucs.get(index * n_folds + fold) for fold in range(n_folds)])
-            for index, candidate in enumerate(self.candidates)
-        ]
-        return trials, max(range(len(trials)), key=lambda index: round(trials[index].cv_auc or 0.0, 12))
-
-
-def _auc_per_fit(scored: DataFrame) -> dict[int, float]:
-    return {row.fit: row.roc_auc for row in exact_roc_auc(scored, "fit").collect()}
 
 
 @dataclass(frozen=True)
@@ -114,103 +42,58 @@ class Logistic(Family):
     """L2 logistic regression. All folds and the refits are solved together."""
 
     name = "logistic_regression"
-    candidates: Sequence[Candidate] = field(default_factory=partial(grid, LOGISTIC_SPACE))
-
-    def search(self, train: DataFrame, features: Sequence[str], n_folds: int, seed: int) -> Search:
-        validation = [Fit(candidate["C"], fold) for candidate in self.candidates for fold in range(n_folds)]
-        models = fit_logistic(train, features, validation + [Fit(candidate["C"]) for candidate in self.candidates])
-        fits = [
-            {"fit": index, "held_out": fit.held_out, "b": model.coefficients}
-            for index, (fit, model) in enumerate(zip(validation, models))
-        ]
-        z = log_odds(features, [f"b[{index}]" for index in range(len(features) + 1)])
-        held_out = train.selectExpr("*", f"inline({literal(fits)})").where(f"{FOLD} = held_out")
-        aucs = _auc_per_fit(held_out.selectExpr("fit", LABEL, f"{sigmoid(z)} AS {PROBABILITY}"))
-        trials, best = self._trials(aucs, n_folds)
-        return Search(trials, trials[best], models[len(validation) + best])
-
-
-@dataclass(eq=False)
-class PositiveProbability(Step):
-    """Replaces the vector columns around an MLlib classifier by a plain `risk_probability`."""
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(PROBABILITY, vector_to_array("_probabilities")[1]).drop("_features", "_probabilities")
-
-
-@dataclass(frozen=True)
-class _TreeEnsemble(Family):
-    """An MLlib tree ensemble. `parallelism` fits run at a time, and only that many models are held."""
-
-    parallelism: int = 10
-
-    @abstractmethod
-    def estimator(self, candidate: Candidate, n_features: int, seed: int) -> Estimator:
-        """The MLlib estimator for one candidate."""
+    candidates: Sequence[Candidate] = tuple(grid(LOGISTIC_SPACE))
 
     def search(self, train: DataFrame, features: Sequence[str], n_folds: int, seed: int) -> Search:
-        assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
-        vectors = materialize(assembler.transform(train).select("_features", LABEL, FOLD))
-
-        def fit(candidate: Candidate, rows: DataFrame) -> PipelineModel:
-            model = self.estimator(candidate, len(features), seed).fit(rows)
-            return PipelineModel([model.setRawPredictionCol("").setProbabilityCol("_probabilities"), PositiveProbability()])
+        strengths = [candidate["C"] for candidate in self.candidates]
+        fits = [Fit(c) for c in strengths] + [Fit(c, fold) for c in strengths for fold in range(n_folds)]
+        models = dict(zip(fits, fit_logistic(train, features, fits)))
 
-        def validate(number: int) -> DataFrame:
-            index, fold = divmod(number, n_folds)
-            model = fit(self.candidates[index], vectors.where(f"{FOLD} != {fold}"))
-            return model.transform(vectors.where(f"{FOLD} = {fold}")).selectExpr(f"{number} AS fit", LABEL, PROBABILITY)
-
-        numbers, aucs = range(len(self.candidates) * n_folds), {}
-        for start in numbers[:: self.parallelism]:
-            wave = [partial(validate, number) for number in numbers[start : start + self.parallelism]]
-            scored = run_concurrently(train.sparkSession, wave, self.parallelism)
-            aucs |= _auc_per_fit(reduce(DataFrame.unionByName, scored))
-        trials, best = self._trials(aucs, n_folds)
-        return Search(trials, trials[best], PipelineModel([assembler, fit(self.candidates[best], vectors)]))
+        by_fold = [[models[Fit(c, fold)].coefficients for c in strengths] for fold in range(n_folds)]
+        z = log_odds(features, [f"b[{index}]" for index in range(len(features) + 1)])
+        held_out = train.selectExpr("*", f"posexplode({literal(by_fold)}[{FOLD}]) AS (candidate, b)")
+        scores = fold_scores(held_out.selectExpr("*", f"{sigmoid(z)} AS {PROBABILITY}"), n_folds)
+        trials, best = self._judge(scores, n_folds)
+        return Search(trials, trials[best], models[Fit(strengths[best])])
 
 
 @dataclass(frozen=True)
-class Forest(_TreeEnsemble):
+class Forest(TreeFamily):
     """Random forest. A `max_depth` of None means MLlib's limit of 30.
 
     MLlib has no minimum size for a split, so leaves are kept large enough that no smaller node can split.
     """
 
     name = "random_forest"
-    candidates: Sequence[Candidate] = field(default_factory=partial(random_draws, FOREST_SPACE, FOREST_DRAWS))
+    estimator = RandomForestClassifier
+    candidates: Sequence[Candidate] = tuple(random_draws(FOREST_SPACE, FOREST_DRAWS))
 
-    def estimator(self, candidate: Candidate, n_features: int, seed: int) -> Estimator:
+    def settings(self, candidate: Candidate, n_features: int) -> dict[str, Any]:
         per_split = {"sqrt": math.sqrt, "log2": math.log2}[candidate["max_features"]](n_features)
-        return RandomForestClassifier(
-            numTrees=candidate["n_estimators"],
-            maxDepth=candidate["max_depth"] or _DEEPEST_TREE,
-            minInstancesPerNode=max(candidate["min_samples_leaf"], math.ceil(candidate["min_samples_split"] / 2)),
-            featureSubsetStrategy=str(max(1, int(per_split))),
-            maxBins=_SPLIT_POINTS,
-            seed=seed,
-            **_VECTORS,
-        )
+        return {
+            "numTrees": candidate["n_estimators"],
+            "maxDepth": candidate["max_depth"] or _DEEPEST_TREE,
+            "minInstancesPerNode": max(candidate["min_samples_leaf"], math.ceil(candidate["min_samples_split"] / 2)),
+            "featureSubsetStrategy": str(max(1, int(per_split))),
+        }
 
 
 @dataclass(frozen=True)
-class BoostedTrees(_TreeEnsemble):
+class BoostedTrees(TreeFamily):
     """Gradient-boosted trees on the log loss. MLlib draws the feature sample anew for every node."""
 
     name = "boosted_trees"
-    candidates: Sequence[Candidate] = field(default_factory=partial(grid, BOOSTING_SPACE))
-
-    def estimator(self, candidate: Candidate, n_features: int, seed: int) -> Estimator:
-        return GBTClassifier(
-            maxIter=candidate["n_estimators"],
-            maxDepth=candidate["max_depth"],
-            stepSize=candidate["learning_rate"],
-            subsamplingRate=candidate["subsample"],
-            featureSubsetStrategy=str(max(1, int(candidate["colsample_bytree"] * n_features))),
-            maxBins=_SPLIT_POINTS,
-            seed=seed,
-            **_VECTORS,
-        )
+    estimator = GBTClassifier
+    candidates: Sequence[Candidate] = tuple(grid(BOOSTING_SPACE))
+
+    def settings(self, candidate: Candidate, n_features: int) -> dict[str, Any]:
+        return {
+            "maxIter": candidate["n_estimators"],
+            "maxDepth": candidate["max_depth"],
+            "stepSize": candidate["learning_rate"],
+            "subsamplingRate": candidate["subsample"],
+            "featureSubsetStrategy": str(max(1, int(candidate["colsample_bytree"] * n_features))),
+        }
 
 
 def _by_name(*families: Family) -> dict[str, Family]:

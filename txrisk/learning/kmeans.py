@@ -130,7 +130,10 @@ def _lloyd_pass(points: DataFrame, axes: list[str], starts: list[np.ndarray]) ->
     paired = points.selectExpr(*axes, f"posexplode({literal([start.ravel() for start in starts])}) AS (start, c)")
     distances = [squared_distance(axes, [f"c[{i * width + j}]" for j in range(width)]) for i in range(k)]
     measured = paired.selectExpr(*axes, "start", f"array({', '.join(distances)}) AS distances").selectExpr(
-        *axes, "start", "array_min(distances) AS least", "array_position(distances, array_min(distances)) - 1 AS cluster"
+        *axes,
+        "start",
+        "array_min(distances) AS least",
+        "array_position(distances, array_min(distances)) - 1 AS cluster",
     )
     clusters = aggregate(
         measured,

@@ -107,10 +107,7 @@ def fit_logistic(
             active[row.fit].update(row)
     else:
         log.warning("Logistic regression did not converge in %d passes", MAX_PASSES)
-    return [
-        LogisticModel(float(s.best[0]), dict(zip(features, s.best[1:].tolist())), round(s.n_rows), s.objective / s.n_rows)
-        for s in solvers
-    ]
+    return [solver.model(features) for solver in solvers]
 
 
 class _Newton:
@@ -137,6 +134,11 @@ class _Newton:
         self.trial = self.best - step
         self.converged = gradient @ step <= _TOLERANCE * self.n_rows
 
+    def model(self, features: Sequence[str]) -> LogisticModel:
+        """The model at the best point."""
+        intercept, *weights = self.best.tolist()
+        return LogisticModel(intercept, dict(zip(features, weights)), round(self.n_rows), self.objective / self.n_rows)
+
 
 def _derivatives(rows: DataFrame, solvers: Sequence[_Newton]) -> list[Row]:
     """Row count, loss, gradient and upper Hessian of every solver at its trial point, in one aggregation."""

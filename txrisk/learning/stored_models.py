@@ -16,7 +16,8 @@ from txrisk.stages.scaling import ScalerModel
 
 VERSION = "model_version"
 
-_COEFFICIENTS = ("intercept", *(f"{feature}_{part}" for feature in MODEL_FEATURES for part in ("mean", "scale", "weight")))
+_PER_FEATURE = ("mean", "scale", "weight")
+_COEFFICIENTS = ("intercept", *(f"{feature}_{part}" for feature in MODEL_FEATURES for part in _PER_FEATURE))
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class StoredModels:
     def served(self) -> tuple[int, PipelineModel]:
         """The highest version and its scaler and classifier."""
         row = self.rows[-1]
-        means, scales, weights = ({f: row[f"{f}_{part}"] for f in MODEL_FEATURES} for part in ("mean", "scale", "weight"))
+        means, scales, weights = ({f: row[f"{f}_{part}"] for f in MODEL_FEATURES} for part in _PER_FEATURE)
         return row[VERSION], PipelineModel([ScalerModel(means, scales), LogisticModel(row.intercept, weights)])
 
     def score_all(self, cases: DataFrame) -> DataFrame:

@@ -187,5 +187,7 @@ class Clustering:
                 high += np.bincount(own, score(own, near, far), len(ids))
             yield pa.record_batch({"id": ids, "low": low / sizes, "high": high / sizes})
 
-        sums = self.points.select(CLUSTER, *map(quote, axes)).mapInArrow(sum_bounds, "id bigint, low double, high double")
-        return {row.id: (row.low, row.high) for row in aggregate(sums, ["id"], low="sum(low)", high="sum(high)").collect()}
+        points = self.points.select(CLUSTER, *map(quote, axes))
+        per_task = points.mapInArrow(sum_bounds, "id bigint, low double, high double")
+        totals = aggregate(per_task, ["id"], low="sum(low)", high="sum(high)")
+        return {row.id: (row.low, row.high) for row in totals.collect()}

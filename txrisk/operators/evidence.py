@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.frames import aggregate, melt, require_columns, union_tagged
+from txrisk.frames import aggregate, require_columns, union_tagged
 from txrisk.functions.numeric import clip, ratio
-from txrisk.functions.sql import quote
+from txrisk.functions.sql import literal, quote
 from txrisk.schema import FRAUD
 
 # Shares are kept this far from 0 and 1, so that a category seen in one class only has a finite weight.
 SHARE_MARGIN = 1e-10
 
 # The usual reading of an information value.
-_STRENGTH = "CASE WHEN iv < 0.02 THEN 'very_weak' WHEN iv < 0.1 THEN 'weak' WHEN iv <= 0.3 THEN 'medium' ELSE 'strong' END"
+_STRENGTH = """CASE WHEN iv < 0.02 THEN 'very_weak' WHEN iv < 0.1 THEN 'weak'
+                    WHEN iv <= 0.3 THEN 'medium' ELSE 'strong' END"""
 
 
 def weights_of_evidence(df: DataFrame, features: Sequence[str], target: str = FRAUD) -> DataFrame:
@@ -57,10 +58,15 @@ def mix_drift(history: DataFrame, batch: DataFrame, features: Sequence[str]) ->
 
 def _compare_shares(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Compare each category's share of the rows marked `_is_first` with its share of the other rows."""
-    values = melt(df, {name: f"string({quote(name)})" for name in features}, ("feature", "category"), ["_is_first"])
-    # Both uses of `counts` share one scan and shuffle. With `count_if`, Spark would not see that they are equal.
-    n_first = "sum(int(_is_first))"
-    counts = aggregate(values, ["feature", "category"], n_first=n_first, n_second=f"count(*) - {n_first}")
+    # Both uses of `counts` share one scan and shuffle. After an `unpivot`, Spark would not see that they are equal.
+    cells = ", ".join(f"{literal(feature)}, string({quote(feature)})" for feature in features)
+    values = df.selectExpr("_is_first", f"stack({len(features)}, {cells}) AS (feature, category)")
+    counts = aggregate(
+        values.where("category IS NOT NULL"),
+        ["feature", "category"],
+        n_first="count_if(_is_first)",
+        n_second="count_if(NOT _is_first)",
+    )
     totals = aggregate(counts, ["feature"], total_first="sum(n_first)", total_second="sum(n_second)")
     p, q = (clip(ratio(f"n_{side}", f"total_{side}"), SHARE_MARGIN, 1 - SHARE_MARGIN) for side in ("first", "second"))
     # `totals` has one row per feature.

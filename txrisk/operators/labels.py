@@ -36,7 +36,9 @@ def merge_labels(transactions: DataFrame, labels: DataFrame, account: str = ACCO
     per_account = aggregate(transactions, [account], n_rows="count(*)").join(
         aggregate(pairs.table, [account], n_labels="count(*)"), account, "left"
     )
-    totals = per_account.selectExpr("sum(n_rows)", "sum(n_rows * coalesce(n_labels, 1))", "sum(nvl2(n_labels, 0, n_rows))")
+    totals = per_account.selectExpr(
+        "sum(n_rows)", "sum(n_rows * coalesce(n_labels, 1))", "sum(if(n_labels IS NULL, n_rows, 0))"
+    )
     n_input, n_output, n_unmatched = (total or 0 for total in totals.first())
     if n_unmatched:
         log.warning("%d transactions have no labelled account and count as low risk", n_unmatched)

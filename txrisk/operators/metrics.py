@@ -43,9 +43,12 @@ def confusion_metrics(scored: DataFrame, by: str, threshold: float = defaults.RI
     )
 
 
-def exact_roc_auc(scored: DataFrame, by: str) -> DataFrame:
-    """Class counts and the exact ROC-AUC, ties counting half; null unless both classes occur."""
-    return _combine_ranges(_score_ranges(_score_counts(scored, by), by), by)
+def exact_roc_auc(scored: DataFrame, by: str, row_count: str | None = None) -> DataFrame:
+    """Class counts and the exact ROC-AUC, ties counting half; null unless both classes occur.
+
+    `row_count` may name a column that says how many cases each row stands for.
+    """
+    return _combine_ranges(_score_ranges(_score_counts(scored, by, row_count), by), by)
 
 
 def ranking_metrics(scored: DataFrame, by: str) -> DataFrame:
@@ -105,9 +108,10 @@ def calibration(scored: DataFrame, n_bins: int = 10) -> DataFrame:
     return small_table(scored.sparkSession, rows, bins.schema.toDDL())
 
 
-def _score_counts(scored: DataFrame, by: str) -> DataFrame:
+def _score_counts(scored: DataFrame, by: str, row_count: str | None = None) -> DataFrame:
     """Class counts per distinct score, which shrinks any number of tied cases to one row."""
-    return aggregate(scored, [by, PROBABILITY], **_CLASS_COUNTS)
+    pos, neg = (f"sum(if({LABEL} = {label}, {quote(row_count) if row_count else 1}, 0))" for label in (1, 0))
+    return aggregate(scored, [by, PROBABILITY], pos=pos, neg=neg)
 
 
 def _score_ranges(counts: DataFrame, by: str, **measures: str) -> DataFrame:

@@ -4,8 +4,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from txrisk.frames import aggregate
 from txrisk.functions.numeric import number
 
 
@@ -42,21 +43,20 @@ class Moments:
 
 
 def column_moments(df: DataFrame, columns: Sequence[str], with_skewness: bool = False) -> dict[str, Moments]:
-    """Moments of each column, skipping null and NaN."""
+    """Moments of each column, skipping null and NaN. The plan is the same size for any number of columns."""
     if not columns:
         return {}
-    functions = ["count", "min", "max", "sum", "stddev_pop"] + (["skewness"] if with_skewness else [])
-    per_column = [f"struct({', '.join(f'{name}({number(column)})' for name in functions)})" for column in columns]
-    n_rows, *results = df.selectExpr("count(*)", *per_column).first()
-    return {column: _moments(n_rows, *result) for column, result in zip(columns, results)}
-
-
-def _moments(
-    n_rows: int, count: int, low: float, high: float, total: float, std: float, skewness: float | None = None
-) -> Moments:
-    if count == 0:
-        return Moments(n_rows, 0)
-    if low == high:
+    values = df.selectExpr(f"posexplode(array({', '.join(map(number, columns))})) AS (slot, x)")
+    measures = {"n_rows": "count(*)", "n": "count(x)", "low": "min(x)", "high": "max(x)", "mean": "avg(x)"}
+    measures |= {"std": "stddev_pop(x)", "skewness": "skewness(x)" if with_skewness else "double(NULL)"}
+    found = dict.fromkeys(columns, Moments(0, 0))
+    for row in aggregate(values, ["slot"], **measures).collect():
+        found[columns[row.slot]] = _moments(row)
+    return found
+
+
+def _moments(row: Row) -> Moments:
+    if row.n and row.low == row.high:
         # Summing leaves a constant column with a deviation of a few ulps, which scaling would blow up.
-        return Moments(n_rows, count, low, high, low, 0.0)
-    return Moments(n_rows, count, low, high, total / count, std, skewness)
+        return Moments(row.n_rows, row.n, row.low, row.high, row.low, 0.0)
+    return Moments(row.n_rows, row.n, row.low, row.high, row.mean, row.std, row.skewness)

@@ -22,7 +22,9 @@ TOP_VALUES = 20
 
 _CELLS_PER_BANDWIDTH = 32
 _KERNEL_REACH = 8
-_SUMMARY_DDL = "mean_value double, std_value double, min_value double, q1 double, q2 double, q3 double, max_value double"
+_SUMMARY_DDL = (
+    "mean_value double, std_value double, min_value double, q1 double, q2 double, q3 double, max_value double"
+)
 
 
 @dataclass(frozen=True)

@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame
 
 from txrisk import defaults
 from txrisk.frames import aggregate
-from txrisk.functions.numeric import number
-from txrisk.functions.sql import literal
+from txrisk.functions.sql import literal, quote
 
-_BUCKETS_PER_DOUBLING = 64
-_BUCKETS_PER_SPLIT = 4096
-_LEAST_EXPONENT = -1075
+# 64 buckets per doubling, counted from below the least double; then 4,096 between a span's `low` and `high`.
+_LOG_BUCKET = "signum(x) * floor((log2(abs(x)) + 1075) * 64)"
+_LINEAR_BUCKET = "floor((x - low) / (high - low) * 4096)"
 
 
 class Quartiles(NamedTuple):
@@ -65,8 +64,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[floa
     """
     if not columns:
         return {}
-    magnitude = f"floor((log2(abs(x)) - ({_LEAST_EXPONENT})) * {_BUCKETS_PER_DOUBLING})"
-    histograms = dict(_histograms(df, [_Span(column) for column in columns], f"signum(x) * {magnitude}"))
+    histograms = dict(_histograms(df, [_Span(column) for column in columns], _LOG_BUCKET))
     positions = {span.column: [(int(h.ends[-1]) - 1) * p for p in shares] for span, h in histograms.items()}
     wanted = {
         span: {int(nearest(position)) for position in positions[span.column] for nearest in (np.floor, np.ceil)}
@@ -103,20 +101,19 @@ def _values_at_ranks(
         if not unsettled:
             return values
         wanted = unsettled
-        origins = literal([span.low for span in wanted])
-        widths = literal([span.high - span.low for span in wanted])
-        linear = f"floor((x - {origins}[span]) / {widths}[span] * {_BUCKETS_PER_SPLIT})"
-        histograms = dict(_histograms(df, list(wanted), linear))
+        histograms = dict(_histograms(df, list(wanted), _LINEAR_BUCKET))
 
 
 def _histograms(df: DataFrame, spans: list[_Span], bucket: str) -> Iterator[tuple[_Span, _Histogram]]:
     """One scan that histograms every non-empty span. `bucket` must not decrease as the value `x` grows."""
-    inside = [
-        f"if({number(s.column)} BETWEEN {literal(s.low)} AND {literal(s.high)}, {number(s.column)}, NULL)"
-        for s in spans
-    ]
-    values = df.selectExpr(f"posexplode(array({', '.join(inside)})) AS (span, x)").where("x IS NOT NULL")
-    bucketed = values.selectExpr("span", "x", f"{bucket} AS bucket")
+    cells = ", ".join(f"double({quote(span.column)})" for span in spans)
+    values = df.selectExpr(f"posexplode(array({cells})) AS (span, x)").selectExpr(
+        "*",
+        f"{literal([span.low for span in spans])}[span] AS low",
+        f"{literal([span.high for span in spans])}[span] AS high",
+    )
+    # NaN is above every bound, so it goes with the nulls.
+    bucketed = values.where("x >= low AND x <= high").selectExpr("span", "x", f"{bucket} AS bucket")
     counted = aggregate(bucketed, ["span", "bucket"], low="min(x)", high="max(x)", n="count(*)")
     table = counted.toArrow().sort_by("low")
     owner, lows, highs, counts = (table[name].to_numpy() for name in ("span", "low", "high", "n"))

@@ -33,7 +33,10 @@ class StoredSegments:
         """Expression for the `squared_distance` and `cluster_id` of the nearest segment; lowest id on ties."""
         options = []
         for cluster_id, axes in self.centers.items():
-            terms = [f"pow(({x} - {literal(center)}) / {literal(scale)}, 2)" for x, (center, scale) in zip(figures, axes)]
+            terms = [
+                f"pow(({figure} - {literal(center)}) / {literal(scale)}, 2)"
+                for figure, (center, scale) in zip(figures, axes)
+            ]
             options.append(f"struct({' + '.join(terms)} AS squared_distance, bigint({cluster_id}) AS {CLUSTER})")
         return f"array_min(array({', '.join(options)}))"
 
@@ -77,7 +80,8 @@ def rate_engagement(accounts: DataFrame) -> DataFrame:
         return f"if({high} - {low} > 1e-12 * abs({high}), ({mean} - {low}) / ({high} - {low}), 0D)"
 
     means = aggregate(accounts, [CLUSTER], frequency_mean="avg(frequency)", monetary_mean="avg(monetary_total)")
-    scored = means.selectExpr("*", f"{normalised('frequency_mean')} + {normalised('monetary_mean')} AS engagement_score")
+    score = f"{normalised('frequency_mean')} + {normalised('monetary_mean')}"
+    scored = means.selectExpr("*", f"{score} AS engagement_score")
     return scored.selectExpr("*", f"row_number() OVER (ORDER BY engagement_score, {CLUSTER}) = 1 AS {LABEL}")
 
 
@@ -112,7 +116,10 @@ def count_migrations(ledger: DataFrame, batch: DataFrame, segments: StoredSegmen
 
     def activity(transactions: DataFrame, side: str) -> DataFrame:
         return account_activity(transactions.where(f"{ACCOUNT} IS NOT NULL")).selectExpr(
-            ACCOUNT, f"last_transaction_date AS {side}_last", f"frequency AS {side}_n", f"monetary_total AS {side}_total"
+            ACCOUNT,
+            f"last_transaction_date AS {side}_last",
+            f"frequency AS {side}_n",
+            f"monetary_total AS {side}_total",
         )
 
     old_end, new_end = (table.selectExpr(f"max({clock(TIME)})").scalar() for table in (ledger, batch))
@@ -131,7 +138,8 @@ def count_migrations(ledger: DataFrame, batch: DataFrame, segments: StoredSegmen
     )
     before, after = (segments.nearest((f"{side}_recency", f"{side}_n", f"{side}_total")) for side in ("old", "joint"))
     moves = figures.selectExpr(
-        f"nvl2(old_n, string({before}.{CLUSTER}), 'new') AS cluster_before", f"string({after}.{CLUSTER}) AS cluster_after"
+        f"if(old_n IS NULL, 'new', string({before}.{CLUSTER})) AS cluster_before",
+        f"string({after}.{CLUSTER}) AS cluster_after",
     )
     return aggregate(moves, moves.columns, n_accounts="count(*)").selectExpr(
         "*", "n_accounts / sum(n_accounts) OVER (PARTITION BY cluster_before) AS share_of_before"

@@ -1,5 +1,7 @@
 """A risk model on the fourteen prepared account features, trained on accounts with a verdict."""
 
+from dataclasses import replace
+
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 
@@ -14,32 +16,32 @@ from txrisk.session import materialize
 from txrisk.sources.tables import write_table
 from txrisk.stages import load_model, save_model
 from txrisk.stages.accounts import AccountAggregatorModel
-from txrisk.stages.base import stages_of
 
 
 def train_account_model(
-    ledger: DataFrame, labels: DataFrame, model_path: str, preparation: Preparation = Preparation()
-) -> PipelineModel:
-    """Prepare all accounts, fit a logistic model on those with a verdict, and save both together."""
-    prepared = fit_preparation(ledger, preparation)
+    ledger: DataFrame, labels: DataFrame, output: str, preparation: Preparation = Preparation()
+) -> DataFrame:
+    """Prepare all accounts and fit a logistic model on those with a verdict.
+
+    Saves preparation and classifier together as `model`, and writes and returns all accounts' `scores`.
+    """
+    prepared = fit_preparation(ledger, replace(preparation, grain="account"))
     features = [column for column in prepared.features.columns if column != ACCOUNT]
     cases = materialize(prepared.features.join(account_verdicts(labels), ACCOUNT))
-    model = PipelineModel([prepared.model, LogisticClassifier(features).fit(cases)])
-    save_model(ledger.sparkSession, model, model_path)
-    return model
+    stages = [*prepared.model.stages, LogisticClassifier(features).fit(cases)]
+    save_model(ledger.sparkSession, PipelineModel(stages), f"{output}/model")
+    return _write_scores(prepared.raw, stages[1:], output)
 
 
-def account_scores(transactions: DataFrame, model: Transformer) -> DataFrame:
-    """Each account's transaction count, probability and risk class under a model of `train_account_model`."""
-    aggregator, *later = stages_of(model)
+def score_accounts(transactions: DataFrame, model_path: str, output: str) -> DataFrame:
+    """Score the accounts of a batch with a model of `train_account_model`, and write and return the `scores`."""
+    check_structure(transactions, table="The batch")
+    aggregator, *later = load_model(transactions.sparkSession, model_path).stages
     if not isinstance(aggregator, AccountAggregatorModel):
-        raise ValidationError("This model does not start from transactions")
-    accounts = aggregator.transform(transactions).selectExpr("*", "total_transactions AS n_transactions")
-    return PipelineModel(later).transform(accounts).selectExpr(ACCOUNT, "n_transactions", PROBABILITY, RISK_CLASS)
+        raise ValidationError(f"The model at {model_path} does not start from transactions")
+    return _write_scores(aggregator.transform(transactions), later, output)
 
 
-def score_accounts(transactions: DataFrame, model_path: str, output: str) -> DataFrame:
-    """Score the accounts of a batch with a saved model, and write and return the `scores`."""
-    check_structure(transactions, table="The batch")
-    model = load_model(transactions.sparkSession, model_path)
-    return write_table(account_scores(transactions, model), f"{output}/scores")
+def _write_scores(raw_features: DataFrame, stages: list[Transformer], output: str) -> DataFrame:
+    scored = PipelineModel(stages).transform(raw_features.selectExpr("*", "total_transactions AS n_transactions"))
+    return write_table(scored.selectExpr(ACCOUNT, "n_transactions", PROBABILITY, RISK_CLASS), f"{output}/scores")

@@ -49,9 +49,11 @@ def compare_stored_models(cases: DataFrame, models: StoredModels, output: str) -
     spark = cases.sparkSession
     names = {row[VERSION]: row.model_name for row in models.rows}
     ranking = rank_models(models.score_all(cases), VERSION, list(names))
-    entries = [{VERSION: version, "model_name": names[version], **score._asdict()} for version, score in ranking.items()]
+    entries = [
+        {VERSION: version, "model_name": names[version], **score._asdict(), "model_rank": rank, "is_best": rank == 1}
+        for rank, (version, score) in enumerate(ranking.items(), start=1)
+    ]
     document = {"best_model": entries[0], "models": entries, "feature_names": MODEL_FEATURES}
     files.write_json(spark, document, f"{output}/leaderboard.json")
-
-    rows = [(version, names[version], *score, rank, rank == 1) for rank, (version, score) in enumerate(ranking.items(), 1)]
-    return small_table(spark, rows, f"{VERSION} bigint, model_name string, {MODEL_SCORE_DDL}, model_rank int, is_best boolean")
+    ddl = f"{VERSION} bigint, model_name string, {MODEL_SCORE_DDL}, model_rank int, is_best boolean"
+    return small_table(spark, [list(entry.values()) for entry in entries], ddl)

@@ -36,7 +36,8 @@ def explore(df: DataFrame, output: str) -> DataFrame:
         }
     written = write_tables(df.sparkSession, reports, output)
 
-    extracts = {"missing_values": lambda: missing_shares(written["columns"].selectExpr("*", "n_rows - n_filled AS n_missing"))}
+    gaps = written["columns"].selectExpr("column_name", "n_rows", "n_rows - n_filled AS n_missing")
+    extracts = {"missing_values": lambda: missing_shares(gaps)}
     if numeric:
         extracts["collinear_pairs"] = lambda: written["correlations"].where("is_high_pair").drop("is_high_pair")
     write_tables(df.sparkSession, extracts, output)

@@ -1,6 +1,7 @@
 """From the ledger to model-ready features: aggregate, bin, fill, cap, encode and scale."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -9,7 +10,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 
 from txrisk.frames import numeric_columns
-from txrisk.functions.numeric import number
+from txrisk.operators.moments import column_moments
 from txrisk.operators.profile import describe
 from txrisk.operators.quality import check_structure
 from txrisk.session import materialize
@@ -64,9 +65,10 @@ class Preparation:
 
 
 class Prepared(NamedTuple):
-    """A fitted preparation and its result on the data it was fitted on."""
+    """A fitted preparation, with the rows it was fitted on before (`raw`) and after (`features`) its stages."""
 
     model: PipelineModel
+    raw: DataFrame
     features: DataFrame
 
 
@@ -78,14 +80,14 @@ def fit_preparation(ledger: DataFrame, preparation: Preparation = Preparation())
         front = [AccountAggregator().fit(ledger)]
         rows = materialize(front[0].transform(ledger))
     fitted = Pipeline(stages=preparation.stages()).fit(rows)
-    return Prepared(PipelineModel(front + fitted.stages), fitted.transform(rows))
+    return Prepared(PipelineModel(front + fitted.stages), rows, fitted.transform(rows))
 
 
 def prepare_ledger(ledger: DataFrame, output: str, preparation: Preparation = Preparation()) -> DataFrame:
     """Fit on the ledger, save the fitted `preparation` and write and return the `features`."""
-    model, features = fit_preparation(ledger, preparation)
-    save_model(ledger.sparkSession, model, f"{output}/preparation")
-    return _write_features(features, output)
+    prepared = fit_preparation(ledger, preparation)
+    save_model(ledger.sparkSession, prepared.model, f"{output}/preparation")
+    return _write_features(prepared.features, output)
 
 
 def prepare_batch(batch: DataFrame, preparation_path: str, output: str) -> DataFrame:
@@ -106,15 +108,12 @@ def audit_preparation(ledger: DataFrame, preparation: Preparation = Preparation(
     return audit
 
 
-def unusable_values(features: DataFrame) -> dict[str, int]:
-    """The number of null, NaN or infinite values in each numeric feature that has any."""
-    columns = pick_columns(features, None, numeric_columns)
-    counts = features.selectExpr(*(f"count(*) - count_if(abs({number(c)}) < double('inf'))" for c in columns)).first()
-    return {column: count for column, count in zip(columns, counts) if count}
-
-
 def _write_features(features: DataFrame, output: str) -> DataFrame:
+    """Write the table and warn about features with null, NaN or infinite values."""
     stored = write_table(features, f"{output}/features")
-    for column, count in unusable_values(stored).items():
-        log.warning("Feature %s has %d null or non-finite values", column, count)
+    for column, found in column_moments(stored, pick_columns(stored, None, numeric_columns)).items():
+        if found.count < found.n_rows:
+            log.warning("Feature %s has %d null or NaN values", column, found.n_rows - found.count)
+        if found.count and not math.isfinite(found.maximum - found.minimum):
+            log.warning("Feature %s has infinite values", column)
     return stored

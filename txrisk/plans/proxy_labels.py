@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from txrisk import defaults
 from txrisk.errors import ValidationError
-from txrisk.frames import with_columns
+from txrisk.frames import aggregate, with_columns
 from txrisk.functions.sql import choose, literal
 from txrisk.learning.kmeans import Segmenter, SegmenterModel
 from txrisk.operators.cluster_quality import Clustering
-from txrisk.operators.labels import label_shares, merge_labels
+from txrisk.operators.labels import account_verdicts, label_shares, merge_labels
 from txrisk.operators.rfm import checked_rfm_table
 from txrisk.operators.segments import label_crosstab, label_least_engaged, profile_segments
-from txrisk.schema import CLUSTER, RFM_FEATURES
+from txrisk.schema import ACCOUNT, CLUSTER, LABEL, RFM_FEATURES
 from txrisk.session import materialize, run_concurrently
 from txrisk.sources.tables import write_csv, write_tables
 from txrisk.stages import save_model
@@ -72,6 +72,20 @@ def export_proxy_labels(
     return accounts
 
 
+def compare_with_verdicts(ledger: DataFrame, labels: DataFrame, seed: int = defaults.SEED) -> DataFrame:
+    """Per cluster: its proxy label against the verdicts of those of its accounts that have one."""
+    verdicts = account_verdicts(labels).withColumnRenamed(LABEL, "verdict")
+    accounts = derive_proxy_labels(ledger, seed=seed).accounts.withColumnRenamed(LABEL, "proxy_label")
+    return aggregate(
+        accounts.join(verdicts, ACCOUNT, "left"),
+        [CLUSTER, "proxy_label"],
+        n_accounts="count(*)",
+        n_with_verdict="count(verdict)",
+        high_risk_rate="avg(verdict)",
+        agreement="avg(int(verdict = proxy_label))",
+    )
+
+
 def _quality_report(clustering: Clustering) -> DataFrame:
     scores = clustering.silhouettes()
     silhouettes = {

@@ -12,9 +12,9 @@ from txrisk.errors import ValidationError
 from txrisk.frames import with_columns
 from txrisk.functions.numeric import number_or_zero
 from txrisk.functions.sql import literal, quote
-from txrisk.learning.families import PositiveProbability
 from txrisk.learning.logistic import LogisticModel
 from txrisk.learning.stored_models import VERSION, StoredModels
+from txrisk.learning.trees import PositiveProbability
 from txrisk.operators.requests import check_requests, rejected_requests
 from txrisk.schema import LABEL, MODEL_FEATURES, PROBABILITY
 from txrisk.sources import files

@@ -76,13 +76,8 @@ def measure_stability(
     rows = []
     for index, (model, risky) in enumerate(others):
         table = {(cell.baseline, cell.other): cell.n for cell in cells if cell.resample == index}
-        total, both = sum(table.values()), table.get((baseline_risky, risky), 0)
-        before = sum(n for (cluster, _), n in table.items() if cluster == baseline_risky)
-        after = sum(n for (_, cluster), n in table.items() if cluster == risky)
-        overlap = both / (before + after - both)
-        agreement = 1 - (before + after - 2 * both) / total
-        fitted = (index + 1, model.seed, sum(model.sizes), total)
-        rows.append((*fitted, adjusted_rand_index(table), agreement, overlap, before / total, after / total, overlap >= STABLE_OVERLAP))
+        fit = index + 1, model.seed, sum(model.sizes), sum(table.values())
+        rows.append((*fit, adjusted_rand_index(table), *_compare_labels(table, baseline_risky, risky)))
     return small_table(
         figures.sparkSession,
         rows,
@@ -92,6 +87,16 @@ def measure_stability(
     )
 
 
+def _compare_labels(table: Mapping[tuple[int, int], int], first_risky: int, second_risky: int) -> tuple:
+    """Agreement, Jaccard overlap and both high-risk shares of two labellings, and whether that is stable."""
+    total, in_both = sum(table.values()), table.get((first_risky, second_risky), 0)
+    in_first = sum(n for (cluster, _), n in table.items() if cluster == first_risky)
+    in_second = sum(n for (_, cluster), n in table.items() if cluster == second_risky)
+    in_either = in_first + in_second - in_both
+    agreement, overlap = 1 - (in_either - in_both) / total, in_both / in_either
+    return agreement, overlap, in_first / total, in_second / total, overlap >= STABLE_OVERLAP
+
+
 def adjusted_rand_index(table: Mapping[tuple[int, int], int]) -> float:
     """Agreement of two clusterings from their contingency table: 1 if equal, about 0 if unrelated."""
     first, second = Counter(), Counter()

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from txrisk import defaults
 from txrisk.frames import aggregate, small_table, union_tagged
-from txrisk.learning.families import FULL_SEARCH, LOGISTIC_SPACE, Family, Trial
+from txrisk.learning.families import FULL_SEARCH, LOGISTIC_SPACE
 from txrisk.learning.logistic import Fit, fit_logistic, require_both_classes
+from txrisk.learning.search import Family, Trial
 from txrisk.operators.quality import check_structure
 from txrisk.operators.sampling import SPLIT
 from txrisk.plans.evaluation import MODEL_SCORE_DDL, rank_models
@@ -38,6 +39,12 @@ class Tuned:
         trials = [{"params": t.params, "cv_auc": t.cv_auc, "fold_aucs": t.fold_aucs} for t in self.trials]
         return {"params": self.best.params, "cv_auc": self.best.cv_auc, "trials": trials}
 
+    def trial_table(self, spark: SparkSession) -> DataFrame:
+        """One row per tried candidate."""
+        rows = [(self.name, json.dumps(t.params), t.fold_aucs, t.cv_auc, t is self.best) for t in self.trials]
+        ddl = "model_name string, params string, fold_aucs array<double>, cv_auc double, is_best boolean"
+        return small_table(spark, rows, ddl)
+
 
 def tune(data: TrainingData, families: Sequence[Family]) -> list[Tuned]:
     """Search the families side by side. Only training rows take part."""
@@ -80,7 +87,9 @@ def train_and_select(
     test = data.cases.where(f"{SPLIT} = 'test'")
     scored = union_tagged({name: found.model.transform(test) for name, found in tuned.items()}, "model_name")
     predicted = f"int({PROBABILITY} > {defaults.RISK_THRESHOLD}) AS prediction"
-    predictions = write_table(scored.selectExpr("model_name", TRANSACTION, LABEL, PROBABILITY, predicted), f"{output}/predictions")
+    predictions = write_table(
+        scored.selectExpr("model_name", TRANSACTION, LABEL, PROBABILITY, predicted), f"{output}/predictions"
+    )
     ranking = rank_models(predictions, "model_name", list(tuned))
     best = next(iter(ranking))
 
@@ -90,9 +99,12 @@ def train_and_select(
     files.write_json(spark, {"best_model": best, **data.describe(), "models": models}, f"{output}/results.json")
 
     sizes = data.n_rows("train"), data.n_rows("test")
-    rows = [(name, json.dumps(t.best.params), *sizes, t.best.cv_auc, *ranking[name], name == best) for name, t in tuned.items()]
-    ddl = f"model_name string, params string, n_train bigint, n_test bigint, cv_auc double, {MODEL_SCORE_DDL}, is_best boolean"
-    return small_table(spark, rows, ddl)
+    rows = [
+        (name, json.dumps(found.best.params), *sizes, found.best.cv_auc, *ranking[name], name == best)
+        for name, found in tuned.items()
+    ]
+    search_ddl = "model_name string, params string, n_train bigint, n_test bigint, cv_auc double"
+    return small_table(spark, rows, f"{search_ddl}, {MODEL_SCORE_DDL}, is_best boolean")
 
 
 def _check_same_scores(trained: PipelineModel, reloaded: PipelineModel, cases: DataFrame) -> None:
@@ -112,4 +124,5 @@ def penalty_path(
     models = fit_logistic(materialize(scaled.select(*features, LABEL)), features, [Fit(c) for c in strengths])
     rows = [(float(c), model.n_rows, *model.coefficients, model.objective) for c, model in zip(strengths, models)]
     weights = ", ".join(f"{feature}_weight double" for feature in features)
-    return small_table(cases.sparkSession, rows, f"c double, n_rows bigint, intercept double, {weights}, objective double")
+    ddl = f"c double, n_rows bigint, intercept double, {weights}, objective double"
+    return small_table(cases.sparkSession, rows, ddl)

@@ -1,7 +1,6 @@
 """Assembling labelled cases and splitting them for training."""
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +10,7 @@ from txrisk import defaults
 from txrisk.errors import ValidationError
 from txrisk.frames import aggregate, require_columns, with_columns
 from txrisk.functions.numeric import number_or_zero
+from txrisk.learning.search import sized_for_many_passes
 from txrisk.operators.joins import Lookup
 from txrisk.operators.rfm import with_account_figures
 from txrisk.operators.sampling import FOLD, SPLIT, mark_split
@@ -21,10 +21,6 @@ from txrisk.stages.scaling import Scaler, ScalerModel
 
 log = logging.getLogger(__name__)
 
-# Training makes hundreds of passes, so tasks should be neither tiny nor huge.
-_LEAST_ROWS_PER_TASK = 20_000
-_MOST_ROWS_PER_TASK = 2_000_000
-
 
 def write_split(
     ledger: DataFrame,
@@ -106,8 +102,5 @@ class TrainingData:
         """The scaled training rows in evenly sized partitions. Raises `ValidationError` if a class is absent."""
         if any(("train", label) not in self.label_counts for label in (0, 1)):
             raise ValidationError(f"Training needs cases of both classes of {LABEL}, 0 and 1")
-        n_rows, n_cores = self.n_rows("train"), self.cases.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(math.ceil(n_rows / _MOST_ROWS_PER_TASK), min(n_cores, math.ceil(n_rows / _LEAST_ROWS_PER_TASK)))
-        columns = [*self.features, LABEL, FOLD]
-        scaled = self.scaler.transform(self.cases.where(f"{SPLIT} = 'train'")).select(columns)
-        return materialize(scaled.repartition(n_tasks).sortWithinPartitions(columns))
+        scaled = self.scaler.transform(self.cases.where(f"{SPLIT} = 'train'")).select(*self.features, LABEL, FOLD)
+        return materialize(sized_for_many_passes(scaled, self.n_rows("train")))

@@ -5,12 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.frames import aggregate, require_columns, without_nan
+from txrisk.frames import require_columns, without_nan
 from txrisk.functions.sql import literal
 from txrisk.operators.joins import Lookup
 from txrisk.operators.rfm import account_activity, with_recency
 from txrisk.schema import ACCOUNT, AMOUNT, LEDGER_COLUMNS, TIME, TRANSACTION
-from txrisk.session import materialize
 from txrisk.sources.keyed_table import KeyedTable
 
 # Of two versions of a transaction, the greater in this order wins. Ledger rows have nulls, which are least.
@@ -28,6 +27,12 @@ def deliveries(feed: DataFrame, n: int) -> list[DataFrame]:
     return [feed.where(f"received_at >= {start} AND received_at {end}") for start, end in zip(starts, ends)]
 
 
+def _first_per_transaction(rows: DataFrame, order: str) -> DataFrame:
+    """Spark applies the limit of one row before the shuffle too, so countless copies never meet in a task."""
+    place = f"row_number() OVER (PARTITION BY {TRANSACTION} ORDER BY {order})"
+    return without_nan(rows).selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+
+
 @dataclass(frozen=True)
 class StoredLedger:
     """The latest version of every transaction. Deliveries may come in any order, and more than once."""
@@ -45,8 +50,10 @@ class StoredLedger:
         """Store the history, one row per transaction, unless that has been done before."""
         if not self.table.exists():
             require_columns(ledger, self.columns, "The ledger")
-            distinct = without_nan(ledger.select(*self.columns)).dropDuplicates([TRANSACTION])
-            self.table.replace(distinct.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "bigint(NULL) AS feed_id"))
+            unversioned = ledger.selectExpr(
+                *self.columns, "CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "bigint(NULL) AS feed_id"
+            )
+            self.table.replace(_first_per_transaction(unversioned, TRANSACTION))
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the delivery's new transactions and replace those of which it has a later version."""
@@ -58,9 +65,8 @@ class StoredLedger:
         For a delivery that fits a broadcast, the stored table is scanned but not shuffled.
         """
         require_columns(delivery, [*self.columns, *_VERSION_COLUMNS], "The delivery")
-        row = f"struct({', '.join([*self.columns, *_VERSION_COLUMNS])})"
-        latest = aggregate(without_nan(delivery), [TRANSACTION], latest=f"max_by({row}, {_VERSION})").select("latest.*")
-        delivered = Lookup.of(latest)
+        versions = delivery.select(*self.columns, *_VERSION_COLUMNS)
+        delivered = Lookup.of(_first_per_transaction(versions, ", ".join(f"{c} DESC" for c in _VERSION_COLUMNS)))
         known = delivered.join_to(stored, TRANSACTION, "left_semi")
         contested = delivered.table.join(known.selectExpr(TRANSACTION, f"{_VERSION} AS _stored"), TRANSACTION, "left")
         return contested.where(f"_stored IS NULL OR {_VERSION} > _stored").drop("_stored"), known

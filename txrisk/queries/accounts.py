@@ -5,7 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.operators.profile import describe
 from txrisk.operators.rfm import checked_rfm_table, rfm_table, trailing_windows
 from txrisk.plans.preparation import Preparation, audit_preparation, fit_preparation, prepare_batch, prepare_ledger
-from txrisk.queries.sql_parts import DEVIATION_OR_ONE, FEED, HISTORY, LOWER_FENCE, SUMMARY_OF_X, UPPER_FENCE, days, each, rfm_of, stacked
+from txrisk.queries.sql_parts import (
+    DEVIATION_OR_ONE,
+    FEED,
+    HISTORY,
+    LOWER_FENCE,
+    SUMMARY_OF_X,
+    UPPER_FENCE,
+    days,
+    each,
+    pearson,
+    rfm_of,
+    stacked,
+)
 from txrisk.schema import RFM_FEATURES
 from txrisk.session import materialize, new_work_folder
 from txrisk.sources.tables import read_table, write_table
@@ -126,9 +138,10 @@ cells AS (
     SELECT *, list_position({_RFM_NUMBERS}, column_name) AS place
     FROM ({stacked("accounts", _RFM_NUMBERS, extra=", account_id")})),
 pairs AS (
-    SELECT b.column_name, b.place, CASE WHEN a.place < b.place THEN abs(if(isnan(corr(a.x, b.x)), NULL, corr(a.x, b.x))) END AS r
+    SELECT b.column_name, b.place, CASE WHEN a.place < b.place THEN abs({pearson("a.x", "b.x")}) END AS r
     FROM cells a JOIN cells b USING (account_id) GROUP BY b.column_name, b.place, a.place)
-SELECT column_name AS feature, place AS feature_position, max(r) AS max_abs_r, coalesce(max(r) > 0.7, false) AS is_dropped
+SELECT column_name AS feature, place AS feature_position, max(r) AS max_abs_r,
+       coalesce(max(r) > 0.7, false) AS is_dropped
 FROM pairs GROUP BY 1, 2"""
 
 

@@ -6,16 +6,25 @@ from txrisk import defaults
 from txrisk.functions.sql import literal
 from txrisk.operators.evidence import mix_drift, rank_information_values, weights_of_evidence
 from txrisk.plans.feature_matrix import MATRIX_NUMBERS, build_feature_matrix
+from txrisk.plans.preparation import Preparation, prepare_ledger
 from txrisk.queries.preprocessing import apply_to_feed
-from txrisk.queries.sql_parts import DEVIATION_OR_ONE, FEED, HISTORY, binned, each, stacked
-from txrisk.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, TRANSACTION
+from txrisk.queries.sql_parts import DEVIATION_OR_ONE, HISTORY, binned, each, pearson, stacked
+from txrisk.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, OPTIONAL_COLUMNS, TIME, TRANSACTION
 from txrisk.session import new_work_folder
 from txrisk.sources.tables import read_table
 from txrisk.stages import CategoryBinner, OneHotEncoder, WoeEncoder
 from txrisk.stages.persistence import fit_and_save
 
 BINNED_COLUMNS = tuple(defaults.KEPT_CATEGORIES)
-ENCODED_COLUMNS = ("account_id", "country_code", "provider_id", "product_id", "product_category", "channel_id", "pricing_strategy")
+ENCODED_COLUMNS = (
+    "account_id",
+    "country_code",
+    "provider_id",
+    "product_id",
+    "product_category",
+    "channel_id",
+    "pricing_strategy",
+)
 RANKED_COLUMNS = (*ENCODED_COLUMNS, "currency_code")
 
 _SHARE = "least(greatest(@ / sum(@) OVER (PARTITION BY feature), 1e-10), 1 - 1e-10)"
@@ -42,7 +51,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of every transaction's true indicators; their numbers and names are saved with the encoder."""
     ledger = read_table(spark, data_dir, "ledger").select(TRANSACTION, *CATEGORICAL_COLUMNS)
     (encoder,) = fit_and_save(OneHotEncoder(), ledger, new_work_folder(spark, "one-hot-encoder")).stages
-    return encoder.with_positions(ledger).selectExpr(TRANSACTION, f"{encoder.n_indicators} AS n_indicators", "true_positions")
+    encoded = encoder.with_positions(ledger)
+    return encoded.selectExpr(TRANSACTION, f"{encoder.n_indicators} AS n_indicators", "true_positions")
 
 
 ONE_HOT_ENCODE_SQL = f"""
@@ -67,21 +77,23 @@ def transaction_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = read_table(spark, data_dir, "ledger")
     matrix, indicators, dropped = build_feature_matrix(ledger, new_work_folder(spark, "feature-matrix"))
     flags = {column: f"flag_{index}" for index, column in enumerate(indicators)}
-    names = sorted((f"{feature}_{'nan' if value is None else value}", flags[c]) for c, (feature, value) in indicators.items())
+    named = sorted((f"{feature}_{'nan' if v is None else v}", flags[c]) for c, (feature, v) in indicators.items())
+    true_names = ", ".join(f"if({flag}, {literal(name)}, '')" for name, flag in named)
     return matrix.toDF(*(flags.get(column, column) for column in matrix.columns)).selectExpr(
         TRANSACTION,
         *(f"double(NULL) AS {column}" if column in dropped else column for column in MATRIX_NUMBERS),
-        f"array_compact(array({', '.join(f'if({flag}, {literal(name)}, NULL)' for name, flag in names)})) AS indicators",
+        f"array_remove(array({true_names}), '') AS indicators",
     )
 
 
 TRANSACTION_FEATURE_MATRIX_SQL = f"""
 WITH {HISTORY},
-logged AS (SELECT * REPLACE (abs(amount) AS amount), ln(abs(amount) + 1) AS amount_log FROM ({binned("history", "history")})),
+logged AS (
+    SELECT * REPLACE (abs(amount) AS amount), ln(abs(amount) + 1) AS amount_log FROM ({binned("history", "history")})),
 strongest AS (
-    SELECT NULL AS amount_r, abs(if(isnan(corr(value, amount)), NULL, corr(value, amount))) AS value_r,
-           greatest({each("abs(if(isnan(corr(fraud_result, @)), NULL, corr(fraud_result, @)))", MATRIX_NUMBERS[:2])}) AS fraud_result_r,
-           greatest({each("abs(if(isnan(corr(amount_log, @)), NULL, corr(amount_log, @)))", MATRIX_NUMBERS[:3])}) AS amount_log_r
+    SELECT NULL AS amount_r, abs({pearson("value", "amount")}) AS value_r,
+           greatest({each(f"abs({pearson('fraud_result', '@')})", MATRIX_NUMBERS[:2])}) AS fraud_result_r,
+           greatest({each(f"abs({pearson('amount_log', '@')})", MATRIX_NUMBERS[:3])}) AS amount_log_r
     FROM logged),
 scaled AS (
     SELECT * REPLACE (
@@ -94,6 +106,13 @@ SELECT transaction_id, {each("if((SELECT @_r FROM strongest) > 0.7, NULL, @) AS
 FROM scaled"""
 
 
+def model_ready_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction through the whole preparation: binned, filled, capped, logged, WoE-encoded and scaled."""
+    ledger = read_table(spark, data_dir, "ledger").drop(*OPTIONAL_COLUMNS)
+    features = prepare_ledger(ledger, new_work_folder(spark, "model-ready"), Preparation(grain="transaction"))
+    return features.drop(TIME, *CATEGORICAL_COLUMNS)
+
+
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category's weight of evidence for fraud, from short code lists up to account ids."""
     return weights_of_evidence(read_table(spark, data_dir, "ledger"), RANKED_COLUMNS).drop("contribution")
@@ -140,7 +159,8 @@ WITH combined AS (
     SELECT false AS is_new, * FROM ({binned("ledger", "ledger")})
     UNION ALL BY NAME SELECT true AS is_new, * FROM ({binned("ledger_feed", "ledger")})),
 counts AS (
-    SELECT column_name AS feature, x AS category, count(*) FILTER (NOT is_new) AS n_ledger, count(*) FILTER (is_new) AS n_feed
+    SELECT column_name AS feature, x AS category,
+           count(*) FILTER (NOT is_new) AS n_ledger, count(*) FILTER (is_new) AS n_feed
     FROM ({stacked("combined", BINNED_COLUMNS, "VARCHAR", ", is_new")}) GROUP BY 1, 2),
 shares AS (SELECT *, {each(_SHARE, ["n_feed"])} AS p, {each(_SHARE, ["n_ledger"])} AS q FROM counts)
 SELECT * EXCLUDE (p, q), (p - q) * ln(p / q) AS contribution,

@@ -63,7 +63,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 ROC_AUC_SQL = f"""
 WITH {_SCORED}, ranked AS (
     SELECT *, rank() OVER up_to + (count(*) OVER (PARTITION BY model_version, p) - 1) / 2 AS midrank,
-           sum(y) OVER up_to / nullif(sum(y) OVER own, 0) - sum(1 - y) OVER up_to / nullif(sum(1 - y) OVER own, 0) AS gap
+           sum(y) OVER up_to / nullif(sum(y) OVER own, 0)
+               - sum(1 - y) OVER up_to / nullif(sum(1 - y) OVER own, 0) AS gap
     FROM scored WINDOW own AS (PARTITION BY model_version), up_to AS (PARTITION BY model_version ORDER BY p))
 SELECT model_version, count(*) FILTER (y = 1) AS n_positive, count(*) FILTER (y = 0) AS n_negative,
        (sum(midrank * y) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS roc_auc,
@@ -73,14 +74,17 @@ FROM ranked GROUP BY 1"""
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored models ranked by ROC-AUC; the comparison is saved as JSON."""
-    board = compare_stored_models(_cases(spark, data_dir), _models(spark, data_dir), new_work_folder(spark, "leaderboard"))
+    output = new_work_folder(spark, "leaderboard")
+    board = compare_stored_models(_cases(spark, data_dir), _models(spark, data_dir), output)
     return board.drop("tp", "fp", "tn", "fn")
 
 
 MODEL_LEADERBOARD_SQL = f"""
 SELECT model_version, model_name, accuracy, precision_score, recall_score, f1_score, roc_auc,
        (row_number() OVER (ORDER BY roc_auc DESC, model_version))::INTEGER AS model_rank, model_rank = 1 AS is_best
-FROM model_versions JOIN ({CLASSIFICATION_METRICS_SQL}) USING (model_version) JOIN ({ROC_AUC_SQL}) USING (model_version)"""
+FROM model_versions
+JOIN ({CLASSIFICATION_METRICS_SQL}) USING (model_version)
+JOIN ({ROC_AUC_SQL}) USING (model_version)"""
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from txrisk.operators.moments import column_moments
 from txrisk.operators.outliers import box_statistics, fraud_by_amount_band
 from txrisk.operators.profile import histograms, log_skew, preview, top_text_values
 from txrisk.plans.exploration import density_curves, explore
-from txrisk.queries.sql_parts import HISTORY, SUMMARY_OF_X, stacked
+from txrisk.queries.sql_parts import HISTORY, SUMMARY_OF_X, pearson, stacked
 from txrisk.schema import LABEL, LEDGER_COLUMNS, MODEL_FEATURES, MONEY_COLUMNS, NUMERIC_COLUMNS, TIME, TRANSACTION
 from txrisk.session import new_work_folder
 from txrisk.sources.tables import read_table
@@ -52,7 +52,8 @@ def log_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOG_SKEW_REPORT_SQL = f"""
 WITH {HISTORY}, centred AS (
-    SELECT column_name, abs(x) AS size, abs(x) - avg(abs(x)) OVER own AS a, ln(abs(x) + 1) - avg(ln(abs(x) + 1)) OVER own AS b
+    SELECT column_name, abs(x) AS size, abs(x) - avg(abs(x)) OVER own AS a,
+           ln(abs(x) + 1) - avg(ln(abs(x) + 1)) OVER own AS b
     FROM ({stacked("history", MONEY_COLUMNS)}) WINDOW own AS (PARTITION BY column_name))
 SELECT column_name, count(size) AS n_values,
        CASE WHEN min(size) < max(size) THEN avg(a ^ 3) / avg(a ^ 2) ^ 1.5 END AS skew_before,
@@ -90,10 +91,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CORRELATION_MATRIX_SQL = f"""
 WITH cells AS (
-    SELECT review_id, column_name, list_position({[*MODEL_FEATURES, LABEL]}, column_name) AS place, if(isnan(x), NULL, x) AS x
+    SELECT review_id, column_name, list_position({[*MODEL_FEATURES, LABEL]}, column_name) AS place,
+           if(isnan(x), NULL, x) AS x
     FROM ({stacked("reviewed_requests", [*MODEL_FEATURES, LABEL], extra=", review_id")}))
 SELECT a.column_name AS column_a, b.column_name AS column_b, count(a.x + b.x) AS n_pairs,
-       if(isnan(corr(a.x, b.x)), NULL, corr(a.x, b.x)) AS r, coalesce(a.place < b.place AND abs(r) > 0.7, false) AS is_high_pair
+       {pearson("a.x", "b.x")} AS r, coalesce(a.place < b.place AND abs(r) > 0.7, false) AS is_high_pair
 FROM cells a JOIN cells b USING (review_id) GROUP BY 1, 2, a.place, b.place"""
 
 
@@ -121,7 +123,8 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_VALUES_SQL = f"""
 SELECT column_name, (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, x))::INTEGER AS value_rank,
        x AS category, count(*) AS n_rows
-FROM ({stacked("ledger", _TEXT_COLUMNS, "VARCHAR")}) WHERE x IS NOT NULL GROUP BY column_name, x QUALIFY value_rank <= 20"""
+FROM ({stacked("ledger", _TEXT_COLUMNS, "VARCHAR")})
+WHERE x IS NOT NULL GROUP BY column_name, x QUALIFY value_rank <= 20"""
 
 
 def fraud_in_extreme_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ lines AS (
     FROM ledger_csv),
 headers AS (SELECT file_name, fields AS names FROM lines WHERE line_no = 1),
 data_lines AS (SELECT * FROM lines WHERE line_no > 1 AND trim(line_text) != ''),
-header_cells AS (SELECT file_name, names, unnest(names) AS column_name, generate_subscripts(names, 1) AS place FROM headers),
+header_cells AS (
+    SELECT file_name, names, unnest(names) AS column_name, generate_subscripts(names, 1) AS place FROM headers),
 texts AS (
     SELECT h.file_name, names, column_name, line_id,
            CASE WHEN fields[place] NOT IN ('', 'NA', 'N/A', 'NULL', 'NaN') THEN fields[place] END AS cell

@@ -59,7 +59,8 @@ def feed_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_QUALITY_STREAM_SQL = f"""
-WITH {HISTORY}, {FEED}, fences AS (SELECT {each(f"{LOWER_FENCE} AS low, {UPPER_FENCE} AS high", ["amount"])} FROM history)
+WITH {HISTORY}, {FEED},
+fences AS (SELECT {each(f"{LOWER_FENCE} AS low, {UPPER_FENCE} AS high", ["amount"])} FROM history)
 SELECT received_at::DATE AS received_date, count(*) AS n_rows,
        1 - ({each("count(*) - count(@)", LEDGER_COLUMNS, " + ")}) / (16 * count(*)) AS completeness,
        count(*) - count(amount) AS n_missing_amount, count(*) FILTER (amount NOT BETWEEN low AND high) AS n_outliers,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.operators.joins import Lookup
 from txrisk.operators.labels import label_shares, merge_labels
 from txrisk.operators.rfm import rfm_figures, with_account_figures
-from txrisk.plans.proxy_labels import export_proxy_labels
+from txrisk.plans.proxy_labels import compare_with_verdicts, export_proxy_labels
 from txrisk.queries.sql_parts import FIGURES, HISTORY, RISKY_ACCOUNTS, each
 from txrisk.schema import ACCOUNT, CLUSTER, LABEL, MODEL_FEATURES, RFM_FEATURES, TRANSACTION
 from txrisk.session import new_work_folder
@@ -14,7 +14,8 @@ from txrisk.sources.tables import read_table
 
 def attach_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its account's risk label."""
-    return merge_labels(read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "account_labels")).transactions
+    ledger, labels = read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "account_labels")
+    return merge_labels(ledger, labels).transactions
 
 
 ATTACH_RISK_LABELS_SQL = f"""
@@ -55,3 +56,8 @@ def proxy_label_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts labelled by clustering; labelled accounts and transactions are exported as CSV."""
     accounts = export_proxy_labels(read_table(spark, data_dir, "ledger"), new_work_folder(spark, "proxy-labels"))
     return accounts.select(ACCOUNT, *RFM_FEATURES, CLUSTER, LABEL)
+
+
+def proxy_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the cluster that the proxy label calls high risk is also the one with high-risk verdicts."""
+    return compare_with_verdicts(read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "account_labels"))

@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.frames import union_tagged
 from txrisk.operators.moments import column_moments
 from txrisk.queries.sql_parts import DEVIATION_OR_ONE, FEED, HISTORY, LOWER_FENCE, UPPER_FENCE, each, stacked
-from txrisk.schema import ACCOUNT, CATEGORICAL_COLUMNS, FRAUD, MODEL_FEATURES, MONEY_COLUMNS, NUMERIC_COLUMNS, TIME, TRANSACTION
+from txrisk.schema import (
+    ACCOUNT,
+    CATEGORICAL_COLUMNS,
+    FRAUD,
+    MODEL_FEATURES,
+    MONEY_COLUMNS,
+    NUMERIC_COLUMNS,
+    TIME,
+    TRANSACTION,
+)
 from txrisk.session import new_work_folder, run_concurrently
 from txrisk.sources.tables import read_table, write_tables
 from txrisk.stages import CalendarFeatures, Imputer, Interactions, LogFeatures, LogMagnitudes, OutlierCapper, Scaler
@@ -37,9 +46,8 @@ def _feed_money_sql(expression: str) -> str:
 
 
 def _clipped_sql(low: str, high: str) -> str:
-    return _feed_money_sql(
-        f"CASE WHEN @ IS NOT NULL THEN least(greatest(@, (SELECT {low} FROM history)), (SELECT {high} FROM history)) END"
-    )
+    clipped = f"least(greatest(@, (SELECT {low} FROM history)), (SELECT {high} FROM history))"
+    return _feed_money_sql(f"CASE WHEN @ IS NOT NULL THEN {clipped} END")
 
 
 def _filled_sql(columns: Sequence[str], **fills: str) -> str:
@@ -82,7 +90,7 @@ IMPUTE_NUMERIC_SQL = _filled_sql(
 
 def impute_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's missing categories filled with the historical mode or with a fixed marker."""
-    learners = {strategy: Imputer(categorical=strategy, columns=CATEGORICAL_COLUMNS) for strategy in CATEGORICAL_STRATEGIES}
+    learners = {name: Imputer(categorical=name, columns=CATEGORICAL_COLUMNS) for name in CATEGORICAL_STRATEGIES}
     return _compare_strategies(spark, data_dir, learners)
 
 

@@ -49,7 +49,8 @@ SELECT *, 100 * n_rows / (SELECT count(*) FROM history) AS measure,
             ELSE 'INFO' END AS status
 FROM counted
 UNION ALL SELECT 'data_types', 'ledger', NULL, NULL, 'PASSED'
-UNION ALL SELECT 'multicollinearity', subject, NULL, r, 'WARNED' FROM ({_CORRELATIONS}) WHERE abs(r) > 0.7 AND isfinite(r)"""
+UNION ALL SELECT 'multicollinearity', subject, NULL, r, 'WARNED'
+          FROM ({_CORRELATIONS}) WHERE abs(r) > 0.7 AND isfinite(r)"""
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,8 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLASS_DISTRIBUTION_SQL = f"""
 WITH {_BOTH}, classes AS (
-    SELECT source_table, fraud_result, count(*) AS n_rows, (sum(count(*)) OVER (PARTITION BY source_table))::BIGINT AS n_total
+    SELECT source_table, fraud_result, count(*) AS n_rows,
+           (sum(count(*)) OVER (PARTITION BY source_table))::BIGINT AS n_total
     FROM combined GROUP BY 1, 2)
 SELECT *, n_rows / n_total AS proportion,
        count(*) OVER own > 1 AND min(n_rows / n_total) OVER own < 0.001 AS is_extreme_imbalance
@@ -127,7 +129,8 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUALITY_SUMMARY_SQL = f"""
 WITH {HISTORY}
-SELECT count(*) AS n_rows, 16 AS n_columns, ({each("count(@)", LEDGER_COLUMNS, " + ")}) / (16 * count(*)) AS completeness,
+SELECT count(*) AS n_rows, 16 AS n_columns,
+       ({each("count(@)", LEDGER_COLUMNS, " + ")}) / (16 * count(*)) AS completeness,
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM history)) AS duplicate_rows,
        count(DISTINCT account_id) AS unique_accounts,
        coalesce(strftime(min(transaction_start_time), '%Y-%m-%d'), 'Unknown') AS start_date,

@@ -24,7 +24,8 @@ def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `split_random`, with the rare fraud class kept in proportion."""
-    split = write_split(read_table(spark, data_dir, "ledger"), new_work_folder(spark, "stratified-split"), stratify_by=FRAUD)
+    output = new_work_folder(spark, "stratified-split")
+    split = write_split(read_table(spark, data_dir, "ledger"), output, stratify_by=FRAUD)
     return split.select(TRANSACTION, FRAUD, SPLIT)
 
 

@@ -1,7 +1,5 @@
 """Scoring requests, transactions and accounts, in batch and as streams."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.frames import union_tagged
@@ -11,13 +9,14 @@ from txrisk.plans.account_scoring import score_accounts, train_account_model
 from txrisk.plans.request_scoring import ServedModel, score_requests, sort_requests
 from txrisk.queries.sql_parts import AS_NUMBER, FEED, FIGURES, HISTORY, MODEL_PROBABILITY, SERVED, each
 from txrisk.schema import ACCOUNT, FEED_SCHEMA, LABEL, MODEL_FEATURES, PROBABILITY, REQUEST_SCHEMA
-from txrisk.session import new_work_folder, run_concurrently
+from txrisk.session import new_work_folder
 from txrisk.sources.tables import read_table
 from txrisk.streaming.monitoring import monitor_requests
 from txrisk.streaming.runner import stream_table
 from txrisk.streaming.scoring import score_request_stream, score_transaction_stream
 
-_FAULT = "CASE WHEN raw.@ IS NULL THEN '@:missing' WHEN n.@ IS NULL THEN '@:not_number' WHEN n.@ < 0 THEN '@:negative' END"
+_FAULT = """CASE WHEN raw.@ IS NULL THEN '@:missing' WHEN n.@ IS NULL THEN '@:not_number'
+                 WHEN n.@ < 0 THEN '@:negative' END"""
 _CHECKED = f"""
 documents AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS document FROM score_requests),
 raw AS (
@@ -121,11 +120,11 @@ FROM enriched, served"""
 
 def score_new_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts of the ledger and of the feed, scored by a saved model trained on the ledger's verdicts."""
-    tables = {name: read_table(spark, data_dir, name) for name in ("ledger", "ledger_feed")}
-    labels, output = read_table(spark, data_dir, "account_labels"), new_work_folder(spark, "account-scores")
-    train_account_model(tables["ledger"], labels, f"{output}/model")
-    runs = [partial(score_accounts, table, f"{output}/model", f"{output}/{name}") for name, table in tables.items()]
-    scores = union_tagged(dict(zip(tables, run_concurrently(spark, runs))), "source_table")
+    ledger, feed, labels = (read_table(spark, data_dir, name) for name in ("ledger", "ledger_feed", "account_labels"))
+    output = new_work_folder(spark, "account-scores")
+    known = train_account_model(ledger, labels, output)
+    new = score_accounts(feed, f"{output}/model", f"{output}/feed")
+    scores = union_tagged({"ledger": known, "ledger_feed": new}, "source_table")
     return scores.join(account_verdicts(labels), ACCOUNT, "left").selectExpr(
         "source_table", ACCOUNT, "n_transactions", f"{LABEL} AS label", PROBABILITY, "risk_class"
     )

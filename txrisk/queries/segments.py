@@ -6,7 +6,13 @@ from txrisk.learning.kmeans import Segmenter
 from txrisk.operators.cluster_quality import Clustering, with_centroid_distance
 from txrisk.operators.labels import with_verdicts
 from txrisk.operators.rfm import rfm_figures
-from txrisk.operators.segments import StoredSegments, count_migrations, label_crosstab, profile_segments, rate_engagement
+from txrisk.operators.segments import (
+    StoredSegments,
+    count_migrations,
+    label_crosstab,
+    profile_segments,
+    rate_engagement,
+)
 from txrisk.plans.segment_studies import compare_segment_counts, measure_stability
 from txrisk.queries.sql_parts import DEVIATION_OR_ONE, FEED, FIGURES, HISTORY, RISKY_ACCOUNTS, each, rfm_of
 from txrisk.schema import RFM_FEATURES
@@ -20,7 +26,8 @@ _SCALED_NAMES = dict(zip(RFM_FEATURES, ("recency_scaled", "frequency_scaled", "m
 
 def _assigned_sql(figures: str) -> str:
     return f"""
-    SELECT f.*, cluster_id, {each("((coalesce(@, 0) - @_center) / @_scale) ^ 2", RFM_FEATURES, " + ")} AS squared_distance
+    SELECT f.*, cluster_id,
+           {each("((coalesce(@, 0) - @_center) / @_scale) ^ 2", RFM_FEATURES, " + ")} AS squared_distance
     FROM {figures} f, segment_centers
     QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY squared_distance, cluster_id) = 1"""
 
@@ -89,7 +96,8 @@ def high_risk_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HIGH_RISK_SEGMENT_SQL = f"""
 WITH {_ASSIGNED},
-means AS (SELECT cluster_id, avg(frequency) AS frequency_mean, avg(monetary_total) AS monetary_mean FROM assigned GROUP BY 1),
+means AS (
+    SELECT cluster_id, avg(frequency) AS frequency_mean, avg(monetary_total) AS monetary_mean FROM assigned GROUP BY 1),
 rated AS (
     SELECT *, {each("coalesce((@ - min(@) OVER ()) / nullif(max(@) OVER () - min(@) OVER (), 0), 0)",
                     ["frequency_mean", "monetary_mean"], " + ")} AS engagement_score
@@ -99,7 +107,8 @@ SELECT *, row_number() OVER (ORDER BY engagement_score, cluster_id) = 1 AS is_hi
 
 def segment_label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored segments against the accounts' risk labels, with totals."""
-    return label_crosstab(with_verdicts(assign_segments(spark, data_dir), read_table(spark, data_dir, "account_labels")))
+    labels = read_table(spark, data_dir, "account_labels")
+    return label_crosstab(with_verdicts(assign_segments(spark, data_dir), labels))
 
 
 SEGMENT_LABEL_CROSSTAB_SQL = f"""
@@ -127,7 +136,8 @@ points AS (
 centroids AS (SELECT cluster_id, [{each("avg(@)", RFM_FEATURES)}] AS centroid FROM points GROUP BY 1),
 shapes AS (
     SELECT cluster_id, centroid, count(*) AS n_accounts, avg(d) AS scatter, sum(d * d) AS inertia
-    FROM (SELECT *, list_distance([{", ".join(RFM_FEATURES)}], centroid) AS d FROM points JOIN centroids USING (cluster_id))
+    FROM (SELECT *, list_distance([{", ".join(RFM_FEATURES)}], centroid) AS d
+          FROM points JOIN centroids USING (cluster_id))
     GROUP BY 1, 2),
 rated AS (
     SELECT * EXCLUDE (centroid),

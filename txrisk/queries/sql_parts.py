@@ -21,6 +21,11 @@ def days(start: str, end: str) -> str:
     return f"floor((epoch_us({end}) - epoch_us({start})) / 86400e6)::BIGINT"
 
 
+def pearson(a: str, b: str) -> str:
+    """The correlation, with null where it is undefined."""
+    return f"if(isnan(corr({a}, {b})), NULL, corr({a}, {b}))"
+
+
 def rfm_of(table: str) -> str:
     """The RFM table of some transactions."""
     latest = f"(SELECT max(transaction_start_time) FROM {table})"
@@ -47,7 +52,8 @@ HISTORY = f"history AS (SELECT {_NO_NAN} FROM ledger)"
 FEED = f"feed AS (SELECT {_NO_NAN} FROM ledger_feed)"
 
 FIGURES = f"""figures AS (
-    SELECT account_id, coalesce(recency_days, 0) AS recency_days, frequency, monetary_total FROM ({rfm_of("history")}))"""
+    SELECT account_id, coalesce(recency_days, 0) AS recency_days, frequency, monetary_total
+    FROM ({rfm_of("history")}))"""
 
 RISKY_ACCOUNTS = "(SELECT account_id FROM account_labels WHERE is_high_risk = 1)"
 
@@ -62,4 +68,5 @@ SERVED = "served AS (SELECT * FROM model_versions ORDER BY model_version DESC LI
 MODEL_PROBABILITY = f"1 / (1 + exp(-(intercept + {each('@_weight * (@ - @_mean) / @_scale', MODEL_FEATURES, ' + ')})))"
 
 NUMBER_PATTERN = r"'\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*'"
-AS_NUMBER = f"CASE WHEN regexp_full_match(@, {NUMBER_PATTERN}) AND isfinite(try_cast(@ AS DOUBLE)) THEN try_cast(@ AS DOUBLE) END"
+AS_NUMBER = f"""CASE WHEN regexp_full_match(@, {NUMBER_PATTERN}) AND isfinite(try_cast(@ AS DOUBLE))
+                     THEN try_cast(@ AS DOUBLE) END"""

@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.functions.sql import literal
-from txrisk.learning.families import SHORT_SEARCH, Family
+from txrisk.learning.families import SHORT_SEARCH, Logistic
+from txrisk.learning.search import Family
 from txrisk.operators.labels import with_verdicts
 from txrisk.operators.metrics import THRESHOLD_METRICS
 from txrisk.operators.rfm import rfm_figures
 from txrisk.operators.sampling import SPLIT
 from txrisk.plans.scorecard import fit_scorecard
-from txrisk.plans.training import penalty_path, train_and_select, train_family
+from txrisk.plans.training import penalty_path, train_and_select, train_family, tune
 from txrisk.plans.training_data import TrainingData, decided_cases, transaction_cases
 from txrisk.schema import ACCOUNT, LABEL, MODEL_FEATURES, PROBABILITY, TRANSACTION
 from txrisk.session import materialize, new_work_folder
@@ -43,7 +44,7 @@ def logistic_fit_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return path.selectExpr("int(round(log10(c))) AS c_exponent", "* EXCEPT (c)")
 
 
-def train_logistic(spark: SparkSession, data_dir: str, family: Family = SHORT_SEARCH["logistic_regression"]) -> DataFrame:
+def train_logistic(spark: SparkSession, data_dir: str, family: Family = Logistic()) -> DataFrame:
     """All labelled cases scored by the cross-validated best L2 logistic model."""
     return _tune_and_score(spark, data_dir, family)
 
@@ -58,8 +59,18 @@ def train_boosted(spark: SparkSession, data_dir: str, family: Family = SHORT_SEA
     return _tune_and_score(spark, data_dir, family)
 
 
+def logistic_search_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every penalty strength's ROC-AUC on each validation fold, which shows how much the choice matters."""
+    (tuned,) = tune(_split_cases(spark, data_dir), [Logistic()])
+    return tuned.trial_table(spark)
+
+
+def _split_cases(spark: SparkSession, data_dir: str) -> TrainingData:
+    return TrainingData.split(decided_cases(read_table(spark, data_dir, "reviewed_requests")), "review_id")
+
+
 def _tune_and_score(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
-    data = TrainingData.split(decided_cases(read_table(spark, data_dir, "reviewed_requests")), "review_id")
+    data = _split_cases(spark, data_dir)
     tuned = train_family(data, family, new_work_folder(spark, family.name))
     return tuned.model.transform(data.cases).selectExpr(
         "review_id",

@@ -17,6 +17,7 @@ def build_session(app_name: str = "txrisk", settings: dict[str, str] | None = No
     own = {
         "spark.ui.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     return SparkSession.builder.appName(app_name).config(map=own | (settings or {})).getOrCreate()

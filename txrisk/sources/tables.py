@@ -35,11 +35,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `df` as Parquet in place of an earlier result, and return the stored copy."""
-    df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    # A table of collected statistics would otherwise be spread over one tiny file per core.
+    rows = df.coalesce(1) if df.isLocal() else df
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_tables(spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str) -> dict[str, DataFrame]:
+def write_tables(
+    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
     """Build and write independent tables side by side, each as `<folder>/<name>`; returns the stored copies."""
 
     def write(name: str) -> DataFrame:

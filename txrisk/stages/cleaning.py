@@ -88,8 +88,8 @@ class OutlierCapperModel(Step):
     bounds: dict[str, Sequence[float] | None]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        present = {column: bounds for column, bounds in self.bounds.items() if column in dataset.columns}
-        return with_columns(dataset, {c: clip(number(c), *bounds) if bounds else number(c) for c, bounds in present.items()})
+        capped = {c: clip(number(c), *bounds) if bounds else number(c) for c, bounds in self.bounds.items()}
+        return with_columns(dataset, {column: sql for column, sql in capped.items() if column in dataset.columns})
 
 
 @dataclass(eq=False)

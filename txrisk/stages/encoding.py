@@ -72,8 +72,12 @@ class OneHotEncoderModel(Step):
     def with_positions(self, dataset: DataFrame, output: str = "true_positions") -> DataFrame:
         """Add the ascending numbers of each row's true indicators."""
         found = _look_up(dataset, self.indicators, self.sizes, "position")
-        own = [f"nvl2({quote(c)}, {quote(f'{c}_position')}, {null})" for c, null in self.null_positions.items()]
-        encoded = with_columns(found, {output: f"array_compact(array({', '.join(own)}))"})
+        own = [
+            f"if({quote(column)} IS NULL, {null_position}, coalesce({quote(f'{column}_position')}, -1))"
+            for column, null_position in self.null_positions.items()
+        ]
+        # Removing a marker stays in generated code, which `array_compact` does not.
+        encoded = with_columns(found, {output: f"array_remove(array({', '.join(own)}), -1)"})
         return encoded.drop(*(f"{column}_position" for column in self.sizes))
 
     def indicator_columns(self) -> dict[str, tuple[str, str | None]]:
@@ -99,7 +103,8 @@ class OneHotEncoder(Learner):
 
     def _fit(self, dataset: DataFrame) -> OneHotEncoderModel:
         require_columns(dataset, self.columns)
-        levels = melt(dataset, {c: f"string({quote(c)})" for c in self.columns}, ("feature", "category")).distinct()
+        values = melt(dataset, {c: f"string({quote(c)})" for c in self.columns}, ("feature", "category"))
+        levels = materialize(values.distinct())
         if self.drop_first:
             first = aggregate(levels, ["feature"], category="min(category)")
             levels = levels.join(F.broadcast(first), ["feature", "category"], "left_anti")
@@ -107,7 +112,10 @@ class OneHotEncoder(Learner):
         place = choose("feature", {column: index for index, column in enumerate(self.columns)})
         keyed = levels.unionByName(nulls).selectExpr("*", f"{place} AS place", "category IS NULL AS is_null")
         indicators = number_rows(keyed, ["place", "is_null", "category"], "position").selectExpr(
-            "feature", "category", "int(position) AS position", "concat(feature, '_', coalesce(category, 'nan')) AS name"
+            "feature",
+            "category",
+            "int(position) AS position",
+            "concat(feature, '_', coalesce(category, 'nan')) AS name",
         )
         summary = aggregate(indicators, ["feature"], last="max(position)", size=f"sum({row_bytes(indicators)})")
         rows = sorted(summary.collect(), key=lambda row: row.last)
@@ -147,7 +155,8 @@ class WoeEncoder(Learner):
             ddl = "feature string, category string, woe double, contribution double"
             return WoeEncoderModel(small_table(dataset.sparkSession, [], ddl), {})
         weights = materialize(weights_of_evidence(dataset, columns, self.target))
-        sizes = dict(aggregate(weights, ["feature"], size=f"sum({row_bytes(weights.select('category', 'woe'))})").collect())
+        size = f"sum({row_bytes(weights.select('category', 'woe'))})"
+        sizes = dict(aggregate(weights, ["feature"], size=size).collect())
         if unlearned := [column for column in columns if column not in sizes]:
             log.warning("%s lacks a class for %s; their weights are 0", self.target, ", ".join(unlearned))
         return WoeEncoderModel(weights, dict.fromkeys(columns, 0) | sizes)

@@ -13,11 +13,13 @@ from txrisk.schema import ACCOUNT, AMOUNT, FRAUD, LABEL, LEDGER_COLUMNS, PROBABI
 from txrisk.streaming.runner import RunningStream, keep_current
 
 
-def monitor_requests(requests: DataFrame, model: ServedModel, output: str, interval: str | None = None) -> RunningStream:
+def monitor_requests(
+    requests: DataFrame, model: ServedModel, output: str, interval: str | None = None
+) -> RunningStream:
     """Keep `hourly` current: requests, rejections and predicted risk per clock hour of arrival."""
-    responses = with_columns(model.respond(check_requests(requests)), {"hour_start": start_of_hour(clock("received_at"))})
+    responses = model.respond(check_requests(requests))
     hourly = aggregate(
-        responses,
+        with_columns(responses, {"hour_start": start_of_hour(clock("received_at"))}),
         ["hour_start"],
         n_requests="count(*)",
         n_rejected="count_if(status = 'rejected')",

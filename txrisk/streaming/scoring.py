@@ -11,7 +11,9 @@ from txrisk.sources.tables import write_table, write_tables
 from txrisk.streaming.runner import RunningStream, batch_folder, read_appended, start_query
 
 
-def score_request_stream(requests: DataFrame, model: ServedModel, output: str, interval: str | None = None) -> RunningStream:
+def score_request_stream(
+    requests: DataFrame, model: ServedModel, output: str, interval: str | None = None
+) -> RunningStream:
     """Append one row per valid request to `responses`, and each other with its reasons to `quarantine`."""
 
     def answer(batch: DataFrame, batch_id: int) -> None:
