@@ -35,6 +35,7 @@ from txrisk.queries import accounts, labels, scoring, sql_parts, training
 from txrisk.schema import MODEL_FEATURES
 from txrisk.sources.tables import read_table
 from txrisk.stages import load_model
+from txrisk.stages.base import stages_of
 
 FEATURES = list(MODEL_FEATURES)
 _FOREST, _BOOSTING = (SHORT_SEARCH[name].candidates[0] for name in ("random_forest", "boosted_trees"))
@@ -146,6 +147,7 @@ def test_tree_search_prefers_the_depth_that_the_signal_needs(spark, banded_data,
     test = banded_data.cases.where("split_name = 'test'")
     scores = tuned.model.transform(test).toPandas()
     assert tuned.best.params == family.candidates[1] and tuned.best.cv_auc > 0.95
+    assert " in {" not in stages_of(tuned.model)[-2].toDebugString
     assert pairwise_auc(scores.is_high_risk, scores.risk_probability) > 0.95
     reloaded = load_model(spark, f"{output}/model")
     assert_same_rows(reloaded.transform(test).collect(), tuned.model.transform(test).collect())

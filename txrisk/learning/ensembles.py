@@ -1,0 +1,68 @@
+"""MLlib's forest and boosted classifiers, with thinner Python wrappers.
+
+PySpark wraps every tree of an ensemble as soon as the model is created, at some fifty calls into the JVM
+per tree. In a search that takes longer than the fits, so these subclasses wrap trees only on request.
+Fitting, scoring and the saved format are MLlib's own.
+"""
+
+from typing import Any, ClassVar, Self
+
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.sql import SparkSession
+
+
+class _TreesOnRequest:
+    """Spark's scan for parameters skips a plain property, but evaluates the inherited cached one."""
+
+    mllib_class: ClassVar[type]
+
+    @property
+    def trees(self) -> list:
+        """The trees of the ensemble."""
+        return super().trees
+
+    @classmethod
+    def load(cls, path: str) -> Self:
+        """Read a saved model."""
+        return cls(cls.mllib_class.read()._jread.load(path))
+
+
+class ForestModel(_TreesOnRequest, RandomForestClassificationModel):
+    """A fitted random forest."""
+
+    mllib_class = RandomForestClassificationModel
+
+
+class BoostedModel(_TreesOnRequest, GBTClassificationModel):
+    """Fitted gradient-boosted trees."""
+
+    mllib_class = GBTClassificationModel
+
+    def first_steps(self, n_steps: int) -> "BoostedModel":
+        """The model as it was after `n_steps`, through a public constructor that PySpark does not wrap."""
+        if n_steps >= self.getNumTrees:
+            return self
+        trees, weights = self._java_obj.trees()[:n_steps], self._java_obj.treeWeights()[:n_steps]
+        java_class = "org.apache.spark.ml.classification.GBTClassificationModel"
+        return BoostedModel(self._new_java_obj(java_class, self.uid, trees, weights))
+
+
+class ForestClassifier(RandomForestClassifier):
+    """Fits a `ForestModel`."""
+
+    def _create_model(self, java_model: Any) -> ForestModel:
+        # The training summary holds the session, which cannot be sent to tasks once anything has been observed.
+        java_model.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+        return ForestModel(java_model)
+
+
+class BoostedClassifier(GBTClassifier):
+    """Fits a `BoostedModel`."""
+
+    def _create_model(self, java_model: Any) -> BoostedModel:
+        return BoostedModel(java_model)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 
 from txrisk.functions.numeric import sigmoid
 from txrisk.functions.sql import literal
+from txrisk.learning.ensembles import BoostedClassifier, ForestClassifier
 from txrisk.learning.logistic import Fit, fit_logistic, log_odds
 from txrisk.learning.search import Candidate, Family, Search, fold_scores, grid, random_draws
 from txrisk.learning.trees import TreeFamily
@@ -65,7 +65,7 @@ class Forest(TreeFamily):
     """
 
     name = "random_forest"
-    estimator = RandomForestClassifier
+    estimator = ForestClassifier
     candidates: Sequence[Candidate] = tuple(random_draws(FOREST_SPACE, FOREST_DRAWS))
 
     def settings(self, candidate: Candidate, n_features: int) -> dict[str, Any]:
@@ -83,7 +83,7 @@ class BoostedTrees(TreeFamily):
     """Gradient-boosted trees on the log loss. MLlib draws the feature sample anew for every node."""
 
     name = "boosted_trees"
-    estimator = GBTClassifier
+    estimator = BoostedClassifier
     candidates: Sequence[Candidate] = tuple(grid(BOOSTING_SPACE))
 
     def settings(self, candidate: Candidate, n_features: int) -> dict[str, Any]:
@@ -102,11 +102,11 @@ def _by_name(*families: Family) -> dict[str, Family]:
 
 FULL_SEARCH = _by_name(Logistic(), Forest(), BoostedTrees())
 
-# Two settings from each tree family's space, for a run that should take a minute rather than hours.
-_SMALL_FOREST = {"n_estimators": 50, "min_samples_split": 2, "min_samples_leaf": 2, "max_features": "sqrt"}
+# Two of the cheapest settings of each tree family, for a run that should take a minute rather than hours.
+_SMALL_FOREST = {"n_estimators": 50, "max_depth": 5, "min_samples_leaf": 1, "max_features": "sqrt"}
 _SMALL_BOOSTING = {"n_estimators": 50, "max_depth": 3, "subsample": 0.7, "colsample_bytree": 0.9}
 SHORT_SEARCH = _by_name(
     Logistic(),
-    Forest([_SMALL_FOREST | {"max_depth": depth} for depth in (5, 10)]),
+    Forest([_SMALL_FOREST | {"min_samples_split": n_rows} for n_rows in (2, 5)]),
     BoostedTrees([_SMALL_BOOSTING | {"learning_rate": rate} for rate in (0.05, 0.1)]),
 )

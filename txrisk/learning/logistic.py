@@ -1,13 +1,13 @@
 """L2 logistic regression for many penalties and folds in the same passes over the data.
 
 A fit minimises the summed log loss plus the squared weights over 2C; the intercept is not penalised.
-With a handful of features, one aggregation yields the loss, gradient and Hessian of every fit, and
-Newton's method converges in about ten of them. A five-fold search over five penalties therefore reads
-the data about ten times, where separate MLlib fits would read it about a thousand times.
+With a handful of features, one aggregation yields the loss, gradient and Hessian of every fit. Started
+from the optimum of a fixed-size sample, Newton's method needs about four such passes over all rows. A
+five-fold search over five penalties takes no more, where separate MLlib fits would take hundreds.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ from txrisk.functions.numeric import number_or_zero, sigmoid
 from txrisk.functions.sql import literal, quote
 from txrisk.operators.sampling import FOLD
 from txrisk.schema import LABEL, PROBABILITY
+from txrisk.session import run_concurrently
 from txrisk.stages.base import Learner, Step
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,7 @@ MAX_PASSES = 1000
 
 _NO_FOLD = -1
 _TOLERANCE = 1e-14
+_STARTING_ROWS_PER_CLASS = 4096
 
 
 def log_odds(features: Sequence[str], coefficients: Sequence[str]) -> str:
@@ -95,7 +97,7 @@ def fit_logistic(
         f"{f'double({quote(row_count)})' if row_count else '1D'} AS w",
         f"{FOLD if any(fit.held_out != _NO_FOLD for fit in fits) else 0} AS fold",
     )
-    solvers = [_Newton(fit, len(features) + 1) for fit in fits]
+    solvers = [_Newton(fit, start) for fit, start in zip(fits, _starting_points(rows, fits))]
     for _ in range(MAX_PASSES):
         active = [solver for solver in solvers if not solver.converged]
         if not active:
@@ -113,10 +115,10 @@ def fit_logistic(
 class _Newton:
     """Newton's method with step halving: `best` is the best point so far and `trial` the next to evaluate."""
 
-    def __init__(self, fit: Fit, size: int) -> None:
+    def __init__(self, fit: Fit, start: np.ndarray) -> None:
         self.held_out = fit.held_out
-        self.penalty = np.r_[0.0, np.full(size - 1, 1 / fit.c)]
-        self.best = self.trial = np.zeros(size)
+        self.penalty = np.r_[0.0, np.full(len(start) - 1, 1 / fit.c)]
+        self.best = self.trial = start
         self.objective, self.n_rows, self.converged = np.inf, 0.0, False
 
     def update(self, sums: Row) -> None:
@@ -140,6 +142,30 @@ class _Newton:
         return LogisticModel(intercept, dict(zip(features, weights)), round(self.n_rows), self.objective / self.n_rows)
 
 
+def _starting_points(rows: DataFrame, fits: Sequence[Fit]) -> Iterator[np.ndarray]:
+    """Each fit's optimum on a fixed number of rows per class, weighted up to the size of that class."""
+    place = f"row_number() OVER (PARTITION BY y ORDER BY xxhash64({', '.join(rows.columns)}))"
+    chosen = rows.selectExpr("*", f"{place} AS place").where(f"place <= {_STARTING_ROWS_PER_CLASS}")
+    sample, classes = run_concurrently(rows.sparkSession, [chosen.toArrow, aggregate(rows, ["y"], n="sum(w)").collect])
+    *features, y, w, fold = (sample[column].to_numpy() for column in rows.columns)
+    x = np.column_stack([np.ones(len(y)), *features])
+    for label, n_cases in classes:
+        w = np.where(y == label, w * n_cases / w[y == label].sum(), w)
+
+    for fit in fits:
+        solver, weight = _Newton(fit, np.zeros(x.shape[1])), w * (fold != fit.held_out)
+        for _ in range(MAX_PASSES):
+            z = x @ solver.trial
+            softplus = np.logaddexp(0, z)
+            p = np.exp(z - softplus)
+            loss, gradient = weight @ (softplus - y * z), x.T @ (weight * (p - y))
+            hessian = (x.T * (weight * p * (1 - p))) @ x
+            solver.update(Row(n=weight.sum(), loss=loss, gradient=gradient, hessian=hessian[np.triu_indices(len(x.T))]))
+            if solver.converged:
+                break
+        yield solver.best
+
+
 def _derivatives(rows: DataFrame, solvers: Sequence[_Newton]) -> list[Row]:
     """Row count, loss, gradient and upper Hessian of every solver at its trial point, in one aggregation."""
     x = ["1D", *(f"x{index}" for index in range(1, len(solvers[0].trial)))]

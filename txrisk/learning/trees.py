@@ -15,20 +15,20 @@ from itertools import batched
 from typing import Any, ClassVar
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.frames import aggregate
+from txrisk.frames import aggregate, with_columns
+from txrisk.functions.sql import literal, quote
 from txrisk.learning.search import Candidate, Family, Search, fold_scores, sized_for_many_passes
 from txrisk.operators.sampling import FOLD
 from txrisk.schema import LABEL, PROBABILITY
 from txrisk.session import materialize, run_concurrently
 from txrisk.stages.base import Step
 
-_BINS = 64
+_BINS = 32
 _BIN_RANK_ERROR = 0.001
 # Each boosting step lengthens the lineage that every later task has to carry.
 _STEPS_PER_CHECKPOINT = 5
@@ -38,6 +38,17 @@ _WORKING_PREFIX = "_tree_"
 _VECTOR, _WEIGHT, _PROBABILITIES = (_WORKING_PREFIX + name for name in ("vector", "weight", "probabilities"))
 
 
+@dataclass(eq=False)
+class OrderedBins(Step):
+    """Adds each feature's bin number. `Bucketizer` would mark it as a category, and trees would ignore its order."""
+
+    edges: dict[str, list[float]]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        bins = {_WORKING_PREFIX + name: _edges_reached(quote(name), edges) for name, edges in self.edges.items()}
+        return with_columns(dataset, bins)
+
+
 @dataclass(eq=False)
 class PositiveProbability(Step):
     """Replaces the working columns around an MLlib classifier by a plain `risk_probability`."""
@@ -62,7 +73,7 @@ class PooledCases:
         """Find the bins and pool the rows."""
         quantiles = train.approxQuantile(list(features), [i / _BINS for i in range(1, _BINS)], _BIN_RANK_ERROR)
         bins = [_WORKING_PREFIX + feature for feature in features]
-        binner = Bucketizer(splitsArray=list(map(_bin_edges, quantiles)), inputCols=list(features), outputCols=bins)
+        binner = OrderedBins(dict(zip(features, map(_bin_edges, quantiles))))
         assembler = VectorAssembler(inputCols=bins, outputCol=_VECTOR)
         cells = materialize(aggregate(binner.transform(train), [*bins, LABEL, FOLD], **{_WEIGHT: "count(*)"}))
         folds = aggregate(cells, [FOLD], n_rows=f"sum({_WEIGHT})", n_cells="count(*)").collect()
@@ -77,8 +88,7 @@ class PooledCases:
         learner = estimator(
             maxBins=_BINS, checkpointInterval=_STEPS_PER_CHECKPOINT, seed=seed, **columns, **(settings | leaf)
         )
-        model = learner.fit(self.cells if held_out is None else self.cells.where(f"{FOLD} != {held_out}"))
-        return _without_summary(self.cells.sparkSession, model)
+        return learner.fit(self.cells if held_out is None else self.cells.where(f"{FOLD} != {held_out}"))
 
 
 @dataclass(frozen=True)
@@ -111,7 +121,8 @@ class TreeFamily(Family):
         def validate(group: list[int], fold: int) -> DataFrame:
             longest, scored = cases.fit(self.estimator, settings[group[0]], seed, fold), []
             for index in group:
-                model = _first_steps(spark, longest, settings[index].get(_BOOSTING_STEPS))
+                n_steps = settings[index].get(_BOOSTING_STEPS)
+                model = longest.first_steps(n_steps) if n_steps else longest
                 held_out = cases.cells.where(f"{FOLD} = {fold}")
                 marked = held_out.selectExpr("*", f"{index} AS candidate", f"{_WEIGHT} AS n_rows")
                 # Scoring now keeps the model out of the evaluation, whose every task would receive all models.
@@ -131,25 +142,19 @@ class TreeFamily(Family):
 def _bin_edges(quantiles: list[float]) -> list[float]:
     """Edges at the quantiles. A value that spans several of them gets a bin to itself."""
     just_above = {math.nextafter(value, math.inf) for value, n in Counter(quantiles).items() if n > 1}
-    return sorted({-math.inf, *quantiles, *just_above, math.inf})
+    return sorted({*quantiles, *just_above})
+
+
+def _edges_reached(value: str, edges: Sequence[float], passed: int = 0) -> str:
+    """Expression that counts the edges at or below `value` by bisection."""
+    if not edges:
+        return str(passed)
+    middle = len(edges) // 2
+    below = _edges_reached(value, edges[:middle], passed)
+    above = _edges_reached(value, edges[middle + 1 :], passed + middle + 1)
+    return f"if({value} < {literal(edges[middle])}, {below}, {above})"
 
 
 def _with_probability(model: Model) -> PipelineModel:
     model.setFeaturesCol(_VECTOR).setProbabilityCol(_PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
     return PipelineModel([model, PositiveProbability()])
-
-
-def _without_summary(spark: SparkSession, model: Model) -> Model:
-    """Drop a forest's training summary. It holds the session, which cannot be sent to tasks after `observe`."""
-    if isinstance(model, RandomForestClassificationModel):
-        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return model
-
-
-def _first_steps(spark: SparkSession, model: Model, n_steps: int | None) -> Model:
-    """A boosted model as it was after `n_steps`, through a public constructor that PySpark does not wrap."""
-    if n_steps is None or n_steps >= model.getNumTrees:
-        return model
-    whole = model._java_obj
-    constructor = getattr(spark._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
-    return GBTClassificationModel(constructor(model.uid, whole.trees()[:n_steps], whole.treeWeights()[:n_steps]))

@@ -39,7 +39,11 @@ class Lookup:
     @classmethod
     def of(cls, df: DataFrame) -> "Lookup":
         """Compute `df` once and measure it."""
-        table = materialize(df)
+        return cls.measured(materialize(df))
+
+    @classmethod
+    def measured(cls, table: DataFrame) -> "Lookup":
+        """Measure a table that is already cheap to read."""
         return cls(table, aggregate(table, [], size=f"coalesce(sum({row_bytes(table)}), 0)").first()[0])
 
     @property

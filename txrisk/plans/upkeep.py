@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,7 @@ from txrisk.functions.sql import literal
 from txrisk.operators.joins import Lookup
 from txrisk.operators.rfm import account_activity, with_recency
 from txrisk.schema import ACCOUNT, AMOUNT, LEDGER_COLUMNS, TIME, TRANSACTION
+from txrisk.session import materialize, run_concurrently
 from txrisk.sources.keyed_table import KeyedTable
 
 # Of two versions of a transaction, the greater in this order wins. Ledger rows have nulls, which are least.
@@ -33,6 +36,13 @@ def _first_per_transaction(rows: DataFrame, order: str) -> DataFrame:
     return without_nan(rows).selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
+class Comparison(NamedTuple):
+    """The delivered rows that are new or later than the stored ones, and the accounts of either version."""
+
+    winners: DataFrame
+    touched_accounts: DataFrame
+
+
 @dataclass(frozen=True)
 class StoredLedger:
     """The latest version of every transaction. Deliveries may come in any order, and more than once."""
@@ -57,19 +67,19 @@ class StoredLedger:
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the delivery's new transactions and replace those of which it has a later version."""
-        self.table.upsert(self.compare(self.table.read(), delivery)[0])
-
-    def compare(self, stored: DataFrame, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The delivered rows that win against `stored`, and the stored rows of all delivered transactions.
+        self.table.upsert(self.compare(delivery).winners)
 
-        For a delivery that fits a broadcast, the stored table is scanned but not shuffled.
-        """
+    def compare(self, delivery: DataFrame) -> Comparison:
+        """Hold a delivery against the table, which is scanned but not shuffled if the delivery fits a broadcast."""
         require_columns(delivery, [*self.columns, *_VERSION_COLUMNS], "The delivery")
         versions = delivery.select(*self.columns, *_VERSION_COLUMNS)
-        delivered = Lookup.of(_first_per_transaction(versions, ", ".join(f"{c} DESC" for c in _VERSION_COLUMNS)))
-        known = delivered.join_to(stored, TRANSACTION, "left_semi")
-        contested = delivered.table.join(known.selectExpr(TRANSACTION, f"{_VERSION} AS _stored"), TRANSACTION, "left")
-        return contested.where(f"_stored IS NULL OR {_VERSION} > _stored").drop("_stored"), known
+        latest = materialize(_first_per_transaction(versions, ", ".join(f"{c} DESC" for c in _VERSION_COLUMNS)))
+        ids = Lookup.measured(latest.select(TRANSACTION))
+        stored = self.table.read(lambda rows: ids.join_to(rows, TRANSACTION, "left_semi"))
+        known = materialize(stored.selectExpr(TRANSACTION, ACCOUNT, f"{_VERSION} AS _stored"))
+        contested = latest.join(known.drop(ACCOUNT), TRANSACTION, "left")
+        winners = contested.where(f"_stored IS NULL OR {_VERSION} > _stored").drop("_stored")
+        return Comparison(winners, latest.select(ACCOUNT).union(known.select(ACCOUNT)).distinct())
 
 
 @dataclass(frozen=True)
@@ -100,16 +110,18 @@ class StoredRfm:
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply a delivery. After a stop at any point, applying it again completes the work."""
-        stored = self._ledger.table.read()
-        winners, known = self._ledger.compare(stored, delivery)
-        winners = Lookup.of(winners)
-        merged = winners.join_to(stored, TRANSACTION, "left_anti").unionByName(winners.table)
-
+        comparison = self._ledger.compare(delivery)
         # Rows without an account are a group too, as they can hold the latest time. Matching on the hash
-        # includes them; a collision would merely recompute one more account.
+        # includes them, and a collision merely reads one more account.
         owner = f"xxhash64({ACCOUNT}) AS _owner"
-        touched = Lookup.of(delivery.select(ACCOUNT).union(known.select(ACCOUNT)).distinct().selectExpr("*", owner))
-        activity = account_activity(touched.join_to(merged.selectExpr("*", owner), "_owner", "left_semi"))
+        tables = comparison.winners, comparison.touched_accounts.selectExpr("*", owner)
+        winners, touched = run_concurrently(self.spark, [partial(Lookup.of, table) for table in tables])
+
+        def of_touched_accounts(rows: DataFrame) -> DataFrame:
+            return touched.join_to(rows.selectExpr("*", owner), "_owner", "left_semi").drop("_owner")
+
+        remaining = winners.join_to(self._ledger.table.read(of_touched_accounts), TRANSACTION, "left_anti")
+        activity = account_activity(remaining.unionByName(winners.table))
         names = touched.table.selectExpr(f"{ACCOUNT} AS _touched")
         changes = names.join(activity, names["_touched"].eqNullSafe(activity[ACCOUNT]), "left")
 

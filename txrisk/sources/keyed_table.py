@@ -1,6 +1,7 @@
 """A Parquet table with one row per key that takes upserts without being rewritten each time."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,20 +31,24 @@ class KeyedTable:
         """Whether anything has been committed."""
         return bool(self._live_folders())
 
-    def read(self) -> DataFrame:
-        """The current rows. The result stays valid, and unchanged, after later writes."""
+    def read(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. The result stays valid, and unchanged, after later writes.
+
+        `keep` may filter rows. It runs before the snapshot meets the changes, so only what it keeps is shuffled.
+        """
         folders = self._live_folders()
         if not folders:
             raise FileNotFoundError(f"No table at {self.path}")
-        snapshot = self.spark.read.parquet(folders[0])
+        whole = self.spark.read.parquet(folders[0])
+        snapshot = keep(whole)
         if len(folders) == 1:
             return snapshot
-        changes = self.spark.read.schema(snapshot.schema).parquet(*folders[1:])
+        changes = self.spark.read.schema(whole.schema).parquet(*folders[1:])
         unchanged = snapshot.join(changes, snapshot[self.key].eqNullSafe(changes[self.key]), "left_anti")
         if len(folders) > 2:
             age = f"row_number() OVER (PARTITION BY {quote(self.key)} ORDER BY _metadata.file_path DESC)"
             changes = changes.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
-        return unchanged.unionByName(changes)
+        return unchanged.unionByName(keep(changes))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, the whole table."""
