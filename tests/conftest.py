@@ -9,6 +9,15 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import write_awkward_tables
 from txrisk.session import build_session
 
+# Suited to thousands of tiny jobs, where warming up and allocating cost more than computing.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-Xmn768m",
+    "-XX:MetaspaceSize=512m",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=256m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -17,10 +26,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.codegen.fallback": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.broadcast.blockSize": "256k",
         "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",

@@ -45,8 +45,17 @@ class OrderedBins(Step):
     edges: dict[str, list[float]]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        bins = {_WORKING_PREFIX + name: _edges_reached(quote(name), edges) for name, edges in self.edges.items()}
-        return with_columns(dataset, bins)
+        n_steps = max(len(edges) for edges in self.edges.values()).bit_length()
+        # A bin's number is the count of edges at or below the value, found by bisection: one step per projection.
+        found = dict.fromkeys(self.edges, "0")
+        for width in (2**step for step in reversed(range(n_steps))):
+            advanced = {}
+            for feature, edges in self.edges.items():
+                is_past = f"{quote(feature)} >= get({literal(edges)}, {found[feature]} + {width - 1})"
+                advanced[_WORKING_PREFIX + feature] = f"{found[feature]} + if({is_past}, {width}, 0)"
+            dataset = with_columns(dataset, advanced)
+            found = dict(zip(self.edges, map(quote, advanced)))
+        return dataset
 
 
 @dataclass(eq=False)
@@ -145,16 +154,6 @@ def _bin_edges(quantiles: list[float]) -> list[float]:
     return sorted({*quantiles, *just_above})
 
 
-def _edges_reached(value: str, edges: Sequence[float], passed: int = 0) -> str:
-    """Expression that counts the edges at or below `value` by bisection."""
-    if not edges:
-        return str(passed)
-    middle = len(edges) // 2
-    below = _edges_reached(value, edges[:middle], passed)
-    above = _edges_reached(value, edges[middle + 1 :], passed + middle + 1)
-    return f"if({value} < {literal(edges[middle])}, {below}, {above})"
-
-
 def _with_probability(model: Model) -> PipelineModel:
     model.setFeaturesCol(_VECTOR).setProbabilityCol(_PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
     return PipelineModel([model, PositiveProbability()])

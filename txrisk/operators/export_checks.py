@@ -68,5 +68,6 @@ def _per_file_and_column(exports: Exports, measures: Mapping[str, str]) -> DataF
     """Each column's aggregate as `result`, for every file that names the column; null without data lines."""
     values = field_values(exports.split_lines(), list(measures), keep=["file_name"])
     per_file = exports.headers.join(aggregate(values, ["file_name"], **measures), "file_name", "left")
-    per_column = per_file.unpivot(["file_name", "header"], list(measures), "column_name", "result")
+    cells = ", ".join(f"{literal(column)}, {column}" for column in measures)
+    per_column = per_file.selectExpr("file_name", "header", f"stack({len(measures)}, {cells}) AS (column_name, result)")
     return per_column.where("array_contains(header, column_name)")

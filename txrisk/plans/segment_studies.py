@@ -68,9 +68,8 @@ def measure_stability(
     fits = run_concurrently(figures.sparkSession, [partial(segment, resample) for resample in range(n_resamples + 1)])
     (baseline, baseline_risky), *others = fits
     assigned = accounts.selectExpr(
-        f"{baseline.nearest()} AS baseline",
-        f"posexplode(array({', '.join(model.nearest() for model, _ in others)})) AS (resample, other)",
-    )
+        f"{baseline.nearest()} AS baseline", f"array({', '.join(model.nearest() for model, _ in others)}) AS others"
+    ).selectExpr("baseline", "posexplode(others) AS (resample, other)")
     cells = aggregate(assigned, assigned.columns, n="count(*)").collect()
 
     rows = []

@@ -11,16 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column operation makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs come back to more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM does not compile longer methods, so wider plans are better off without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(app_name: str = "txrisk", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and sizes come from `spark-submit` or from `settings`."""
-    own = {
-        "spark.ui.enabled": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "1000",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    return SparkSession.builder.appName(app_name).config(map=own | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=_SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
