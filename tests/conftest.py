@@ -16,6 +16,8 @@ JVM_OPTIONS = (
     "-XX:MetaspaceSize=512m",
     "-XX:TieredStopAtLevel=1",
     "-XX:ReservedCodeCacheSize=256m",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
 )
 
 

@@ -2,7 +2,7 @@
 
 An ensemble takes one pass per tree level, hundreds in all. MLlib only ever splits between quantile bins,
 so rows that share all their bins are first pooled into one weighted cell. The passes then run over the
-cells, whose number levels off as the data grows.
+cells, whose number levels off as the data grows. Bagging and row sampling draw whole cells.
 """
 
 import math

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.frames import aggregate, require_columns, union_tagged
+from txrisk.frames import aggregate, require_columns, small_table, union_tagged
 from txrisk.functions.numeric import clip, ratio
 from txrisk.functions.sql import literal, quote
 from txrisk.schema import FRAUD
@@ -13,10 +13,6 @@ from txrisk.schema import FRAUD
 # Shares are kept this far from 0 and 1, so that a category seen in one class only has a finite weight.
 SHARE_MARGIN = 1e-10
 
-# The usual reading of an information value.
-_STRENGTH = """CASE WHEN iv < 0.02 THEN 'very_weak' WHEN iv < 0.1 THEN 'weak'
-                    WHEN iv <= 0.3 THEN 'medium' ELSE 'strong' END"""
-
 
 def weights_of_evidence(df: DataFrame, features: Sequence[str], target: str = FRAUD) -> DataFrame:
     """Per feature and category: its rows with target 1 and 0, its `woe` and its `contribution` to the IV.
@@ -37,9 +33,20 @@ def weights_of_evidence(df: DataFrame, features: Sequence[str], target: str = FR
 
 def rank_information_values(weights: DataFrame) -> DataFrame:
     """The features of a `weights_of_evidence` table by falling information value."""
-    return aggregate(weights, ["feature"], iv="sum(contribution)").selectExpr(
-        "*", "row_number() OVER (ORDER BY round(iv, 12) DESC, feature) AS iv_rank", f"{_STRENGTH} AS strength"
-    )
+    values = aggregate(weights, ["feature"], iv="sum(contribution)").collect()
+    # Equal values can differ in their last digits, and still have to be ordered by name.
+    values.sort(key=lambda row: (-round(row.iv, 12), row.feature))
+    rows = [(feature, iv, rank, _strength(iv)) for rank, (feature, iv) in enumerate(values, start=1)]
+    return small_table(weights.sparkSession, rows, "feature string, iv double, iv_rank int, strength string")
+
+
+def _strength(iv: float) -> str:
+    """The usual reading of an information value."""
+    if iv < 0.02:
+        return "very_weak"
+    if iv < 0.1:
+        return "weak"
+    return "medium" if iv <= 0.3 else "strong"
 
 
 def mix_drift(history: DataFrame, batch: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from txrisk import defaults
-from txrisk.frames import aggregate
+from txrisk.frames import aggregate, small_table
 from txrisk.functions.numeric import number, ratio
 from txrisk.functions.sql import literal, quote
 from txrisk.operators.moments import Moments, column_moments
@@ -75,8 +75,12 @@ def fraud_by_amount_band(
         " AS amount_band",
         f"{quote(fraud)} = 1 AS is_fraud",
     )
-    return aggregate(banded, ["amount_band"], n_rows="count(*)", n_fraud="count_if(is_fraud)").selectExpr(
-        "*", "n_fraud / n_rows AS fraud_rate", "try_divide(n_fraud, sum(n_fraud) OVER ()) AS share_of_fraud"
+    bands = aggregate(banded, ["amount_band"], n_rows="count(*)", n_fraud="count_if(is_fraud)").collect()
+    all_fraud = sum(band.n_fraud for band in bands)
+    return small_table(
+        transactions.sparkSession,
+        [(*band, band.n_fraud / band.n_rows, band.n_fraud / all_fraud if all_fraud else None) for band in bands],
+        "amount_band string, n_rows bigint, n_fraud bigint, fraud_rate double, share_of_fraud double",
     )
 
 

@@ -4,9 +4,10 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType, TimestampNTZType, TimestampType
 
 from txrisk.frames import aggregate, columns_of_type, melt, numeric_columns, small_table, text_columns
 from txrisk.functions.numeric import number
@@ -182,6 +183,6 @@ def top_text_values(df: DataFrame, columns: Sequence[str] | None = None, n: int
 
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 10) -> DataFrame:
     """The first `n` rows in ascending order with nulls last, numbered from 1."""
-    first = df.orderBy(*(F.asc_nulls_last(quote(column)) for column in order_by)).limit(n)
-    order = ", ".join(f"{quote(column)} NULLS LAST" for column in order_by)
-    return first.selectExpr(f"row_number() OVER (ORDER BY {order}) AS row_no", "*")
+    first = df.orderBy(*(F.asc_nulls_last(quote(column)) for column in order_by)).limit(n).toArrow()
+    numbered = first.add_column(0, "row_no", pa.array(range(1, len(first) + 1), pa.int32()))
+    return df.sparkSession.createDataFrame(numbered, StructType([StructField("row_no", IntegerType()), *df.schema]))

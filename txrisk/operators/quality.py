@@ -15,7 +15,7 @@ from txrisk.functions.times import clock
 from txrisk.operators.correlation import collinear_pairs
 from txrisk.operators.outliers import box_statistics
 from txrisk.schema import ACCOUNT, FRAUD, LEDGER_SCHEMA, NUMERIC_COLUMNS, REQUIRED_COLUMNS, TIME
-from txrisk.session import run_concurrently
+from txrisk.session import materialize, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -128,15 +128,16 @@ def missing_shares(counts: DataFrame, warn_above_pct: float = defaults.MISSING_W
 def class_balance(df: DataFrame, target: str = FRAUD, rare_share: float = defaults.RARE_CLASS_SHARE) -> DataFrame:
     """Rows per non-null class as a proportion of all rows, and whether the rarest class is extremely rare."""
     require_columns(df, [target])
-    classes = (
-        aggregate(without_nan(df), [target], n_rows="count(*)")
-        .selectExpr("*", "sum(n_rows) OVER () AS n_total")
-        .where(f"{quote(target)} IS NOT NULL")
-    )
-    return classes.selectExpr(
+    counts = materialize(aggregate(without_nan(df), [target], n_rows="count(*)"))
+    is_class = f"{quote(target)} IS NOT NULL"
+    n_total, n_classes, n_rarest = counts.selectExpr(
+        "coalesce(sum(n_rows), 0)", f"count_if({is_class})", f"min(if({is_class}, n_rows, NULL))"
+    ).first()
+    return counts.where(is_class).selectExpr(
         "*",
-        "n_rows / n_total AS proportion",
-        f"count(*) OVER () > 1 AND min(n_rows / n_total) OVER () < {literal(rare_share)} AS is_extreme_imbalance",
+        f"{n_total}L AS n_total",
+        f"n_rows / {n_total} AS proportion",
+        f"{n_classes > 1 and n_rarest / n_total < rare_share} AS is_extreme_imbalance",
     )
 
 
@@ -167,12 +168,13 @@ def validate_ledger(ledger: DataFrame, census: RowCensus | None = None) -> DataF
     check_structure(ledger)
     spark = ledger.sparkSession
     numeric = [column for column in NUMERIC_COLUMNS if column in numeric_columns(ledger)]
-    census, boxes, collinear = run_concurrently(
+    census, boxes, collinear, balance = run_concurrently(
         spark,
         [
             lambda: census or row_census(ledger),
             lambda: box_statistics(ledger, numeric).collect() if numeric else [],
             lambda: collinear_pairs(ledger, numeric),
+            lambda: class_balance(ledger),
         ],
     )
     mismatches = type_mismatches(ledger)
@@ -193,7 +195,7 @@ def validate_ledger(ledger: DataFrame, census: RowCensus | None = None) -> DataF
         *(counted("outliers_iqr", box.column_name, box.n_below + box.n_above, "INFO") for box in boxes),
         *(("multicollinearity", ",".join(pair), None, r, "WARNED") for pair, r in collinear.items()),
     ]
-    classes = class_balance(ledger).selectExpr(
+    classes = balance.selectExpr(
         "'class_distribution' AS check_name",
         f"string({FRAUD}) AS subject",
         "n_rows",

@@ -1,5 +1,6 @@
 """Assigning accounts to stored segments, and describing a segmentation."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -66,23 +67,30 @@ def profile_segments(accounts: DataFrame) -> DataFrame:
         monetary_min="min(monetary_total)",
         monetary_max="max(monetary_total)",
     )
-    share = "100D * n_accounts / sum(n_accounts) OVER () AS account_pct"
-    return profile.selectExpr(CLUSTER, "n_accounts", share, f"* EXCEPT ({CLUSTER}, n_accounts)")
+    clusters = sorted(collect_at_most(profile, MAX_SEGMENTS, "segments"))
+    share = f"100D * n_accounts / {sum(cluster.n_accounts for cluster in clusters)} AS account_pct"
+    collected = small_table(accounts.sparkSession, clusters, profile.schema.toDDL())
+    return collected.selectExpr(CLUSTER, "n_accounts", share, f"* EXCEPT ({CLUSTER}, n_accounts)")
 
 
 def rate_engagement(accounts: DataFrame) -> DataFrame:
     """Score each cluster from 0 to 2 by its mean frequency and spend; the lowest score is the high-risk one."""
     require_columns(accounts, [CLUSTER, "frequency", "monetary_total"], "The account table")
-
-    def normalised(mean: str) -> str:
-        low, high = f"min({mean}) OVER ()", f"max({mean}) OVER ()"
-        # Means that are equal can still differ in their last digits, which must not decide the label.
-        return f"if({high} - {low} > 1e-12 * abs({high}), ({mean} - {low}) / ({high} - {low}), 0D)"
-
     means = aggregate(accounts, [CLUSTER], frequency_mean="avg(frequency)", monetary_mean="avg(monetary_total)")
-    score = f"{normalised('frequency_mean')} + {normalised('monetary_mean')}"
-    scored = means.selectExpr("*", f"{score} AS engagement_score")
-    return scored.selectExpr("*", f"row_number() OVER (ORDER BY engagement_score, {CLUSTER}) = 1 AS {LABEL}")
+    clusters = sorted(collect_at_most(means, MAX_SEGMENTS, "segments"))
+    frequency = _min_max([cluster.frequency_mean for cluster in clusters])
+    spend = _min_max([cluster.monetary_mean for cluster in clusters])
+    scores = [a + b for a, b in zip(frequency, spend)]
+    rows = [(*cluster, scores[i], i == scores.index(min(scores))) for i, cluster in enumerate(clusters)]
+    return small_table(accounts.sparkSession, rows, f"{means.schema.toDDL()}, engagement_score double, {LABEL} boolean")
+
+
+def _min_max(values: list[float]) -> list[float]:
+    """`values` rescaled to [0, 1], or zeros if they are equal but for the last digits of a sum."""
+    low, high = min(values, default=0.0), max(values, default=0.0)
+    if math.isclose(low, high, rel_tol=1e-12):
+        return [0.0] * len(values)
+    return [(value - low) / (high - low) for value in values]
 
 
 def least_engaged_cluster(accounts: DataFrame) -> int | None:

@@ -109,7 +109,8 @@ FROM numbers JOIN spreads USING (column_name) GROUP BY 1, 2, 3, 4"""
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance of the fraud target in the history and in the feed."""
-    return union_tagged({name: class_balance(read_table(spark, data_dir, name)) for name in _TABLES}, "source_table")
+    balances = run_concurrently(spark, [partial(class_balance, read_table(spark, data_dir, name)) for name in _TABLES])
+    return union_tagged(dict(zip(_TABLES, balances)), "source_table")
 
 
 CLASS_DISTRIBUTION_SQL = f"""
