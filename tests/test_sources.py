@@ -14,7 +14,7 @@ from txrisk.schema import LEDGER_SCHEMA, REQUIRED_COLUMNS
 from txrisk.sources import files
 from txrisk.sources.exports import coerce_types
 from txrisk.sources.keyed_table import KeyedTable
-from txrisk.sources.tables import read_dictionary, write_csv
+from txrisk.sources.tables import read_dictionary, write_csv, write_table
 
 FIELDS = dict.fromkeys(REQUIRED_COLUMNS, "x") | {
     "amount": "-2.5",
@@ -108,6 +108,15 @@ def test_written_csv_reads_back_unchanged_in_another_parser(spark, tmp_path):
     assert_same_rows([(record["text"], datetime.fromisoformat(record["time"])) for record in records], rows)
 
 
+@pytest.mark.parametrize("write", [write_table, write_csv])
+def test_only_an_earlier_result_is_replaced(spark, tmp_path, write):
+    (tmp_path / "input").mkdir()
+    (tmp_path / "input" / "kept.txt").touch()
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(tmp_path / "input"))
+    assert (tmp_path / "input" / "kept.txt").exists()
+
+
 def test_dictionary_keeps_its_text(spark, tmp_path):
     rows = [("amount", 'Signed,\n"net" \\ sum '), ("amount", ""), (" x", "NA")]
     with (tmp_path / "dictionary.csv").open("w", newline="") as file:

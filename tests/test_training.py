@@ -25,7 +25,7 @@ from txrisk.learning.families import (
 )
 from txrisk.learning.logistic import LogisticClassifier
 from txrisk.learning.search import grid
-from txrisk.learning.trees import PooledCases
+from txrisk.learning.trees import OrderedBins, PooledCases
 from txrisk.plans.account_scoring import train_account_model
 from txrisk.plans.request_scoring import ServedModel, score_requests
 from txrisk.plans.scorecard import fit_scorecard
@@ -181,6 +181,12 @@ def test_trees_are_fitted_on_pooled_rows_that_keep_their_weight(spark):
     assert scores[0] < 0.25 and scores[1] > 0.75 and found.best.cv_auc == approx(0.505, abs=1e-3)
 
 
+def test_bins_count_the_edges_at_or_below_a_value(spark):
+    edges = {"few": [3.0], "many": [float(edge) for edge in range(0, 42, 2)]}
+    binned = OrderedBins(edges).transform(spark.range(-1, 45).selectExpr("id AS few", "id AS many")).collect()
+    assert [row[2:] for row in binned] == [(int(x >= 3), min(x // 2 + 1, 21)) for x in range(-1, 45)]
+
+
 def test_search_spaces():
     assert [len(family.candidates) for family in FULL_SEARCH.values()] == [5, 20, 108]
     for name, space in (("random_forest", FOREST_SPACE), ("boosted_trees", BOOSTING_SPACE)):

@@ -257,7 +257,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("txrisk").setLevel(logging.INFO)
     try:
         args.run(build_session(f"txrisk {args.job}"), args)
-    except (ValueError, FileNotFoundError, PySparkException) as error:
+    except (ValueError, OSError, PySparkException) as error:
         log.error("%s failed: %s", args.job, error)
         return 1
     return 0

@@ -1,6 +1,7 @@
 """Parquet and CSV tables."""
 
 import logging
+import posixpath
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -35,6 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `df` as Parquet in place of an earlier result, and return the stored copy."""
+    _claim(df.sparkSession, path)
     # A table of collected statistics would otherwise be spread over one tiny file per core.
     rows = df.coalesce(1) if df.isLocal() else df
     rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
@@ -54,9 +56,20 @@ def write_tables(
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write `df` as a folder of headed CSV files in place of an earlier result."""
+    _claim(df.sparkSession, path)
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def _claim(spark: SparkSession, path: str) -> None:
+    """Mark `path` as a result of this library, and refuse it if something else, such as an input, is there."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    marker = posixpath.join(parent, f".{name}.txrisk")
+    if not files.exists(spark, marker):
+        if files.exists(spark, path):
+            raise FileExistsError(f"{path} is not an earlier result, so it is not replaced")
+        files.write_json(spark, {"result": name}, marker)
+
+
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """The hand-kept data dictionary: a headed CSV of free text, in which empty fields are null.
 
