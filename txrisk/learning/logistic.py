@@ -2,7 +2,7 @@
 
 A fit minimises the summed log loss plus the squared weights over 2C; the intercept is not penalised.
 With a handful of features, one aggregation yields the loss, gradient and Hessian of every fit. Started
-from the optimum of a fixed-size sample, Newton's method needs about four such passes over all rows. A
+from the optimum of a fixed-size sample, Newton's method needs about five such passes over all rows. A
 five-fold search over five penalties takes no more, where separate MLlib fits would take hundreds.
 """
 
