@@ -1,14 +1,20 @@
 """The Spark session, its shared scratch folder, and running independent jobs side by side."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SESSION_DEFAULTS = {
@@ -22,6 +28,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+_shipping = Lock()
+_shipped_to: set[str] = set()
+
 
 def build_session(app_name: str = "txrisk", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and sizes come from `spark-submit` or from `settings`."""
@@ -55,6 +64,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application.
+
+    A package that is itself imported from an archive came through `--py-files` and is already there.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        path = f"{new_work_folder(spark, package.name)}.zip"
+        files.write_bytes(spark, content.getvalue(), path)
+        context.addPyFile(path)
+        _shipped_to.add(context.applicationId)
+
+
 def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]], parallelism: int = 12) -> list:
     """Submit independent Spark actions together and return their results in order."""
 

@@ -26,9 +26,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_json(spark: SparkSession, document: Any, path: str) -> None:
-    """Write one JSON document as a single file, replacing an earlier one."""
-    content = json.dumps(document, indent=2).encode()
+def write_bytes(spark: SparkSession, content: bytes, path: str) -> None:
+    """Write one small file, replacing an earlier one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
@@ -37,6 +36,11 @@ def write_json(spark: SparkSession, document: Any, path: str) -> None:
         stream.close()
 
 
+def write_json(spark: SparkSession, document: Any, path: str) -> None:
+    """Write one JSON document as a single file, replacing an earlier one."""
+    write_bytes(spark, json.dumps(document, indent=2).encode(), path)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document written by `write_json`."""
     file_system, location = _locate(spark, path)
