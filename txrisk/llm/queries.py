@@ -9,6 +9,7 @@ from txrisk.functions.sql import literal
 from txrisk.llm.bpe import BpeTokenizer
 from txrisk.llm.columns import word_count
 from txrisk.llm.compression_bands import assess_quality
+from txrisk.llm.jaccard import JaccardJoin, Similarity
 from txrisk.llm.licenses import scan_licenses
 from txrisk.llm.mixing import mix_sources, plain_text_weight
 from txrisk.operators.numbering import number_rows
@@ -56,3 +57,8 @@ def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = BpeTokenizer(spark)
     checksums = tokenizer.checksums(tokenizer.encode(F.col("text")))
     return read_texts(spark, data_dir).select("doc_id", checksums.alias("checksums")).select("doc_id", "checksums.*")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked by sharing 90% of their three-word shingles."""
+    return JaccardJoin(read_texts(spark, data_dir), Similarity(shingle_words=3, percent=90)).components()
