@@ -26,6 +26,7 @@ DEFAULT_SUBSET_SHARES = (2 / 3,) * 3 + (1 / 4,) * 3 + (1 / 16,) * 4 + (1 / 64,)
 _MAX_SUBSETS = 63
 _SIGNATURE_DIGITS = 16
 _SEPARATOR = ":"
+_CONTENT_MARK = "#"
 
 
 def distinct_terms(text: Column) -> Column:
@@ -63,11 +64,11 @@ class Lexicon:
         occurrences = docs.select(F.explode(distinct_terms(F.col(quote(text_column)))).alias("term"))
         frequencies = aggregate(occurrences, ["term"], n_docs="count(*)")
         in_band = frequencies.where(F.log(docs.count() / F.col("n_docs")).between(*idf_band))
-        bits = (
-            F.when(_draw(F.col("term"), f"{seed} {index} ") < share, 1 << index).otherwise(0)
+        bits = [
+            F.when(_draw(F.col("term"), f"{seed} {index} ") < share, 1 << index).otherwise(0).cast("long")
             for index, share in enumerate(subset_shares)
-        )
-        subsets = sum(bits, F.lit(0).cast("long"))
+        ]
+        subsets = F.aggregate(F.array(*bits), F.lit(0).cast("long"), lambda mask, bit: mask + bit)
         return cls(Lookup.of(in_band.select("term", subsets.alias("subsets"))), len(subset_shares))
 
     def fingerprint(self, docs: DataFrame, keys: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
@@ -83,23 +84,18 @@ class Lexicon:
         lexicon fits a broadcast, nothing is shuffled.
         """
         text = F.coalesce(F.col(quote(text_column)), F.lit(""))
-        documents = docs.select(
-            F.md5(text).alias("content"),
-            distinct_terms(text).alias("terms"),
-            *(F.col(quote(key)).alias(f"key_{index}") for index, key in enumerate(keys)),
-        )
-        slots = documents.columns[2:]
-        occurrences = documents.select(*slots, "content", F.posexplode_outer("terms").alias("place", "term"))
-        # The first term stays in any case, to carry the documents that have none in the lexicon.
-        is_first = F.coalesce("place", F.lit(0)) == 0
+        slots = [f"key_{index}" for index in range(len(keys))]
+        # The digest of the content travels as one more term, so that every document reaches the aggregation.
+        terms = F.array_append(distinct_terms(text), F.concat(F.md5(text), F.lit(_CONTENT_MARK)))
+        occurrences = docs.select(*map(quote, keys), F.explode(terms)).toDF(*slots, "term")
         is_known = F.col("subsets").isNotNull()
-        matched = self.terms.join_to(occurrences.withColumn("content", F.when(is_first, F.col("content"))), "term")
         gathered = (
-            matched.where(is_known | is_first)
+            self.terms.join_to(occurrences, "term")
+            .where(is_known | F.col("term").endswith(_CONTENT_MARK))
             .groupBy(*slots)
             .agg(
                 F.sort_array(F.collect_set(F.when(is_known, F.struct("term", "subsets")))).alias("known"),
-                F.min("content").alias("content"),
+                F.min(F.when(~is_known, F.col("term"))).alias("content"),
             )
         )
         named_keys = [F.col(slot).alias(key) for slot, key in zip(slots, keys)]
