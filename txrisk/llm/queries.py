@@ -12,10 +12,16 @@ from txrisk.llm.compression_bands import assess_quality
 from txrisk.llm.jaccard import JaccardJoin, Similarity
 from txrisk.llm.licenses import scan_licenses
 from txrisk.llm.mixing import mix_sources, plain_text_weight
+from txrisk.llm.pii import Tagger, find_personal_data, labelled_examples
+from txrisk.llm.pii.patterns import KINDS
+from txrisk.llm.toxicity import ToxicityModel
+from txrisk.operators.joins import Lookup
 from txrisk.operators.numbering import number_rows
 from txrisk.session import materialize
 from txrisk.sources.tables import read_table
 
+TOXICITY_THRESHOLD = 0.7
+
 
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and text of every document."""
@@ -62,3 +68,33 @@ def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, linked by sharing 90% of their three-word shingles."""
     return JaccardJoin(read_texts(spark, data_dir), Similarity(shingle_words=3, percent=90)).components()
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as `kind:start:end`, with counts and a digest of what the patterns alone find."""
+
+    def spelled(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.`end`)), ',')"
+
+    docs = read_texts(spark, data_dir)
+    return find_personal_data(docs, Tagger.fit(labelled_examples(docs))).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(pattern_spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({spelled('pattern_spans')}, 256) AS base_sha256",
+        f"{spelled('spans')} AS spans",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of the ids is held out: neither their labels nor their texts are learned from.
+
+    Of the other labels, the toxic ones are the positives; the rest only serve to estimate the class prior.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_texts(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isin(0, 1))
+    unlabelled = docs.where(~held_out)
+    positives = Lookup.of(labels.where("toxic = 1").select("doc_id")).join_to(unlabelled, "doc_id", "left_semi")
+    model = ToxicityModel.fit(positives, unlabelled, prior=labels.agg(F.avg("toxic")).first()[0] or 0.0)
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
