@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from txrisk.frames import aggregate
 from txrisk.functions.sql import quote
 from txrisk.operators.joins import Lookup
+from txrisk.operators.numbering import number_rows
 
 # ln(documents / documents with the term): terms in at most 1 of 7 and at least 1 of 22,000 documents.
 DEFAULT_IDF_BAND = (2.0, 10.0)
@@ -23,7 +24,7 @@ DEFAULT_IDF_BAND = (2.0, 10.0)
 # so the number of equal signatures falls gradually as two documents grow apart.
 DEFAULT_SUBSET_SHARES = (2 / 3,) * 3 + (1 / 4,) * 3 + (1 / 16,) * 4 + (1 / 64,) * 6 + (1 / 256,) * 7
 
-_MAX_SUBSETS = 63
+_MAX_SUBSETS = 32
 _SIGNATURE_DIGITS = 16
 _SEPARATOR = ":"
 _CONTENT_MARK = "#"
@@ -37,7 +38,7 @@ def distinct_terms(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The terms inside the band, each with one bit per random subset that says whether it belongs to it.
+    """The terms inside the band. A term's `code` is its alphabetical rank, followed by one membership bit per subset.
 
     Fingerprints are comparable only if they come from the same lexicon.
     """
@@ -64,12 +65,12 @@ class Lexicon:
         occurrences = docs.select(F.explode(distinct_terms(F.col(quote(text_column)))).alias("term"))
         frequencies = aggregate(occurrences, ["term"], n_docs="count(*)")
         in_band = frequencies.where(F.log(docs.count() / F.col("n_docs")).between(*idf_band))
-        bits = [
-            F.when(_draw(F.col("term"), f"{seed} {index} ") < share, 1 << index).otherwise(0).cast("long")
-            for index, share in enumerate(subset_shares)
-        ]
-        subsets = F.aggregate(F.array(*bits), F.lit(0).cast("long"), lambda mask, bit: mask + bit)
-        return cls(Lookup.of(in_band.select("term", subsets.alias("subsets"))), len(subset_shares))
+        code = F.shiftleft("rank", len(subset_shares))
+        for index, share in enumerate(subset_shares):
+            draw = F.pmod(F.xxhash64("term", F.lit(seed), F.lit(index)), 2**32) / 2**32
+            code += F.when(draw < share, 1 << index).otherwise(0)
+        ranked = number_rows(in_band.select("term"), ["term"], "rank")
+        return cls(Lookup.of(ranked.select("term", code.alias("code"))), len(subset_shares))
 
     def fingerprint(self, docs: DataFrame, keys: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
         """One row per value of `keys`, with the `fingerprint` of its whole text and its `n_terms` in the lexicon.
@@ -88,13 +89,13 @@ class Lexicon:
         # The digest of the content travels as one more term, so that every document reaches the aggregation.
         terms = F.array_append(distinct_terms(text), F.concat(F.md5(text), F.lit(_CONTENT_MARK)))
         occurrences = docs.select(*map(quote, keys), F.explode(terms)).toDF(*slots, "term")
-        is_known = F.col("subsets").isNotNull()
+        is_known = F.col("code").isNotNull()
         gathered = (
             self.terms.join_to(occurrences, "term")
             .where(is_known | F.col("term").endswith(_CONTENT_MARK))
             .groupBy(*slots)
             .agg(
-                F.sort_array(F.collect_set(F.when(is_known, F.struct("term", "subsets")))).alias("known"),
+                F.sort_array(F.collect_set("code")).alias("known"),
                 F.min(F.when(~is_known, F.col("term"))).alias("content"),
             )
         )
@@ -102,17 +103,15 @@ class Lexicon:
         return gathered.select(*named_keys, self._signatures().alias("fingerprint"), F.size("known").alias("n_terms"))
 
     def _signatures(self) -> Column:
-        def digest(entries: Column) -> Column:
-            return F.left(F.md5(F.array_join(entries["term"], " ")), F.lit(_SIGNATURE_DIGITS))
-
         def subset(index: int) -> Column:
-            return F.filter("known", lambda entry: entry.subsets.bitwiseAND(1 << index) != 0)
+            return F.filter("known", lambda code: code.bitwiseAND(1 << index) > 0)
+
+        def signature(codes: Column) -> Column:
+            return F.when(F.size(codes) > 0, F.lpad(F.lower(F.hex(F.xxhash64(codes))), _SIGNATURE_DIGITS, "0"))
 
-        whole = F.when(F.size("known") > 0, digest(F.col("known")))
-        whole = whole.otherwise(F.left("content", F.lit(_SIGNATURE_DIGITS)))
-        joined = F.concat_ws(_SEPARATOR, whole, *(digest(subset(index)) for index in range(self.n_subsets)))
-        of_nothing = F.concat(F.lit(_SEPARATOR), F.left(F.md5(F.lit("")), F.lit(_SIGNATURE_DIGITS)))
-        return F.replace(joined, of_nothing, F.lit(_SEPARATOR))
+        whole = F.coalesce(signature(F.col("known")), F.left("content", F.lit(_SIGNATURE_DIGITS)))
+        subsets = F.array(*map(subset, range(self.n_subsets))).cast("array<array<long>>")
+        return F.array_join(F.array_prepend(F.transform(subsets, signature), whole), _SEPARATOR, "")
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -125,8 +124,3 @@ def likeness(first: Column, second: Column) -> Column:
         )
     )
     return F.try_divide(F.array_size(F.array_remove(verdicts, False)), F.array_size(verdicts))
-
-
-def _draw(term: Column, salt: str) -> Column:
-    """A number from 0 to 1 that depends only on the term and the salt, and that any engine with MD5 reproduces."""
-    return F.conv(F.left(F.md5(F.concat(F.lit(salt), term)), F.lit(8)), 16, 10).cast("long") / 2**32
