@@ -55,10 +55,17 @@ def with_lookup(df: DataFrame, key: Column, table: DataFrame, output: str) -> Da
     return joined.select("row.*", F.col("found").alias(output))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch of texts into runs of about 2 MiB, which bounds the Python objects alive at one time."""
+def draw_texts(docs: DataFrame, text_column: str, n_rows: int, seed: int) -> DataFrame:
+    """About `n_rows` rows, or all if there are fewer, as a non-empty `text` and the hash `draw` that chose it."""
+    texts = docs.select(F.col(quote(text_column)).alias("text")).where("text != ''")
+    draws = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1))
+    return draws.where(F.col("draw") <= 2**63 * n_rows / max(docs.count(), 1))
+
+
+def text_slices(texts: pa.Array, n_bytes: int = _BYTES_PER_SLICE) -> Iterator[slice]:
+    """Cut a batch of texts into runs of about `n_bytes`, which bounds what is derived from them at one time."""
     sizes = pc.binary_length(texts).to_numpy()
-    run_of_row = (np.cumsum(sizes, dtype=np.int64) - sizes) // _BYTES_PER_SLICE
+    run_of_row = (np.cumsum(sizes, dtype=np.int64) - sizes) // n_bytes
     cuts = (np.flatnonzero(np.diff(run_of_row)) + 1).tolist()
     return map(slice, [0, *cuts], [*cuts, len(texts)])
 

@@ -6,10 +6,9 @@ import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txrisk.frames import small_table
-from txrisk.functions.sql import quote
+from txrisk.llm.columns import draw_texts
 from txrisk.llm.pii.patterns import Span, pattern_spans
 from txrisk.llm.pii.tagger import TRAINING_WINDOW
 
@@ -49,7 +48,7 @@ LOOKALIKES = (
 )
 
 _FILLER = "We wrote to the office at noon, and had an answer from one of their people within a day."
-_PASSAGE_CHARACTERS = 400
+_PASSAGE_BYTES = 400
 _PLACEHOLDER = re.compile(r"[#&%*]")
 
 
@@ -60,10 +59,9 @@ def labelled_examples(
 
     Without any text in `docs`, a built-in sentence is the only passage.
     """
-    text = F.col(quote(text_column))
-    draws = docs.where(text != "").select(F.xxhash64(F.lit(seed), text).alias("draw"), text.alias("text"))
-    start = f"int(pmod(draw, greatest(octet_length(text) - {_PASSAGE_CHARACTERS}, 1))) + 1"
-    passages = draws.selectExpr("draw", f"substring(binary(text), {start}, {_PASSAGE_CHARACTERS}) AS passage")
+    draws = draw_texts(docs, text_column, max_passages, seed)
+    start = f"int(pmod(draw, greatest(octet_length(text) - {_PASSAGE_BYTES}, 1))) + 1"
+    passages = draws.selectExpr("draw", f"substring(binary(text), {start}, {_PASSAGE_BYTES}) AS passage").distinct()
     sample = [row.passage.decode(errors="ignore") for row in passages.orderBy("draw").take(max_passages)]
     rows = [(text, [span._asdict() for span in spans]) for text, spans in invent_examples(sample, n_examples, seed)]
     return small_table(docs.sparkSession, rows, f"text string, spans {SPANS_TYPE}")

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.frames import aggregate, union_tagged
-from txrisk.functions.sql import quote
 from txrisk.llm.adam import Adam
-from txrisk.llm.columns import describe_texts
+from txrisk.llm.columns import describe_texts, draw_texts
 from txrisk.llm.jaccard.shingles import Similarity, min_hashes
 from txrisk.session import materialize
 
@@ -71,14 +70,14 @@ class ToxicityModel:
             "positive": _sample(positives, text_column, max_positives, seed),
             "unlabelled": _sample(unlabelled, text_column, max_unlabelled, seed),
         }
-        sample = materialize(union_tagged(drawn, "role"))
+        sample = union_tagged(drawn, "role")
         features = _select_features(sample, prior, max_features)
         if not features:
             return cls({}, _logit(prior))
         ddl = "columns array<int>, values array<float>"
         rows = describe_texts(sample, "text", partial(_sparse_rows, features), ddl)
-        table = rows.select("role", "draw", "columns", "values").toArrow()
-        weights, bias = _minimise_risk(table.sort_by([("role", "ascending"), ("draw", "ascending")]), len(features), prior)
+        table = rows.drop("text").toArrow().sort_by([("role", "ascending"), ("draw", "ascending")])
+        weights, bias = _minimise_risk(table, len(features), prior)
         return cls({feature: float(weight) for feature, weight in zip(features, weights) if weight}, bias)
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -120,17 +119,15 @@ def _features_of(word: str) -> list[str]:
 
 
 def _value_per_use(words: Sequence[str]) -> float:
-    """1 for a text of 80 words. Plain counts would condemn long texts, and plain shares would let padding hide abuse."""
+    """1 for a text of 80 words. Plain counts would condemn long texts, and shares would let padding hide abuse."""
     return 10 / math.sqrt(len(words) + 20)
 
 
 def _sample(docs: DataFrame, text_column: str, limit: int, seed: int) -> DataFrame:
     """The texts with the lowest hashes. Near copies count once, or their ordinary words would pass for evidence."""
-    texts = docs.select(F.col(quote(text_column)).alias("text")).where("text != ''")
-    texts = texts.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    last_draw = texts.select("draw").distinct().orderBy("draw").limit(limit).agg(F.max("draw")).first()[0]
-    families = describe_texts(texts.where(F.col("draw") <= last_draw), "text", _families, "family array<long>")
-    return aggregate(families, ["family"], draw="min(draw)", text="min_by(text, draw)").drop("family")
+    texts = describe_texts(draw_texts(docs, text_column, limit, seed), "text", _families, "family array<long>")
+    firsts = materialize(aggregate(texts, ["family"], draw="min(draw)", text="min_by(text, draw)").drop("family"))
+    return firsts.where(F.col("draw") <= firsts.orderBy("draw").limit(limit).agg(F.max("draw")).first()[0])
 
 
 def _families(texts: Sequence[bytes]) -> Iterator[tuple[list[int]]]:
