@@ -62,10 +62,10 @@ def draw_texts(docs: DataFrame, text_column: str, n_rows: int, seed: int) -> Dat
     return draws.where(F.col("draw") <= 2**63 * n_rows / max(docs.count(), 1))
 
 
-def text_slices(texts: pa.Array, n_bytes: int = _BYTES_PER_SLICE) -> Iterator[slice]:
-    """Cut a batch of texts into runs of about `n_bytes`, which bounds what is derived from them at one time."""
+def _text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch of texts into runs of about 2 MiB, which bounds the Python objects alive at one time."""
     sizes = pc.binary_length(texts).to_numpy()
-    run_of_row = (np.cumsum(sizes, dtype=np.int64) - sizes) // n_bytes
+    run_of_row = (np.cumsum(sizes, dtype=np.int64) - sizes) // _BYTES_PER_SLICE
     cuts = (np.flatnonzero(np.diff(run_of_row)) + 1).tolist()
     return map(slice, [0, *cuts], [*cuts, len(texts)])
 
@@ -82,7 +82,7 @@ def describe_texts(
     arrow_type = to_arrow_type(schema)
 
     def describe_batch(texts: pa.Array) -> pa.Array:
-        described = (list(describe(texts[rows].to_pylist())) for rows in text_slices(texts))
+        described = (list(describe(texts[rows].to_pylist())) for rows in _text_slices(texts))
         return pa.concat_arrays([pa.array(rows, arrow_type) for rows in described])
 
     # Spark would run a deterministic function a second time for any filter on its result.
