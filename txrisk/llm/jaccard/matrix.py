@@ -40,7 +40,8 @@ def find_links(sets: DataFrame, similarity: Similarity, group_size: int, spannin
     pairs = _candidate_pairs(groups, similarity)
     queries = groups.selectExpr("group_id AS query_group", "content AS queries")
     across = pairs.join(queries, "query_group").join(groups, "group_id").select("queries", "content")
-    return _open(across.unionByName(_with_themselves(groups)), similarity, spanning)
+    links = _open(across.unionByName(_with_themselves(groups)), similarity, spanning)
+    return links.union(families.table.where("family < set_id").select("family", "set_id")) if families else links
 
 
 def _crowded_keys(keyed: DataFrame, group_size: int) -> Lookup:
