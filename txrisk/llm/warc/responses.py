@@ -24,6 +24,7 @@ _HEADER_END = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNK_START = re.compile(rb"\s*([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 _HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
 
 # Whatever is opened and never closed runs to the end of the page, as in a browser. That also keeps matching linear.
@@ -90,16 +91,21 @@ def read_html(source: str) -> Page:
         if element in BLOCK_ELEMENTS:
             lines.append("\n")
         elif element == "a" and (target := _HREF.search(markup["attributes"])):
-            links.append(html.unescape(target[target.lastindex]))
+            links.append(_unescape(target[target.lastindex]))
         elif element == "title" and title is None:
-            title = " ".join(html.unescape(markup["inside"] or "").split())
+            title = " ".join(_unescape(markup["inside"] or "").split())
     lines.append(source[position:].replace("\n", " "))
-    collapsed = (" ".join(line.split()) for line in html.unescape("".join(lines)).split("\n"))
+    collapsed = (" ".join(line.split()) for line in _unescape("".join(lines)).split("\n"))
     return Page("\n".join(filter(None, collapsed)), title, links)
 
 
+def _unescape(text: str) -> str:
+    """Resolve character references. Python's own function fails on a number with thousands of digits."""
+    return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
 def _join_chunks(payload: bytes) -> bytes:
-    """Undo chunked transfer. Some crawlers have done so already and kept the field, so other bodies stay as they are."""
+    """Undo chunked transfer, unless the crawler has done so already and only kept the field."""
     chunks, position = [], 0
     while start := _CHUNK_START.match(payload, position):
         position = min(start.end() + int(start[1], 16), len(payload))
