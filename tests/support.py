@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -112,6 +113,21 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of every action that ran inside it."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def newest_first() -> Iterator:
+        events.waitUntilEmpty()
+        return (store.executionsList(offset, 1).head() for offset in reversed(range(store.executionsCount())))
+
+    plans, last_before = [], next((execution.executionId() for execution in newest_first()), -1)
+    yield plans
+    inside = takewhile(lambda execution: execution.executionId() > last_before, newest_first())
+    plans += [execution.physicalPlanDescription() for execution in inside]
+
+
 def side_by_side(check: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
     """Run many small Spark checks at once, as each alone leaves most cores idle. Each outcome is kept apart."""
     with ThreadPoolExecutor(6) as pool:

@@ -1,8 +1,9 @@
 """Fitting, tuning and selecting classifiers."""
 
+import inspect
 import json
 import math
-from dataclasses import replace
+import re
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +12,19 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import assert_same_rows, by_key, ledger_of, pairwise_auc, run_sql, standardised, values_of
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    executed_plans,
+    ledger_of,
+    pairwise_auc,
+    run_sql,
+    standardised,
+    values_of,
+)
 from txrisk import ValidationError
 from txrisk.frames import small_table
+from txrisk.learning.decision_tree import Growth, grow_tree
 from txrisk.learning.families import (
     BOOSTING_SPACE,
     FOREST_SPACE,
@@ -25,7 +36,7 @@ from txrisk.learning.families import (
 )
 from txrisk.learning.logistic import LogisticClassifier
 from txrisk.learning.search import grid
-from txrisk.learning.trees import OrderedBins, PooledCases
+from txrisk.learning.trees import OrderedBins
 from txrisk.plans.account_scoring import train_account_model
 from txrisk.plans.request_scoring import ServedModel, score_requests
 from txrisk.plans.scorecard import fit_scorecard
@@ -35,7 +46,6 @@ from txrisk.queries import accounts, labels, scoring, sql_parts, training
 from txrisk.schema import MODEL_FEATURES
 from txrisk.sources.tables import read_table
 from txrisk.stages import load_model
-from txrisk.stages.base import stages_of
 
 FEATURES = list(MODEL_FEATURES)
 _FOREST, _BOOSTING = (SHORT_SEARCH[name].candidates[0] for name in ("random_forest", "boosted_trees"))
@@ -141,22 +151,26 @@ def test_held_out_rows_affect_nothing(reviews):
     assert other.model.stages[1].coefficients == approx(plain.model.stages[1].coefficients)
 
 
-@pytest.mark.parametrize("family", [FOREST, replace(BOOSTING, parallelism=4)], ids=lambda family: family.name)
+@pytest.mark.parametrize("family", [FOREST, BOOSTING], ids=lambda family: family.name)
 def test_tree_search_prefers_the_depth_that_the_signal_needs(spark, banded_data, family, output):
     tuned = train_family(banded_data, family, output)
     test = banded_data.cases.where("split_name = 'test'")
     scores = tuned.model.transform(test).toPandas()
     assert tuned.best.params == family.candidates[1] and tuned.best.cv_auc > 0.95
-    assert " in {" not in stages_of(tuned.model)[-2].toDebugString
     assert pairwise_auc(scores.is_high_risk, scores.risk_probability) > 0.95
     reloaded = load_model(spark, f"{output}/model")
     assert_same_rows(reloaded.transform(test).collect(), tuned.model.transform(test).collect())
 
 
-@pytest.mark.parametrize(("query", "family"), [(training.train_forest, FOREST), (training.train_boosted, BOOSTING)])
-def test_tree_queries_rank_held_out_cases_as_well_as_any_single_feature(spark, medium_dir, query, family):
+@pytest.mark.parametrize(("query", "n_candidates"), [(training.train_forest, 20), (training.train_boosted, 108)])
+def test_tree_queries_try_all_candidates_and_rank_held_out_cases_as_well_as_any_single_feature(
+    spark, medium_dir, output, monkeypatch, query, n_candidates
+):
+    monkeypatch.setattr(training, "new_work_folder", lambda *_: output)
     cases = decided_cases(read_table(spark, medium_dir, "reviewed_requests")).toPandas()
-    rows = query(spark, medium_dir, family).toPandas().merge(cases)
+    rows = query(spark, medium_dir).toPandas().merge(cases)
+    trials = json.loads(Path(output, "search.json").read_text())["trials"]
+    assert len(trials) == n_candidates and all(None not in trial["fold_aucs"] for trial in trials)
     test = rows[rows.split_name == "test"]
     best_feature = max(0.5 + abs(pairwise_auc(test.is_high_risk, test[feature]) - 0.5) for feature in FEATURES)
     assert len(rows) == len(cases) and len(test) == math.ceil(len(cases) / 5)
@@ -171,14 +185,58 @@ def test_a_shorter_boosted_model_scores_the_same_when_cut_from_a_longer_one(band
     assert shared.trials[0].fold_aucs != shared.trials[1].fold_aucs
 
 
-def test_trees_are_fitted_on_pooled_rows_that_keep_their_weight(spark):
+def test_a_rare_feature_value_keeps_its_own_bin_and_its_exact_rate(spark):
     rows = spark.range(100_000).selectExpr(
         "double(id % 1000 = 0) AS rare", "int(id % 1000 < 100) AS is_high_risk", "int(id % 3) AS fold"
     )
-    assert PooledCases.of(rows, ["rare"]).cells.count() == 9
     found = Forest([FOREST.candidates[0] | {"n_estimators": 100}] * 2).search(rows, ["rare"], 3, 42)
     scores = dict(found.classifier.transform(rows).select("rare", "risk_probability").distinct().collect())
-    assert scores[0] < 0.25 and scores[1] > 0.75 and found.best.cv_auc == approx(0.505, abs=1e-3)
+    assert scores == approx({0: 99 / 999, 1: 1}, abs=0.002) and found.best.cv_auc == approx(0.505, abs=1e-3)
+
+
+@pytest.mark.parametrize(
+    "family",
+    [
+        Forest([_FOREST] * 2),
+        Forest([_FOREST] * 2, rows_per_shard=15_000, max_shards=4),
+        BoostedTrees([_BOOSTING | {"learning_rate": 0.1}] * 2, rows_per_shard=40_000),
+    ],
+    ids=["forest", "sampled forest", "sharded boosting"],
+)
+def test_planted_rates_are_recovered_whatever_the_partitions(spark, family):
+    def rates(n_partitions):
+        rows = spark.range(0, 100_000, 1, n_partitions).selectExpr(
+            "double(id % 4) AS kind", "int(id DIV 4 % 100 < 5 + 2 * (id % 4)) AS is_high_risk", "int(id % 3) AS fold"
+        )
+        scored = family.search(rows, ["kind"], 3, 42).classifier.transform(rows.select("kind").distinct())
+        return [probability for _, probability in sorted(scored.collect())]
+
+    assert rates(1) == rates(7) == approx([0.05, 0.07, 0.09, 0.11], abs=0.005)
+
+
+@pytest.mark.parametrize(("min_split", "min_leaf"), [(2, 1), (5, 1), (2, 2), (9, 3)])
+def test_a_tree_makes_the_greedy_splits_that_its_size_limits_allow(min_split, min_leaf):
+    generator = np.random.default_rng(3)
+    bins, values = generator.integers(12, size=(3, 80), dtype=np.uint8), generator.normal(size=80)
+    expected = np.empty(80)
+
+    def split_by_hand(rows):
+        expected[rows] = values[rows].mean()
+        options = [(rows & (feature <= cut), rows & (feature > cut)) for feature in bins for cut in range(12)]
+        options = [sides for sides in options if min(map(np.sum, sides)) >= min_leaf]
+        if options and rows.sum() >= min_split:
+            for side in min(options, key=lambda sides: sum(values[side].var() * side.sum() for side in sides)):
+                split_by_hand(side)
+
+    split_by_hand(np.ones(80, bool))
+    tree = grow_tree(bins, values, np.ones(80), Growth(None, min_split, min_leaf, 3), generator)
+    assert tree.predict(bins) == approx(expected)
+
+
+def test_a_logistic_fit_never_gathers_the_rows_of_a_class(spark, reviews):
+    with executed_plans(spark) as plans:
+        LogisticClassifier(FEATURES).fit(reviews)
+    assert len(plans) > 2 and not any(re.search(r"\b(Window|Sort)\b", plan) for plan in plans)
 
 
 def test_bins_count_the_edges_at_or_below_a_value(spark):
@@ -191,13 +249,17 @@ def test_search_spaces():
     assert [len(family.candidates) for family in FULL_SEARCH.values()] == [5, 20, 108]
     for name, space in (("random_forest", FOREST_SPACE), ("boosted_trees", BOOSTING_SPACE)):
         assert all(candidate in grid(space) for candidate in SHORT_SEARCH[name].candidates)
-    deepest = Forest().settings(grid(FOREST_SPACE)[-1], 5)
-    assert deepest == {"numTrees": 200, "maxDepth": 30, "minInstancesPerNode": 3, "featureSubsetStrategy": "2"}
+    assert Forest().settings(grid(FOREST_SPACE)[-1], 5) == Growth(None, 5, 2, 2)
     assert len(BoostedTrees().shared_fits(5)) == 36
     with pytest.raises(ValueError, match="two candidates"):
         Logistic([{"C": 1}])
 
 
+def test_model_selection_defaults_to_the_full_search():
+    families = inspect.signature(training.train_and_select_model).parameters["families"].default
+    assert [len(family.candidates) for family in families] == [5, 20, 108]
+
+
 def test_from_ledger_to_a_model_that_serves_requests(spark, awkward_dir, output):
     # Observing anything makes the session unserialisable, which must not stop a forest from scoring.
     spark.range(1).observe(Observation(), F.count("*")).collect()

@@ -1,15 +1,17 @@
 """The three model families and the settings that are searched for each."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import NamedTuple
 
+import numpy as np
+from numpy.random import Generator
 from pyspark.sql import DataFrame
 
 from txrisk.functions.numeric import sigmoid
 from txrisk.functions.sql import literal
-from txrisk.learning.ensembles import BoostedClassifier, ForestClassifier
+from txrisk.learning.decision_tree import Growth, Tree, grow_tree
 from txrisk.learning.logistic import Fit, fit_logistic, log_odds
 from txrisk.learning.search import Candidate, Family, Search, fold_scores, grid, random_draws
 from txrisk.learning.trees import TreeFamily
@@ -34,7 +36,9 @@ BOOSTING_SPACE = {
     "colsample_bytree": [0.7, 0.9],
 }
 
-_DEEPEST_TREE = 30
+# The customary regularisation of boosted leaves.
+_LEAST_LEAF_CURVATURE = 1.0
+_LEAF_PENALTY = 1.0
 
 
 @dataclass(frozen=True)
@@ -59,41 +63,65 @@ class Logistic(Family):
 
 @dataclass(frozen=True)
 class Forest(TreeFamily):
-    """Random forest. A `max_depth` of None means MLlib's limit of 30.
-
-    MLlib has no minimum size for a split, so leaves are kept large enough that no smaller node can split.
-    """
+    """Random forest: the mean share of class 1 in the leaves of trees that are grown on bootstrap samples of rows."""
 
     name = "random_forest"
-    estimator = ForestClassifier
+    adds_log_odds = False
     candidates: Sequence[Candidate] = tuple(random_draws(FOREST_SPACE, FOREST_DRAWS))
 
-    def settings(self, candidate: Candidate, n_features: int) -> dict[str, Any]:
+    def settings(self, candidate: Candidate, n_features: int) -> Growth:
         per_split = {"sqrt": math.sqrt, "log2": math.log2}[candidate["max_features"]](n_features)
-        return {
-            "numTrees": candidate["n_estimators"],
-            "maxDepth": candidate["max_depth"] or _DEEPEST_TREE,
-            "minInstancesPerNode": max(candidate["min_samples_leaf"], math.ceil(candidate["min_samples_split"] / 2)),
-            "featureSubsetStrategy": str(max(1, int(per_split))),
-        }
+        sizes = candidate["min_samples_split"], candidate["min_samples_leaf"]
+        return Growth(candidate["max_depth"], *sizes, max(1, int(per_split)))
+
+    def grow(self, settings: Growth, bins: np.ndarray, labels: np.ndarray, random: Generator) -> Iterator[Tree]:
+        while True:
+            n_draws = np.bincount(random.choice(len(labels), len(labels)))
+            rows = np.flatnonzero(n_draws)
+            weights = n_draws[rows].astype(float)
+            yield grow_tree(bins.take(rows, axis=1), weights * labels[rows], weights, settings, random)
+
+    def share_of_shard(self, n_trees: int, shard: int, n_shards: int) -> tuple[int, float]:
+        return len(range(shard, n_trees, n_shards)), 1 / n_trees
+
+
+class Boosting(NamedTuple):
+    """Each tree sees `row_share` of the rows and `growth.features_per_split` features, and counts `rate` times."""
+
+    growth: Growth
+    rate: float
+    row_share: float
 
 
 @dataclass(frozen=True)
 class BoostedTrees(TreeFamily):
-    """Gradient-boosted trees on the log loss. MLlib draws the feature sample anew for every node."""
+    """Boosted trees: each takes a shortened Newton step on the log loss, from a sample of rows and features."""
 
     name = "boosted_trees"
-    estimator = BoostedClassifier
+    adds_log_odds = True
     candidates: Sequence[Candidate] = tuple(grid(BOOSTING_SPACE))
 
-    def settings(self, candidate: Candidate, n_features: int) -> dict[str, Any]:
-        return {
-            "maxIter": candidate["n_estimators"],
-            "maxDepth": candidate["max_depth"],
-            "stepSize": candidate["learning_rate"],
-            "subsamplingRate": candidate["subsample"],
-            "featureSubsetStrategy": str(max(1, int(candidate["colsample_bytree"] * n_features))),
-        }
+    def settings(self, candidate: Candidate, n_features: int) -> Boosting:
+        per_tree = max(1, int(candidate["colsample_bytree"] * n_features))
+        growth = Growth(candidate["max_depth"], 0, _LEAST_LEAF_CURVATURE, per_tree, _LEAF_PENALTY)
+        return Boosting(growth, candidate["learning_rate"], candidate["subsample"])
+
+    def grow(self, settings: Boosting, bins: np.ndarray, labels: np.ndarray, random: Generator) -> Iterator[Tree]:
+        # The first tree also carries the log odds of the classes, from which boosting starts.
+        offset = math.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))
+        log_odds_so_far = np.full(len(labels), offset)
+        while True:
+            rows = np.flatnonzero(random.random(len(labels)) < settings.row_share)
+            features = random.permutation(len(bins))[: settings.growth.features_per_split]
+            p = 1 / (1 + np.exp(-log_odds_so_far[rows]))
+            tree = grow_tree(bins[features].take(rows, axis=1), labels[rows] - p, p * (1 - p), settings.growth, random)
+            tree = tree._replace(feature=features[tree.feature], value=settings.rate * tree.value)
+            yield tree._replace(value=tree.value + offset)
+            log_odds_so_far += tree.predict(bins)
+            offset = 0.0
+
+    def share_of_shard(self, n_trees: int, shard: int, n_shards: int) -> tuple[int, float]:
+        return n_trees, 1 / n_shards
 
 
 def _by_name(*families: Family) -> dict[str, Family]:
@@ -102,7 +130,7 @@ def _by_name(*families: Family) -> dict[str, Family]:
 
 FULL_SEARCH = _by_name(Logistic(), Forest(), BoostedTrees())
 
-# Two of the cheapest settings of each tree family, for a run that should take a minute rather than hours.
+# Two of the cheapest settings of each tree family, for a quick trial run.
 _SMALL_FOREST = {"n_estimators": 50, "max_depth": 5, "min_samples_leaf": 1, "max_features": "sqrt"}
 _SMALL_BOOSTING = {"n_estimators": 50, "max_depth": 3, "subsample": 0.7, "colsample_bytree": 0.9}
 SHORT_SEARCH = _by_name(

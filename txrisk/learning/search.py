@@ -20,9 +20,6 @@ Candidate = Mapping[str, Any]
 # ROC-AUC by the index of the candidate and the fold that was held out.
 FoldScores = dict[tuple[int, int], float | None]
 
-_LEAST_ROWS_PER_TASK = 40_000
-_MOST_ROWS_PER_TASK = 2_000_000
-
 
 def grid(space: Mapping[str, Sequence]) -> list[Candidate]:
     """Every combination of the settings in `space`."""
@@ -34,16 +31,10 @@ def random_draws(space: Mapping[str, Sequence], n: int, seed: int = defaults.SEE
     return random.Random(seed).sample(grid(space), n)
 
 
-def sized_for_many_passes(df: DataFrame, n_rows: int) -> DataFrame:
-    """`df` in even, sorted partitions: enough to use all cores, but none so small that scheduling dominates."""
-    n_useful = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _LEAST_ROWS_PER_TASK))
-    return df.repartition(max(n_useful, math.ceil(n_rows / _MOST_ROWS_PER_TASK))).sortWithinPartitions(df.columns)
-
-
-def fold_scores(held_out: DataFrame, n_folds: int, row_count: str | None = None) -> FoldScores:
+def fold_scores(held_out: DataFrame, n_folds: int) -> FoldScores:
     """Evaluate out-of-fold probabilities that are marked with their `candidate` and `fold`."""
     numbered = held_out.selectExpr("*", f"candidate * {n_folds} + {FOLD} AS fit")
-    return {divmod(row.fit, n_folds): row.roc_auc for row in exact_roc_auc(numbered, "fit", row_count).collect()}
+    return {divmod(row.fit, n_folds): row.roc_auc for row in exact_roc_auc(numbered, "fit").collect()}
 
 
 class Trial(NamedTuple):

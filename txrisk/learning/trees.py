@@ -1,46 +1,48 @@
-"""Cross-validating MLlib tree ensembles on data of any size, without growing the same trees twice.
+"""Searching tree ensembles: all candidates and folds side by side in one Spark job.
 
-An ensemble takes one pass per tree level, hundreds in all. MLlib only ever splits between quantile bins,
-so rows that share all their bins are first pooled into one weighted cell. The passes then run over the
-cells, whose number levels off as the data grows. Bagging and row sampling draw whole cells.
+MLlib runs a job for every level of every boosted tree, some 180,000 for the default search. Here Spark bins the rows
+and deals them into shards of bounded size, and one task per shard, candidate and fold grows the trees and scores the
+held-out rows. The winner is refitted on every shard, and its parts are averaged into one ensemble.
 """
 
 import math
 from abc import abstractmethod
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import batched
-from typing import Any, ClassVar
-
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from functools import cached_property, partial
+from itertools import islice
+from typing import ClassVar, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from numpy.random import Generator
+from pyspark import Broadcast
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.frames import aggregate, with_columns
+from txrisk.functions.numeric import clip, sigmoid
 from txrisk.functions.sql import literal, quote
-from txrisk.learning.search import Candidate, Family, Search, fold_scores, sized_for_many_passes
+from txrisk.learning.decision_tree import MAX_BINS, Tree
+from txrisk.learning.search import Candidate, Family, Search, fold_scores
+from txrisk.operators.quantiles import equal_count_cuts
 from txrisk.operators.sampling import FOLD
 from txrisk.schema import LABEL, PROBABILITY
-from txrisk.session import materialize, run_concurrently
+from txrisk.session import materialize, ship_library
 from txrisk.stages.base import Step
 
-_BINS = 32
-_BIN_RANK_ERROR = 0.001
-# Each boosting step lengthens the lineage that every later task has to carry.
-_STEPS_PER_CHECKPOINT = 5
-_BOOSTING_STEPS = "maxIter"
-_LEAF_ROWS = "minInstancesPerNode"
+N_TREES = "n_estimators"
+
 _WORKING_PREFIX = "_tree_"
-_VECTOR, _WEIGHT, _PROBABILITIES = (_WORKING_PREFIX + name for name in ("vector", "weight", "probabilities"))
+_TREE_COLUMNS = "tree_no long, feature array<int>, last_bin array<int>, left array<int>, value array<double>"
+_NODE_TYPES = pa.int32(), pa.int32(), pa.int32(), pa.float64()
 
 
 @dataclass(eq=False)
 class OrderedBins(Step):
-    """Adds each feature's bin number. `Bucketizer` would mark it as a category, and trees would ignore its order."""
+    """Adds each feature's bin number, as a working column for a `TreeEnsemble`."""
 
     edges: dict[str, list[float]]
 
@@ -59,101 +61,151 @@ class OrderedBins(Step):
 
 
 @dataclass(eq=False)
-class PositiveProbability(Step):
-    """Replaces the working columns around an MLlib classifier by a plain `risk_probability`."""
+class TreeEnsemble(Step):
+    """Replaces the bin numbers of `features` by `risk_probability`. The trees add up to it or to its log odds."""
+
+    features: Sequence[str]
+    trees: DataFrame
+    adds_log_odds: bool
+
+    @cached_property
+    def _shared_trees(self) -> Broadcast:
+        """The settings of the family bound the number of trees and their size."""
+        ship_library(self.trees.sparkSession)
+        columns = self.trees.toArrow().sort_by("tree_no").select(Tree._fields).columns
+        trees = [Tree(*(nodes.values.to_numpy() for nodes in tree)) for tree in zip(*columns)]
+        return self.trees.sparkSession.sparkContext.broadcast(trees)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        # A forest that has seen no positive case has no probability for that class.
-        probability = F.coalesce(F.get(vector_to_array(_PROBABILITIES), 1), F.lit(0.0))
-        working = [column for column in dataset.columns if column.startswith(_WORKING_PREFIX)]
-        return dataset.withColumn(PROBABILITY, probability).drop(*working)
+        trees, working = self._shared_trees, [_WORKING_PREFIX + feature for feature in self.features]
 
+        @F.arrow_udf("double")
+        def add_up(*columns: pa.Array) -> pa.Array:
+            bins = np.array(columns, np.uint8)
+            return pa.array(sum(tree.predict(bins) for tree in trees.value))
+
+        summed = dataset.withColumn(PROBABILITY, add_up(*map(quote, working))).drop(*working)
+        probability = sigmoid(PROBABILITY) if self.adds_log_odds else clip(PROBABILITY, 0.0, 1.0)
+        return with_columns(summed, {PROBABILITY: probability})
 
-@dataclass(frozen=True)
-class PooledCases:
-    """Training rows pooled by bins, label and fold. `encoder` turns any row into the vector of its bins."""
 
-    encoder: PipelineModel
-    cells: DataFrame
-    rows_per_fold: dict[int, int]
+class _Shard(NamedTuple):
+    bins: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
 
     @classmethod
-    def of(cls, train: DataFrame, features: Sequence[str]) -> "PooledCases":
-        """Find the bins and pool the rows."""
-        quantiles = train.approxQuantile(list(features), [i / _BINS for i in range(1, _BINS)], _BIN_RANK_ERROR)
-        bins = [_WORKING_PREFIX + feature for feature in features]
-        binner = OrderedBins(dict(zip(features, map(_bin_edges, quantiles))))
-        assembler = VectorAssembler(inputCols=bins, outputCol=_VECTOR)
-        cells = materialize(aggregate(binner.transform(train), [*bins, LABEL, FOLD], **{_WEIGHT: "count(*)"}))
-        folds = aggregate(cells, [FOLD], n_rows=f"sum({_WEIGHT})", n_cells="count(*)").collect()
-        vectors = assembler.transform(sized_for_many_passes(cells, sum(fold.n_cells for fold in folds))).drop(*bins)
-        return cls(PipelineModel([binner, assembler]), materialize(vectors), {f[FOLD]: f.n_rows for f in folds})
-
-    def fit(self, estimator: type, settings: dict[str, Any], seed: int, held_out: int | None = None) -> Model:
-        """Fit on all folds but `held_out`. The least leaf size is restated as a weight, so it still counts rows."""
-        n_rows = sum(n for fold, n in self.rows_per_fold.items() if fold != held_out)
-        leaf = {_LEAF_ROWS: 1, "minWeightFractionPerNode": min((settings.get(_LEAF_ROWS, 1) - 0.5) / n_rows, 0.49)}
-        columns = {"featuresCol": _VECTOR, "labelCol": LABEL, "weightCol": _WEIGHT}
-        learner = estimator(
-            maxBins=_BINS, checkpointInterval=_STEPS_PER_CHECKPOINT, seed=seed, **columns, **(settings | leaf)
-        )
-        return learner.fit(self.cells if held_out is None else self.cells.where(f"{FOLD} != {held_out}"))
+    def unpack(cls, rows: bytes, n_features: int) -> "_Shard":
+        columns = np.frombuffer(rows, np.uint8).reshape(-1, n_features + 2).T.copy()
+        return cls(columns[:-2], columns[-2].astype(float), columns[-1])
 
 
 @dataclass(frozen=True)
 class TreeFamily(Family):
-    """An MLlib ensemble. `parallelism` fits run at a time, and only that many models are held.
+    """An ensemble of trees that split between at most `n_bins` bins per feature, cut at exact quantiles of all rows.
 
-    Candidates that come to the same MLlib settings are fitted once. So are those that differ only in the
-    number of boosting steps, since a shorter ensemble is the beginning of a longer one.
+    The training rows are dealt evenly into shards of about `rows_per_shard`. At most `max_shards` of those are used, so
+    a table of more than their product is fitted on a uniform sample of that size. Results depend on the rows and the
+    seed, but not on partitions or cores. Candidates that differ only in their number of trees share one fit.
     """
 
-    estimator: ClassVar[type]
-    parallelism: int = 10
+    adds_log_odds: ClassVar[bool]
+    n_bins: int = 32
+    rows_per_shard: int = 100_000
+    max_shards: int = 20
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if not 2 <= self.n_bins <= MAX_BINS:
+            raise ValueError(f"Trees need from 2 to {MAX_BINS} bins")
 
     @abstractmethod
-    def settings(self, candidate: Candidate, n_features: int) -> dict[str, Any]:
-        """The estimator's parameters for one candidate."""
+    def settings(self, candidate: Candidate, n_features: int) -> tuple:
+        """Everything that decides how a candidate's trees grow."""
 
-    def shared_fits(self, n_features: int) -> list[list[int]]:
-        """The candidates' indices, grouped so that fitting the first of a group yields all of it."""
-        settings = [self.settings(candidate, n_features) for candidate in self.candidates]
-        groups = defaultdict(list)
-        for index in sorted(range(len(settings)), key=lambda index: -settings[index].get(_BOOSTING_STEPS, 0)):
-            groups[tuple(item for item in settings[index].items() if item[0] != _BOOSTING_STEPS)].append(index)
-        return list(groups.values())
+    @abstractmethod
+    def grow(self, settings: tuple, bins: np.ndarray, labels: np.ndarray, random: Generator) -> Iterator[Tree]:
+        """Tree after tree, without end."""
+
+    @abstractmethod
+    def share_of_shard(self, n_trees: int, shard: int, n_shards: int) -> tuple[int, float]:
+        """How many trees a shard adds to the final ensemble, and with what weight."""
+
+    def shared_fits(self, n_features: int) -> dict[tuple, list[int]]:
+        """The indices of the candidates that each distinct fit serves."""
+        fits = defaultdict(list)
+        for index, candidate in enumerate(self.candidates):
+            fits[self.settings(candidate, n_features)].append(index)
+        return fits
 
     def search(self, train: DataFrame, features: Sequence[str], n_folds: int, seed: int) -> Search:
-        spark, cases = train.sparkSession, PooledCases.of(train, features)
-        settings = [self.settings(candidate, len(features)) for candidate in self.candidates]
-
-        def validate(group: list[int], fold: int) -> DataFrame:
-            longest, scored = cases.fit(self.estimator, settings[group[0]], seed, fold), []
-            for index in group:
-                n_steps = settings[index].get(_BOOSTING_STEPS)
-                model = longest.first_steps(n_steps) if n_steps else longest
-                held_out = cases.cells.where(f"{FOLD} = {fold}")
-                marked = held_out.selectExpr("*", f"{index} AS candidate", f"{_WEIGHT} AS n_rows")
-                # Scoring now keeps the model out of the evaluation, whose every task would receive all models.
-                scored.append(materialize(_with_probability(model).transform(marked)))
-            return reduce(DataFrame.unionByName, scored)
-
-        fits = [partial(validate, group, fold) for group in self.shared_fits(len(features)) for fold in range(n_folds)]
-        scores = {}
-        for wave in batched(fits, self.parallelism):
-            scored = reduce(DataFrame.unionByName, run_concurrently(spark, wave, len(wave)))
-            scores |= fold_scores(scored, n_folds, row_count="n_rows")
-        trials, best = self._judge(scores, n_folds)
-        winner = _with_probability(cases.fit(self.estimator, settings[best], seed))
-        return Search(trials, trials[best], PipelineModel([cases.encoder, winner]))
+        ship_library(train.sparkSession)
+        cuts = equal_count_cuts(train, features, self.n_bins)
+        binner = OrderedBins({feature: _bin_edges(cuts[feature]) for feature in features})
+        shards = materialize(self._deal(binner.transform(train), [_WORKING_PREFIX + feature for feature in features]))
+        n_shards, n_fits = shards.count(), len(self.shared_fits(len(features))) * n_folds
+
+        tasks = shards.selectExpr("*", f"explode(sequence(0, {n_fits - 1})) AS fit").repartition(n_shards * n_fits)
+        held_out = tasks.mapInArrow(
+            partial(self._validate, len(features), n_folds, seed),
+            f"candidate long, {FOLD} long, {LABEL} double, {PROBABILITY} double",
+        )
+        trials, best = self._judge(fold_scores(held_out, n_folds), n_folds)
+
+        refit = partial(self._refit, self.candidates[best], len(features), n_shards, seed)
+        trees = materialize(shards.repartition(n_shards).mapInArrow(refit, _TREE_COLUMNS))
+        ensemble = TreeEnsemble(list(features), trees, self.adds_log_odds)
+        return Search(trials, trials[best], PipelineModel([binner, ensemble]))
+
+    def _deal(self, binned: DataFrame, bins: list[str]) -> DataFrame:
+        """One row per shard, holding its `rows` in sorted order at one byte per bin number, label and fold.
+
+        Rows that look alike are counted first and then dealt out in turn, so a crowd of them cannot fill one shard.
+        """
+        n_dealt = math.ceil(binned.count() / self.rows_per_shard)
+        columns = [*bins, LABEL, FOLD]
+        spelled = ", ".join(f"lpad(hex({quote(column)}), 2, '0')" for column in columns)
+        alike = aggregate(binned, columns, n="count(*)").selectExpr(
+            f"concat({spelled}) AS row", "n", f"explode(sequence(0, {min(n_dealt, self.max_shards) - 1})) AS shard"
+        )
+        turn = f"(shard + pmod(xxhash64(row), {n_dealt})) % {n_dealt}"
+        dealt = with_columns(alike, {"n": f"int((n + {turn}) DIV {n_dealt})"})
+        packed = "unhex(array_join(sort_array(collect_list(repeat(row, n))), ''))"
+        return aggregate(dealt.where("n > 0"), ["shard"], rows=packed)
+
+    def _validate(
+        self, n_features: int, n_folds: int, seed: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """The held-out rows of each task with the sum of the trees so far, which ranks them as the probability does."""
+        fits = list(self.shared_fits(n_features).items())
+        for task in (task for batch in batches for task in batch.to_pylist()):
+            (settings, candidates), fold = fits[task["fit"] // n_folds], task["fit"] % n_folds
+            bins, labels, folds = _Shard.unpack(task["rows"], n_features)
+            random = np.random.default_rng([seed, task["shard"], 1 + fold])
+            trees = self.grow(settings, bins.compress(folds != fold, axis=1), labels[folds != fold], random)
+            bins, labels = bins.compress(folds == fold, axis=1), labels[folds == fold]
+            scores, n_grown = np.zeros(len(labels)), 0
+            for n_trees, candidate in sorted((self.candidates[index][N_TREES], index) for index in candidates):
+                scores = sum((tree.predict(bins) for tree in islice(trees, n_trees - n_grown)), scores)
+                n_grown = n_trees
+                marks = np.full(len(labels), candidate), np.full(len(labels), fold)
+                yield pa.record_batch([*marks, labels, scores], ["candidate", FOLD, LABEL, PROBABILITY])
+
+    def _refit(
+        self, candidate: Candidate, n_features: int, n_shards: int, seed: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        for task in (task for batch in batches for task in batch.to_pylist()):
+            bins, labels, _ = _Shard.unpack(task["rows"], n_features)
+            random = np.random.default_rng([seed, task["shard"], 0])
+            trees = self.grow(self.settings(candidate, n_features), bins, labels, random)
+            n_trees, weight = self.share_of_shard(candidate[N_TREES], task["shard"], n_shards)
+            for place, tree in enumerate(islice(trees, n_trees)):
+                weighted = tree._replace(value=weight * tree.value)
+                nodes = (pa.array([values]).cast(pa.list_(kind)) for values, kind in zip(weighted, _NODE_TYPES))
+                yield pa.record_batch([[place * n_shards + task["shard"]], *nodes], ["tree_no", *Tree._fields])
 
 
 def _bin_edges(quantiles: list[float]) -> list[float]:
     """Edges at the quantiles. A value that spans several of them gets a bin to itself."""
     just_above = {math.nextafter(value, math.inf) for value, n in Counter(quantiles).items() if n > 1}
     return sorted({*quantiles, *just_above})
-
-
-def _with_probability(model: Model) -> PipelineModel:
-    model.setFeaturesCol(_VECTOR).setProbabilityCol(_PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
-    return PipelineModel([model, PositiveProbability()])

@@ -1,4 +1,4 @@
-"""Exact quantiles without sorting or gathering the values.
+"""Exact quantiles without gathering the values.
 
 Spark's `percentile` holds all distinct values of a column in one task. Here every pass is a histogram
 with a bounded number of buckets: the first covers all doubles on a log scale, and each later one
@@ -13,8 +13,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from txrisk import defaults
-from txrisk.frames import aggregate
-from txrisk.functions.sql import literal, quote
+from txrisk.frames import aggregate, melt
+from txrisk.functions.numeric import number
+from txrisk.functions.sql import choose, literal, quote
+from txrisk.operators.running import Running
 
 # 64 buckets per doubling, counted from below the least double; then 4,096 between a span's `low` and `high`.
 _LOG_BUCKET = "signum(x) * floor((log2(abs(x)) + 1075) * 64)"
@@ -79,6 +81,23 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[floa
     return {column: [interpolate(column, position) for position in found] for column, found in positions.items()}
 
 
+def equal_count_cuts(df: DataFrame, columns: Sequence[str], n_parts: int) -> dict[str, list[float]]:
+    """Per column that has values, the least ones at or below which lie 1, 2, ... n_parts - 1 parts of its rows.
+
+    For many cuts, one sort of the distinct values is cheaper than the histogram passes of `exact_quantiles`.
+    """
+    values = melt(df, {column: number(column) for column in columns}, ("name", "x"))
+    counts = aggregate(values, ["name", "x"], n="count(*)", n_so_far="count(*)")
+    running = Running(["name"], ["n_so_far"]).over(counts, ["x"])
+    totals = dict(zip(columns, df.selectExpr(*(f"count({number(column)})" for column in columns)).first()))
+    total = choose("name", totals)
+    n_cuts = f"least(n_so_far * {n_parts} DIV {total}, {n_parts - 1}) - (n_so_far - n) * {n_parts} DIV {total}"
+    cuts = defaultdict(list)
+    for column, value, n in sorted(running.selectExpr("name", "x", f"{n_cuts} AS n").where("n > 0").collect()):
+        cuts[column] += [value] * n
+    return dict(cuts)
+
+
 def _values_at_ranks(
     df: DataFrame, histograms: dict[_Span, _Histogram], wanted: dict[_Span, set[int]]
 ) -> dict[tuple[str, int], float]:

@@ -14,7 +14,7 @@ from txrisk.functions.numeric import number_or_zero
 from txrisk.functions.sql import literal, quote
 from txrisk.learning.logistic import LogisticModel
 from txrisk.learning.stored_models import VERSION, StoredModels
-from txrisk.learning.trees import PositiveProbability
+from txrisk.learning.trees import TreeEnsemble
 from txrisk.operators.requests import check_requests, rejected_requests
 from txrisk.schema import LABEL, MODEL_FEATURES, PROBABILITY
 from txrisk.sources import files
@@ -37,7 +37,7 @@ class ServedModel:
     def __post_init__(self) -> None:
         if not find_stage(self.pipeline, ScalerModel):
             raise ValidationError("The model has no scaler")
-        if not (find_stage(self.pipeline, LogisticModel) or find_stage(self.pipeline, PositiveProbability)):
+        if not (find_stage(self.pipeline, LogisticModel) or find_stage(self.pipeline, TreeEnsemble)):
             raise ValidationError("The model has no classifier")
 
     @classmethod

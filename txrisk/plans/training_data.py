@@ -10,12 +10,11 @@ from txrisk import defaults
 from txrisk.errors import ValidationError
 from txrisk.frames import aggregate, require_columns, with_columns
 from txrisk.functions.numeric import number_or_zero
-from txrisk.learning.search import sized_for_many_passes
 from txrisk.operators.joins import Lookup
 from txrisk.operators.rfm import with_account_figures
 from txrisk.operators.sampling import FOLD, SPLIT, mark_split
 from txrisk.schema import ACCOUNT, LABEL, MODEL_FEATURES, MONEY_COLUMNS, RFM_FEATURES, TRANSACTION
-from txrisk.session import materialize, new_work_folder, run_concurrently
+from txrisk.session import new_work_folder, run_concurrently
 from txrisk.sources.tables import write_table
 from txrisk.stages.scaling import Scaler, ScalerModel
 
@@ -99,8 +98,7 @@ class TrainingData:
         return {"feature_names": self.features, "seed": self.seed, "label_balance": balance}
 
     def rows_for_fitting(self) -> DataFrame:
-        """The scaled training rows in evenly sized partitions. Raises `ValidationError` if a class is absent."""
+        """The scaled training rows, read from the stored split. Raises `ValidationError` if a class is absent."""
         if any(("train", label) not in self.label_counts for label in (0, 1)):
             raise ValidationError(f"Training needs cases of both classes of {LABEL}, 0 and 1")
-        scaled = self.scaler.transform(self.cases.where(f"{SPLIT} = 'train'")).select(*self.features, LABEL, FOLD)
-        return materialize(sized_for_many_passes(scaled, self.n_rows("train")))
+        return self.scaler.transform(self.cases.where(f"{SPLIT} = 'train'")).select(*self.features, LABEL, FOLD)

@@ -1,9 +1,4 @@
-"""Training data and classifiers.
-
-The tree searches here compare two settings each, so that they answer within a minute. Pass other
-candidates, or run the `train` and `tune` commands, whose default is the full search of 20 forests and
-108 boosted ensembles.
-"""
+"""Training data and classifiers."""
 
 import json
 from collections.abc import Sequence
@@ -11,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.functions.sql import literal
-from txrisk.learning.families import SHORT_SEARCH, Logistic
+from txrisk.learning.families import FULL_SEARCH, BoostedTrees, Forest, Logistic
 from txrisk.learning.search import Family
 from txrisk.operators.labels import with_verdicts
 from txrisk.operators.metrics import THRESHOLD_METRICS
@@ -49,13 +44,13 @@ def train_logistic(spark: SparkSession, data_dir: str, family: Family = Logistic
     return _tune_and_score(spark, data_dir, family)
 
 
-def train_forest(spark: SparkSession, data_dir: str, family: Family = SHORT_SEARCH["random_forest"]) -> DataFrame:
-    """All labelled cases scored by the cross-validated best random forest."""
+def train_forest(spark: SparkSession, data_dir: str, family: Family = Forest()) -> DataFrame:
+    """All labelled cases scored by the cross-validated best of 20 random forests."""
     return _tune_and_score(spark, data_dir, family)
 
 
-def train_boosted(spark: SparkSession, data_dir: str, family: Family = SHORT_SEARCH["boosted_trees"]) -> DataFrame:
-    """All labelled cases scored by the cross-validated best boosted trees."""
+def train_boosted(spark: SparkSession, data_dir: str, family: Family = BoostedTrees()) -> DataFrame:
+    """All labelled cases scored by the cross-validated best of 108 boosted ensembles."""
     return _tune_and_score(spark, data_dir, family)
 
 
@@ -85,7 +80,7 @@ def _tune_and_score(spark: SparkSession, data_dir: str, family: Family) -> DataF
 def train_and_select_model(
     spark: SparkSession,
     data_dir: str,
-    families: Sequence[Family] = tuple(SHORT_SEARCH.values()),
+    families: Sequence[Family] = tuple(FULL_SEARCH.values()),
 ) -> DataFrame:
     """Three tuned model families compared on the proxy-labelled ledger; the best is saved."""
     comparison = train_and_select(read_table(spark, data_dir, "ledger"), new_work_folder(spark, "training"), families)
