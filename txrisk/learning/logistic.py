@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, Row
 from txrisk.errors import ValidationError
 from txrisk.frames import aggregate, require_columns, with_columns
 from txrisk.functions.numeric import number_or_zero, sigmoid
-from txrisk.functions.sql import literal, quote
+from txrisk.functions.sql import choose, literal, quote
 from txrisk.operators.sampling import FOLD
 from txrisk.schema import LABEL, PROBABILITY
-from txrisk.session import run_concurrently
 from txrisk.stages.base import Learner, Step
 
 log = logging.getLogger(__name__)
@@ -143,14 +142,24 @@ class _Newton:
 
 
 def _starting_points(rows: DataFrame, fits: Sequence[Fit]) -> Iterator[np.ndarray]:
-    """Each fit's optimum on a fixed number of rows per class, weighted up to the size of that class."""
-    place = f"row_number() OVER (PARTITION BY y ORDER BY xxhash64({', '.join(rows.columns)}))"
+    """Each fit's optimum on a bounded number of rows per class, weighted up to the size of that class.
+
+    Rows are chosen where they lie, by a threshold on their hash. The limit only guards against crowds of equal rows.
+    """
+    classes = aggregate(rows, ["y"], n_rows="count(*)", n_cases="sum(w)").collect()
+    if not classes:
+        raise ValidationError("There are no labelled cases to fit on")
+    n_rows = choose("y", {found.y: found.n_rows for found in classes})
+    place = f"shiftrightunsigned(xxhash64({', '.join(rows.columns)}), 1) / {2**63}D * {n_rows}"
     chosen = rows.selectExpr("*", f"{place} AS place").where(f"place <= {_STARTING_ROWS_PER_CLASS}")
-    sample, classes = run_concurrently(rows.sparkSession, [chosen.toArrow, aggregate(rows, ["y"], n="sum(w)").collect])
+    sample = chosen.orderBy("place").limit(2 * _STARTING_ROWS_PER_CLASS).toArrow()
     *features, y, w, fold = (sample[column].to_numpy() for column in rows.columns)
     x = np.column_stack([np.ones(len(y)), *features])
-    for label, n_cases in classes:
-        w = np.where(y == label, w * n_cases / w[y == label].sum(), w)
+    for found in classes:
+        w = np.where(y == found.y, w * found.n_cases / (w[y == found.y].sum() or 1.0), w)
+    if len(set(y)) < len(classes):
+        yield from np.zeros((len(fits), x.shape[1]))
+        return
 
     for fit in fits:
         solver, weight = _Newton(fit, np.zeros(x.shape[1])), w * (fold != fit.held_out)
