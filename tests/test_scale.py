@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, session_settings
 from txrisk.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from txrisk.operators.requests import check_requests
 from txrisk.plans.request_scoring import ServedModel
-from txrisk.queries import accounts, encoding, exploration, labels
+from txrisk.queries import accounts, encoding, evaluation, exploration, labels
 from txrisk.session import shared_folder
 from txrisk.sources.tables import read_table
 
@@ -68,6 +68,11 @@ def test_weights_of_evidence_scan_the_ledger_once(spark, small_dir, plan_of):
     assert plan_of(weights).split("Initial Plan")[0].count("FileScan") == 1
 
 
+def test_scores_are_not_shuffled_again_once_they_are_in_ranges(spark, small_dir, plan_of):
+    after_ranges = plan_of(evaluation.roc_auc(spark, small_dir)).split("Exchange rangepartitioning")[0]
+    assert "Exchange" not in after_ranges.rpartition("partial_sum")[2]
+
+
 def test_scoring_parses_each_body_once_and_never_shuffles(spark, small_dir, plan_of):
     model = ServedModel.from_table(read_table(spark, small_dir, "model_versions"))
     plan = plan_of(model.respond(check_requests(read_table(spark, small_dir, "score_requests")).where("is_valid")))

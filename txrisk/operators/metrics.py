@@ -11,6 +11,7 @@ from txrisk.frames import aggregate, collect_at_most, small_table, with_columns
 from txrisk.functions.numeric import ratio
 from txrisk.functions.sql import literal, quote
 from txrisk.operators.joins import Lookup
+from txrisk.operators.running import RANGE, Running, in_ranges
 from txrisk.schema import LABEL, PROBABILITY
 
 MAX_MODELS = 10_000
@@ -43,12 +44,9 @@ def confusion_metrics(scored: DataFrame, by: str, threshold: float = defaults.RI
     )
 
 
-def exact_roc_auc(scored: DataFrame, by: str, row_count: str | None = None) -> DataFrame:
-    """Class counts and the exact ROC-AUC, ties counting half; null unless both classes occur.
-
-    `row_count` may name a column that says how many cases each row stands for.
-    """
-    return _combine_ranges(_score_ranges(_score_counts(scored, by, row_count), by), by)
+def exact_roc_auc(scored: DataFrame, by: str) -> DataFrame:
+    """Class counts and the exact ROC-AUC, ties counting half; null unless both classes occur."""
+    return _combine_ranges(_score_ranges(_score_counts(scored, by), by), by)
 
 
 def ranking_metrics(scored: DataFrame, by: str) -> DataFrame:
@@ -78,8 +76,8 @@ def approximate_roc_auc(scored: DataFrame, by: str, tolerance: float = 0.002) ->
     with too many such pairs is evaluated exactly instead.
     """
     log_odds = f"ln(greatest({PROBABILITY}, 1e-300D) / greatest(1 - {PROBABILITY}, 1e-17D))"
-    bucketed = with_columns(scored, {"_range": f"floor({log_odds} * {_BUCKETS_PER_LOG_ODDS})"})
-    buckets = aggregate(bucketed, [by, "_range"], **_CLASS_COUNTS, is_tied=f"min({PROBABILITY}) = max({PROBABILITY})")
+    bucketed = with_columns(scored, {RANGE: f"floor({log_odds} * {_BUCKETS_PER_LOG_ODDS})"})
+    buckets = aggregate(bucketed, [by, RANGE], **_CLASS_COUNTS, is_tied=f"min({PROBABILITY}) = max({PROBABILITY})")
     doubt = "try_divide(sum(if(is_tied, 0D, double(pos) * neg)), 2D * sum(pos) * sum(neg))"
     estimated = _combine_ranges(with_columns(buckets, {"half_wins": _product("pos", "neg")}), by, doubt=doubt)
 
@@ -108,10 +106,9 @@ def calibration(scored: DataFrame, n_bins: int = 10) -> DataFrame:
     return small_table(scored.sparkSession, rows, bins.schema.toDDL())
 
 
-def _score_counts(scored: DataFrame, by: str, row_count: str | None = None) -> DataFrame:
+def _score_counts(scored: DataFrame, by: str) -> DataFrame:
     """Class counts per distinct score, which shrinks any number of tied cases to one row."""
-    pos, neg = (f"sum(if({LABEL} = {label}, {quote(row_count) if row_count else 1}, 0))" for label in (1, 0))
-    return aggregate(scored, [by, PROBABILITY], pos=pos, neg=neg)
+    return aggregate(scored, [by, PROBABILITY], **_CLASS_COUNTS)
 
 
 def _score_ranges(counts: DataFrame, by: str, **measures: str) -> DataFrame:
@@ -120,16 +117,15 @@ def _score_ranges(counts: DataFrame, by: str, **measures: str) -> DataFrame:
     `half_wins` counts 2 for each positive-negative pair of the range that is ordered rightly and 1 for
     each tie. The result does not depend on where the ranges are cut.
     """
-    ranged = with_columns(counts.repartitionByRange(quote(by), PROBABILITY), {"_range": "spark_partition_id()"})
-    so_far = f"OVER (PARTITION BY {quote(by)}, _range ORDER BY {PROBABILITY} ROWS UNBOUNDED PRECEDING)"
-    running = ranged.selectExpr("*", f"sum(pos) {so_far} AS pos_so_far", f"sum(neg) {so_far} AS neg_so_far")
+    ranged = in_ranges(counts, [by, PROBABILITY]).selectExpr("*", "pos AS pos_so_far", "neg AS neg_so_far")
+    running = Running([by], ["pos_so_far", "neg_so_far"]).within_ranges(ranged)
     half_wins = f"sum({_product('pos', '2 * neg_so_far - neg')})"
-    return aggregate(running, [by, "_range"], pos="sum(pos)", neg="sum(neg)", half_wins=half_wins, **measures)
+    return aggregate(running, [by, RANGE], pos="sum(pos)", neg="sum(neg)", half_wins=half_wins, **measures)
 
 
 def _combine_ranges(ranges: DataFrame, by: str, **measures: str) -> DataFrame:
     """Add the pairs that span two ranges to those inside one. A model has one row per range here."""
-    so_far = f"OVER (PARTITION BY {quote(by)} ORDER BY _range ROWS UNBOUNDED PRECEDING)"
+    so_far = f"OVER (PARTITION BY {quote(by)} ORDER BY {RANGE} ROWS UNBOUNDED PRECEDING)"
     offset = ranges.selectExpr("*", f"sum(pos) {so_far} - pos AS pos_before", f"sum(neg) {so_far} - neg AS neg_before")
     half_wins = f"double(sum(half_wins + {_product('pos', '2 * neg_before')}))"
     auc = f"try_divide({half_wins}, 2D * sum(pos) * sum(neg))"
