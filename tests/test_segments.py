@@ -123,6 +123,15 @@ def test_silhouette_keeps_a_tight_tolerance_on_overlapping_clusters(spark):
     assert clustering_of(spark, points, owner).silhouettes(tolerance=0.001) == approx(expected, abs=0.001)
 
 
+def test_silhouette_keeps_its_tolerance_when_the_cells_do_not_fit_one_block(spark):
+    generator = np.random.default_rng(3)
+    points = generator.normal(size=(400, 2))
+    owner = (points[:, 0] + generator.normal(size=400) > 0).astype(int)
+    exact = pairwise_silhouettes(points, owner)
+    expected = {cluster: exact[owner == cluster].mean() for cluster in range(2)}
+    assert clustering_of(spark, points, owner).silhouettes(cells_per_block=40) == approx(expected, abs=0.02)
+
+
 def test_quality_of_one_cluster_and_of_coinciding_clusters(spark):
     alone = clustering_of(spark, [(0.0, 0.0), (0.0, 2.0)], [4, 4])
     assert alone.compactness_table().collect() == [(4, 2, 1, 2, None, 2, None)]

@@ -1,6 +1,5 @@
 """How compact and how well separated clusters are: inertia, Davies-Bouldin index and silhouette."""
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,17 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from txrisk.frames import aggregate, collect_at_most, small_table, with_columns
-from txrisk.functions.numeric import squared_distance
+from txrisk.functions.numeric import ratio, squared_distance
 from txrisk.functions.sql import choose, quote
 from txrisk.operators.segments import MAX_SEGMENTS
 from txrisk.schema import CLUSTER
-
-log = logging.getLogger(__name__)
+from txrisk.session import materialize
 
 SILHOUETTE_TOLERANCE = 0.02
+CELLS_PER_BLOCK = 2**16
 
 _FIRST_RESOLUTION = 3.0
-_MAX_CELLS = 2**16
 _DISTANCES_PER_STEP = 2**18
 
 
@@ -102,29 +100,26 @@ class Clustering:
             " total_inertia double, davies_bouldin double",
         )
 
-    def silhouettes(self, tolerance: float = SILHOUETTE_TOLERANCE) -> dict[int, float]:
+    def silhouettes(
+        self, tolerance: float = SILHOUETTE_TOLERANCE, cells_per_block: int = CELLS_PER_BLOCK
+    ) -> dict[int, float]:
         """Mean silhouette of each cluster's points, within `tolerance` of the exact one; empty below two clusters.
 
         The exact score needs the distance between all pairs of points. Instead each cluster is
-        summarised as a bounded number of grid cells, and every point is scored against the cells. The
+        summarised as grid cells, and every point is scored against `cells_per_block` of them at a time. The
         mean distance to a cell lies between the distance to its mean and the root mean square distance,
         which gives a lower and an upper bound on every score. The grid is refined until they agree.
         """
         if len(self.clusters) < 2:
             return {}
+        if tolerance <= 0:
+            raise ValueError("The tolerance must be positive")
         resolution = _FIRST_RESOLUTION
-        while (cells := self._cells(resolution)) is None:
-            resolution /= 2
         while True:
-            bounds = self._silhouette_bounds(cells)
-            error = max(high - low for low, high in bounds.values()) / 2
-            if error <= tolerance:
-                break
+            bounds = self._silhouette_bounds(self._cells(resolution), cells_per_block)
+            if max(high - low for low, high in bounds.values()) / 2 <= tolerance:
+                return {cluster_id: (low + high) / 2 for cluster_id, (low, high) in sorted(bounds.items())}
             resolution *= 2
-            if (cells := self._cells(resolution)) is None:
-                log.warning("Silhouettes are only known to within %.3f", error)
-                break
-        return {cluster_id: (low + high) / 2 for cluster_id, (low, high) in sorted(bounds.items())}
 
     def overall(self, per_cluster: dict[int, float]) -> float | None:
         """The mean over all points of a figure that is given as a mean per cluster."""
@@ -139,8 +134,8 @@ class Clustering:
         rows.append(("All", sum(cluster.size for cluster in self.clusters.values()), self.overall(scores)))
         return small_table(self.points.sparkSession, rows, "segment string, n_accounts bigint, silhouette double")
 
-    def _cells(self, resolution: float) -> pa.Table | None:
-        """Size, mean and variance of the occupied cells, or None if there are too many.
+    def _cells(self, resolution: float) -> DataFrame:
+        """Size, mean and variance of the occupied cells.
 
         Cells are 1/resolution of the cluster's scatter wide at its centroid and widen with distance.
         """
@@ -157,37 +152,45 @@ class Clustering:
             _variance=" + ".join(f"var_pop({quote(axis)})" for axis in self.axes),
             **{axis: f"avg({quote(axis)})" for axis in self.axes},
         )
-        table = cells.limit(_MAX_CELLS + 1).toArrow()
-        return table if len(table) <= _MAX_CELLS else None
-
-    def _silhouette_bounds(self, cells: pa.Table) -> dict[int, tuple[float, float]]:
-        """Lower and upper bound of each cluster's mean silhouette, from one pass over all points."""
-        axes, cluster_column = list(self.axes), CLUSTER
-        ids = np.array(sorted(self.clusters))
-        sizes = np.array([self.clusters[i].size for i in ids], dtype=float)
-        means = [cells[axis].to_numpy() for axis in axes]
-        variances = cells["_variance"].to_numpy()
-        members = (cells[CLUSTER].to_numpy()[:, None] == ids) * cells["_size"].to_numpy()[:, None].astype(float)
-        step = max(1, _DISTANCES_PER_STEP // len(cells))
-
-        def score(own: np.ndarray, within: np.ndarray, between: np.ndarray) -> np.ndarray:
-            """Silhouettes from each point's summed distance to each cluster."""
-            a = within[np.arange(len(own)), own] / np.maximum(sizes[own] - 1, 1)
-            b = np.where(own[:, None] == np.arange(len(ids)), np.inf, between / sizes).min(axis=1)
-            widest = np.maximum(a, b)
-            return np.divide(b - a, widest, out=np.zeros_like(a), where=(widest > 0) & (sizes[own] > 1))
-
-        def sum_bounds(batches):
-            low, high = np.zeros(len(ids)), np.zeros(len(ids))
-            for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-                own = np.searchsorted(ids, part[cluster_column].to_numpy())
-                squared = sum((part[axis].to_numpy()[:, None] - mean) ** 2 for axis, mean in zip(axes, means))
-                near, far = np.sqrt(squared) @ members, np.sqrt(squared + variances) @ members
-                low += np.bincount(own, score(own, far, near), len(ids))
-                high += np.bincount(own, score(own, near, far), len(ids))
-            yield pa.record_batch({"id": ids, "low": low / sizes, "high": high / sizes})
-
-        points = self.points.select(CLUSTER, *map(quote, axes))
-        per_task = points.mapInArrow(sum_bounds, "id bigint, low double, high double")
-        totals = aggregate(per_task, ["id"], low="sum(low)", high="sum(high)")
-        return {row.id: (row.low, row.high) for row in totals.collect()}
+        return materialize(cells.selectExpr("*", f"xxhash64({CLUSTER}, {', '.join(grid)}) AS _draw"))
+
+    def _silhouette_bounds(self, cells: DataFrame, cells_per_block: int) -> dict[int, tuple[float, float]]:
+        """Lower and upper bound of each cluster's mean silhouette, from one pass over all points per block of cells."""
+        ids, n_blocks = sorted(self.clusters), math.ceil(cells.count() / cells_per_block)
+        nothing = f"array_repeat(0D, {len(ids)})"
+        points = self.points.selectExpr(CLUSTER, *map(quote, self.axes), f"{nothing} AS _near", f"{nothing} AS _far")
+        for block in range(n_blocks):
+            own_cells = cells.where(f"pmod(_draw, {n_blocks}) = {block}").toArrow()
+            points = _add_distances(materialize(points) if block else points, self.axes, own_cells, ids)
+
+        def score(within: str, between: str) -> str:
+            """A point's silhouette from its summed distance to each cluster."""
+            sizes = {i: self.clusters[i].size for i in ids}
+            a = f"try_divide({within}[{choose(CLUSTER, {i: ids.index(i) for i in ids})}], {choose(CLUSTER, sizes)} - 1)"
+            others = (f"if({CLUSTER} = {i}, NULL, {between}[{place}] / {sizes[i]})" for place, i in enumerate(ids))
+            b = f"least({', '.join(others)})"
+            return ratio(f"{b} - {a}", f"greatest({a}, {b})")
+
+        scores = points.selectExpr(CLUSTER, f"{score('_far', '_near')} AS low", f"{score('_near', '_far')} AS high")
+        means = aggregate(scores, [CLUSTER], low="avg(low)", high="avg(high)")
+        return {row[CLUSTER]: (row.low, row.high) for row in means.collect()}
+
+
+def _add_distances(points: DataFrame, axes: Sequence[str], cells: pa.Table, cluster_ids: list[int]) -> DataFrame:
+    """Add these cells' share to `_near` and `_far`, the bounds on each point's summed distance to each cluster."""
+    means = [cells[axis].to_numpy() for axis in axes]
+    variances = cells["_variance"].to_numpy()
+    members = (cells[CLUSTER].to_numpy()[:, None] == cluster_ids) * cells["_size"].to_numpy()[:, None].astype(float)
+    step = max(1, _DISTANCES_PER_STEP // max(len(cells), 1))
+
+    def add(batches):
+        for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            squared = sum((part[axis].to_numpy()[:, None] - mean) ** 2 for axis, mean in zip(axes, means))
+            offsets = np.arange(len(part) + 1, dtype=np.int32) * len(cluster_ids)
+            bounds = [
+                pa.ListArray.from_arrays(offsets, part[name].flatten().to_numpy() + (np.sqrt(values) @ members).ravel())
+                for name, values in (("_near", squared), ("_far", squared + variances))
+            ]
+            yield pa.record_batch([*part.columns[:-2], *bounds], schema=part.schema)
+
+    return points.mapInArrow(add, points.schema)
