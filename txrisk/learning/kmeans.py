@@ -20,7 +20,6 @@ from txrisk.schema import ACCOUNT, CLUSTER, RFM_FEATURES
 from txrisk.stages.base import Learner, Step
 from txrisk.stages.scaling import Scaler
 
-_SEEDING_POINTS = 4096
 _SEEDING_TRIALS = 4
 _SEEDING_STEPS = 50
 _SAME_PLACE = 1e-20
@@ -71,6 +70,7 @@ class Segmenter(Learner):
 
     `key` identifies a row. The result depends on the rows and the seed but not on their partitioning,
     and clusters are numbered by ascending centre. The data is read a few times, so materialize it.
+    Starting centres are chosen on a weighted sample of `seeding_rows`; all rows then move them.
     """
 
     k: int = defaults.N_SEGMENTS
@@ -80,6 +80,7 @@ class Segmenter(Learner):
     seed: int = defaults.SEED
     max_passes: int = 300
     tolerance: float = 1e-5
+    seeding_rows: int = 4096
 
     def _fit(self, dataset: DataFrame) -> SegmenterModel:
         require_columns(dataset, [self.key, *self.columns], "The account table")
@@ -94,7 +95,7 @@ class Segmenter(Learner):
             *(f"{sql} AS {axis}" for axis, sql in zip(axes, _standardised(self.columns, means, deviations))),
         )
 
-        sample, weights = _seeding_sample(points, axes)
+        sample, weights = _seeding_sample(points, axes, self.seeding_rows)
         generator = np.random.default_rng(self.seed)
         starts = [_seed_centers(sample, weights, self.k, generator) for _ in range(self.n_starts)]
         best = self._refine(points, axes, list(np.unique(starts, axis=0)))
@@ -158,7 +159,7 @@ def _lloyd_pass(points: DataFrame, axes: list[str], starts: list[np.ndarray]) ->
     return outcomes
 
 
-def _seeding_sample(points: DataFrame, axes: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _seeding_sample(points: DataFrame, axes: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     """A fixed-size weighted sample that favours far points, so a single extreme account is not missed.
 
     This is a lightweight coreset (Bachem, Lucic and Krause, 2018), drawn by priority sampling.
@@ -166,9 +167,9 @@ def _seeding_sample(points: DataFrame, axes: list[str]) -> tuple[np.ndarray, np.
     importance = f"1 + {squared_distance(axes, ['0'] * len(axes))} / {len(axes)}"
     uniform = f"(shiftrightunsigned(draw, 11) + 1) / {2**53}D"
     ranked = points.selectExpr(*axes, f"{importance} AS importance", f"({importance}) / ({uniform}) AS priority")
-    top = ranked.orderBy("priority", ascending=False).limit(_SEEDING_POINTS + 1).toArrow()
-    cutoff = top["priority"][_SEEDING_POINTS].as_py() if len(top) > _SEEDING_POINTS else 0.0
-    sample = top.slice(0, _SEEDING_POINTS)
+    top = ranked.orderBy("priority", ascending=False).limit(size + 1).toArrow()
+    cutoff = top["priority"][size].as_py() if len(top) > size else 0.0
+    sample = top.slice(0, size)
     coordinates = np.column_stack([sample[axis].to_numpy() for axis in axes])
     return coordinates, np.maximum(1.0, cutoff / sample["importance"].to_numpy())
 

@@ -16,6 +16,7 @@ from txrisk import defaults
 from txrisk.errors import ValidationError
 from txrisk.frames import aggregate, require_columns, small_table, with_columns
 from txrisk.functions.sql import quote
+from txrisk.session import materialize
 
 SPLIT = "split_name"
 FOLD = "fold"
@@ -128,13 +129,12 @@ def _deal(df: DataFrame, sizes: PartSizes, by: str | None, key: Sequence[str] |
 
 def _find_cuts(placed: DataFrame, sizes: PartSizes) -> Iterator[tuple[int, int, list[int], list[int]]]:
     """Per class and cell: the bucket in which each part but the last ends, and its rows before that end."""
-    most_buckets = MAX_CLASSES * 2**_BUCKET_BITS
-    counted = aggregate(placed, ["_class", "_bucket"], n="count(*)").limit(most_buckets + 1)
+    counted = materialize(aggregate(placed, ["_class", "_bucket"], n="count(*)"))
+    if counted.select("_class").distinct().count() > MAX_CLASSES:
+        raise ValidationError(f"Cannot stratify by a column with more than {MAX_CLASSES} classes")
     histogram = counted.toArrow().sort_by([("_class", "ascending"), ("_bucket", "ascending")])
     classes, buckets, counts = (column.to_numpy() for column in histogram.columns)
     class_ids, starts = np.unique(classes, return_index=True)
-    if len(class_ids) > MAX_CLASSES:
-        raise ValidationError(f"Cannot stratify by a column with more than {MAX_CLASSES} classes")
     if len(class_ids) == 0:
         return
     class_buckets, class_counts = np.split(buckets, starts[1:]), np.split(counts, starts[1:])
