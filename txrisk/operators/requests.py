@@ -1,5 +1,6 @@
 """Parsing and validating scoring requests: JSON bodies like {"features": {"amount": 620.0, ...}}."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -24,11 +25,12 @@ def check_requests(requests: DataFrame, features: Sequence[str] = MODEL_FEATURES
     members = ", ".join(f"{quote(feature)}: string" for feature in features)
     schema = literal(f"array<struct<features: struct<{members}>, _end_of_body: string>>")
     # The parser ignores whatever follows the first value. Inside an array it has to get through the
-    # whole body to reach the closing marker.
-    parsed = f"""from_json(concat('[', body, ', {{"_end_of_body": ""}}]'), {schema}, {_STRICT_JSON})"""
+    # whole body to reach the closing marker, whose value no caller can know.
+    marker = secrets.token_hex(16)
+    parsed = f"""from_json(concat('[', body, ', {{"_end_of_body": "{marker}"}}]'), {schema}, {_STRICT_JSON})"""
     # Filters do not move below a generator, so each body is parsed once however often it is tested.
     documents = requests.selectExpr("*", f"explode(array({parsed})) AS _documents")
-    is_whole = "size(_documents) = 2 AND get(_documents, 1)._end_of_body IS NOT NULL"
+    is_whole = f"size(_documents) = 2 AND get(_documents, 1)._end_of_body = '{marker}'"
     opened = documents.selectExpr("* EXCEPT (_documents)", f"if({is_whole}, _documents[0].features, NULL) AS _features")
     numbers = with_columns(opened, {feature: parse_number(f"_features.{quote(feature)}") for feature in features})
 
