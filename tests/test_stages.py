@@ -220,6 +220,16 @@ def test_features_without_any_value_stay_null_and_are_reported(spark, output, ca
     assert "recency_days has 1 missing" in caplog.text
 
 
+def test_the_audit_reports_what_validating_the_ledger_finds(spark, caplog):
+    audit_preparation(ledger_of(spark, [{"transaction_id": "twice"}] * 2))
+    assert "Check duplicates of ledger (2 rows" in caplog.text
+
+
+def test_a_target_that_is_not_binary_is_warned_about(spark, caplog):
+    WoeEncoder(["channel_id"]).fit(ledger_of(spark, [{"fraud_result": result} for result in (0, 1, 2)]))
+    assert "fraud_result is not binary" in caplog.text
+
+
 def test_preparation_refuses_empty_or_incomplete_input(spark, output):
     for bad in (ledger_of(spark, []), ledger_of(spark, [{}]).drop("channel_id")):
         with pytest.raises(ValidationError):

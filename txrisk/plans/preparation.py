@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from txrisk.frames import numeric_columns
 from txrisk.operators.moments import column_moments
 from txrisk.operators.profile import describe
-from txrisk.operators.quality import check_structure
+from txrisk.operators.quality import check_structure, validate_ledger
 from txrisk.session import materialize
 from txrisk.sources.tables import write_table
 from txrisk.stages import (
@@ -97,7 +97,13 @@ def prepare_batch(batch: DataFrame, preparation_path: str, output: str) -> DataF
 
 
 def audit_preparation(ledger: DataFrame, preparation: Preparation = Preparation()) -> DataFrame:
-    """Describe every prepared feature, with warnings for those that have gaps or that capping flattened."""
+    """Validate the ledger, then describe every prepared feature.
+
+    The findings of the validation are logged, and so are features that have gaps or that capping flattened.
+    """
+    for finding in validate_ledger(ledger).collect():
+        level = logging.WARNING if finding.status == "WARNED" else logging.INFO
+        log.log(level, "Check %s of %s (%s rows, measure %s): %s", *finding)
     features = fit_preparation(ledger, preparation).features
     audit = describe(materialize(features), pick_columns(features, None, numeric_columns))
     for row in audit.collect():

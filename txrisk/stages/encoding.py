@@ -154,6 +154,8 @@ class WoeEncoder(Learner):
         if not columns or self.target not in dataset.columns:
             ddl = "feature string, category string, woe double, contribution double"
             return WoeEncoderModel(small_table(dataset.sparkSession, [], ddl), {})
+        if not dataset.where(f"{quote(self.target)} NOT IN (0, 1)").isEmpty():
+            log.warning("%s is not binary; rows with other values than 0 and 1 are left out", self.target)
         weights = materialize(weights_of_evidence(dataset, columns, self.target))
         size = f"sum({row_bytes(weights.select('category', 'woe'))})"
         sizes = dict(aggregate(weights, ["feature"], size=size).collect())
