@@ -56,6 +56,7 @@ def test_clip_keeps_null_and_ratio_has_a_default(spark):
 def test_numbers_convert_only_from_plain_notation(spark):
     cases = {" 12 ": 12, "+.5": 0.5, "2.5e3": 2500, "7.": 7}
     cases |= dict.fromkeys(["1,250.00", "--3", "1d", "0x1p3", "1e999", "Infinity", "NaN", "", "."])
+    cases |= dict.fromkeys(["1\x00", "\x011", " \t1", "1\n ", "1F "])
     assert parse_all(spark, parsing.parse_number, cases) == list(cases.values())
 
 
@@ -69,6 +70,18 @@ def test_times_must_be_real_and_complete(spark):
     assert parse_all(spark, parsing.parse_time, ["2024-03-10T02:30:00Z", *bad]) == [SKIPPED_HOUR, *[None] * len(bad)]
 
 
+def test_other_time_spellings_keep_their_clock_reading(spark):
+    cases = {
+        "2024-03-10T02:30:00.000120Z": SKIPPED_HOUR.replace(microsecond=120),
+        "2024-03-10 02:30:00+05:30": SKIPPED_HOUR,
+        "3/10/2024 2:30": SKIPPED_HOUR,
+        "2024-03-10": datetime(2024, 3, 10),
+        **dict.fromkeys(["13/10/2024", "2024-03", "2024-03-10 later"]),
+    }
+    assert parse_all(spark, lambda x: parsing.parse_time(x, ["iso", "month_first"]), cases) == list(cases.values())
+    assert evaluate(spark, parsing.parse_time("'10/03/2024'", ["day_first"])) == datetime(2024, 3, 10)
+
+
 def test_a_very_long_quoted_field_is_split_whole(spark):
     note = 'x,""' * 50_000
     assert parse_all(spark, parsing.split_csv_line, [f'a,"{note}",']) == [["a", f'"{note}"', ""]]

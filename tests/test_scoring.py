@@ -29,12 +29,13 @@ def test_reasons_for_rejection(spark):
         f"\n {body()}\t": "",
         body(amount=-1, frequency=None): "amount:negative,frequency:missing",
         body(value="NaN", recency_days=True): "value:not_number,recency_days:not_number",
+        body(amount="1\x00"): "amount:not_number",
         body(frequency=[1]): "frequency:not_number",
         body().replace("1", "1e999", 1): "amount:not_number",
         body().replace("amount", "Amount"): "amount:missing",
     }
     broken = [None, "", "[]", '{"features": []}', '{"Features": {}}']
-    broken += [body()[:-1], body() + "}", body() + ", {}]", body() * 2]
+    broken += [body()[:-1], body() + "}", body() + ", {}]", body() * 2, body() + ', {"_end_of_body": ""}] junk']
     cases |= dict.fromkeys(broken, "malformed")
     assert values_of(check_requests(requests_of(spark, cases)), "reasons") == list(cases.values())
 

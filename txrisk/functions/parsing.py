@@ -1,14 +1,25 @@
 """Lenient conversion of text: whatever does not convert becomes null instead of failing the job."""
 
+from collections.abc import Sequence
+
 from txrisk.functions.sql import literal
 
 # Field contents that mean "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "NaN")
 
 # Accepted spellings; Spark's own casts take more.
-INTEGER_PATTERN = r"\A\s*[+-]?\d+\s*\z"
-NUMBER_PATTERN = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
-TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
+INTEGER_PATTERN = r"\A *[+-]?\d+ *\z"
+NUMBER_PATTERN = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+
+# Ways of writing a time, each as a pattern and the replacement that turns it into ISO form without a zone.
+_SLASHED_TIME = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})( \d\d?:\d\d(:\d\d(\.\d+)?)?)?\z"
+TIME_SPELLINGS = {
+    "utc_seconds": (r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z", "$1"),
+    "iso": (r"\A((?!0000)\d{4}-\d\d-\d\d)(([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)(Z|[+-]\d\d(:?\d\d)?)?)?\z", "$1$3"),
+    "month_first": (_SLASHED_TIME, "$3-$1-$2$4"),
+    "day_first": (_SLASHED_TIME, "$3-$2-$1$4"),
+}
+STRICT_TIMES = ("utc_seconds",)
 
 _CSV_FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -26,11 +37,13 @@ def unless_missing(text: str) -> str:
 def parse_number(text: str) -> str:
     """A finite double from decimal or exponent notation.
 
-    Spark's cast also takes "1d", "1f" and "0x1p3". Looking for those letters is far cheaper than a pattern.
+    Spark's cast also takes "1d", "1f", "0x1p3" and control characters at either end. Looking at the ends and for
+    the "x" is far cheaper than a pattern.
     """
     value = f"try_cast({text} AS DOUBLE)"
-    is_foreign = " OR ".join(f"contains({text}, '{letter}')" for letter in "dDfFxX")
-    return f"if(abs({value}) < double('inf') AND NOT ({is_foreign}), {value}, NULL)"
+    has_plain_ends = f"ltrim({text}) >= '+' AND substring(rtrim({text}), -1) BETWEEN '.' AND '9'"
+    is_hexadecimal = f"contains({text}, 'x') OR contains({text}, 'X')"
+    return f"if(abs({value}) < double('inf') AND {has_plain_ends} AND NOT ({is_hexadecimal}), {value}, NULL)"
 
 
 def parse_whole_number(text: str) -> str:
@@ -38,9 +51,16 @@ def parse_whole_number(text: str) -> str:
     return f"if(try_cast({text} AS DOUBLE) % 1 = 0, try_cast({parse_number(text)} AS INT), NULL)"
 
 
-def parse_time(text: str) -> str:
-    """The clock reading of a real time written like 2024-01-15T21:46:25Z."""
-    return f"if({looks_like(text, TIME_PATTERN)}, try_cast(trim(TRAILING 'Z' FROM {text}) AS TIMESTAMP_NTZ), NULL)"
+def parse_time(text: str, spellings: Sequence[str] = STRICT_TIMES) -> str:
+    """The clock reading of a real time in the first of `spellings` that fits; by default like 2024-01-15T21:46:25Z.
+
+    Parts that are not written are 0, and an offset is not applied.
+    """
+    cases = " ".join(
+        f"WHEN {looks_like(text, pattern)} THEN regexp_replace({text}, {literal(pattern)}, {literal(iso_form)})"
+        for pattern, iso_form in map(TIME_SPELLINGS.__getitem__, spellings)
+    )
+    return f"try_cast(CASE {cases} END AS TIMESTAMP_NTZ)"
 
 
 def is_blank(line: str) -> str:
@@ -48,6 +68,11 @@ def is_blank(line: str) -> str:
     return f"(btrim({line}, {literal(' ' + chr(9))}) = '')"
 
 
+def has_unbalanced_quotes(record: str) -> str:
+    """Whether a CSV record has an odd number of quotes, as either piece of one that was torn inside a field has."""
+    return f"""(octet_length({record}) - octet_length(replace({record}, '"', ''))) % 2 = 1"""
+
+
 def split_csv_line(line: str) -> str:
     """The fields of a CSV line, still quoted. Lines without a quote take a plain split."""
     by_pattern = f"regexp_extract_all(concat({line}, ','), {literal(_CSV_FIELD_PATTERN)}, 1)"

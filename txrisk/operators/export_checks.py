@@ -9,7 +9,7 @@ from txrisk.frames import aggregate
 from txrisk.functions import parsing
 from txrisk.functions.sql import choose, literal
 from txrisk.schema import LEDGER_SCHEMA, REQUIRED_COLUMNS
-from txrisk.sources.exports import COLUMN_PARSERS, Exports, field_values, missing_columns
+from txrisk.sources.exports import COLUMN_PARSERS, Exports, missing_columns
 
 # Inferred types from narrowest to widest; a column takes the widest that any of its fields needs.
 _FOUND_TYPES = ("none", "integer", "float", "text")
@@ -66,7 +66,7 @@ def coercion_report(exports: Exports) -> DataFrame:
 
 def _per_file_and_column(exports: Exports, measures: Mapping[str, str]) -> DataFrame:
     """Each column's aggregate as `result`, for every file that names the column; null without data lines."""
-    values = field_values(exports.split_lines(), list(measures), keep=["file_name"])
+    values = exports.field_values(list(measures)).where("fault IS NULL")
     per_file = exports.headers.join(aggregate(values, ["file_name"], **measures), "file_name", "left")
     cells = ", ".join(f"{literal(column)}, {column}" for column in measures)
     per_column = per_file.selectExpr("file_name", "header", f"stack({len(measures)}, {cells}) AS (column_name, result)")

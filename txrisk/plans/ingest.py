@@ -1,47 +1,60 @@
 """From a folder of CSV exports to a typed, validated ledger table."""
 
 import logging
+from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.errors import ValidationError
 from txrisk.frames import aggregate
+from txrisk.functions.parsing import STRICT_TIMES
 from txrisk.operators.export_checks import structure_report
 from txrisk.operators.quality import row_census, summarize_quality, validate_ledger
 from txrisk.session import materialize
-from txrisk.sources.exports import Exports, typed_ledger
+from txrisk.sources.exports import Exports, loaded_rows, quarantined_records
 from txrisk.sources.tables import write_table, write_tables
 
 log = logging.getLogger(__name__)
 
 
 def ingest_exports(
-    spark: SparkSession, exports_path: str, output: str, validate: bool = True, snake_case_headers: bool = False
+    spark: SparkSession,
+    exports_path: str,
+    output: str,
+    validate: bool = True,
+    snake_case_headers: bool = False,
+    time_spellings: Sequence[str] = STRICT_TIMES,
+    multi_line: bool = False,
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Load the exports and return the stored ledger.
+    """Load the exports, reading and parsing each record once, and return the stored ledger.
 
-    Writes `files` (why a file was refused), `ledger`, `quarantine` (lines with more fields than their
-    header) and, with `validate`, `validation` and `quality`. A rerun replaces them, but a run without
-    any loadable file fails before it touches the ledger.
+    `time_spellings` names entries of `parsing.TIME_SPELLINGS`, `multi_line` lets quoted fields span lines, and
+    `extra_columns` are loaded as text besides the ledger's. What `write_csv` exports needs "iso" and `multi_line`.
+
+    Writes `files` (why a file was refused), `ledger`, `quarantine` (records with unbalanced quotes or with more fields
+    than their header) and, with `validate`, `validation` and `quality`. A rerun replaces them, but a run without any
+    loadable file fails before it touches the ledger.
     """
-    exports = Exports.from_folder(spark, exports_path)
+    exports = Exports.from_folder(spark, exports_path, multi_line)
     if snake_case_headers:
         exports = exports.with_snake_case_headers()
-    exports = Exports(materialize(exports.headers), exports.lines)
-
-    file_report = write_table(structure_report(exports), f"{output}/files")
-    n_files = dict(aggregate(file_report, ["status"], n="count(*)").collect())
-    if not n_files.pop("passed", 0):
-        raise ValidationError(f"No export in {exports_path} has data and the required columns; see {output}/files")
-    for status, count in n_files.items():
-        log.warning("%d export(s) not loaded: %s; see %s/files", count, status, output)
-
-    lines = exports.split_lines()
-    tables = {
-        "ledger": lambda: typed_ledger(lines),
-        "quarantine": lambda: lines.where("has_required_columns AND is_overlong").select("file_name", "line_text"),
-    }
-    ledger = write_tables(spark, tables, output)["ledger"]
+    headers = materialize(exports.headers)
+
+    records = Exports(headers, exports.lines).parse(time_spellings, extra_columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        file_report = write_table(structure_report(Exports(headers, records)), f"{output}/files")
+        n_files = dict(aggregate(file_report, ["status"], n="count(*)").collect())
+        if not n_files.pop("passed", 0):
+            raise ValidationError(f"No export in {exports_path} has data and the required columns; see {output}/files")
+        for status, count in n_files.items():
+            log.warning("%d export(s) not loaded: %s; see %s/files", count, status, output)
+        tables = {"ledger": lambda: loaded_rows(records), "quarantine": lambda: quarantined_records(records)}
+        ledger = write_tables(spark, tables, output)["ledger"]
+    finally:
+        records.unpersist()
+
     if validate:
         census = row_census(ledger)
         reports = {

@@ -67,6 +67,6 @@ DEVIATION_OR_ONE = "CASE WHEN min(@) = max(@) THEN 1 ELSE stddev_pop(@) END"
 SERVED = "served AS (SELECT * FROM model_versions ORDER BY model_version DESC LIMIT 1)"
 MODEL_PROBABILITY = f"1 / (1 + exp(-(intercept + {each('@_weight * (@ - @_mean) / @_scale', MODEL_FEATURES, ' + ')})))"
 
-NUMBER_PATTERN = r"'\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*'"
+NUMBER_PATTERN = r"' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'"
 AS_NUMBER = f"""CASE WHEN regexp_full_match(@, {NUMBER_PATTERN}) AND isfinite(try_cast(@ AS DOUBLE))
                      THEN try_cast(@ AS DOUBLE) END"""

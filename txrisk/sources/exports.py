@@ -2,21 +2,23 @@
 
 Spark's CSV reader applies one column order to a whole folder. Exports differ in order and in their
 optional columns, so they are read line by line, and each line is joined to its own file's header.
-Files stay splittable; in return, a field may not span lines.
+Files stay splittable, unless fields are allowed to span lines.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, TimestampNTZType
 
-from txrisk.frames import aggregate, small_table, with_columns
+from txrisk.frames import small_table, with_columns
 from txrisk.functions import parsing
 from txrisk.functions.sql import literal, quote
 from txrisk.operators.joins import Lookup
-from txrisk.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, REQUIRED_COLUMNS
+from txrisk.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, REQUIRED_COLUMNS, TIME
 from txrisk.sources import files
+from txrisk.sources.text_files import read_first_lines, read_records_after_header
 
 _PARSER_BY_TYPE = {
     DoubleType(): parsing.parse_number,
@@ -29,9 +31,10 @@ COLUMN_PARSERS = {f.name: _PARSER_BY_TYPE[f.dataType] for f in LEDGER_SCHEMA if
 _NO_SEPARATOR = "\ufdd0\ufdd1\ufdd2\ufdd3"
 
 
-def coerce_types(df: DataFrame) -> DataFrame:
+def coerce_types(df: DataFrame, time_spellings: Sequence[str] = parsing.STRICT_TIMES) -> DataFrame:
     """Convert the ledger's number and time columns from text. Bad values become null."""
-    present = {column: parse for column, parse in COLUMN_PARSERS.items() if column in df.columns}
+    parsers = COLUMN_PARSERS | {TIME: partial(parsing.parse_time, spellings=time_spellings)}
+    present = {column: parse for column, parse in parsers.items() if column in df.columns}
     return with_columns(df, {column: parse(f"string({quote(column)})") for column, parse in present.items()})
 
 
@@ -40,7 +43,7 @@ class Exports:
     """A set of CSV files.
 
     `headers` has one row per file (`file_name`, `header` as an array of names) and `lines` one per
-    non-blank data line (`file_name`, `line_text`).
+    non-blank data record (`file_name`, `line_text`).
     """
 
     headers: DataFrame
@@ -54,61 +57,80 @@ class Exports:
         return cls(headers, data.select("file_name", "line_text"))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, path: str) -> "Exports":
-        """All files at or below `path`. Raises `FileNotFoundError` if there is none."""
+    def from_folder(cls, spark: SparkSession, path: str, multi_line: bool = False) -> "Exports":
+        """All files at or below `path`, named relative to it. Raises `FileNotFoundError` if there is none.
+
+        With `multi_line`, quoted fields may hold line breaks, and each file is streamed through a single task.
+        """
         if not files.exists(spark, path):
             raise FileNotFoundError(f"No exports at {path}")
-        text = spark.read.text(path, recursiveFileLookup=True)
-        locations = [location.split("/") for location in text.inputFiles()]
-        if not locations:
+        lines = spark.read.csv(path, "text string", sep=_NO_SEPARATOR, quote="", header=True, recursiveFileLookup=True)
+        if not (locations := lines.inputFiles()):
             raise FileNotFoundError(f"No export files in {path}")
-        depth = _distinguishing_depth(locations)
-        file_name = f"substring_index(_metadata.file_path, '/', -{depth}) AS file_name"
+        root = literal(f"^[^/]*(//[^/]*)?(/[^/]+){{{files.folder_depth(spark, path)}}}/")
 
-        openings = text.where(f"_metadata.file_block_start = 0 AND NOT {parsing.is_blank('value')}").selectExpr(
-            file_name, "value", "monotonically_increasing_id() AS position"
-        )
-        first_lines = aggregate(openings, ["file_name"], first_line="min_by(value, position)")
-        listed = small_table(spark, [("/".join(parts[-depth:]),) for parts in locations], "file_name string")
-        headers = listed.join(first_lines, "file_name", "full").selectExpr(
-            "file_name", f"coalesce({_header_names('first_line')}, array()) AS header"
-        )
+        def named(located: DataFrame) -> DataFrame:
+            names = with_columns(located, {"location": f"regexp_replace(location, {root}, '')"})
+            return names.withColumnsRenamed({"location": "file_name", "text": "line_text"})
 
-        data = spark.read.csv(
-            path, "line_text string", sep=_NO_SEPARATOR, quote="", header=True, recursiveFileLookup=True
+        # Only the listing knows of the files without any line.
+        listed = named(small_table(spark, zip(locations), "location string"))
+        headers = listed.join(named(read_first_lines(spark, path)), "file_name", "full").selectExpr(
+            "file_name", f"coalesce({_header_names('line_text')}, array()) AS header"
         )
-        return cls(headers, data.selectExpr(file_name, "line_text").where(f"NOT {parsing.is_blank('line_text')}"))
+        if multi_line:
+            return cls(headers, named(read_records_after_header(spark, path)))
+        located = lines.selectExpr("_metadata.file_path AS location", "text")
+        return cls(headers, named(located.where(f"NOT {parsing.is_blank('text')}")))
 
     def with_snake_case_headers(self) -> "Exports":
         """Read header names such as `AccountId` as `account_id`."""
         renamed = "transform(header, name -> lower(regexp_replace(name, '(?<=[a-z0-9])(?=[A-Z])', '_')))"
         return Exports(with_columns(self.headers, {"header": renamed}), self.lines)
 
-    def split_lines(self) -> DataFrame:
-        """Every data line with its `fields`, whether it `is_overlong`, and its file's column positions."""
+    def field_values(self, columns: Sequence[str]) -> DataFrame:
+        """Every record with the text of the named columns, null where it is missing.
+
+        It also has its `file_name`, `has_required_columns`, its `fault` ('unbalanced_quotes', 'overlong' or null)
+        and, if it has a fault, its `line_text`.
+        """
         layouts = self.headers.selectExpr(
             "file_name",
             "size(header) AS n_columns",
             f"size({missing_columns('header')}) = 0 AS has_required_columns",
-            *(f"nullif(int(array_position(header, '{column}')), 0) AS {column}_at" for column in LEDGER_COLUMNS),
+            *(f"nullif(int(array_position(header, {literal(c)})), 0) AS at_{i}" for i, c in enumerate(columns)),
         )
         located = Lookup.of(layouts).join_to(self.lines, "file_name", "inner")
         # Filters do not move below a generator, so each line is split once however often it is tested.
         split = located.selectExpr("*", f"explode(array({parsing.split_csv_line('line_text')})) AS fields")
-        return with_columns(split, {"is_overlong": "size(fields) > n_columns"})
+        fault = f"""CASE WHEN {parsing.has_unbalanced_quotes("line_text")} THEN 'unbalanced_quotes'
+                         WHEN size(fields) > n_columns THEN 'overlong' END"""
+        fields = (parsing.unquote_csv_field(f"try_element_at(fields, at_{index})") for index in range(len(columns)))
+        raw = with_columns(split, {"fault": fault}).selectExpr(
+            "file_name",
+            "has_required_columns",
+            "fault",
+            "if(fault IS NULL, NULL, line_text) AS line_text",
+            *(f"{field} AS {quote(column)}" for field, column in zip(fields, columns)),
+        )
+        return with_columns(raw, {column: parsing.unless_missing(quote(column)) for column in columns})
+
+    def parse(
+        self, time_spellings: Sequence[str] = parsing.STRICT_TIMES, extra_columns: Sequence[str] = ()
+    ) -> DataFrame:
+        """`field_values` of the ledger's columns in their types, and of `extra_columns` as text."""
+        return coerce_types(self.field_values([*LEDGER_COLUMNS, *extra_columns]), time_spellings)
 
 
-def field_values(split_lines: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The text of the named ledger columns on every line that fits its header; null where it is missing."""
-    raw = split_lines.where("NOT is_overlong").selectExpr(
-        *keep, *(f"{parsing.unquote_csv_field(f'try_element_at(fields, {c}_at)')} AS {c}" for c in columns)
-    )
-    return with_columns(raw, {column: parsing.unless_missing(column) for column in columns})
+def loaded_rows(records: DataFrame) -> DataFrame:
+    """The ledger: of the result of `Exports.parse`, the sound records of the files that have the required columns."""
+    sound = records.where("has_required_columns AND fault IS NULL")
+    return sound.drop("file_name", "has_required_columns", "fault", "line_text")
 
 
-def typed_ledger(split_lines: DataFrame) -> DataFrame:
-    """The ledger rows of all files that have the required columns."""
-    return coerce_types(field_values(split_lines.where("has_required_columns"), LEDGER_COLUMNS))
+def quarantined_records(records: DataFrame) -> DataFrame:
+    """The other records of those files."""
+    return records.where("has_required_columns AND fault IS NOT NULL").select("file_name", "line_text", "fault")
 
 
 def missing_columns(header: str) -> str:
@@ -118,11 +140,3 @@ def missing_columns(header: str) -> str:
 
 def _header_names(line: str) -> str:
     return f"transform({parsing.split_csv_line(line)}, name -> {parsing.unquote_csv_field('name')})"
-
-
-def _distinguishing_depth(locations: list[list[str]]) -> int:
-    """How many trailing path segments it takes to tell all files apart."""
-    depth = 1
-    while len({tuple(parts[-depth:]) for parts in locations}) < len(locations):
-        depth += 1
-    return depth

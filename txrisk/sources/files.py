@@ -18,6 +18,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in its absolute form, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """The number of folders from the root down to `path`, or down to its parent if it is a file."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getPath().depth() - status.isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if it is absent."""
     file_system, location = _locate(spark, folder)

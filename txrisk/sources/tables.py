@@ -54,10 +54,10 @@ def write_tables(
     return dict(zip(builders, run_concurrently(spark, [partial(write, name) for name in builders])))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write `df` as a folder of headed CSV files in place of an earlier result."""
     _claim(df.sparkSession, path)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.save(path, "csv", "overwrite", partition_by, **CSV_OPTIONS)
 
 
 def _claim(spark: SparkSession, path: str) -> None:
