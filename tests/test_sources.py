@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, by_key, session_settings, values_of
+from tests.support import assert_same_rows, by_key, executed_plans, ledger_of, session_settings, values_of
 from txrisk import ValidationError
 from txrisk.frames import small_table
 from txrisk.plans.ingest import ingest_exports
@@ -15,6 +15,7 @@ from txrisk.sources import files
 from txrisk.sources.exports import coerce_types
 from txrisk.sources.keyed_table import KeyedTable
 from txrisk.sources.tables import read_dictionary, write_csv, write_table
+from txrisk.sources.text_files import csv_records
 
 FIELDS = dict.fromkeys(REQUIRED_COLUMNS, "x") | {
     "amount": "-2.5",
@@ -71,7 +72,7 @@ def test_ingest_reads_each_file_by_its_own_header_and_a_rerun_replaces_the_resul
         "other/nothing.csv": "empty",
     }
     quarantine = spark.read.parquet(f"{output}/quarantine")
-    assert quarantine.collect() == [("monday/day.csv", line(REQUIRED_COLUMNS) + ",extra")]
+    assert quarantine.collect() == [("monday/day.csv", line(REQUIRED_COLUMNS) + ",extra", "overlong")]
     assert spark.read.parquet(f"{output}/quality").first().n_rows == 3
     assert "structure" in values_of(spark.read.parquet(f"{output}/validation"), "check_name")
 
@@ -85,6 +86,35 @@ def test_ingest_splits_a_large_file_and_can_rename_headers(spark, tmp_path, outp
     assert sorted(values_of(ledger, "transaction_id")) == sorted(f"t{index}" for index in range(2000))
 
 
+def test_ingest_parses_the_text_once(spark, exports, output):
+    with executed_plans(spark) as plans:
+        ingest_exports(spark, exports, output, validate=False)
+    parsing = [plan for plan in plans if "Scan csv" in plan]
+    assert parsing and all("InMemoryTableScan" in plan for plan in parsing)
+
+
+def test_our_own_exports_load_back_unchanged(spark, tmp_path, output):
+    rows = [{"transaction_start_time": datetime(2024, 3, 10, 2, 30, 0, 5)}, {"channel_id": 'a "b",\n\n c\r\nd'}]
+    write_csv(ledger_of(spark, rows), f"{tmp_path}/csv")
+    loaded = ingest_exports(spark, f"{tmp_path}/csv", output, False, time_spellings=["iso"], multi_line=True)
+    assert_same_rows(loaded.collect(), ledger_of(spark, rows).collect())
+
+
+@pytest.mark.parametrize(("multi_line", "loaded", "n_quarantined"), [(False, ["t3"], 3), (True, ["t2", "t3"], 1)])
+def test_torn_records_are_quarantined_and_not_loaded(spark, tmp_path, output, multi_line, loaded, n_quarantined):
+    channels = {"t1": '"never closed', "t2": '"two\nlines"', "t3": "web"}
+    lines = [line(REQUIRED_COLUMNS, transaction_id=name, channel_id=channel) for name, channel in channels.items()]
+    (tmp_path / "torn.csv").write_text("\n".join([",".join(REQUIRED_COLUMNS), *lines]))
+    ledger = ingest_exports(spark, f"{tmp_path}/torn.csv", output, validate=False, multi_line=multi_line)
+    quarantine = spark.read.parquet(f"{output}/quarantine").select("file_name", "fault")
+    assert sorted(values_of(ledger, "transaction_id")) == loaded
+    assert quarantine.collect() == [("torn.csv", "unbalanced_quotes")] * n_quarantined
+
+
+def test_a_quote_that_is_open_at_the_end_of_a_file_costs_only_its_own_line():
+    assert list(csv_records(['a,"b\r', 'c"\r', 'd,"e', "f,g"])) == ['a,"b\r\nc"', 'd,"e', "f,g"]
+
+
 def test_ingest_fails_clearly_without_loadable_input(spark, exports, output):
     with pytest.raises(FileNotFoundError):
         ingest_exports(spark, f"{exports}/absent", output)
@@ -152,3 +182,27 @@ def test_keyed_table_ignores_a_write_that_did_not_finish(spark, output):
     assert table.read().collect() == [("a", 1)]
     table.upsert(pairs(spark, ("a", 3)))
     assert table.read().collect() == [("a", 3)]
+
+
+def numbered_table(spark, output, **options):
+    table = KeyedTable(spark, output, "id", **options)
+    table.replace(spark.range(1000).selectExpr("string(id) AS id", "0 AS n"))
+    return table
+
+
+def test_keyed_table_never_shuffles_its_snapshot(spark, output, capsys):
+    table = numbered_table(spark, f"{output} with spaces")
+    table.upsert(pairs(spark, ("7", 1), (None, 1)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.read().explain()
+        assert table.read().groupBy().sum("n").first() == (2,) and table.read().count() == 1001
+    snapshot_side, changes_side = capsys.readouterr().out.split("Bucketed: true")
+    assert "SortMergeJoin" in snapshot_side and "Exchange" not in snapshot_side and "Exchange" in changes_side
+
+
+def test_keyed_table_merges_small_changes_without_rewriting_the_snapshot(spark, output):
+    table = numbered_table(spark, output, max_change_sets=2)
+    for n in range(1, 5):
+        table.upsert(pairs(spark, ("0", n), (str(n), n)))
+    assert dict(table.read().where("n > 0").collect()) == {"0": 4, "1": 1, "2": 2, "3": 3, "4": 4}
+    assert table.obsolete_folders() and all(folder.endswith("changes") for folder in table.obsolete_folders())

@@ -1,10 +1,11 @@
 """Merging deliveries into the stored ledger and RFM table."""
 
+import re
 from datetime import datetime
 
 import pytest
 
-from tests.support import assert_matches_sql, by_key, feed_of, ledger_of
+from tests.support import assert_matches_sql, by_key, executed_plans, feed_of, ledger_of
 from txrisk.plans.upkeep import StoredLedger, StoredRfm, deliveries
 from txrisk.queries import feed as feed_queries
 from txrisk.sources.keyed_table import KeyedTable
@@ -33,7 +34,7 @@ def test_rfm_does_not_depend_on_order_or_repetition_of_deliveries(spark, awkward
     assert_matches_sql(store.read(), feed_queries.RFM_INCREMENTAL_REFRESH_SQL, awkward_dir)
 
 
-@pytest.mark.parametrize("failing_table", ["accounts", "transactions"])
+@pytest.mark.parametrize("failing_table", ["partials", "accounts", "transactions"])
 def test_a_correction_leaves_no_trace_even_after_a_stop(spark, output, monkeypatch, failing_table):
     history = [
         {"account_id": "old", "amount": 900.0},
@@ -63,6 +64,16 @@ def test_a_correction_leaves_no_trace_even_after_a_stop(spark, output, monkeypat
     assert figures == {"new": (3, 5), "idle": (3, 1)}
 
 
+def test_a_small_delivery_reads_one_bucket_of_each_stored_table(spark, output):
+    store = StoredRfm(spark, output)
+    store.initialize(ledger_of(spark, [{}] * 100))
+    with executed_plans(spark) as plans:
+        store.merge(feed_of(spark, [{"feed_id": 1, "transaction_id": "t0", "amount": 5.0}]))
+    pushed = re.findall(r"PushedFilters: .*", "".join(plans))
+    assert pushed and all("EqualTo(_stored_bucket," in filters for filters in pushed)
+    assert store.read().select("frequency", "monetary_total").collect() == [(100, 104)]
+
+
 def test_deliveries_cover_the_feed_once(spark):
     assert deliveries(feed_of(spark, []), 2) == []
     assert [delivery.count() for delivery in deliveries(feed_of(spark, [{"feed_id": 1}, {"feed_id": 2}]), 2)] == [0, 2]

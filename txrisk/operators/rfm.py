@@ -42,6 +42,38 @@ def account_activity(
     )
 
 
+def partial_activity(transactions: DataFrame, part: str) -> DataFrame:
+    """Figures per account and value of the column `part`, which `combined_activity` can put together."""
+    money = number(AMOUNT)
+    return aggregate(
+        transactions,
+        [ACCOUNT, part],
+        last_time=f"max({clock(TIME)})",
+        n_rows="count(*)",
+        n_amounts=f"count({money})",
+        total=f"sum({money})",
+        least=f"min({money})",
+        greatest=f"max({money})",
+        squared_deviations=f"var_pop({money}) * count({money})",
+    )
+
+
+def combined_activity(partials: DataFrame) -> DataFrame:
+    """`account_activity` from all of each account's `partial_activity` rows, of which there must be few."""
+    mean = f"try_divide(sum(total) OVER (PARTITION BY {ACCOUNT}), sum(n_amounts) OVER (PARTITION BY {ACCOUNT}))"
+    about_mean = f"squared_deviations + n_amounts * pow(try_divide(total, n_amounts) - {mean}, 2)"
+    return aggregate(
+        with_columns(partials, {"squared_deviations": about_mean}),
+        [ACCOUNT],
+        last_transaction_date="max(last_time)",
+        frequency="sum(n_rows)",
+        monetary_total="coalesce(sum(total), 0D)",
+        monetary_mean="try_divide(sum(total), sum(n_amounts))",
+        monetary_max="max(greatest)",
+        monetary_std="if(min(least) < max(greatest), sqrt(sum(squared_deviations) / (sum(n_amounts) - 1)), 0D)",
+    )
+
+
 def with_recency(activity: DataFrame, as_of: Column | None = None, account: str = ACCOUNT) -> DataFrame:
     """The RFM table from `account_activity`, aged to `as_of` (default: the latest time in `activity`)."""
     if as_of is None:

@@ -6,11 +6,12 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.frames import require_columns, without_nan
 from txrisk.functions.sql import literal
 from txrisk.operators.joins import Lookup
-from txrisk.operators.rfm import account_activity, with_recency
+from txrisk.operators.rfm import combined_activity, partial_activity, with_recency
 from txrisk.schema import ACCOUNT, AMOUNT, LEDGER_COLUMNS, TIME, TRANSACTION
 from txrisk.session import materialize, run_concurrently
 from txrisk.sources.keyed_table import KeyedTable
@@ -18,6 +19,7 @@ from txrisk.sources.keyed_table import KeyedTable
 # Of two versions of a transaction, the greater in this order wins. Ledger rows have nulls, which are least.
 _VERSION_COLUMNS = ("received_at", "feed_id")
 _VERSION = f"struct({', '.join(_VERSION_COLUMNS)})"
+_PART = "transaction_bucket"
 
 
 def deliveries(feed: DataFrame, n: int) -> list[DataFrame]:
@@ -37,10 +39,14 @@ def _first_per_transaction(rows: DataFrame, order: str) -> DataFrame:
 
 
 class Comparison(NamedTuple):
-    """The delivered rows that are new or later than the stored ones, and the accounts of either version."""
+    """The delivered rows that are new or later than the stored ones, with what else a merge needs to know.
+
+    `owners` pairs each delivered transaction with the account of either version, and `buckets` hold those transactions.
+    """
 
     winners: DataFrame
-    touched_accounts: DataFrame
+    owners: DataFrame
+    buckets: list[int]
 
 
 @dataclass(frozen=True)
@@ -50,11 +56,12 @@ class StoredLedger:
     spark: SparkSession
     path: str
     columns: Sequence[str] = LEDGER_COLUMNS
+    n_buckets: int | None = None
 
     @property
     def table(self) -> KeyedTable:
         """The stored rows: `columns`, then `received_at` and `feed_id` of the version."""
-        return KeyedTable(self.spark, self.path, TRANSACTION)
+        return KeyedTable(self.spark, self.path, TRANSACTION, n_buckets=self.n_buckets)
 
     def initialize(self, ledger: DataFrame) -> None:
         """Store the history, one row per transaction, unless that has been done before."""
@@ -70,65 +77,87 @@ class StoredLedger:
         self.table.upsert(self.compare(delivery).winners)
 
     def compare(self, delivery: DataFrame) -> Comparison:
-        """Hold a delivery against the table, which is scanned but not shuffled if the delivery fits a broadcast."""
+        """Hold a delivery against the buckets that it touches, which are not shuffled if it fits a broadcast."""
         require_columns(delivery, [*self.columns, *_VERSION_COLUMNS], "The delivery")
         versions = delivery.select(*self.columns, *_VERSION_COLUMNS)
         latest = materialize(_first_per_transaction(versions, ", ".join(f"{c} DESC" for c in _VERSION_COLUMNS)))
-        ids = Lookup.measured(latest.select(TRANSACTION))
-        stored = self.table.read(lambda rows: ids.join_to(rows, TRANSACTION, "left_semi"))
+        ids, buckets = Lookup.measured(latest.select(TRANSACTION)), self.table.buckets_of(latest)
+        stored = self.table.read(lambda rows: ids.join_to(rows, TRANSACTION, "left_semi"), buckets)
         known = materialize(stored.selectExpr(TRANSACTION, ACCOUNT, f"{_VERSION} AS _stored"))
         contested = latest.join(known.drop(ACCOUNT), TRANSACTION, "left")
         winners = contested.where(f"_stored IS NULL OR {_VERSION} > _stored").drop("_stored")
-        return Comparison(winners, latest.select(ACCOUNT).union(known.select(ACCOUNT)).distinct())
+        return Comparison(winners, latest.select(TRANSACTION, ACCOUNT).union(known.drop("_stored")), buckets)
 
 
 @dataclass(frozen=True)
 class StoredRfm:
     """An RFM table that follows new and corrected transactions, counting each transaction once.
 
-    A correction can lower a maximum or move a transaction to another account, which running totals
-    cannot undo. So the four columns that RFM needs are stored too, and the accounts that a delivery
-    touches are recomputed from them. Recency is added on reading, so untouched accounts age for free.
+    A correction can lower a maximum or move a transaction to another account, which running totals cannot undo. So
+    the four columns that RFM needs are stored too, and each account's figures per bucket of those transactions. A
+    delivery recomputes only the buckets of an account that it touches, however long the account's history is.
+    Recency is added on reading, so untouched accounts age for free.
     """
 
     spark: SparkSession
     path: str
+    n_buckets: int | None = None
 
     @property
     def _ledger(self) -> StoredLedger:
-        return StoredLedger(self.spark, f"{self.path}/transactions", (TRANSACTION, ACCOUNT, AMOUNT, TIME))
+        columns = TRANSACTION, ACCOUNT, AMOUNT, TIME
+        return StoredLedger(self.spark, f"{self.path}/transactions", columns, self.n_buckets)
+
+    @property
+    def _partials(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/partials", ACCOUNT, [_PART], self.n_buckets)
 
     @property
     def _accounts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/accounts", ACCOUNT)
+        return KeyedTable(self.spark, f"{self.path}/accounts", ACCOUNT, n_buckets=self.n_buckets)
 
     def initialize(self, ledger: DataFrame) -> None:
         """Build the table from the history, unless that has been done before."""
         self._ledger.initialize(ledger)
         if not self._accounts.exists():
-            self._accounts.replace(account_activity(self._ledger.table.read()))
+            self._partials.replace(partial_activity(self._with_part(self._ledger.table.read()), _PART))
+            self._accounts.replace(combined_activity(self._partials.read()))
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply a delivery. After a stop at any point, applying it again completes the work."""
         comparison = self._ledger.compare(delivery)
-        # Rows without an account are a group too, as they can hold the latest time. Matching on the hash
-        # includes them, and a collision merely reads one more account.
-        owner = f"xxhash64({ACCOUNT}) AS _owner"
-        tables = comparison.winners, comparison.touched_accounts.selectExpr("*", owner)
-        winners, touched = run_concurrently(self.spark, [partial(Lookup.of, table) for table in tables])
-
-        def of_touched_accounts(rows: DataFrame) -> DataFrame:
-            return touched.join_to(rows.selectExpr("*", owner), "_owner", "left_semi").drop("_owner")
-
-        remaining = winners.join_to(self._ledger.table.read(of_touched_accounts), TRANSACTION, "left_anti")
-        activity = account_activity(remaining.unionByName(winners.table))
-        names = touched.table.selectExpr(f"{ACCOUNT} AS _touched")
-        changes = names.join(activity, names["_touched"].eqNullSafe(activity[ACCOUNT]), "left")
-
-        # Accounts go first: once the transactions are replaced, their former accounts are no longer known.
-        self._accounts.upsert(changes.drop(ACCOUNT).withColumnRenamed("_touched", ACCOUNT))
+        parts = self._with_part(comparison.owners).select(ACCOUNT, _PART).distinct()
+        winners, touched = run_concurrently(self.spark, [partial(Lookup.of, df) for df in (comparison.winners, parts)])
+
+        def of_touched_parts(rows: DataFrame) -> DataFrame:
+            return _matching(self._with_part(rows), touched, [ACCOUNT, _PART])
+
+        stored = self._ledger.table.read(of_touched_parts, comparison.buckets)
+        current = winners.join_to(stored, TRANSACTION, "left_anti").unionByName(self._with_part(winners.table))
+        figures = partial_activity(current, _PART).withColumnsRenamed({ACCOUNT: "_account", _PART: "_part"})
+        changes = touched.table.join(figures, F.expr(f"{ACCOUNT} <=> _account AND {_PART} = _part"), "left")
+
+        # The transactions go last: once they are replaced, their former accounts are no longer known.
+        self._partials.upsert(changes.drop("_account", "_part"))
+        partials = self._partials.read(
+            lambda rows: _matching(rows, touched, [ACCOUNT]), self._partials.buckets_of(touched.table)
+        )
+        self._accounts.upsert(combined_activity(partials))
         self._ledger.table.upsert(winners.table)
 
     def read(self) -> DataFrame:
         """The current RFM table, without accounts that have lost all their transactions."""
         return with_recency(self._accounts.read().where("frequency IS NOT NULL"))
+
+    def _with_part(self, transactions: DataFrame) -> DataFrame:
+        return transactions.selectExpr("*", f"{self._ledger.table.bucket()} AS {_PART}")
+
+
+def _matching(rows: DataFrame, wanted: Lookup, columns: Sequence[str]) -> DataFrame:
+    """The rows that agree with one of `wanted` in `columns`.
+
+    Inside a struct nulls are equal, which matters because the rows without an account can hold the latest time.
+    """
+    key = f"struct({', '.join(columns)}) AS _wanted"
+    keys = Lookup(wanted.table.selectExpr(key), wanted.size_bytes)
+    return keys.join_to(rows.selectExpr("*", key), "_wanted", "left_semi").drop("_wanted")

@@ -1,88 +1,178 @@
 """A Parquet table with one row per key that takes upserts without being rewritten each time."""
 
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txrisk.functions.sql import quote
+from txrisk.functions.sql import literal, quote
 from txrisk.sources import files
 
-_VERSION_FOLDER = re.compile(r"(\d{10})-(snapshot|changes)")
+_VERSION_FOLDER = re.compile(r"\d{10}-(snapshot|changes)")
 _COMMIT_MARKER = "_committed.json"
+_KEY_HASH, _BUCKET = "_stored_hash", "_stored_bucket"
+
+
+class _State(NamedTuple):
+    """What a commit marker says: the layout, and the folders that make up the table from the snapshot on."""
+
+    n_buckets: int
+    ddl: str
+    folders: list[str]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot folder followed by folders of changed rows; the newest row of a key wins.
+    """A bucketed, sorted snapshot followed by folders of changed rows; the newest row of a key wins.
 
-    Every write goes to a new folder and counts only once its marker file exists, so a stopped write
-    leaves the previous state readable. An upsert costs as much as its own rows; after
-    `max_change_sets` of them they are folded into a new snapshot. There is one writer at a time.
+    Rows are identified by `key` together with any `subkeys`, and bucketed by `key` alone. `n_buckets` defaults to
+    `spark.sql.shuffle.partitions` and is fixed by the first write. Reading never shuffles the snapshot, and reading
+    for a few keys opens only their buckets.
+
+    Every write goes to a new folder and counts only once its marker file exists, so a stopped write leaves the
+    previous state readable. An upsert costs as much as its own rows. After `max_change_sets` of them the changes are
+    merged, and the snapshot is rewritten only once they amount to `max_changed_share` of it. There is one writer at
+    a time.
     """
 
     spark: SparkSession
     path: str
     key: str
+    subkeys: Sequence[str] = ()
+    n_buckets: int | None = None
     max_change_sets: int = 32
+    max_changed_share: float = 0.2
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._live_folders())
+        return self._find_state() is not None
+
+    def bucket(self) -> str:
+        """Expression for the bucket that a row's `key` belongs to."""
+        return self._bucket_of(self._state().n_buckets)
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold the keys of `rows`."""
+        return [bucket for (bucket,) in rows.selectExpr(self.bucket()).distinct().collect()]
 
-    def read(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. The result stays valid, and unchanged, after later writes.
+    def read(
+        self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows, buckets: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The current rows of all or some `buckets`. The result stays valid, and unchanged, after later writes.
 
-        `keep` may filter rows. It runs before the snapshot meets the changes, so only what it keeps is shuffled.
+        `keep` may filter rows. It runs before the snapshot meets the changes.
         """
-        folders = self._live_folders()
-        if not folders:
-            raise FileNotFoundError(f"No table at {self.path}")
-        whole = self.spark.read.parquet(folders[0])
-        snapshot = keep(whole)
-        if len(folders) == 1:
-            return snapshot
-        changes = self.spark.read.schema(whole.schema).parquet(*folders[1:])
-        unchanged = snapshot.join(changes, snapshot[self.key].eqNullSafe(changes[self.key]), "left_anti")
-        if len(folders) > 2:
-            age = f"row_number() OVER (PARTITION BY {quote(self.key)} ORDER BY _metadata.file_path DESC)"
-            changes = changes.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
-        return unchanged.unionByName(keep(changes))
+        state = self._state()
+
+        def pruned(rows: DataFrame) -> DataFrame:
+            return rows if buckets is None else rows.where(F.col(_BUCKET).isin(*buckets))
+
+        snapshot = keep(pruned(self._read_snapshot(state)))
+        if len(state.folders) > 1:
+            changes = pruned(self._read_changes(state))
+            # Spark would make a plain comparison of the keys part of the join key, and then not use the buckets.
+            same_keys = [
+                f"coalesce(old.{key} = new.{key}, old.{key} IS NULL AND new.{key} IS NULL)" for key in self._keys
+            ]
+            is_replaced = F.expr(" AND ".join([f"old.{_KEY_HASH} = new.{_KEY_HASH}", *same_keys]))
+            unchanged = snapshot.alias("old").join(changes.alias("new"), is_replaced, "left_anti")
+            snapshot = unchanged.unionByName(keep(self._newest(changes) if len(state.folders) > 2 else changes))
+        return snapshot.drop(_KEY_HASH, _BUCKET)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, the whole table."""
-        self._commit(rows, "snapshot")
+        state = self._find_state()
+        n_buckets = (state or self).n_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        placed, folder = self._placed(rows, n_buckets), self._new_folder("snapshot")
+        with self._table_name() as name:
+            writer = placed.repartition(n_buckets, _KEY_HASH).write.bucketBy(n_buckets, _KEY_HASH).sortBy(_KEY_HASH)
+            writer.saveAsTable(name, "parquet", path=self._location(folder))
+        self._commit(_State(n_buckets, placed.schema.toNullable().toDDL(), [folder]))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace `rows`, one per key. Doing it twice leaves the same table."""
-        n_folders = len(self._live_folders())
-        self._commit(rows, "changes" if n_folders else "snapshot")
-        if n_folders >= self.max_change_sets:
-            self.replace(self.read())
+        if (state := self._find_state()) is None:
+            self.replace(rows)
+            return
+        state = self._add_changes(state, rows)
+        if len(state.folders) > self.max_change_sets:
+            changes = self._newest(self._read_changes(state))
+            if changes.count() > self.max_changed_share * self._read_snapshot(state).count():
+                self.replace(self.read())
+            else:
+                self._add_changes(state._replace(folders=state.folders[:1]), changes.drop(_KEY_HASH, _BUCKET))
 
     def obsolete_folders(self) -> list[str]:
-        """Folders from before the current snapshot, for a retention job to clear once readers are done."""
-        live = self._live_folders()
-        return [folder for folder in self._folders() if live and folder < live[0]]
+        """Folders that the table no longer uses, for a retention job to clear once readers are done."""
+        live = state.folders if (state := self._find_state()) else [""]
+        return [f"{self.path}/{folder}" for folder in self._folders() if folder < live[-1] and folder not in live]
+
+    @property
+    def _keys(self) -> list[str]:
+        return list(map(quote, [self.key, *self.subkeys]))
+
+    def _bucket_of(self, n_buckets: int) -> str:
+        return f"pmod(hash(xxhash64({quote(self.key)})), {n_buckets})"
+
+    def _placed(self, rows: DataFrame, n_buckets: int) -> DataFrame:
+        """The bucket is a column too, so that Parquet's statistics let a scan skip the files of other buckets."""
+        key_hash, bucket = f"xxhash64({quote(self.key)})", self._bucket_of(n_buckets)
+        return rows.selectExpr("*", f"{key_hash} AS {_KEY_HASH}", f"{bucket} AS {_BUCKET}")
+
+    @contextmanager
+    def _table_name(self) -> Iterator[str]:
+        """Spark knows of buckets only through its catalog. Dropping an external table leaves the files alone."""
+        name = f"txrisk_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _read_snapshot(self, state: _State) -> DataFrame:
+        with self._table_name() as name:
+            self.spark.sql(
+                f"""CREATE TABLE {name} ({state.ddl}) USING parquet
+                    CLUSTERED BY ({_KEY_HASH}) SORTED BY ({_KEY_HASH}) INTO {state.n_buckets} BUCKETS
+                    OPTIONS (path {literal(self._location(state.folders[0]))})"""
+            )
+            return self.spark.table(name).select("*")
+
+    def _read_changes(self, state: _State) -> DataFrame:
+        return self.spark.read.schema(state.ddl).parquet(*map(self._location, state.folders[1:]))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY _metadata.file_path DESC)"
+        return changes.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
+
+    def _add_changes(self, state: _State, rows: DataFrame) -> _State:
+        folder = self._new_folder("changes")
+        self._placed(rows, state.n_buckets).sortWithinPartitions(_BUCKET).write.parquet(self._location(folder))
+        return self._commit(state._replace(folders=[*state.folders, folder]))
+
+    def _location(self, folder: str) -> str:
+        return files.qualified(self.spark, f"{self.path}/{folder}")
 
     def _folders(self) -> list[str]:
-        names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if _VERSION_FOLDER.fullmatch(name)]
-
-    def _live_folders(self) -> list[str]:
-        """The latest committed snapshot and the committed changes after it, oldest first."""
-        live = []
-        for folder in reversed(self._folders()):
-            if files.exists(self.spark, f"{folder}/{_COMMIT_MARKER}"):
-                live.append(folder)
-                if folder.endswith("snapshot"):
-                    return live[::-1]
-        return []
-
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        taken = [int(_VERSION_FOLDER.fullmatch(folder.rpartition("/")[2])[1]) for folder in self._folders()]
-        version = max(taken, default=0) + 1
-        folder = f"{self.path}/{version:010d}-{kind}"
-        rows.write.parquet(folder)
-        files.write_json(self.spark, {"version": version, "key": self.key}, f"{folder}/{_COMMIT_MARKER}")
+        return list(filter(_VERSION_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
+
+    def _new_folder(self, kind: str) -> str:
+        return f"{int(max(self._folders(), default='0').partition('-')[0]) + 1:010d}-{kind}"
+
+    def _commit(self, state: _State) -> _State:
+        files.write_json(self.spark, state._asdict(), f"{self.path}/{state.folders[-1]}/{_COMMIT_MARKER}")
+        return state
+
+    def _find_state(self) -> _State | None:
+        markers = (f"{self.path}/{folder}/{_COMMIT_MARKER}" for folder in reversed(self._folders()))
+        latest = next((marker for marker in markers if files.exists(self.spark, marker)), None)
+        return _State(**files.read_json(self.spark, latest)) if latest else None
+
+    def _state(self) -> _State:
+        if (state := self._find_state()) is None:
+            raise FileNotFoundError(f"No table at {self.path}")
+        return state
