@@ -15,6 +15,7 @@ TABLES = {
     "labels": "account_labels",
     "cases": "reviewed_requests",
     "model": "model_versions",
+    "centers": "segment_centers",
 }
 JOBS = {
     "validate": (["ledger"], "validation"),
@@ -29,6 +30,13 @@ JOBS = {
     "scorecard": (["ledger"], "scorecard"),
     "leaderboard": (["cases", "model"], "leaderboard.json"),
     "score-requests": (["requests", "model"], "responses"),
+    "screen-features": (["ledger", "labels"], "screening"),
+    "point-in-time": (["ledger"], "features"),
+    "backtest-label": (["ledger", "centers"], "accounts"),
+    "walk-forward": (["ledger"], "metrics"),
+    "explain": (["requests", "model"], "feature_ranking"),
+    "recalibrate": (["cases", "requests", "model"], "curve/belongs_to.json"),
+    "drift --alert-above 0.5": (["cases", "requests", "model"], "alerts"),
     "merge-feed": (["ledger", "feed"], "rfm/accounts"),
     "stream-requests": (["requests", "model"], "responses"),
     "stream-transactions": (["feed", "ledger", "model"], "scores"),

@@ -9,19 +9,24 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from txrisk import defaults
+from txrisk.functions.parsing import STRICT_TIMES, TIME_SPELLINGS
 from txrisk.learning.families import FULL_SEARCH, SHORT_SEARCH
 from txrisk.learning.stored_models import StoredModels
 from txrisk.operators.quality import validate_ledger
 from txrisk.operators.rfm import checked_rfm_table, rfm_figures
+from txrisk.operators.segments import StoredSegments
 from txrisk.plans.account_scoring import score_accounts, train_account_model
+from txrisk.plans.backtests import backtest_proxy_label, retrain_monthly, write_point_in_time_features
 from txrisk.plans.evaluation import compare_stored_models
 from txrisk.plans.exploration import explore
 from txrisk.plans.feature_matrix import build_feature_matrix
 from txrisk.plans.ingest import ingest_exports
+from txrisk.plans.oversight import explain_requests, recalibrate, report_drift
 from txrisk.plans.preparation import GRAINS, Preparation, audit_preparation, prepare_batch, prepare_ledger
 from txrisk.plans.proxy_labels import export_proxy_labels
 from txrisk.plans.request_scoring import ServedModel, score_requests
 from txrisk.plans.scorecard import fit_scorecard
+from txrisk.plans.screening import screen_account_features
 from txrisk.plans.segment_studies import compare_segment_counts, measure_stability
 from txrisk.plans.training import train_and_select, train_family
 from txrisk.plans.training_data import TrainingData, decided_cases, write_split
@@ -48,8 +53,12 @@ _OPTIONS = {
     "labels": {"required": True, "help": "Parquet table of account_id and is_high_risk"},
     "cases": {"required": True, "help": "Parquet table of review_id, the five model features and is_high_risk"},
     "model": {"required": True, "help": "folder of a saved model, or Parquet table of stored linear models"},
+    "centers": {"required": True, "help": "Parquet table of the stored segments"},
     "output": {"required": True, "help": "folder for the results"},
     "snake-case-headers": {"action": "store_true", "help": "read header names like AccountId as account_id"},
+    "time-spellings": {"choices": list(TIME_SPELLINGS), "nargs": "+", "default": STRICT_TIMES},
+    "multi-line": {"action": "store_true", "help": "let quoted fields span lines"},
+    "alert-above": {"type": float, "default": defaults.DRIFT_THRESHOLD, "help": "Kolmogorov-Smirnov distance"},
     "as-of": {"type": datetime.fromisoformat, "help": "time that recency counts up to (default: the latest)"},
     "imputation": {"choices": NUMERIC_STRATEGIES, "default": "mean"},
     "capping": {"choices": CAPPING_METHODS, "default": "iqr"},
@@ -82,10 +91,11 @@ def _preparation(args: Arguments) -> Preparation:
     return Preparation(args.imputation, args.capping, args.scaling, args.grain)
 
 
-@_job("ingest", "exports", "snake-case-headers")
+@_job("ingest", "exports", "snake-case-headers", "time-spellings", "multi-line")
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load CSV exports into a typed, validated ledger."""
-    ingest_exports(spark, args.exports, args.output, snake_case_headers=args.snake_case_headers)
+    options = {name: getattr(args, name) for name in ("snake_case_headers", "time_spellings", "multi_line")}
+    ingest_exports(spark, args.exports, args.output, **options)
 
 
 @_job("validate", "ledger")
@@ -195,6 +205,53 @@ def _score_requests(spark: SparkSession, args: Arguments) -> None:
     score_requests(read_parquet(spark, args.requests), ServedModel.load(spark, args.model), args.output)
 
 
+@_job("screen-features", "ledger", "labels")
+def _screen_features(spark: SparkSession, args: Arguments) -> None:
+    """Choose account features by information value and variance inflation."""
+    screening = screen_account_features(read_parquet(spark, args.ledger), read_parquet(spark, args.labels), args.output)
+    write_table(screening, f"{args.output}/screening")
+
+
+@_job("point-in-time", "ledger")
+def _point_in_time(spark: SparkSession, args: Arguments) -> None:
+    """Give every transaction its account's history as it stood just before it."""
+    write_point_in_time_features(read_parquet(spark, args.ledger), args.output)
+
+
+@_job("backtest-label", "ledger", "centers")
+def _backtest_label(spark: SparkSession, args: Arguments) -> None:
+    """See what the accounts of each segment did in the month after they were labelled."""
+    segments = StoredSegments.from_table(read_parquet(spark, args.centers))
+    backtest = backtest_proxy_label(read_parquet(spark, args.ledger), segments, args.output)
+    write_table(backtest, f"{args.output}/backtest")
+
+
+@_job("walk-forward", "ledger")
+def _walk_forward(spark: SparkSession, args: Arguments) -> None:
+    """Retrain a fraud model month by month, and compare that with never retraining."""
+    retrain_monthly(read_parquet(spark, args.ledger), args.output)
+
+
+@_job("explain", "requests", "model")
+def _explain(spark: SparkSession, args: Arguments) -> None:
+    """Explain the score of every valid request."""
+    explain_requests(read_parquet(spark, args.requests), ServedModel.load(spark, args.model), args.output)
+
+
+@_job("recalibrate", "cases", "requests", "model")
+def _recalibrate(spark: SparkSession, args: Arguments) -> None:
+    """Fit a calibration curve on cases with a verdict and apply it to requests."""
+    cases, requests = decided_cases(read_parquet(spark, args.cases)), read_parquet(spark, args.requests)
+    recalibrate(cases, requests, ServedModel.load(spark, args.model), args.output)
+
+
+@_job("drift", "cases", "requests", "model", "alert-above")
+def _drift(spark: SparkSession, args: Arguments) -> None:
+    """Measure how far each day's requests have moved from the cases with a verdict."""
+    cases, requests = decided_cases(read_parquet(spark, args.cases)), read_parquet(spark, args.requests)
+    report_drift(cases, requests, ServedModel.load(spark, args.model), args.output, args.alert_above)
+
+
 @_job("merge-feed", "ledger", "feed")
 def _merge_feed(spark: SparkSession, args: Arguments) -> None:
     """Merge one delivery into the stored ledger and RFM table, which the first run builds from --ledger."""

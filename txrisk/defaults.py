@@ -21,3 +21,6 @@ N_RESTARTS = 10
 TEST_SHARE = 0.2
 N_FOLDS = 5
 RISK_THRESHOLD = 0.5
+
+# The Kolmogorov-Smirnov distance from the reviewed cases above which a day's requests raise an alert.
+DRIFT_THRESHOLD = 0.2

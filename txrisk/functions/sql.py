@@ -3,7 +3,7 @@
 import math
 import re
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 from numbers import Integral, Real
 from typing import Any
 
@@ -30,6 +30,8 @@ def literal(value: Any) -> str:
         return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.isoformat()}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
     if isinstance(value, Mapping):
         return f"named_struct({', '.join(f'{literal(key)}, {literal(item)}' for key, item in value.items())})"
     return f"array({', '.join(map(literal, value))})"
@@ -38,4 +40,4 @@ def literal(value: Any) -> str:
 def choose(selector: str, options: Mapping[Any, Any]) -> str:
     """The value that `options` gives for the expression `selector`; null for any other."""
     cases = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in options.items())
-    return f"CASE {selector} {cases} END"
+    return f"CASE {selector} {cases} END" if options else "NULL"

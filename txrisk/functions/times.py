@@ -19,6 +19,12 @@ def elapsed_days(start: str, end: str) -> str:
     return f"bigint({truncated} - int({span} < make_dt_interval({truncated})))"
 
 
+def microseconds(time: str) -> str:
+    """A clock reading as microseconds since 1970. `unix_micros` would pass through the session zone."""
+    seconds = f"CAST(CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS INTERVAL SECOND) AS DECIMAL(18, 6))"
+    return f"bigint({seconds} * 1000000)"
+
+
 def is_night(hour: str) -> str:
     """1 for an hour from 22:00 to 04:59, else 0, also for null."""
     return f"if({hour} >= {NIGHT_STARTS_AT} OR {hour} < {NIGHT_ENDS_AT}, 1, 0)"

@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from txrisk.errors import ValidationError
@@ -78,13 +78,18 @@ def rate_engagement(accounts: DataFrame) -> DataFrame:
     require_columns(accounts, [CLUSTER, "frequency", "monetary_total"], "The account table")
     means = aggregate(accounts, [CLUSTER], frequency_mean="avg(frequency)", monetary_mean="avg(monetary_total)")
     clusters = sorted(collect_at_most(means, MAX_SEGMENTS, "segments"))
-    frequency = _min_max([cluster.frequency_mean for cluster in clusters])
-    spend = _min_max([cluster.monetary_mean for cluster in clusters])
-    scores = [a + b for a, b in zip(frequency, spend)]
+    scores = engagement_scores(clusters)
     rows = [(*cluster, scores[i], i == scores.index(min(scores))) for i, cluster in enumerate(clusters)]
     return small_table(accounts.sparkSession, rows, f"{means.schema.toDDL()}, engagement_score double, {LABEL} boolean")
 
 
+def engagement_scores(clusters: list[Row]) -> list[float]:
+    """For rows of `frequency_mean` and `monetary_mean`, the sum of the two once each is rescaled to [0, 1]."""
+    frequency = _min_max([cluster.frequency_mean for cluster in clusters])
+    spend = _min_max([cluster.monetary_mean for cluster in clusters])
+    return [a + b for a, b in zip(frequency, spend)]
+
+
 def _min_max(values: list[float]) -> list[float]:
     """`values` rescaled to [0, 1], or zeros if they are equal but for the last digits of a sum."""
     low, high = min(values, default=0.0), max(values, default=0.0)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.operators.profile import describe
 from txrisk.operators.rfm import checked_rfm_table, rfm_table, trailing_windows
 from txrisk.plans.preparation import Preparation, audit_preparation, fit_preparation, prepare_batch, prepare_ledger
+from txrisk.plans.screening import screen_account_features
 from txrisk.queries.sql_parts import (
     DEVIATION_OR_ONE,
     FEED,
@@ -191,3 +192,9 @@ def model_ready_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_READY_AUDIT_SQL = f"""{_prepared_sql("history")}
 SELECT column_name AS feature, count(*) AS n_accounts, count(*) - count(x) AS n_missing, {SUMMARY_OF_X}
 FROM prepared GROUP BY 1"""
+
+
+def account_feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which account features a credit model should use: informative about the verdicts, and not collinear."""
+    ledger, labels = read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "account_labels")
+    return screen_account_features(ledger, labels, new_work_folder(spark, "screening"))

@@ -17,7 +17,7 @@ from txrisk.streaming.scoring import score_request_stream, score_transaction_str
 
 _FAULT = """CASE WHEN raw.@ IS NULL THEN '@:missing' WHEN n.@ IS NULL THEN '@:not_number'
                  WHEN n.@ < 0 THEN '@:negative' END"""
-_CHECKED = f"""
+CHECKED_REQUESTS = f"""
 documents AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS document FROM score_requests),
 raw AS (
     SELECT request_id, received_at, json_type(document, '$.features') = 'OBJECT' AS has_features,
@@ -26,7 +26,7 @@ raw AS (
 checked AS (
     SELECT n.*, received_at, if(has_features, concat_ws(',', {each(_FAULT, MODEL_FEATURES)}), 'malformed') AS reasons
     FROM raw JOIN (SELECT request_id, {each(f"{AS_NUMBER} AS @", MODEL_FEATURES)} FROM raw) n USING (request_id))"""
-_RESPONSES = f"""{_CHECKED}, {SERVED},
+_RESPONSES = f"""{CHECKED_REQUESTS}, {SERVED},
 responses AS (
     SELECT request_id, received_at, model_version, if(reasons = '', 'scored', 'rejected') AS status,
            CASE WHEN reasons = '' THEN {MODEL_PROBABILITY} END AS risk_probability,
@@ -54,7 +54,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VALIDATE_REQUESTS_SQL = f"""
-WITH {_CHECKED} SELECT * EXCLUDE (received_at, reasons), reasons = '' AS is_valid, reasons FROM checked"""
+WITH {CHECKED_REQUESTS} SELECT * EXCLUDE (received_at, reasons), reasons = '' AS is_valid, reasons FROM checked"""
 
 
 def row_normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def row_normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROW_NORMALIZE_REQUESTS_SQL = f"""
-WITH {_CHECKED}
+WITH {CHECKED_REQUESTS}
 SELECT request_id, {each("(@ - list_avg(numbers)) / (list_stddev_pop(numbers) + 1e-8) AS @", MODEL_FEATURES)}
 FROM (SELECT *, [{", ".join(MODEL_FEATURES)}] AS numbers FROM checked WHERE reasons = '')"""
 
