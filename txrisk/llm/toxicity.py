@@ -33,8 +33,8 @@ _MIN_TOXIC_SHARE = 0.3
 _MIN_EVIDENCE = 3.0
 
 _N_STEPS = 300
-_LEARNING_RATE = 0.05
-_WEIGHT_DECAY = 1e-4
+_LEARNING_RATE = 0.1
+_WEIGHT_DECAY = 1e-5
 _PRIOR_RANGE = 1e-6, 1 - 1e-6
 
 
@@ -75,9 +75,9 @@ class ToxicityModel:
         if not features:
             return cls({}, _logit(prior))
         ddl = "columns array<int>, values array<float>"
-        rows = describe_texts(sample, "text", partial(_sparse_rows, features), ddl)
+        rows = describe_texts(sample, "text", partial(_sparse_rows, list(features)), ddl)
         table = rows.drop("text").toArrow().sort_by([("role", "ascending"), ("draw", "ascending")])
-        weights, bias = _minimise_risk(table, len(features), prior)
+        weights, bias = _minimise_risk(table, np.array(list(features.values())), prior)
         return cls({feature: float(weight) for feature, weight in zip(features, weights) if weight}, bias)
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -142,11 +142,11 @@ def _all_features(texts: Sequence[bytes]) -> Iterator[tuple[list[str], np.ndarra
         yield list(counts), np.fromiter(counts.values(), np.float32) * _value_per_use(words)
 
 
-def _select_features(sample: DataFrame, prior: float, limit: int) -> list[str]:
-    """The features that positives use far more than the unlabelled mixture does, by a likelihood ratio."""
+def _select_features(sample: DataFrame, prior: float, limit: int) -> dict[str, float]:
+    """The features that positives use far more than the mixture does, with a log-likelihood ratio as the evidence."""
     sizes = dict(sample.groupBy("role").count().collect())
     if len(sizes) < 2:
-        return []
+        return {}
     described = describe_texts(sample, "text", _all_features, "feature array<string>, value array<float>")
     usage = aggregate(
         described.selectExpr("role", "inline(arrays_zip(feature, value))"),
@@ -158,7 +158,7 @@ def _select_features(sample: DataFrame, prior: float, limit: int) -> list[str]:
     lift = F.least(F.col("in_positives") / F.col("in_unlabelled"), F.lit(1 / prior))
     evidence = F.round(F.col("n_positives") * (F.log(lift) - 1 + F.try_divide(F.lit(1), lift)), 6)
     telling = usage.where((lift > max(1, _MIN_TOXIC_SHARE / prior)) & (evidence >= _MIN_EVIDENCE))
-    return [row.feature for row in telling.orderBy(evidence.desc(), "feature").take(limit)]
+    return dict(telling.select("feature", evidence.alias("evidence")).sort(F.desc("evidence"), "feature").take(limit))
 
 
 def _sparse_rows(features: Sequence[str], texts: Sequence[bytes]) -> Iterator[tuple[list[int], np.ndarray]]:
@@ -173,18 +173,23 @@ def _sparse_rows(features: Sequence[str], texts: Sequence[bytes]) -> Iterator[tu
         yield list(counts), np.fromiter(counts.values(), np.float32) * _value_per_use(words)
 
 
-def _minimise_risk(table: pa.Table, n_features: int, prior: float) -> tuple[np.ndarray, float]:
-    """Weights are kept from turning negative, so that no word can be added to a text to excuse the others."""
+def _minimise_risk(table: pa.Table, evidence: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+    """The weights and the bias.
+
+    A weight decays the faster the less evidence its feature has. None may turn negative, so no word can be added to a
+    text to excuse the others.
+    """
     lists = table["columns"].combine_chunks()
     rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
     values = table["values"].combine_chunks().flatten().to_numpy()
     is_positive = table["role"].to_numpy() == "positive"
 
-    weights, bias = np.zeros(n_features), np.array([_logit(prior)])
+    weights, bias = np.zeros(len(evidence)), np.array([_logit(prior)])
+    decay = _WEIGHT_DECAY * evidence.max() / evidence
     optimiser = Adam({"weights": weights, "bias": bias}, _LEARNING_RATE, _N_STEPS)
     for _ in range(_N_STEPS):
         d_margins = risk_gradient(np.bincount(rows, values * weights[columns], len(table)) + bias, is_positive, prior)
-        d_weights = np.bincount(columns, values * d_margins[rows], n_features) + _WEIGHT_DECAY * weights
+        d_weights = np.bincount(columns, values * d_margins[rows], len(weights)) + decay * weights
         optimiser.step({"weights": d_weights, "bias": d_margins.sum(keepdims=True)})
         weights.clip(min=0, out=weights)
     return weights, float(bias[0])
