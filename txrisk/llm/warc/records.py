@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from txrisk.session import ship_library
+from txrisk.stages.base import check_option
 
 Fields = list[tuple[str, str]]
 
@@ -27,6 +28,7 @@ _FOLD = re.compile(r"\r?\n[ \t]+")
 _LENGTH = re.compile(r"^Content-Length:[ \t]*([0-9]{1,18})[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 _GZIP_MAGIC = b"\x1f\x8b"
 _BYTES_PER_BATCH = 2**22
+_BYTES_PER_MEMBER = 2**24 - 1
 
 
 def header_field(header: Column, name: str) -> Column:
@@ -64,14 +66,19 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write one WARC file per partition into the new folder `path`; `compression` is "gzip" or "none".
+    """Write one WARC file per partition into the new folder `path`.
 
-    Rows without a header are not records and are left out. A null block is an empty one.
+    `compression` is "none" or "gzip", which compresses every record on its own so that a reader can seek to it. Rows
+    without a header are not records and are left out. A null block is an empty one.
     """
+    check_option("compression", compression, ("gzip", "none"))
     parts = F.col("header").cast("binary"), F.lit(BLANK_LINE.encode()), F.coalesce("block", F.lit(b""))
+    content, ending = F.concat(*parts), BLANK_LINE
+    if compression == "gzip":
+        ship_library(records.sparkSession)
+        content, ending = F.arrow_udf(_compress_but_last_byte, "binary")(content), "\0"
     # Spark's text writer passes bytes through unchanged, and its commit protocol makes task retries harmless.
-    serialised = records.where("header IS NOT NULL").select(F.concat(*parts).cast("string"))
-    serialised.write.text(path, compression=compression, lineSep=BLANK_LINE)
+    records.where("header IS NOT NULL").select(content.cast("string")).write.text(path, lineSep=ending)
 
 
 def split_records(content: bytes | pa.Buffer) -> Iterator[tuple[str | None, bytes | None, str | None]]:
@@ -96,6 +103,16 @@ def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.record_batch(list(zip(*held)), schema=schema)
 
 
+def _compress_but_last_byte(records: pa.Array) -> pa.Array:
+    """The text writer has to end every row with something, and a gzip member below 16 MiB always ends in a zero."""
+
+    def members(record: bytes) -> Iterator[bytes]:
+        for start in range(0, len(record), _BYTES_PER_MEMBER):
+            yield gzip.compress(record[start : start + _BYTES_PER_MEMBER], compresslevel=6, mtime=0)
+
+    return pa.array([b"".join(members(record.as_py() + BLANK_LINE.encode()))[:-1] for record in records], pa.binary())
+
+
 def _read_records(stream: BinaryIO) -> Iterator[tuple[str | None, bytes | None, str | None]]:
     in_damage = False
     for line in stream:
