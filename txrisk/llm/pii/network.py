@@ -64,7 +64,10 @@ class Network:
             direction: lstm.Step(*map(np.array, zip(*lstm.run(parameters[direction], embedded[order]))))
             for direction, order in _DIRECTIONS.items()
         }
-        emissions = sum(parameters[f"{name}_scores"] @ traces[name].hidden[order] for name, order in _DIRECTIONS.items())
+        emissions = sum(
+            parameters[f"{direction}_scores"] @ traces[direction].hidden[order]
+            for direction, order in _DIRECTIONS.items()
+        )
         d_emissions, d_transitions = crf.gradients(emissions, parameters["transitions"], tags)
 
         found, d_embedded = {"transitions": d_transitions}, 0
