@@ -1,9 +1,12 @@
 """From raw documents to token ids: filter, de-duplicate, redact, mix and encode.
 
 Every stage is a function of `(spark, docs, sf_dir)` that works on all that the stage before it kept. All but the last
-return the columns of the `documents` table.
+return the columns of the `documents` table. All read texts whole, leave out extra columns whatever their names, and
+turn an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from txrisk.llm.jaccard import drop_near_duplicates
 from txrisk.llm.mixing import mix_sources, plain_text_weight, repeat_rows
 from txrisk.llm.pii import Tagger, labelled_examples, redact_personal_data
 from txrisk.llm.queries import cyclic_weights
-from txrisk.session import new_work_folder
+from txrisk.session import build_session, new_work_folder
 from txrisk.sources.tables import read_table, write_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -23,8 +26,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves, or compress unlike prose.
 
-    Null and empty texts go, and nulls elsewhere do not matter. Repeated rows share their fate. Like every stage, it
-    reads texts whole, leaves out extra columns and turns an empty table into an empty one.
+    Null and empty texts go, and nulls elsewhere do not matter. Repeated rows share their fate.
     """
     return assess_quality(docs).where("kept").select(DOCUMENT_COLUMNS)
 
@@ -38,7 +40,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks like "[EMAIL]" and count `n_chars` anew. All rows stay; null text becomes empty."""
+    """Replace personal data by marks like "[EMAIL]", and count `n_chars` anew.
+
+    All rows stay, repeated ones too. A null text becomes empty, and nulls elsewhere pass through.
+    """
     redacted = redact_personal_data(docs, Tagger.fit(labelled_examples(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
@@ -46,7 +51,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until the sources, null last, weigh 1, 2, 3, 1, ... at the same total of words.
 
-    A row appears at most three times, under its own id. Null and empty texts have no words, and repeated rows all count.
+    A row appears at most three times, under its own id. Null and empty texts have no words. Repeated rows all count,
+    and are taken together.
     """
     text = F.col("text")
     mixed = mix_sources(docs, cyclic_weights(docs), word_count(text), plain_text_weight(text))
@@ -69,10 +75,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the `documents` table of a folder, storing each result as Parquet in the shared folder."""
-    folder = new_work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply `STAGES` to the `documents` table of a folder.
+
+    Each result is stored as Parquet under its stage's name, in `output` or else in the cluster's shared folder.
+    """
+    folder = output or new_work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for each stage's result")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data, arguments.output)
