@@ -20,7 +20,8 @@ from txrisk.session import materialize
 _N_MIN_HASHES = 4
 
 # How many times more tokens are screened than a set can afford to have for itself alone.
-_SCREENING_MARGIN = 1.5
+_SCREENING_MARGIN = 2
+_COLLISION_BITS = 6
 
 
 class JaccardJoin:
@@ -54,12 +55,12 @@ class JaccardJoin:
         self._classes = materialize(
             aggregate(comparable, ["digest", "n_shingles"], class_id="min(doc_id)", last_id="max(doc_id)")
         )
+        with_copies = self._classes.where("class_id < last_id")
+        self._classes_with_copies = Lookup.measured(with_copies.select("digest", "class_id"))
 
     def classes(self) -> DataFrame:
         """One row per input row: `doc_id`, `n_shingles` and `class_id`, the least id with the same set."""
-        with_copies = Lookup.measured(self._classes.where("class_id < last_id").select("digest", "class_id"))
-        class_id = "IF(doc_id IS NULL, NULL, coalesce(class_id, doc_id)) AS class_id"
-        return with_copies.join_to(self._profiles, "digest").selectExpr("doc_id", "n_shingles", class_id)
+        return self._with_class(self._profiles).drop("digest")
 
     def class_links(self) -> DataFrame:
         """Every link between two classes, as their ids `low` and `high`."""
@@ -73,20 +74,28 @@ class JaccardJoin:
         labelled = labels.join_to(self._profiles, "doc_id")
         return labelled.selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
 
+    def _with_class(self, rows: DataFrame) -> DataFrame:
+        class_id = F.expr("IF(doc_id IS NULL, NULL, coalesce(class_id, doc_id))")
+        return self._classes_with_copies.join_to(rows, "digest").withColumn("class_id", class_id)
+
     def _linkable_sets(self) -> DataFrame:
         """The sets of the classes that may have a link, as `set_id`, `tokens` and `min_hashes`.
 
         A class has none if more of its tokens occur in no other class than the threshold lets it spare. For most
         classes a fixed range of the hash values is enough to show that, so their sets are never stored or shuffled.
         """
-        postings = self._outlines.selectExpr("xxhash64(digest) AS owner", "screened")
-        postings = postings.select("owner", F.explode("screened").alias("token"))
-        holders = aggregate(postings, ["token"], owner="min(owner)", other="max(owner)")
-        private = aggregate(holders.where("owner = other"), ["owner"], n_private="count(*)")
+        # Tokens are cut to the bits that their number calls for. A collision only makes a private one look shared.
+        n_tokens = aggregate(self._classes, [], n="coalesce(sum(n_shingles), 0)").first().n
+        spare_bits = max(64 - n_tokens.bit_length() - _COLLISION_BITS, 0)
+        postings = self._with_class(self._outlines).selectExpr("class_id", "explode(screened) AS token")
+        postings = postings.withColumn("token", F.shiftrightunsigned("token", spare_bits))
+        holders = aggregate(postings, ["token"], class_id="min(class_id)", other="max(class_id)")
+        private = aggregate(holders.where("class_id = other"), ["class_id"], n_private="count(*)")
+        shares_enough = f"100 * (size - coalesce(n_private, 0)) >= {self._similarity.percent} * size"
         linkable = (
-            self._classes.withColumn("owner", F.xxhash64("digest"))
-            .join(private, "owner", "left")
-            .where(f"100 * (n_shingles - coalesce(n_private, 0)) >= {self._similarity.percent} * n_shingles")
+            aggregate(self._classes, ["class_id"], size="min(n_shingles)", n_texts="count(*)")
+            .join(private, "class_id", "left")
+            .where(f"n_texts > 1 OR {shares_enough}")
         )
         chosen = Lookup.of(linkable.selectExpr("class_id AS doc_id")).join_to(self._texts, "doc_id", "left_semi")
         ddl = "tokens array<long>, min_hashes array<long>"

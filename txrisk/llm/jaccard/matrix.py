@@ -37,9 +37,10 @@ def find_links(sets: DataFrame, similarity: Similarity, group_size: int, spannin
     groups = _form_groups(keyed, _crowded_keys(keyed, group_size))
     groups = materialize(groups.withColumn("group_id", F.monotonically_increasing_id()))
 
-    pairs = _candidate_pairs(groups, similarity)
-    queries = groups.selectExpr("group_id AS query_group", "content AS queries")
-    across = pairs.join(queries, "query_group").join(groups, "group_id").select("queries", "content")
+    pairs = materialize(_candidate_pairs(groups, similarity))
+    paired = _among(groups, pairs.selectExpr("explode(array(query_group, group_id)) AS group_id").distinct())
+    queries = paired.selectExpr("group_id AS query_group", "content AS queries")
+    across = pairs.join(queries, "query_group").join(paired, "group_id").select("queries", "content")
     links = _open(across.unionByName(_with_themselves(groups)), similarity, spanning)
     return links.union(families.table.where("family < set_id").select("family", "set_id")) if families else links
 
@@ -58,6 +59,11 @@ def _form_groups(keyed: DataFrame, crowded: Lookup) -> DataFrame:
     return groups.selectExpr("family", f"struct(members, {union} AS token_union) AS content")
 
 
+def _among(groups: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Narrow the groups down by id, so that the content of the others is not shuffled."""
+    return Lookup.of(wanted.select("group_id")).join_to(groups, "group_id", "left_semi")
+
+
 def _with_themselves(groups: DataFrame) -> DataFrame:
     """The groups that can have links inside; null `queries` stand for their own members."""
     no_queries = F.lit(None).cast(groups.schema["content"].dataType)
@@ -86,12 +92,16 @@ def _candidate_pairs(groups: DataFrame, similarity: Similarity) -> DataFrame:
     shared_columns = Lookup.of(aggregate(matrix, ["token"], n_groups="count(*)").where("n_groups > 1"))
     shared_cells = shared_columns.join_to(matrix, "token", "inner")
     rows = aggregate(shared_cells, ["group_id"], shared="sort_array(collect_list(struct(token, n_groups)))")
+    # A group that shares fewer tokens with all others together than its smallest member needs is settled.
+    sizes = groups.selectExpr("group_id", "array_min(transform(content.members, m -> size(m.tokens))) AS smallest")
+    rows = materialize(rows.join(sizes, "group_id").where(f"100L * size(shared) >= {similarity.percent}L * smallest"))
     # All groups of a family are one side, and only different sides have to meet. No group has the id of another side.
     sides = aggregate(groups.where("family IS NOT NULL"), ["family"], side="min(group_id)")
-    sided = Lookup.of(sides).join_to(groups, "family").withColumn("side", F.coalesce("side", "group_id"))
     cells = materialize(
-        sided.join(rows, "group_id")
-        .select("group_id", "side", "content", "shared")
+        Lookup.of(sides)
+        .join_to(_among(groups, rows), "family")
+        .join(rows, "group_id")
+        .selectExpr("group_id", "coalesce(side, group_id) AS side", "content", "shared")
         .mapInArrow(partial(_prefix_cells, similarity), "token long, probes boolean, group_id long, side long")
     )
 
