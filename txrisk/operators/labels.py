@@ -22,20 +22,30 @@ class LabelMerge(NamedTuple):
     n_unmatched_rows: int
 
 
-def merge_labels(transactions: DataFrame, labels: DataFrame, account: str = ACCOUNT, label: str = LABEL) -> LabelMerge:
+def rows_per_account(transactions: DataFrame, account: str = ACCOUNT) -> DataFrame:
+    """`n_rows` of each account, and of the transactions without one."""
+    return aggregate(transactions, [account], n_rows="count(*)")
+
+
+def merge_labels(
+    transactions: DataFrame,
+    labels: DataFrame,
+    account: str = ACCOUNT,
+    label: str = LABEL,
+    row_counts: DataFrame | None = None,
+) -> LabelMerge:
     """Add each account's label to its transactions; a missing label counts as 0.
 
     An account with conflicting labels gets each transaction once per label. That, and transactions
-    without any label row, are logged as warnings.
+    without any label row, are logged as warnings. Known `rows_per_account`, as `row_counts`, save a scan.
     """
     require_columns(transactions, [account], "The ledger")
     require_columns(labels, [account, label], "The label table")
     pairs = Lookup.of(labels.select(quote(account), quote(label)).distinct())
     merged = pairs.join_to(transactions.drop(label), account)
 
-    per_account = aggregate(transactions, [account], n_rows="count(*)").join(
-        aggregate(pairs.table, [account], n_labels="count(*)"), account, "left"
-    )
+    row_counts = rows_per_account(transactions, account) if row_counts is None else row_counts
+    per_account = row_counts.join(aggregate(pairs.table, [account], n_labels="count(*)"), account, "left")
     totals = per_account.selectExpr(
         "sum(n_rows)", "sum(n_rows * coalesce(n_labels, 1))", "sum(if(n_labels IS NULL, n_rows, 0))"
     )
@@ -60,11 +70,16 @@ def with_verdicts(accounts: DataFrame, labels: DataFrame) -> DataFrame:
 
 def label_shares(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """Count and percentage of each label among the ledger's accounts and among its transactions."""
-    accounts = with_verdicts(aggregate(transactions, [ACCOUNT], n_rows="count(*)"), labels)
+    return label_shares_of_counts(rows_per_account(transactions), labels)
+
+
+def label_shares_of_counts(row_counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """`label_shares` from known `rows_per_account`."""
+    accounts = with_verdicts(row_counts, labels)
     per_label = aggregate(accounts, [LABEL], account=f"count({ACCOUNT})", transaction="sum(n_rows)").collect()
     rows = []
     for grain in ("account", "transaction"):
         counts = {0: 0, 1: 0} | {row[LABEL]: row[grain] for row in per_label}
         total = sum(counts.values())
         rows += [(grain, label, n, 100 * n / total if total else None) for label, n in counts.items()]
-    return small_table(transactions.sparkSession, rows, f"grain string, {LABEL} int, n_rows bigint, pct double")
+    return small_table(row_counts.sparkSession, rows, f"grain string, {LABEL} int, n_rows bigint, pct double")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from txrisk import defaults
 from txrisk.errors import ValidationError
-from txrisk.frames import aggregate, with_columns
+from txrisk.frames import aggregate, small_table, with_columns
 from txrisk.functions.sql import choose, literal
 from txrisk.learning.kmeans import Segmenter, SegmenterModel
 from txrisk.operators.cluster_quality import Clustering
-from txrisk.operators.labels import account_verdicts, label_shares, merge_labels
+from txrisk.operators.labels import account_verdicts, label_shares_of_counts, merge_labels
 from txrisk.operators.rfm import checked_rfm_table
 from txrisk.operators.segments import label_crosstab, label_least_engaged, profile_segments
 from txrisk.schema import ACCOUNT, CLUSTER, LABEL, RFM_FEATURES
@@ -46,9 +46,13 @@ def export_proxy_labels(
     """
     spark = ledger.sparkSession
     rfm, accounts, segmenter = derive_proxy_labels(ledger, k, seed)
+    # The RFM table has counted all rows but those without an account.
+    n_ownerless = ledger.count() - rfm.selectExpr("sum(frequency)").first()[0]
+    ownerless = small_table(spark, [(None, n_ownerless)], f"{ACCOUNT} string, n_rows bigint")
+    row_counts = ownerless.union(rfm.select(ACCOUNT, "frequency"))
 
     def export_transactions() -> None:
-        merge = merge_labels(ledger, accounts)
+        merge = merge_labels(ledger, accounts, row_counts=row_counts)
         if merge.n_output_rows != merge.n_input_rows:
             raise ValidationError(f"Labelling turned {merge.n_input_rows} transactions into {merge.n_output_rows}")
         write_csv(merge.transactions, f"{output}/transactions")
@@ -57,7 +61,7 @@ def export_proxy_labels(
         "profiles": lambda: profile_segments(accounts),
         "quality": lambda: _quality_report(Clustering.of(segmenter.points(rfm), RFM_FEATURES)),
         "crosstab": lambda: label_crosstab(accounts),
-        "label_shares": lambda: label_shares(ledger, accounts),
+        "label_shares": lambda: label_shares_of_counts(row_counts, accounts),
     }
     run_concurrently(
         spark,
