@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from txrisk.llm.jaccard.shingles import Similarity, sorted_distinct
 
-_COLUMNS_PER_PRODUCT = 4096
+_CELLS_PER_PRODUCT = 2**20
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,9 @@ class Group:
         # Within one group, a token that only one member holds adds to no overlap between different members.
         n_holders = np.bincount(member_cells[1])
         wanted = sorted_distinct(query_cells[1][n_holders[query_cells[1]] > (queries is self)])
-        for start in range(0, len(wanted), _COLUMNS_PER_PRODUCT):
-            part = wanted[start : start + _COLUMNS_PER_PRODUCT]
+        width = max(_CELLS_PER_PRODUCT // max(overlaps.shape), 1)
+        for start in range(0, len(wanted), width):
+            part = wanted[start : start + width]
             product = _dense(query_cells, len(queries.sizes), part) @ _dense(member_cells, len(self.sizes), part).T
             overlaps += product.astype(np.int64)
         found, members = np.nonzero(similarity.links(overlaps, queries.sizes[:, None], self.sizes))
