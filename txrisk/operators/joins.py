@@ -67,12 +67,12 @@ class Lookup:
         if self.fits_broadcast:
             joined = facts.join(F.broadcast(self.table), key, how)
         else:
-            joined = _salted_join(facts, self.table, key, how)
+            joined = salted_join(facts, self.table, key, how)
         added = [column for column in joined.columns if column not in facts.columns]
         return joined.selectExpr(*map(quote, facts.columns + added))
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Spread each hot key over several tasks and copy its lookup rows to each of them.
 
     The salt follows a row's input partition. That spreads identical rows too, and unlike a random
