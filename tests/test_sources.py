@@ -1,7 +1,9 @@
 """CSV exports, CSV and JSON files, and the keyed table."""
 
 import csv
+import gzip
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +14,7 @@ from txrisk.frames import small_table
 from txrisk.plans.ingest import ingest_exports
 from txrisk.schema import LEDGER_SCHEMA, REQUIRED_COLUMNS
 from txrisk.sources import files
-from txrisk.sources.exports import coerce_types
+from txrisk.sources.exports import Exports, coerce_types
 from txrisk.sources.keyed_table import KeyedTable
 from txrisk.sources.tables import read_dictionary, write_csv, write_table
 from txrisk.sources.text_files import csv_records
@@ -86,6 +88,14 @@ def test_ingest_splits_a_large_file_and_can_rename_headers(spark, tmp_path, outp
     assert sorted(values_of(ledger, "transaction_id")) == sorted(f"t{index}" for index in range(2000))
 
 
+def test_headers_are_the_same_whether_or_not_a_job_reads_them(spark, exports):
+    Path(exports, "late start.csv.gz").write_bytes(gzip.compress(b"\n \na,b\n1,2"))
+    directly = dict(Exports.from_folder(spark, exports).headers.collect())
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "0"}):
+        assert_same_rows(Exports.from_folder(spark, exports).headers.collect(), directly.items())
+    assert directly["late%20start.csv.gz"] == ["a", "b"] and directly["other/nothing.csv"] == []
+
+
 def test_ingest_parses_the_text_once(spark, exports, output):
     with executed_plans(spark) as plans:
         ingest_exports(spark, exports, output, validate=False)

@@ -82,4 +82,4 @@ def split_csv_line(line: str) -> str:
 def unquote_csv_field(field: str) -> str:
     """A CSV field without its enclosing quotes and with inner quotes single again."""
     inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if({field} LIKE '"%"', {inner}, {field})"""
+    return f"""if(startswith({field}, '"') AND {field} LIKE '"%"', {inner}, {field})"""

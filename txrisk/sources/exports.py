@@ -5,6 +5,7 @@ optional columns, so they are read line by line, and each line is joined to its
 Files stay splittable, unless fields are allowed to span lines.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, TimestampNTZType
 
-from txrisk.frames import small_table, with_columns
+from txrisk.frames import with_columns
 from txrisk.functions import parsing
 from txrisk.functions.sql import literal, quote
 from txrisk.operators.joins import Lookup
@@ -65,17 +66,17 @@ class Exports:
         if not files.exists(spark, path):
             raise FileNotFoundError(f"No exports at {path}")
         lines = spark.read.csv(path, "text string", sep=_NO_SEPARATOR, quote="", header=True, recursiveFileLookup=True)
-        if not (locations := lines.inputFiles()):
+        # The listing spells an absent host as "//", and a scan does not.
+        locations = [location.replace(":///", ":/", 1) for location in lines.inputFiles()]
+        if not locations:
             raise FileNotFoundError(f"No export files in {path}")
-        root = literal(f"^[^/]*(//[^/]*)?(/[^/]+){{{files.folder_depth(spark, path)}}}/")
+        root = re.match(f"[^/]*(//[^/]*)?(/[^/]+){{{files.folder_depth(spark, path)}}}/", locations[0])[0]
 
         def named(located: DataFrame) -> DataFrame:
-            names = with_columns(located, {"location": f"regexp_replace(location, {root}, '')"})
+            names = with_columns(located, {"location": f"substring(location, {len(root) + 1})"})
             return names.withColumnsRenamed({"location": "file_name", "text": "line_text"})
 
-        # Only the listing knows of the files without any line.
-        listed = named(small_table(spark, zip(locations), "location string"))
-        headers = listed.join(named(read_first_lines(spark, path)), "file_name", "full").selectExpr(
+        headers = named(read_first_lines(spark, path, locations)).selectExpr(
             "file_name", f"coalesce({_header_names('line_text')}, array()) AS header"
         )
         if multi_line:

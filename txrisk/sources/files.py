@@ -1,14 +1,19 @@
-"""Listing folders and handling small JSON documents on any file system that Spark is set up for."""
+"""Listing folders and handling small files on any file system that Spark is set up for."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def _java(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, path: Any) -> tuple[Any, Any]:
     """The Hadoop file system and path object for `path`; PySpark has no wrapper for either."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -39,6 +44,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def read_lines(spark: SparkSession, uri: str) -> Iterator[str]:
+    """The lines of a plain or compressed UTF-8 file, one call to the JVM each. Close the iterator to stop early."""
+    file_system, location = _locate(spark, _java(spark, "java.net.URI")(uri))
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    codec, stream = codecs.getCodec(location), file_system.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        reader = _java(spark, "java.io.BufferedReader")(_java(spark, "java.io.InputStreamReader")(stream, "UTF-8"))
+        for number, line in enumerate(iter(reader.readLine, None)):
+            yield line if number else line.removeprefix("\N{BYTE ORDER MARK}")
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, content: bytes, path: str) -> None:
     """Write one small file, replacing an earlier one."""
     file_system, location = _locate(spark, path)

@@ -6,26 +6,43 @@ closes. Both need a task that walks through one file in order, hence the RDD.
 
 import re
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing
 from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.frames import aggregate, small_table
 from txrisk.session import ship_library
+from txrisk.sources import files
 
 # A quote that is still open after this many lines is taken never to close.
 MAX_RECORD_LINES = 10_000
 
+# Up to as many files as Spark itself lists without a job, starting one takes longer than opening them all.
+_FEW_FILES_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 # With these settings every file is one partition.
 _WHOLE_FILES = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), 2**40)
 
+_COLUMNS = "location string, text string"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\n]*+)'
 _WELL_FORMED_RECORD = re.compile(rf"{_FIELD}(?:,{_FIELD})*+\r?")
 
 
-def read_first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The `location` and first non-blank line, as `text`, of each file at or below `path`. Reading stops there."""
-    return _walk_files(spark, path, None, lambda lines: islice(filter(_has_content, lines), 1))
+def read_first_lines(spark: SparkSession, path: str, locations: Sequence[str]) -> DataFrame:
+    """The `location` and first non-blank line, as `text` or null, of the files below `path`. Reading stops there."""
+
+    def first_line(location: str) -> str | None:
+        with closing(files.read_lines(spark, location)) as lines:
+            return next(filter(_has_content, lines), None)
+
+    if len(locations) <= int(spark.conf.get(_FEW_FILES_SETTING)):
+        return small_table(spark, zip(locations, map(first_line, locations)), _COLUMNS).coalesce(1)
+    # Only the listing knows of the files without any line.
+    listed = small_table(spark, [(location, None) for location in locations], _COLUMNS)
+    found = _walk_files(spark, path, None, lambda lines: islice(filter(_has_content, lines), 1))
+    return aggregate(listed.union(found), ["location"], text="max(text)")
 
 
 def read_records_after_header(spark: SparkSession, path: str) -> DataFrame:
@@ -73,4 +90,4 @@ def _walk_files(
     for name, value in _WHOLE_FILES.items():
         reader.conf.set(name, value)
     lines = reader.read.text(path, lineSep=line_end, recursiveFileLookup=True).select("_metadata.file_path", "value")
-    return spark.createDataFrame(lines.rdd.mapPartitions(walk), "location string, text string", verifySchema=False)
+    return spark.createDataFrame(lines.rdd.mapPartitions(walk), _COLUMNS, verifySchema=False)
