@@ -10,7 +10,7 @@ from pytest import approx
 from tests.llm.corpus import ODD_TEXTS, in_id_order, prose, texts_of, with_clashing_columns
 from txrisk.frames import small_table
 from txrisk.llm import queries
-from txrisk.llm.compression_bands import Band, QualityRules, assess_quality
+from txrisk.llm.compression_bands import Band, QualityRules, assess_quality, fit_bands
 from txrisk.sources.tables import read_table
 
 
@@ -73,6 +73,14 @@ def test_limits_follow_the_logarithm_of_the_length():
     assert [rules.band(n_bytes)[1:] for n_bytes in (0, 1000, 10**9)] == [(0.3, 0.9), approx((0.2, 0.7)), (0.1, 0.5)]
 
 
+def test_bands_can_be_fitted_to_a_corpus_that_is_not_prose(spark):
+    usual = [noise(n_words) for n_words in range(120, 220)]
+    bands = fit_bands(assess_quality(texts_of(spark, [*usual, *[usual[0]] * 300, None])))
+    verdicts = assess_quality(texts_of(spark, [*usual, prose(1, 700)]), QualityRules(bands=bands, chunk_bytes=4096))
+    assert [band.n_bytes for band in bands] == [4096]
+    assert [row.kept for row in in_id_order(verdicts)] == [True] * len(usual) + [False]
+
+
 def test_documents_of_good_quality_are_kept(spark, medium_dir):
     good = read_table(spark, medium_dir, "labels").where("quality = 1")
     verdicts = queries.quality_report(spark, medium_dir).join(good, "doc_id").where("NOT base_failed")

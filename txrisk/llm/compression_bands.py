@@ -15,7 +15,10 @@ import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
 
+from txrisk.frames import aggregate
+from txrisk.functions.sql import quote
 from txrisk.llm.columns import describe_texts
+from txrisk.operators.quantiles import Quartiles
 
 SYMBOLS = b"#*$%&|<>"
 REPORT_COLUMNS = """
@@ -62,6 +65,10 @@ class QualityRules:
     chunk_bytes: int = 2048
     max_bad_chunk_share: float = 0.3
 
+    def __post_init__(self) -> None:
+        if not self.bands:
+            raise ValueError("At least one band is needed")
+
     @cached_property
     def _curves(self) -> np.ndarray:
         return np.array([(math.log(n_bytes), low, high) for n_bytes, low, high in sorted(self.bands)]).T
@@ -88,6 +95,23 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text_c
     return describe_texts(docs, text_column, partial(_assess, rules), REPORT_COLUMNS)
 
 
+def fit_bands(assessed: DataFrame, reach: float = 3.0, min_texts: int = 50, text_column: str = "text") -> list[Band]:
+    """Bands for a corpus that the default ones do not suit, from all rows of `assess_quality` that pass the word rules.
+
+    Each doubling of the length with at least `min_texts` different texts gets a band, which ends `reach` interquartile
+    ranges beyond the quartiles of their ratios. Copies count once, so that a crowd of them cannot narrow a band.
+    """
+    texts = assessed.where("NOT base_failed AND compression_ratio IS NOT NULL").selectExpr(
+        f"int(round(log2(octet_length({quote(text_column)})))) AS doublings",
+        f"xxhash64({quote(text_column)}) AS content",
+        "compression_ratio",
+    )
+    quartiles = "percentile_approx(compression_ratio, array(0.25, 0.5, 0.75))"
+    lengths = aggregate(texts.distinct(), ["doublings"], n_texts="count(*)", quartiles=quartiles)
+    rows = lengths.where(f"n_texts >= {min_texts}").collect()
+    return sorted(Band(2**row.doublings, *Quartiles(*row.quartiles).fences(reach)) for row in rows)
+
+
 def _assess(rules: QualityRules, texts: Sequence[bytes]) -> Iterator[tuple]:
     compressor = zstandard.ZstdCompressor(level=_COMPRESSION_LEVEL, write_content_size=False)
     chunk_band = rules.band(rules.chunk_bytes)
