@@ -17,7 +17,7 @@ from txrisk.frames import aggregate
 from txrisk.llm.jaccard.components import connected_components
 from txrisk.llm.jaccard.groups import Group, spanning_links
 from txrisk.llm.jaccard.shingles import Similarity
-from txrisk.operators.joins import Lookup
+from txrisk.operators.joins import Lookup, salted_join
 from txrisk.session import materialize
 
 # A set takes one of a group's places for every so many tokens that it has, or part of them.
@@ -89,8 +89,8 @@ def _large_families(sets: DataFrame, similarity: Similarity, group_size: int) ->
 def _candidate_pairs(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs (`query_group`, `group_id`) whose rows of the matrix meet in a column that can start a link."""
     matrix = groups.select("group_id", F.explode("content.token_union").alias("token"))
-    shared_columns = Lookup.of(aggregate(matrix, ["token"], n_groups="count(*)").where("n_groups > 1"))
-    shared_cells = shared_columns.join_to(matrix, "token", "inner")
+    shared_columns = materialize(aggregate(matrix, ["token"], n_groups="count(*)").where("n_groups > 1"))
+    shared_cells = salted_join(matrix, shared_columns, "token", "inner")
     rows = aggregate(shared_cells, ["group_id"], shared="sort_array(collect_list(struct(token, n_groups)))")
     # A group that shares fewer tokens with all others together than its smallest member needs is settled.
     sizes = groups.selectExpr("group_id", "array_min(transform(content.members, m -> size(m.tokens))) AS smallest")
