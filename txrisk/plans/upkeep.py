@@ -1,5 +1,6 @@
 """Keeping a stored ledger and its RFM table current as deliveries of the feed arrive."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +17,10 @@ from txrisk.schema import ACCOUNT, AMOUNT, LEDGER_COLUMNS, TIME, TRANSACTION
 from txrisk.session import materialize, run_concurrently
 from txrisk.sources.keyed_table import KeyedTable
 
+ROWS_PER_BUCKET = 20_000_000
+
+_LEAST_BUCKETS = 8
+
 # Of two versions of a transaction, the greater in this order wins. Ledger rows have nulls, which are least.
 _VERSION_COLUMNS = ("received_at", "feed_id")
 _VERSION = f"struct({', '.join(_VERSION_COLUMNS)})"
@@ -56,21 +61,21 @@ class StoredLedger:
     spark: SparkSession
     path: str
     columns: Sequence[str] = LEDGER_COLUMNS
-    n_buckets: int | None = None
 
     @property
     def table(self) -> KeyedTable:
         """The stored rows: `columns`, then `received_at` and `feed_id` of the version."""
-        return KeyedTable(self.spark, self.path, TRANSACTION, n_buckets=self.n_buckets)
+        return KeyedTable(self.spark, self.path, TRANSACTION)
 
-    def initialize(self, ledger: DataFrame) -> None:
+    def initialize(self, ledger: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
         """Store the history, one row per transaction, unless that has been done before."""
         if not self.table.exists():
             require_columns(ledger, self.columns, "The ledger")
             unversioned = ledger.selectExpr(
                 *self.columns, "CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "bigint(NULL) AS feed_id"
             )
-            self.table.replace(_first_per_transaction(unversioned, TRANSACTION))
+            n_buckets = max(math.ceil(ledger.count() / rows_per_bucket), _LEAST_BUCKETS)
+            self.table.replace(_first_per_transaction(unversioned, TRANSACTION), n_buckets)
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the delivery's new transactions and replace those of which it has a later version."""
@@ -101,27 +106,26 @@ class StoredRfm:
 
     spark: SparkSession
     path: str
-    n_buckets: int | None = None
 
     @property
     def _ledger(self) -> StoredLedger:
-        columns = TRANSACTION, ACCOUNT, AMOUNT, TIME
-        return StoredLedger(self.spark, f"{self.path}/transactions", columns, self.n_buckets)
+        return StoredLedger(self.spark, f"{self.path}/transactions", (TRANSACTION, ACCOUNT, AMOUNT, TIME))
 
     @property
     def _partials(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/partials", ACCOUNT, [_PART], self.n_buckets)
+        return KeyedTable(self.spark, f"{self.path}/partials", ACCOUNT, [_PART])
 
     @property
     def _accounts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/accounts", ACCOUNT, n_buckets=self.n_buckets)
+        return KeyedTable(self.spark, f"{self.path}/accounts", ACCOUNT)
 
-    def initialize(self, ledger: DataFrame) -> None:
+    def initialize(self, ledger: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
         """Build the table from the history, unless that has been done before."""
-        self._ledger.initialize(ledger)
+        self._ledger.initialize(ledger, rows_per_bucket)
         if not self._accounts.exists():
-            self._partials.replace(partial_activity(self._with_part(self._ledger.table.read()), _PART))
-            self._accounts.replace(combined_activity(self._partials.read()))
+            n_buckets = self._ledger.table.n_buckets()
+            self._partials.replace(partial_activity(self._with_part(self._ledger.table.read()), _PART), n_buckets)
+            self._accounts.replace(combined_activity(self._partials.read()), n_buckets)
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply a delivery. After a stop at any point, applying it again completes the work."""

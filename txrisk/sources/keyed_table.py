@@ -30,9 +30,8 @@ class _State(NamedTuple):
 class KeyedTable:
     """A bucketed, sorted snapshot followed by folders of changed rows; the newest row of a key wins.
 
-    Rows are identified by `key` together with any `subkeys`, and bucketed by `key` alone. `n_buckets` defaults to
-    `spark.sql.shuffle.partitions` and is fixed by the first write. Reading never shuffles the snapshot, and reading
-    for a few keys opens only their buckets.
+    Rows are identified by `key` together with any `subkeys`, and bucketed by `key` alone. Reading never shuffles the
+    snapshot, and reading for a few keys skips the other buckets.
 
     Every write goes to a new folder and counts only once its marker file exists, so a stopped write leaves the
     previous state readable. An upsert costs as much as its own rows. After `max_change_sets` of them the changes are
@@ -44,7 +43,6 @@ class KeyedTable:
     path: str
     key: str
     subkeys: Sequence[str] = ()
-    n_buckets: int | None = None
     max_change_sets: int = 32
     max_changed_share: float = 0.2
 
@@ -52,9 +50,14 @@ class KeyedTable:
         """Whether anything has been committed."""
         return self._find_state() is not None
 
+    def n_buckets(self) -> int:
+        """The number of buckets; before the first write, the session's number of shuffle partitions."""
+        state = self._find_state()
+        return state.n_buckets if state else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def bucket(self) -> str:
         """Expression for the bucket that a row's `key` belongs to."""
-        return self._bucket_of(self._state().n_buckets)
+        return self._bucket_of(self.n_buckets())
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that hold the keys of `rows`."""
@@ -84,10 +87,9 @@ class KeyedTable:
             snapshot = unchanged.unionByName(keep(self._newest(changes) if len(state.folders) > 2 else changes))
         return snapshot.drop(_KEY_HASH, _BUCKET)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, one per key, the whole table."""
-        state = self._find_state()
-        n_buckets = (state or self).n_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+    def replace(self, rows: DataFrame, n_buckets: int | None = None) -> None:
+        """Make `rows`, one per key, the whole table, optionally with another number of buckets."""
+        n_buckets = n_buckets or self.n_buckets()
         placed, folder = self._placed(rows, n_buckets), self._new_folder("snapshot")
         with self._table_name() as name:
             writer = placed.repartition(n_buckets, _KEY_HASH).write.bucketBy(n_buckets, _KEY_HASH).sortBy(_KEY_HASH)
