@@ -120,7 +120,8 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
     def newest_first() -> Iterator:
         events.waitUntilEmpty()
-        return (store.executionsList(offset, 1).head() for offset in reversed(range(store.executionsCount())))
+        executions = store.executionsList()
+        return map(executions.apply, reversed(range(executions.size())))
 
     plans, last_before = [], next((execution.executionId() for execution in newest_first()), -1)
     yield plans
