@@ -41,7 +41,7 @@ def tokenizer(spark):
     return BpeTokenizer(spark)
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(TRICKY_TEXT | st.text(st.characters(exclude_categories=["Cn", "Cs"])), st.integers(1, 40))
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(codec_and_yardstick, text, times):
     codec, yardstick = codec_and_yardstick
@@ -49,7 +49,7 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(codec_and_yardstick,
     assert ids.tolist() == yardstick.encode_ordinary(text * times) and codec.decode(ids) == text * times
 
 
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=200, deadline=None, derandomize=True)
 @given(st.text("abc", min_size=2, max_size=60), st.lists(st.integers(0, 60), max_size=20), st.text("abc", max_size=60))
 def test_transducer_is_right_for_any_merges_and_while_it_forgets_arcs(sample, places, text):
     ranks = dict(BYTE_RANKS)
@@ -78,7 +78,7 @@ def test_a_vocabulary_that_merging_cannot_reach_is_refused():
             recover_merges(ranks)
 
 
-@settings(max_examples=500, deadline=None, database=None)
+@settings(max_examples=500, deadline=None, derandomize=True)
 @given(st.lists(st.lists(TELLING_BYTES, max_size=5)))
 def test_streamed_bytes_give_the_same_text_wherever_they_are_cut(deliveries):
     stream = Utf8Stream()

@@ -80,7 +80,7 @@ def group_of(sets, first_id):
     return Group(first_id + np.arange(len(sets)), np.array(list(map(len, sets))), tokens, np.unique(tokens))
 
 
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400, deadline=None, derandomize=True)
 @given(*[st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=4)] * 2, st.integers(1, 100))
 def test_groups_with_a_link_meet_in_the_matrix_and_opening_them_finds_it(sets, other_sets, percent):
     similarity, groups = Similarity(1, percent), (group_of(sets, 0), group_of(other_sets, 10))

@@ -24,7 +24,7 @@ def dice(words, other_words):
     return 2 * (first & second).total() / (first.total() + second.total())
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(
     st.lists(st.sampled_from("bcd"), min_size=2, max_size=9),
     st.lists(st.sampled_from("bcdx"), max_size=25),

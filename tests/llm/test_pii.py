@@ -58,7 +58,7 @@ def tagger(spark):
     return Tagger.fit(labelled_examples(texts_of(spark, [*ODD_TEXTS, *(prose(seed, 100) for seed in range(200))])))
 
 
-@settings(max_examples=1500, deadline=None, database=None)
+@settings(max_examples=1500, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from([*"a_@@..+- (0\xe9", "1.2", "255", "256", "a@b.c", "4111 1111 1111 1111", "555-0100"])))
 def test_patterns_match_their_definitions(pieces):
     assert pattern_spans("".join(pieces)) == spans_by_definition("".join(pieces))

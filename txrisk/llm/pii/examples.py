@@ -47,8 +47,11 @@ LOOKALIKES = (
     *("*.com", "www.*.org/*", "https://*.*.net", "@*", "*.txt", "(*)", "[*]", "*-*", "*: *", "&" * 8, "&" * 32),
 )
 
+_BEFORE_VALUE = ("", "", "", "", "", " ", "\n\n", '"')
+_AFTER_VALUE = (" ", " ", " ", " ", ". ", ", ", "! ", "\n\n")
 _FILLER = "We wrote to the office at noon, and had an answer from one of their people within a day."
 _PASSAGE_BYTES = 400
+_STRANGE_SHARE = 0.15
 _PLACEHOLDER = re.compile(r"[#&%*]")
 
 
@@ -71,6 +74,8 @@ def invent_examples(passages: Sequence[str], n_examples: int, seed: int) -> list
     """Short texts in which runs of a passage's words alternate with personal data and lookalikes."""
     chance = random.Random(seed)
     carriers = [words for passage in [*passages, _FILLER] if (words := passage.split()) and not pattern_spans(passage)]
+    # Some examples use random letters, so that spellings which the passages lack do not upset the tagger.
+    strange_words = ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(1, 8))) for _ in range(2000)]
     names = re.findall(r"[a-z]{3,9}", " ".join([*passages, _FILLER]).lower())
     fillings = {"#": string.digits, "&": "0123456789abcdef", "%": [str(part) for part in range(256)], "*": names}
 
@@ -78,16 +83,17 @@ def invent_examples(passages: Sequence[str], n_examples: int, seed: int) -> list
         return _PLACEHOLDER.sub(lambda mark: chance.choice(fillings[mark[0]]), chance.choice(spellings))
 
     def invent() -> tuple[str, list[Span]]:
-        text, spans, words = "", [], chance.choice(carriers)
+        text, spans, words = "", [], strange_words if chance.random() < _STRANGE_SHARE else chance.choice(carriers)
         while True:
             first = chance.randrange(len(words))
             text += "".join(f"{word} " for word in words[first : first + chance.randint(bool(text), 4)])
+            text += chance.choice(_BEFORE_VALUE)
             kind = chance.choice([*SPELLINGS, None, None, None])
             value = spell(SPELLINGS.get(kind, LOOKALIKES))
             if len(text) + len(value) >= TRAINING_WINDOW:
                 return (text + " ".join(words))[:TRAINING_WINDOW], spans
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
-            text += value + chance.choice((" ", " ", " ", " ", ". ", ", ", "! "))
+            text += value + chance.choice(_AFTER_VALUE)
 
     return [invent() for _ in range(n_examples)]

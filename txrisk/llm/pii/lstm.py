@@ -11,7 +11,7 @@ import numpy as np
 _N_GATES = 3  # Input, forget and output; the fourth block of a weight matrix gives the cell's candidate value.
 
 # The slope that backpropagation assumes where a unit is saturated, so that it can come back.
-_SATURATED_SLOPE = np.float32(0.02)
+_SATURATED_SLOPE = np.float32(0.002)
 
 
 class Step(NamedTuple):

@@ -40,7 +40,7 @@ class Tagger:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_windows: int = 20_000, n_units: int = 8, n_steps: int = 400, seed: int = 0
+        cls, labelled: DataFrame, max_windows: int = 20_000, n_units: int = 8, n_steps: int = 900, seed: int = 0
     ) -> "Tagger":
         """Train on rows of `text` and `spans` (an array of `kind`, `start` and `end`), of any kinds.
 
