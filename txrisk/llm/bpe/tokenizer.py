@@ -4,8 +4,8 @@ import base64
 import hashlib
 import os
 from array import array
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +36,21 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
+class _EncodedPieces(dict):
+    """The packed ids of the short pieces seen lately. Looking up any other piece encodes it."""
+
+    def __init__(self, transducer: Transducer):
+        self._transducer = transducer
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = array("i", self._transducer.encode(piece.encode())).tobytes()
+        if len(self) >= _REMEMBERED_PIECES:
+            self.clear()
+        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
+            self[piece] = packed
+        return packed
+
+
 class Codec:
     """What a task needs to encode and decode. Each worker builds its own bounded caches on first use."""
 
@@ -50,8 +65,8 @@ class Codec:
         return Transducer(self._ranks, self._merges)
 
     @cached_property
-    def _recall_piece(self) -> Callable[[str], bytes]:
-        return lru_cache(_REMEMBERED_PIECES)(self._encode_piece)
+    def _encoded_pieces(self) -> _EncodedPieces:
+        return _EncodedPieces(self.transducer)
 
     @cached_property
     def _spellings(self) -> np.ndarray:
@@ -61,15 +76,10 @@ class Codec:
             spellings[rank] = token
         return spellings
 
-    def _encode_piece(self, piece: str) -> bytes:
-        return array("i", self.transducer.encode(piece.encode())).tobytes()
-
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        recall, encode = self._recall_piece, self._encode_piece
         pieces = self._pattern.findall(text, concurrent=False)
-        packed = [recall(piece) if len(piece) <= _LONGEST_REMEMBERED_PIECE else encode(piece) for piece in pieces]
-        return np.frombuffer(b"".join(packed), np.int32)
+        return np.frombuffer(b"".join(map(self._encoded_pieces.__getitem__, pieces)), np.int32)
 
     def decode_stream(self, deliveries: Iterable[Sequence[int]]) -> Iterator[str]:
         """The text that each delivery of ids completes, and at last whatever is left over."""
