@@ -10,7 +10,7 @@ from txrisk.session import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` of a link (`low`, `high`) between different ids, the least id that it reaches: its `component`.
 
-    The number of rounds is logarithmic in practice, also for chains. Neighbourhoods are only ever aggregated, and
+    The number of passes is logarithmic in practice, also for chains. Neighbourhoods are only ever aggregated, and
     the joins salt hubs, so one component may hold any share of the nodes.
     """
     while True:
