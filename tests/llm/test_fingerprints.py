@@ -13,7 +13,7 @@ from pytest import approx
 from tests.llm.corpus import ODD_TEXTS, edited, in_id_order, prose, texts_of, with_clashing_columns
 from tests.support import session_settings, values_of
 from txrisk.frames import small_table
-from txrisk.llm.fingerprints import DEFAULT_SUBSET_SHARES, Lexicon, likeness
+from txrisk.llm.fingerprints import DEFAULT_TIERS, Lexicon, Tier, likeness
 from txrisk.operators.joins import BROADCAST_LIMIT_SETTING
 
 ORIGINALS = [prose(seed, 400) for seed in range(60)]
@@ -25,6 +25,16 @@ def terms_of(text):
     return set(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()))
 
 
+def subsets_of(codes):
+    """The stated share and the terms of every subset."""
+    offset = 0
+    for share, n_subsets in DEFAULT_TIERS:
+        width = n_subsets.bit_length()
+        for number in range(1, n_subsets + 1):
+            yield share, {term for term, code in codes.items() if (code >> offset) % 2**width == number}
+        offset += width
+
+
 def likenesses(spark, pairs):
     table = small_table(spark, pairs, "a string, b string")
     return values_of(table.select(likeness(table.a, table.b).alias("x")))
@@ -45,13 +55,19 @@ def test_lexicon_is_the_band_in_alphabetical_order_with_subsets_of_the_stated_sh
     in_band = {term for term, n in frequencies.items() if IDF_BAND[0] <= math.log(len(TEXTS) / n) <= IDF_BAND[1]}
     codes = dict(lexicon.terms.table.collect())
     assert sorted(codes, key=codes.get) == sorted(in_band) and "the" not in codes
-    for index, share in enumerate(DEFAULT_SUBSET_SHARES):
-        assert mean(code >> index & 1 for code in codes.values()) == approx(share, abs=0.04)
+    for share, terms in subsets_of(codes):
+        assert len(terms) / len(codes) == approx(share, abs=0.04)
+
+
+@pytest.mark.parametrize("tiers", [[], [Tier(0.5, 3)], [Tier(0.5)] * 33], ids=["none", "overfull", "too many"])
+def test_impossible_tiers_are_refused(spark, tiers):
+    with pytest.raises(ValueError):
+        Lexicon.fit(texts_of(spark, []), tiers=tiers)
 
 
 def test_signatures_are_equal_exactly_where_the_terms_in_their_subset_are(lexicon, fingerprints_of):
     codes = dict(lexicon.terms.table.collect())
-    subsets = [set(codes), *({t for t in codes if codes[t] >> index & 1} for index in range(lexicon.n_subsets))]
+    subsets = [set(codes), *(terms for _, terms in subsets_of(codes))]
     texts = TEXTS[: -len(ODD_TEXTS)]
     signed = [
         list(zip(fingerprint.split(":"), (terms & subset for subset in subsets), strict=True))
@@ -75,6 +91,12 @@ def test_likeness_falls_as_texts_grow_apart(spark, fingerprints_of):
     assert likenesses(spark, [("a:b::c:", "a:x::c:d"), ("a", None)]) == [0.5, None]
 
 
+def test_nine_in_ten_half_replaced_texts_still_share_a_signature(spark, fingerprints_of):
+    halves = [text[: len(text) // 2] for text in ORIGINALS]
+    spliced = fingerprints_of([f"{own} {other}" for own, other in zip(halves, halves[1:])])
+    assert mean(value > 0 for value in likenesses(spark, zip(fingerprints_of(ORIGINALS), spliced))) >= 0.9
+
+
 def test_texts_without_lexicon_terms_are_signed_by_their_content(fingerprints_of):
     null, empty, *others = fingerprints_of(ODD_TEXTS)
     assert null == empty and len({empty, *others}) == len(ODD_TEXTS) - 1

@@ -8,6 +8,8 @@ set is also hashed within several random subsets of the lexicon, some of which t
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +19,30 @@ from txrisk.functions.sql import quote
 from txrisk.operators.joins import Lookup
 from txrisk.operators.numbering import number_rows
 
+
+class Tier(NamedTuple):
+    """`n_subsets` random subsets without a term in common, each holding `share` of the lexicon."""
+
+    share: float
+    n_subsets: int = 1
+
+
 # ln(documents / documents with the term): terms in at most 1 of 7 and at least 1 of 22,000 documents.
 DEFAULT_IDF_BAND = (2.0, 10.0)
 
-# The share of the lexicon in each subset. Thick subsets survive a few edited terms and thin ones whole passages,
-# so the number of equal signatures falls gradually as two documents grow apart.
-DEFAULT_SUBSET_SHARES = (2 / 3,) * 3 + (1 / 4,) * 3 + (1 / 16,) * 4 + (1 / 64,) * 6 + (1 / 256,) * 7
-
-_MAX_SUBSETS = 32
+# Thick subsets survive a few edited terms and thin ones whole passages, so the number of equal signatures falls
+# gradually as two documents grow apart.
+DEFAULT_TIERS = (
+    *[Tier(2 / 3)] * 3,
+    Tier(1 / 4, 2),
+    Tier(1 / 12, 3),
+    Tier(1 / 24, 7),
+    Tier(1 / 64, 15),
+    Tier(1 / 192, 15),
+    Tier(1 / 768, 7),
+)
+
+_MAX_TIER_BITS = 32
 _SIGNATURE_DIGITS = 16
 _SEPARATOR = ":"
 _CONTENT_MARK = "#"
@@ -38,20 +56,21 @@ def distinct_terms(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The terms inside the band. A term's `code` is its alphabetical rank, followed by one membership bit per subset.
+    """The terms inside the band. A term's `code` is its alphabetical rank, followed by a bit field per tier.
 
+    The field numbers the tier's subset that holds the term from 1, or is 0; the first tier has the lowest bits.
     Fingerprints are comparable only if they come from the same lexicon.
     """
 
     terms: Lookup
-    n_subsets: int
+    tiers: Sequence[Tier]
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         idf_band: tuple[float, float] = DEFAULT_IDF_BAND,
-        subset_shares: Sequence[float] = DEFAULT_SUBSET_SHARES,
+        tiers: Sequence[Tier] = DEFAULT_TIERS,
         seed: int = 0,
         text_column: str = "text",
     ) -> "Lexicon":
@@ -60,17 +79,19 @@ class Lexicon:
         The band's upper end bounds the lexicon at any corpus size, to exp(upper end) times the mean number of
         terms per document. An empty table gives an empty lexicon.
         """
-        if len(subset_shares) > _MAX_SUBSETS:
-            raise ValueError(f"At most {_MAX_SUBSETS} subsets are supported")
+        *offsets, n_bits = _bit_offsets(tiers)
+        if not 0 < n_bits <= _MAX_TIER_BITS or not all(0 < share * n_subsets <= 1 for share, n_subsets in tiers):
+            raise ValueError(f"Each tier has to fit into the lexicon, and all of them into {_MAX_TIER_BITS} bits")
         occurrences = docs.select(F.explode(distinct_terms(F.col(quote(text_column)))).alias("term"))
         frequencies = aggregate(occurrences, ["term"], n_docs="count(*)")
         in_band = frequencies.where(F.log(docs.count() / F.col("n_docs")).between(*idf_band))
-        code = F.shiftleft("rank", len(subset_shares))
-        for index, share in enumerate(subset_shares):
+        code = F.shiftleft("rank", n_bits)
+        for index, (tier, offset) in enumerate(zip(tiers, offsets)):
             draw = F.pmod(F.xxhash64("term", F.lit(seed), F.lit(index)), 2**32) / 2**32
-            code += F.when(draw < share, 1 << index).otherwise(0)
+            subset = F.floor(draw / tier.share) + 1
+            code += F.when(subset <= tier.n_subsets, F.shiftleft(subset, offset)).otherwise(0)
         ranked = number_rows(in_band.select("term"), ["term"], "rank")
-        return cls(Lookup.of(ranked.select("term", code.alias("code"))), len(subset_shares))
+        return cls(Lookup.of(ranked.select("term", code.alias("code"))), tiers)
 
     def fingerprint(self, docs: DataFrame, keys: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
         """One row per value of `keys`, with the `fingerprint` of its whole text and its `n_terms` in the lexicon.
@@ -103,17 +124,31 @@ class Lexicon:
         return gathered.select(*named_keys, self._signatures().alias("fingerprint"), F.size("known").alias("n_terms"))
 
     def _signatures(self) -> Column:
-        def subset(index: int) -> Column:
-            return F.filter("known", lambda code: code.bitwiseAND(1 << index) > 0)
-
         def signature(codes: Column) -> Column:
             return F.when(F.size(codes) > 0, F.lpad(F.lower(F.hex(F.xxhash64(codes))), _SIGNATURE_DIGITS, "0"))
 
         whole = F.coalesce(signature(F.col("known")), F.left("content", F.lit(_SIGNATURE_DIGITS)))
-        subsets = F.array(*map(subset, range(self.n_subsets))).cast("array<array<long>>")
+        fields = zip(self.tiers, _bit_offsets(self.tiers))
+        subsets = F.concat(*(_deal(F.col("known"), tier, offset) for tier, offset in fields))
         return F.array_join(F.array_prepend(F.transform(subsets, signature), whole), _SEPARATOR, "")
 
 
+def _bit_offsets(tiers: Sequence[Tier]) -> list[int]:
+    """Where each tier's field of a code starts, and at last where the rank does."""
+    return list(accumulate((tier.n_subsets.bit_length() for tier in tiers), initial=0))
+
+
+def _deal(codes: Column, tier: Tier, offset: int) -> Column:
+    """The codes in each subset of a tier. They are narrowed to the tier first, so many thin subsets cost little."""
+    field = (2 ** tier.n_subsets.bit_length() - 1) << offset
+    marks = F.lit([subset << offset for subset in range(1, tier.n_subsets + 1)]).cast("array<long>")
+
+    def by_subset(in_tier: Column) -> Column:
+        return F.transform(marks, lambda mark: F.filter(in_tier, lambda code: code.bitwiseAND(field) == mark))
+
+    return F.transform(F.array(F.filter(codes, lambda code: code.bitwiseAND(field) > 0)), by_subset)[0]
+
+
 def likeness(first: Column, second: Column) -> Column:
     """The share of equal signatures in two fingerprints, from 0 to 1, leaving out those blank in both."""
     verdicts = F.array_compact(
