@@ -7,10 +7,10 @@ import re
 import zstandard
 from pytest import approx
 
-from tests.llm.corpus import ODD_TEXTS, in_id_order, prose, texts_of, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, edited, in_id_order, prose, texts_of, with_clashing_columns
 from txrisk.frames import small_table
 from txrisk.llm import queries
-from txrisk.llm.compression_bands import Band, QualityRules, assess_quality, fit_bands
+from txrisk.llm.compression_bands import Band, QualityRules, assess_quality, fit_bands, tighten_rules
 from txrisk.sources.tables import read_table
 
 
@@ -81,6 +81,25 @@ def test_bands_can_be_fitted_to_a_corpus_that_is_not_prose(spark):
     assert [row.kept for row in in_id_order(verdicts)] == [True] * len(usual) + [False]
 
 
+def test_tightened_rules_reject_padded_text_and_are_not_swayed_by_a_crowd_of_it(spark):
+    clean = [prose(seed, 500 + seed) for seed in range(150)] + [prose(0, 60), prose(0, 30_000)]
+    # Junk made up for the test: every word is followed by the same markup.
+    padded = [prose(seed, 270).replace(" ", "</td><td> ") for seed in range(200, 205)]
+    crowd = [edited(padded[0], 1, seed) for seed in range(200)]
+    docs = with_clashing_columns(texts_of(spark, [*clean, *padded, *crowd, *ODD_TEXTS]), "kept", "step", "family")
+    rules, judged = tighten_rules(docs), texts_of(spark, clean + padded)
+
+    assert all(row.kept for row in assess_quality(judged).collect())
+    assert [row.reason for row in in_id_order(assess_quality(judged, rules))] == [None] * 152 + ["repetitive"] * 5
+    assert rules == tighten_rules(docs.repartition(5))
+    assert all(band.high == approx(QualityRules().band(band.n_bytes).high) for band in rules.bands)
+
+
+def test_too_few_different_texts_tighten_nothing(spark):
+    for texts in ([], [None, ""], [prose(1, 300)] * 100):
+        assert tighten_rules(texts_of(spark, texts)).bands == list(QualityRules().bands)
+
+
 def test_documents_of_good_quality_are_kept(spark, medium_dir):
     good = read_table(spark, medium_dir, "labels").where("quality = 1")
     verdicts = queries.quality_report(spark, medium_dir).join(good, "doc_id").where("NOT base_failed")

@@ -7,7 +7,7 @@ encoded data and noise lie above it.
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from txrisk.frames import aggregate
 from txrisk.functions.sql import quote
 from txrisk.llm.columns import describe_texts
+from txrisk.llm.jaccard.shingles import families
 from txrisk.operators.quantiles import Quartiles
 
 SYMBOLS = b"#*$%&|<>"
@@ -30,6 +31,7 @@ REPORT_COLUMNS = """
 _COMPRESSION_LEVEL = 3
 _FRAME_BYTES = 9  # The frame and block header, which say nothing about the text.
 _WINDOW_WORDS = 3
+_TIGHT_BANDS_PER_DOUBLING = 2
 
 
 class Band(NamedTuple):
@@ -95,21 +97,63 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text_c
     return describe_texts(docs, text_column, partial(_assess, rules), REPORT_COLUMNS)
 
 
+def tighten_rules(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    reach: float = 3.0,
+    min_margin: float = 0.1,
+    min_texts: int = 30,
+    text_column: str = "text",
+) -> QualityRules:
+    """`rules` with their lower limits raised to what is usual among all the documents that they keep.
+
+    Fixed bands have to admit any prose, so they also admit text that is padded with separators or markup. Within one
+    corpus such text stands out. At each length the limit rises to `reach` interquartile ranges below the first
+    quartile, but stays the share `min_margin` below the median. Upper limits are left alone, because a rare language
+    rightly compresses worse than its neighbours.
+
+    Copies and near copies count once, and null and empty texts not at all. A length with fewer than `min_texts`
+    different texts keeps its limit, so an empty table changes none. Other columns are ignored.
+    """
+    kept = assess_quality(docs.selectExpr(f"{quote(text_column)} AS text"), rules).where("kept")
+    usual = _quartiles_by_length(kept, "text", _TIGHT_BANDS_PER_DOUBLING, min_texts)
+    bands = {band.n_bytes: band for band in rules.bands}
+    # The neighbours of a measured length keep its limit from reaching lengths that were not measured.
+    for step in sorted({step + offset for step in usual for offset in (-1, 0, 1)}):
+        band = rules.band(round(2 ** (step / _TIGHT_BANDS_PER_DOUBLING)))
+        if step in usual:
+            fence = min(usual[step].fences(reach)[0], (1 - min_margin) * usual[step].q2)
+            band = band._replace(low=max(band.low, fence))
+        bands[band.n_bytes] = band
+    return replace(rules, bands=sorted(bands.values()))
+
+
 def fit_bands(assessed: DataFrame, reach: float = 3.0, min_texts: int = 50, text_column: str = "text") -> list[Band]:
     """Bands for a corpus that the default ones do not suit, from all rows of `assess_quality` that pass the word rules.
 
     Each doubling of the length with at least `min_texts` different texts gets a band, which ends `reach` interquartile
-    ranges beyond the quartiles of their ratios. Copies count once, so that a crowd of them cannot narrow a band.
+    ranges beyond the quartiles of their ratios. Near copies count once, so that a crowd of them cannot narrow a band.
+    """
+    usual = _quartiles_by_length(assessed.where("NOT base_failed"), text_column, 1, min_texts)
+    return sorted(Band(2**doublings, *quartiles.fences(reach)) for doublings, quartiles in usual.items())
+
+
+def _quartiles_by_length(
+    assessed: DataFrame, text_column: str, steps_per_doubling: int, min_texts: int
+) -> dict[int, Quartiles]:
+    """The quartiles of the ratio at each step of the logarithm of the length.
+
+    Ratios are rounded and counted first. That bounds what one task sees, and reruns agree to the last digit.
     """
-    texts = assessed.where("NOT base_failed AND compression_ratio IS NOT NULL").selectExpr(
-        f"int(round(log2(octet_length({quote(text_column)})))) AS doublings",
-        f"xxhash64({quote(text_column)}) AS content",
-        "compression_ratio",
+    texts = assessed.where("compression_ratio IS NOT NULL").selectExpr(
+        f"{quote(text_column)} AS text",
+        f"int(round({steps_per_doubling} * log2(octet_length({quote(text_column)})))) AS step",
+        "round(compression_ratio, 4) AS ratio",
     )
-    quartiles = "percentile_approx(compression_ratio, array(0.25, 0.5, 0.75))"
-    lengths = aggregate(texts.distinct(), ["doublings"], n_texts="count(*)", quartiles=quartiles)
-    rows = lengths.where(f"n_texts >= {min_texts}").collect()
-    return sorted(Band(2**row.doublings, *Quartiles(*row.quartiles).fences(reach)) for row in rows)
+    related = describe_texts(texts, "text", families, "family array<long>")
+    counts = aggregate(aggregate(related, ["step", "family"], ratio="min(ratio)"), ["step", "ratio"], n="count(*)")
+    steps = aggregate(counts, ["step"], n_texts="sum(n)", quartiles="percentile(ratio, array(0.25, 0.5, 0.75), n)")
+    return {row.step: Quartiles(*row.quartiles) for row in steps.where(f"n_texts >= {min_texts}").collect()}
 
 
 def _assess(rules: QualityRules, texts: Sequence[bytes]) -> Iterator[tuple]:

@@ -1,5 +1,6 @@
 """Documents as sets of hashed word shingles, and what a Jaccard threshold demands of two such sets."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,3 +62,9 @@ def min_hashes(tokens: np.ndarray, count: int) -> list[int]:
         shuffled = (shuffled ^ (shuffled >> np.uint64(32))) * _MULTIPLIER
         least.append(int(shuffled.view(np.int64).min()))
     return least
+
+
+def families(texts: Sequence[bytes]) -> Iterator[tuple[list[int]]]:
+    """For each text, a key that its copies and most of its near copies share: one min-hash, or none without words."""
+    for tokens in map(Similarity().tokens, texts):
+        yield (min_hashes(tokens, 1) if len(tokens) else [],)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.sql import literal
 from txrisk.llm.bpe import BpeTokenizer
 from txrisk.llm.columns import word_count
-from txrisk.llm.compression_bands import assess_quality
+from txrisk.llm.compression_bands import assess_quality, tighten_rules
 from txrisk.llm.jaccard import JaccardJoin, Similarity
 from txrisk.llm.licenses import scan_licenses
 from txrisk.llm.mixing import mix_sources, plain_text_weight
@@ -54,8 +54,9 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word statistics and compression ratios, and whether it is kept."""
-    return assess_quality(read_texts(spark, data_dir)).drop("text")
+    """Each document's word statistics and compression ratios, and whether limits that suit this corpus keep it."""
+    docs = read_texts(spark, data_dir)
+    return assess_quality(docs, tighten_rules(docs)).drop("text")
 
 
 def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:

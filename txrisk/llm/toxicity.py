@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from txrisk.frames import aggregate, union_tagged
 from txrisk.llm.adam import Adam
 from txrisk.llm.columns import describe_texts, draw_texts
-from txrisk.llm.jaccard.shingles import Similarity, min_hashes
+from txrisk.llm.jaccard.shingles import families
 from txrisk.session import materialize
 
 _WORD = re.compile(r"\w+")
@@ -125,16 +125,11 @@ def _value_per_use(words: Sequence[str]) -> float:
 
 def _sample(docs: DataFrame, text_column: str, limit: int, seed: int) -> DataFrame:
     """The texts with the lowest hashes. Near copies count once, or their ordinary words would pass for evidence."""
-    texts = describe_texts(draw_texts(docs, text_column, limit, seed), "text", _families, "family array<long>")
+    texts = describe_texts(draw_texts(docs, text_column, limit, seed), "text", families, "family array<long>")
     firsts = materialize(aggregate(texts, ["family"], draw="min(draw)", text="min_by(text, draw)").drop("family"))
     return firsts.where(F.col("draw") <= firsts.orderBy("draw").limit(limit).agg(F.max("draw")).first()[0])
 
 
-def _families(texts: Sequence[bytes]) -> Iterator[tuple[list[int]]]:
-    for tokens in map(Similarity().tokens, texts):
-        yield (min_hashes(tokens, 1) if len(tokens) else [],)
-
-
 def _all_features(texts: Sequence[bytes]) -> Iterator[tuple[list[str], np.ndarray]]:
     features_of = cache(_features_of)
     for words in map(_words, texts):
