@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.bpe import BpeTokenizer
 from txrisk.llm.columns import word_count
-from txrisk.llm.compression_bands import assess_quality
+from txrisk.llm.compression_bands import assess_quality, tighten_rules
 from txrisk.llm.jaccard import drop_near_duplicates
 from txrisk.llm.mixing import mix_sources, plain_text_weight, repeat_rows
 from txrisk.llm.pii import Tagger, labelled_examples, redact_personal_data
@@ -24,11 +24,11 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves, or compress unlike prose.
+    """Drop documents that are too short, repeat themselves, or compress unlike the prose of this corpus.
 
     Null and empty texts go, and nulls elsewhere do not matter. Repeated rows share their fate.
     """
-    return assess_quality(docs).where("kept").select(DOCUMENT_COLUMNS)
+    return assess_quality(docs, tighten_rules(docs)).where("kept").select(DOCUMENT_COLUMNS)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
