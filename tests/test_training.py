@@ -214,6 +214,22 @@ def test_planted_rates_are_recovered_whatever_the_partitions(spark, family):
     assert rates(1) == rates(7) == approx([0.05, 0.07, 0.09, 0.11], abs=0.005)
 
 
+@pytest.mark.parametrize(
+    ("family", "tolerance"),
+    [
+        (Forest([_FOREST] * 2, rows_per_shard=300, max_shards=2), 1e-9),
+        (BoostedTrees([_BOOSTING | {"learning_rate": 0.3}] * 2, rows_per_shard=300, max_shards=2), 2e-4),
+    ],
+    ids=["forest", "boosting"],
+)
+def test_leaves_hold_the_rates_of_all_rows_when_few_shards_grow_the_trees(spark, family, tolerance):
+    rows = spark.range(20_000).selectExpr(
+        "double(id % 2) AS kind", "int(id DIV 2 < IF(id % 2 = 0, 1234, 7891)) AS is_high_risk", "int(id % 3) AS fold"
+    )
+    scored = family.search(rows, ["kind"], 3, 42).classifier.transform(rows.select("kind").distinct())
+    assert dict(scored.collect()) == approx({0: 0.1234, 1: 0.7891}, abs=tolerance)
+
+
 @pytest.mark.parametrize(("min_split", "min_leaf"), [(2, 1), (5, 1), (2, 2), (9, 3)])
 def test_a_tree_makes_the_greedy_splits_that_its_size_limits_allow(min_split, min_leaf):
     generator = np.random.default_rng(3)

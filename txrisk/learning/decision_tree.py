@@ -33,12 +33,16 @@ class Tree(NamedTuple):
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """The leaf value for each row of `bins`, which is laid out as (feature, row)."""
+        return self.value[self.leaves(bins)]
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The node in which each row of `bins` ends."""
         rows = np.arange(bins.shape[1])
         nodes, starts, flat = np.zeros_like(rows), self.feature * len(rows), bins.ravel()
         while True:
             children = self.left[nodes] + (flat[starts[nodes] + rows] > self.last_bin[nodes])
             if np.array_equal(children, nodes):
-                return self.value[nodes]
+                return nodes
             nodes = children
 
 

@@ -1,7 +1,7 @@
 """The three model families and the settings that are searched for each."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -84,6 +84,13 @@ class Forest(TreeFamily):
     def share_of_shard(self, n_trees: int, shard: int, n_shards: int) -> tuple[int, float]:
         return len(range(shard, n_trees, n_shards)), 1 / n_trees
 
+    def leaf_sums(
+        self, settings: Growth, trees: Iterable[Tree], bins: np.ndarray, labels: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for tree in trees:
+            leaves = tree.leaves(bins)
+            yield np.bincount(leaves, labels, len(tree.value)), np.bincount(leaves, None, len(tree.value))
+
 
 class Boosting(NamedTuple):
     """Each tree sees `row_share` of the rows and `growth.features_per_split` features, and counts `rate` times."""
@@ -108,7 +115,7 @@ class BoostedTrees(TreeFamily):
 
     def grow(self, settings: Boosting, bins: np.ndarray, labels: np.ndarray, random: Generator) -> Iterator[Tree]:
         # The first tree also carries the log odds of the classes, from which boosting starts.
-        offset = math.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))
+        offset = _class_log_odds(labels)
         log_odds_so_far = np.full(len(labels), offset)
         while True:
             rows = np.flatnonzero(random.random(len(labels)) < settings.row_share)
@@ -123,6 +130,24 @@ class BoostedTrees(TreeFamily):
     def share_of_shard(self, n_trees: int, shard: int, n_shards: int) -> tuple[int, float]:
         return n_trees, 1 / n_shards
 
+    def leaf_sums(
+        self, settings: Boosting, trees: Iterable[Tree], bins: np.ndarray, labels: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Boost again along the given splits. Added over shards, the sums weigh each shard's step by its curvature."""
+        offset = _class_log_odds(labels)
+        log_odds_so_far = np.full(len(labels), offset)
+        for tree in trees:
+            leaves, p = tree.leaves(bins), 1 / (1 + np.exp(-log_odds_so_far))
+            curvature = np.bincount(leaves, p * (1 - p), len(tree.value)) + settings.growth.penalty
+            step = settings.rate * np.bincount(leaves, labels - p, len(tree.value)) / curvature
+            yield (step + offset) * curvature, curvature
+            log_odds_so_far += step[leaves]
+            offset = 0.0
+
+
+def _class_log_odds(labels: np.ndarray) -> float:
+    return math.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))
+
 
 def _by_name(*families: Family) -> dict[str, Family]:
     return {family.name: family for family in families}

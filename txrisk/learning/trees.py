@@ -2,13 +2,14 @@
 
 MLlib runs a job for every level of every boosted tree, some 180,000 for the default search. Here Spark bins the rows
 and deals them into shards of bounded size, and one task per shard, candidate and fold grows the trees and scores the
-held-out rows. The winner is refitted on every shard, and its parts are averaged into one ensemble.
+held-out rows. The winner is grown again without folds, and one more job sends every training row down its trees to
+learn the values of their leaves.
 """
 
 import math
 from abc import abstractmethod
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import islice
@@ -39,6 +40,9 @@ _WORKING_PREFIX = "_tree_"
 _TREE_COLUMNS = "tree_no long, feature array<int>, last_bin array<int>, left array<int>, value array<double>"
 _NODE_TYPES = pa.int32(), pa.int32(), pa.int32(), pa.float64()
 
+# Leaf sums are counted in whole units, so that the order of adding them up cannot change a result.
+_UNITS_PER_ROW = 2**20
+
 
 @dataclass(eq=False)
 class OrderedBins(Step):
@@ -70,11 +74,7 @@ class TreeEnsemble(Step):
 
     @cached_property
     def _shared_trees(self) -> Broadcast:
-        """The settings of the family bound the number of trees and their size."""
-        ship_library(self.trees.sparkSession)
-        columns = self.trees.toArrow().sort_by("tree_no").select(Tree._fields).columns
-        trees = [Tree(*(nodes.values.to_numpy() for nodes in tree)) for tree in zip(*columns)]
-        return self.trees.sparkSession.sparkContext.broadcast(trees)
+        return _broadcast_trees(self.trees)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         trees, working = self._shared_trees, [_WORKING_PREFIX + feature for feature in self.features]
@@ -104,9 +104,10 @@ class _Shard(NamedTuple):
 class TreeFamily(Family):
     """An ensemble of trees that split between at most `n_bins` bins per feature, cut at exact quantiles of all rows.
 
-    The training rows are dealt evenly into shards of about `rows_per_shard`. At most `max_shards` of those are used, so
-    a table of more than their product is fitted on a uniform sample of that size. Results depend on the rows and the
-    seed, but not on partitions or cores. Candidates that differ only in their number of trees share one fit.
+    The training rows are dealt evenly into shards of about `rows_per_shard`. Settings and splits are chosen on at most
+    `max_shards` of those, which bounds the size of the model; the values of its leaves are learned from all shards.
+    Results depend on the rows and the seed, but not on partitions or cores. Candidates that differ only in their
+    number of trees share one fit.
     """
 
     adds_log_odds: ClassVar[bool]
@@ -131,6 +132,12 @@ class TreeFamily(Family):
     def share_of_shard(self, n_trees: int, shard: int, n_shards: int) -> tuple[int, float]:
         """How many trees a shard adds to the final ensemble, and with what weight."""
 
+    @abstractmethod
+    def leaf_sums(
+        self, settings: tuple, trees: Iterable[Tree], bins: np.ndarray, labels: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For trees that `grow` made in this order: the two sums per node whose quotient is its value on these rows."""
+
     def shared_fits(self, n_features: int) -> dict[tuple, list[int]]:
         """The indices of the candidates that each distinct fit serves."""
         fits = defaultdict(list)
@@ -143,9 +150,10 @@ class TreeFamily(Family):
         cuts = equal_count_cuts(train, features, self.n_bins)
         binner = OrderedBins({feature: _bin_edges(cuts[feature]) for feature in features})
         shards = materialize(self._deal(binner.transform(train), [_WORKING_PREFIX + feature for feature in features]))
-        n_shards, n_fits = shards.count(), len(self.shared_fits(len(features))) * n_folds
+        growing = shards.where(f"shard < {self.max_shards}")
+        n_shards, n_fits = growing.count(), len(self.shared_fits(len(features))) * n_folds
 
-        tasks = shards.selectExpr("*", f"explode(sequence(0, {n_fits - 1})) AS fit").repartition(n_shards * n_fits)
+        tasks = growing.selectExpr("*", f"explode(sequence(0, {n_fits - 1})) AS fit").repartition(n_shards * n_fits)
         held_out = tasks.mapInArrow(
             partial(self._validate, len(features), n_folds, seed),
             f"candidate long, {FOLD} long, {LABEL} double, {PROBABILITY} double",
@@ -153,7 +161,10 @@ class TreeFamily(Family):
         trials, best = self._judge(fold_scores(held_out, n_folds), n_folds)
 
         refit = partial(self._refit, self.candidates[best], len(features), n_shards, seed)
-        trees = materialize(shards.repartition(n_shards).mapInArrow(refit, _TREE_COLUMNS))
+        trees = materialize(growing.repartition(n_shards).mapInArrow(refit, _TREE_COLUMNS))
+        # The trees of a lone shard were grown on all rows already.
+        if shards.count() > 1:
+            trees = self._pool_leaves(trees, shards, self.candidates[best], len(features), n_shards)
         ensemble = TreeEnsemble(list(features), trees, self.adds_log_odds)
         return Search(trials, trials[best], PipelineModel([binner, ensemble]))
 
@@ -166,12 +177,13 @@ class TreeFamily(Family):
         columns = [*bins, LABEL, FOLD]
         spelled = ", ".join(f"lpad(hex({quote(column)}), 2, '0')" for column in columns)
         alike = aggregate(binned, columns, n="count(*)").selectExpr(
-            f"concat({spelled}) AS row", "n", f"explode(sequence(0, {min(n_dealt, self.max_shards) - 1})) AS shard"
+            f"concat({spelled}) AS row", "n", f"explode(sequence(0, least(n, {n_dealt}) - 1)) AS turn"
+        )
+        dealt = alike.selectExpr(
+            f"int((pmod(xxhash64(row), {n_dealt}) + turn) % {n_dealt}) AS shard",
+            f"repeat(row, int((n - turn - 1) DIV {n_dealt} + 1)) AS copies",
         )
-        turn = f"(shard + pmod(xxhash64(row), {n_dealt})) % {n_dealt}"
-        dealt = with_columns(alike, {"n": f"int((n + {turn}) DIV {n_dealt})"})
-        packed = "unhex(array_join(sort_array(collect_list(repeat(row, n))), ''))"
-        return aggregate(dealt.where("n > 0"), ["shard"], rows=packed)
+        return aggregate(dealt, ["shard"], rows="unhex(array_join(sort_array(collect_list(copies)), ''))")
 
     def _validate(
         self, n_features: int, n_folds: int, seed: int, batches: Iterator[pa.RecordBatch]
@@ -204,6 +216,43 @@ class TreeFamily(Family):
                 nodes = (pa.array([values]).cast(pa.list_(kind)) for values, kind in zip(weighted, _NODE_TYPES))
                 yield pa.record_batch([[place * n_shards + task["shard"]], *nodes], ["tree_no", *Tree._fields])
 
+    def _pool_leaves(
+        self, trees: DataFrame, shards: DataFrame, candidate: Candidate, n_features: int, n_growing: int
+    ) -> DataFrame:
+        """The same trees with the leaf values of all `shards` together."""
+        add_up = partial(self._add_up_leaves, _broadcast_trees(trees), candidate, n_features, n_growing)
+        n_tasks = min(shards.count(), int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        sums = shards.repartition(n_tasks).mapInArrow(
+            add_up, "tree_no long, share double, node long, target long, weight long"
+        )
+        value = "coalesce(share * try_divide(sum(target), sum(weight)), 0)"
+        nodes = aggregate(sums, ["tree_no", "share", "node"], value=value)
+        values = aggregate(nodes, ["tree_no"], value="sort_array(collect_list(struct(node, value))).value")
+        return materialize(trees.drop("value").join(values, "tree_no"))
+
+    def _add_up_leaves(
+        self, trees: Broadcast, candidate: Candidate, n_features: int, n_growing: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """The `leaf_sums` of all shards of a partition, with each tree's share of the ensemble."""
+        settings, totals = self.settings(candidate, n_features), defaultdict(int)
+        for rows in (rows for batch in batches for rows in batch["rows"]):
+            bins, labels, _ = _Shard.unpack(rows.as_py(), n_features)
+            for origin in range(n_growing):
+                for place, sums in enumerate(self.leaf_sums(settings, trees.value[origin::n_growing], bins, labels)):
+                    totals[place * n_growing + origin] += np.rint(_UNITS_PER_ROW * np.array(sums)).astype(np.int64)
+        for tree_no, (target, weight) in totals.items():
+            _, share = self.share_of_shard(candidate[N_TREES], tree_no % n_growing, n_growing)
+            marks = np.full(len(target), tree_no), np.full(len(target), share), np.arange(len(target))
+            yield pa.record_batch([*marks, target, weight], ["tree_no", "share", "node", "target", "weight"])
+
+
+def _broadcast_trees(table: DataFrame) -> Broadcast:
+    """The trees of a table in order. The settings of the family bound their number and their size."""
+    ship_library(table.sparkSession)
+    columns = table.toArrow().sort_by("tree_no").select(Tree._fields).columns
+    trees = [Tree(*(nodes.values.to_numpy() for nodes in tree)) for tree in zip(*columns)]
+    return table.sparkSession.sparkContext.broadcast(trees)
+
 
 def _bin_edges(quantiles: list[float]) -> list[float]:
     """Edges at the quantiles. A value that spans several of them gets a bin to itself."""
