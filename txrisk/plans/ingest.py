@@ -11,7 +11,6 @@ from txrisk.frames import aggregate
 from txrisk.functions.parsing import STRICT_TIMES
 from txrisk.operators.export_checks import structure_report
 from txrisk.operators.quality import row_census, summarize_quality, validate_ledger
-from txrisk.session import materialize
 from txrisk.sources.exports import Exports, loaded_rows, quarantined_records
 from txrisk.sources.tables import write_table, write_tables
 
@@ -40,11 +39,10 @@ def ingest_exports(
     exports = Exports.from_folder(spark, exports_path, multi_line)
     if snake_case_headers:
         exports = exports.with_snake_case_headers()
-    headers = materialize(exports.headers)
 
-    records = Exports(headers, exports.lines).parse(time_spellings, extra_columns).persist(StorageLevel.MEMORY_AND_DISK)
+    records = exports.parse(time_spellings, extra_columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        file_report = write_table(structure_report(Exports(headers, records)), f"{output}/files")
+        file_report = write_table(structure_report(Exports(exports.headers, records)), f"{output}/files")
         n_files = dict(aggregate(file_report, ["status"], n="count(*)").collect())
         if not n_files.pop("passed", 0):
             raise ValidationError(f"No export in {exports_path} has data and the required columns; see {output}/files")

@@ -18,6 +18,7 @@ from txrisk.functions import parsing
 from txrisk.functions.sql import literal, quote
 from txrisk.operators.joins import Lookup
 from txrisk.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, REQUIRED_COLUMNS, TIME
+from txrisk.session import materialize
 from txrisk.sources import files
 from txrisk.sources.text_files import read_first_lines, read_records_after_header
 
@@ -44,7 +45,7 @@ class Exports:
     """A set of CSV files.
 
     `headers` has one row per file (`file_name`, `header` as an array of names) and `lines` one per
-    non-blank data record (`file_name`, `line_text`).
+    non-blank data record (`file_name`, `line_text`). The headers are read once, when the set is opened.
     """
 
     headers: DataFrame
@@ -55,7 +56,7 @@ class Exports:
         """Exports that were landed in a table of `file_name`, `line_no` (1 is the header), `line_text`."""
         headers = lines.where("line_no = 1").selectExpr("file_name", f"{_header_names('line_text')} AS header")
         data = lines.where(f"line_no > 1 AND NOT {parsing.is_blank('line_text')}")
-        return cls(headers, data.select("file_name", "line_text"))
+        return cls(materialize(headers), data.select("file_name", "line_text"))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str, multi_line: bool = False) -> "Exports":
@@ -101,7 +102,7 @@ class Exports:
             f"size({missing_columns('header')}) = 0 AS has_required_columns",
             *(f"nullif(int(array_position(header, {literal(c)})), 0) AS at_{i}" for i, c in enumerate(columns)),
         )
-        located = Lookup.of(layouts).join_to(self.lines, "file_name", "inner")
+        located = Lookup.measured(layouts).join_to(self.lines, "file_name", "inner")
         # Filters do not move below a generator, so each line is split once however often it is tested.
         split = located.selectExpr("*", f"explode(array({parsing.split_csv_line('line_text')})) AS fields")
         fault = f"""CASE WHEN {parsing.has_unbalanced_quotes("line_text")} THEN 'unbalanced_quotes'

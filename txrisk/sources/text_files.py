@@ -13,7 +13,7 @@ from itertools import chain, islice
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.frames import aggregate, small_table
-from txrisk.session import ship_library
+from txrisk.session import materialize, ship_library
 from txrisk.sources import files
 
 # A quote that is still open after this many lines is taken never to close.
@@ -42,7 +42,7 @@ def read_first_lines(spark: SparkSession, path: str, locations: Sequence[str]) -
     # Only the listing knows of the files without any line.
     listed = small_table(spark, [(location, None) for location in locations], _COLUMNS)
     found = _walk_files(spark, path, None, lambda lines: islice(filter(_has_content, lines), 1))
-    return aggregate(listed.union(found), ["location"], text="max(text)")
+    return materialize(aggregate(listed.union(found), ["location"], text="max(text)"))
 
 
 def read_records_after_header(spark: SparkSession, path: str) -> DataFrame:
