@@ -97,6 +97,26 @@ def test_nine_in_ten_half_replaced_texts_still_share_a_signature(spark, fingerpr
     assert mean(value > 0 for value in likenesses(spark, zip(fingerprints_of(ORIGINALS), spliced))) >= 0.9
 
 
+@pytest.mark.parametrize(("n_words", "n_edits"), [(400, 0), (400, 1), (400, 10), (30, 1)])
+def test_a_family_that_is_a_third_of_the_rows_is_like_its_near_copies(spark, n_words, n_edits):
+    text = prose(1000, n_words)
+    docs = texts_of(spark, [*ORIGINALS, *(edited(text, n_edits, seed) for seed in range(30))])
+    fitted = Lexicon.fit(docs)
+    probes = texts_of(spark, [text, edited(text, 1, 0), f"{text} {ORIGINALS[0][: len(text)]}", ORIGINALS[1]])
+    own, *others = in_id_order(fitted.fingerprint(probes))
+    near, extended, unrelated = likenesses(spark, [(own.fingerprint, other.fingerprint) for other in others])
+    codes = dict(fitted.terms.table.collect())
+    elsewhere = Counter(term for original in ORIGINALS for term in terms_of(original))
+    assert {term for term in terms_of(text) if elsewhere[term] <= len(ORIGINALS) / 10} <= set(codes)
+    assert near > 0.5 and extended > unrelated == 0
+    assert dict(Lexicon.fit(docs.repartition(7)).terms.table.collect()) == codes
+
+
+def test_terms_that_only_a_large_family_has_are_not_too_rare(spark):
+    docs = texts_of(spark, [*ORIGINALS, *["the only text with these words"] * 30])
+    assert set(dict(Lexicon.fit(docs, (2.0, 3.0)).terms.table.collect())) & {"the", "only", "text"} == {"only", "text"}
+
+
 def test_texts_without_lexicon_terms_are_signed_by_their_content(fingerprints_of):
     null, empty, *others = fingerprints_of(ODD_TEXTS)
     assert null == empty and len({empty, *others}) == len(ODD_TEXTS) - 1

@@ -18,6 +18,7 @@ from txrisk.frames import aggregate
 from txrisk.functions.sql import quote
 from txrisk.operators.joins import Lookup
 from txrisk.operators.numbering import number_rows
+from txrisk.session import materialize
 
 
 class Tier(NamedTuple):
@@ -47,11 +48,19 @@ _SIGNATURE_DIGITS = 16
 _SEPARATOR = ":"
 _CONTENT_MARK = "#"
 
+_SHINGLE_WORDS = 3
+_SKETCH_SIZE = 5
+# Shares of a family are counted in whole units, so that the order of adding them up cannot change a lexicon.
+_UNITS_PER_FAMILY = 2**24
+
 
 def distinct_terms(text: Column) -> Column:
     """The different lower-cased runs of letters, marks and digits in a text."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    return F.array_distinct(_words(text))
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 @dataclass(frozen=True)
@@ -76,21 +85,23 @@ class Lexicon:
     ) -> "Lexicon":
         """Count terms over all rows, repeated and empty ones included, and keep the band with both its ends.
 
+        At the lower end, where terms are too common, a family of copies and near copies counts once, so that a crowd
+        of them cannot push its own terms out. At the upper end every row counts, so that it cannot lose them as too
+        rare either.
+
         The band's upper end bounds the lexicon at any corpus size, to exp(upper end) times the mean number of
         terms per document. An empty table gives an empty lexicon.
         """
         *offsets, n_bits = _bit_offsets(tiers)
         if not 0 < n_bits <= _MAX_TIER_BITS or not all(0 < share * n_subsets <= 1 for share, n_subsets in tiers):
             raise ValueError(f"Each tier has to fit into the lexicon, and all of them into {_MAX_TIER_BITS} bits")
-        occurrences = docs.select(F.explode(distinct_terms(F.col(quote(text_column)))).alias("term"))
-        frequencies = aggregate(occurrences, ["term"], n_docs="count(*)")
-        in_band = frequencies.where(F.log(docs.count() / F.col("n_docs")).between(*idf_band))
+        in_band = _terms_in_band(docs.select(_words(F.col(quote(text_column))).alias("words")), *idf_band)
         code = F.shiftleft("rank", n_bits)
         for index, (tier, offset) in enumerate(zip(tiers, offsets)):
             draw = F.pmod(F.xxhash64("term", F.lit(seed), F.lit(index)), 2**32) / 2**32
             subset = F.floor(draw / tier.share) + 1
             code += F.when(subset <= tier.n_subsets, F.shiftleft(subset, offset)).otherwise(0)
-        ranked = number_rows(in_band.select("term"), ["term"], "rank")
+        ranked = number_rows(in_band, ["term"], "rank")
         return cls(Lookup.of(ranked.select("term", code.alias("code"))), tiers)
 
     def fingerprint(self, docs: DataFrame, keys: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
@@ -133,6 +144,40 @@ class Lexicon:
         return F.array_join(F.array_prepend(F.transform(subsets, signature), whole), _SEPARATOR, "")
 
 
+def _terms_in_band(docs: DataFrame, least_idf: float, most_idf: float) -> DataFrame:
+    """Each `term` of the `words` that is neither too common among the families nor too rare among the rows."""
+    is_frequent = F.log(docs.count() / F.col("n_rows")) <= most_idf
+    # Every row also holds the empty term, whose count is therefore that of all families.
+    terms = F.explode(F.array_append(F.array_distinct("words"), "")).alias("term")
+    occurrences = _with_family_shares(docs, is_frequent).select("share", terms)
+    counts = materialize(aggregate(occurrences, ["term"], n_rows="count(*)", families="sum(share)").where(is_frequent))
+    (all_families,) = aggregate(counts, [], total="coalesce(max(families), 0)").first()
+    return counts.where("term != ''").where(F.log(all_families / F.col("families")) >= least_idf).select("term")
+
+
+def _with_family_shares(docs: DataFrame, is_frequent: Column) -> DataFrame:
+    """The `words` of each row with its `share` of its family of copies and near copies.
+
+    A text's sketch is its least shingle hashes, and its family has as many rows as share the median one of them. So
+    neither an edit nor a common phrase decides. Families that are too small to lift a term into the band, let alone
+    through it, count by their rows, which bounds the table of hashes at any corpus size.
+    """
+    shingle = ", ".join(f"get(words, place + {offset})" for offset in range(_SHINGLE_WORDS))
+    hashes = f"array_distinct(transform(words, (word, place) -> xxhash64({shingle})))"
+    sketched = docs.selectExpr("words", f"slice(sort_array({hashes}), 1, {_SKETCH_SIZE}) AS sketch")
+    counts = aggregate(sketched.selectExpr("explode_outer(sketch) AS hash"), ["hash"], n_rows="count(*)")
+    shared = Lookup.of(counts.where("n_rows > 1").where(is_frequent))
+
+    places = range(_SKETCH_SIZE)
+    sized = sketched.selectExpr("*", *(f"get(sketch, {place}) AS hash_{place}" for place in places))
+    for place in places:
+        renamed = Lookup(shared.table.toDF(f"hash_{place}", f"n_rows_{place}"), shared.size_bytes)
+        sized = renamed.join_to(sized, f"hash_{place}")
+    sizes = ", ".join(f"n_rows_{place}" for place in places)
+    median = f"get(sort_array(slice(array({sizes}), 1, size(sketch))), int(size(sketch) DIV 2))"
+    return sized.selectExpr("words", f"ceil({_UNITS_PER_FAMILY} / coalesce({median}, 1)) AS share")
+
+
 def _bit_offsets(tiers: Sequence[Tier]) -> list[int]:
     """Where each tier's field of a code starts, and at last where the rank does."""
     return list(accumulate((tier.n_subsets.bit_length() for tier in tiers), initial=0))
