@@ -35,6 +35,7 @@ from txrisk.learning.families import (
     Logistic,
 )
 from txrisk.learning.logistic import LogisticClassifier
+from txrisk.learning.pooled_trees import PooledGrowth
 from txrisk.learning.search import grid
 from txrisk.learning.trees import OrderedBins
 from txrisk.plans.account_scoring import train_account_model
@@ -44,6 +45,7 @@ from txrisk.plans.training import train_and_select, train_family, tune
 from txrisk.plans.training_data import TrainingData, decided_cases
 from txrisk.queries import accounts, labels, scoring, sql_parts, training
 from txrisk.schema import MODEL_FEATURES
+from txrisk.session import ship_library
 from txrisk.sources.tables import read_table
 from txrisk.stages import load_model
 
@@ -230,6 +232,38 @@ def test_leaves_hold_the_rates_of_all_rows_when_few_shards_grow_the_trees(spark,
     assert dict(scored.collect()) == approx({0: 0.1234, 1: 0.7891}, abs=tolerance)
 
 
+@pytest.mark.parametrize(
+    "family",
+    [
+        Forest([_FOREST | {"n_estimators": 5, "min_samples_leaf": 8}] * 2, rows_per_shard=300, max_shards=2),
+        BoostedTrees([_BOOSTING | {"n_estimators": 4, "learning_rate": 0.5}] * 2, rows_per_shard=300, max_shards=2),
+    ],
+    ids=lambda family: family.name,
+)
+def test_the_winner_makes_a_split_that_no_single_shard_has_enough_rows_for(spark, family):
+    rows = spark.range(12_000).selectExpr(
+        "double(id < 40) AS rare", "int(id < 40 OR id % 2 = 0) AS is_high_risk", "int(id % 3) AS fold"
+    )
+    scored = family.search(rows, ["rare"], 3, 42).classifier.transform(rows.select("rare").distinct())
+    scores = dict(scored.collect())
+    assert scores[0] == approx(0.5, abs=0.005) and scores[1] > 0.85
+
+
+def test_a_tree_over_several_shards_is_the_tree_over_all_their_rows(spark):
+    generator, growth = np.random.default_rng(4), Growth(11, 5, 2, 4)
+    bins = generator.integers(12, size=(4, 6000), dtype=np.uint8)
+    values = bins.sum(axis=0) + generator.integers(3, size=6000).astype(float)
+
+    def draw(rows, _):
+        return bins[:, rows], [values[rows], np.ones(len(rows))] * 2
+
+    ship_library(spark)
+    shards = spark.sparkContext.parallelize(np.split(np.arange(6000), [1, 2500]), 2)
+    (pooled,) = PooledGrowth(draw, growth, 4, 12, 0).grow(shards, [0])
+    whole = grow_tree(bins, values, np.ones(6000), growth, generator)
+    assert np.array_equal(pooled.leaves(bins), whole.leaves(bins)) and pooled.value == approx(whole.value)
+
+
 @pytest.mark.parametrize(("min_split", "min_leaf"), [(2, 1), (5, 1), (2, 2), (9, 3)])
 def test_a_tree_makes_the_greedy_splits_that_its_size_limits_allow(min_split, min_leaf):
     generator = np.random.default_rng(3)

@@ -67,7 +67,7 @@ def grow_tree(
                 np.bincount(places, np.tile(values, n_features), np.prod(shape)).reshape(shape).cumsum(axis=2)
                 for values in (targets, weights)
             )
-            gains = _split_gains(*to_the_left, growth, random).reshape(n_nodes, -1)
+            gains = split_gains(*to_the_left, growth, random).reshape(n_nodes, -1)
             best, splits = gains.argmax(axis=1), gains.any(axis=1) & (weight >= growth.min_split_weight)
 
         children = 2 * (np.cumsum(splits) - 1)
@@ -84,7 +84,7 @@ def grow_tree(
         first, n_nodes = first + n_nodes, 2 * int(splits.sum())
 
 
-def _split_gains(target: np.ndarray, weight: np.ndarray, growth: Growth, random: np.random.Generator) -> np.ndarray:
+def split_gains(target: np.ndarray, weight: np.ndarray, growth: Growth, random: np.random.Generator) -> np.ndarray:
     """The gain of cutting after each (node, feature, bin), from the sums up to there; 0 where that is not allowed."""
 
     def fit(targets: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -1,20 +1,23 @@
 """The three model families and the settings that are searched for each."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from numpy.random import Generator
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from txrisk.functions.numeric import sigmoid
 from txrisk.functions.sql import literal
 from txrisk.learning.decision_tree import Growth, Tree, grow_tree
 from txrisk.learning.logistic import Fit, fit_logistic, log_odds
+from txrisk.learning.pooled_trees import PooledGrowth
 from txrisk.learning.search import Candidate, Family, Search, fold_scores, grid, random_draws
-from txrisk.learning.trees import TreeFamily
+from txrisk.learning.trees import Shard, TreeFamily
 from txrisk.operators.sampling import FOLD
 from txrisk.schema import PROBABILITY
 
@@ -40,6 +43,9 @@ BOOSTING_SPACE = {
 _LEAST_LEAF_CURVATURE = 1.0
 _LEAF_PENALTY = 1.0
 
+# The log odds of the rows are stored anew after this many trees, so that no job has to walk more of them.
+_TREES_PER_STORE = 8
+
 
 @dataclass(frozen=True)
 class Logistic(Family):
@@ -81,15 +87,16 @@ class Forest(TreeFamily):
             weights = n_draws[rows].astype(float)
             yield grow_tree(bins.take(rows, axis=1), weights * labels[rows], weights, settings, random)
 
-    def share_of_shard(self, n_trees: int, shard: int, n_shards: int) -> tuple[int, float]:
-        return len(range(shard, n_trees, n_shards)), 1 / n_trees
+    def grow_pooled(self, settings: Growth, n_trees: int, shards: RDD, n_features: int, seed: int) -> list[Tree]:
+        def draw(shard: Shard, tree_no: int) -> tuple[np.ndarray, list[np.ndarray]]:
+            random, n_rows = np.random.default_rng([seed, shard.number, tree_no]), len(shard.labels)
+            weights = np.bincount(random.choice(n_rows, n_rows), minlength=n_rows)
+            return shard.bins, [weights * shard.labels, weights, shard.labels, np.ones(n_rows)]
+
+        return PooledGrowth(draw, settings, n_features, self.n_bins, seed).grow(shards, range(n_trees))
 
-    def leaf_sums(
-        self, settings: Growth, trees: Iterable[Tree], bins: np.ndarray, labels: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for tree in trees:
-            leaves = tree.leaves(bins)
-            yield np.bincount(leaves, labels, len(tree.value)), np.bincount(leaves, None, len(tree.value))
+    def tree_weight(self, n_trees: int) -> float:
+        return 1 / n_trees
 
 
 class Boosting(NamedTuple):
@@ -115,7 +122,7 @@ class BoostedTrees(TreeFamily):
 
     def grow(self, settings: Boosting, bins: np.ndarray, labels: np.ndarray, random: Generator) -> Iterator[Tree]:
         # The first tree also carries the log odds of the classes, from which boosting starts.
-        offset = _class_log_odds(labels)
+        offset = _class_log_odds(labels.sum(), len(labels))
         log_odds_so_far = np.full(len(labels), offset)
         while True:
             rows = np.flatnonzero(random.random(len(labels)) < settings.row_share)
@@ -127,26 +134,46 @@ class BoostedTrees(TreeFamily):
             log_odds_so_far += tree.predict(bins)
             offset = 0.0
 
-    def share_of_shard(self, n_trees: int, shard: int, n_shards: int) -> tuple[int, float]:
-        return n_trees, 1 / n_shards
-
-    def leaf_sums(
-        self, settings: Boosting, trees: Iterable[Tree], bins: np.ndarray, labels: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Boost again along the given splits. Added over shards, the sums weigh each shard's step by its curvature."""
-        offset = _class_log_odds(labels)
-        log_odds_so_far = np.full(len(labels), offset)
-        for tree in trees:
-            leaves, p = tree.leaves(bins), 1 / (1 + np.exp(-log_odds_so_far))
-            curvature = np.bincount(leaves, p * (1 - p), len(tree.value)) + settings.growth.penalty
-            step = settings.rate * np.bincount(leaves, labels - p, len(tree.value)) / curvature
-            yield (step + offset) * curvature, curvature
-            log_odds_so_far += step[leaves]
-            offset = 0.0
-
-
-def _class_log_odds(labels: np.ndarray) -> float:
-    return math.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))
+    def grow_pooled(self, settings: Boosting, n_trees: int, shards: RDD, n_features: int, seed: int) -> list[Tree]:
+        offset = _class_log_odds(*shards.map(lambda shard: np.array([shard.labels.sum(), len(shard.labels)])).sum())
+        scored = shards.map(lambda shard: (shard, np.full(len(shard.labels), offset)))
+        random, trees, recent = np.random.default_rng(seed).spawn(1)[0], [], ()
+        for tree_no in range(n_trees):
+            if len(recent) == _TREES_PER_STORE:
+                stored = scored.map(partial(_add_trees, recent)).persist(StorageLevel.MEMORY_AND_DISK)
+                stored.count()
+                scored.unpersist()
+                scored, recent = stored, ()
+            features = random.permutation(n_features)[: settings.growth.features_per_split]
+            draw = partial(_draw_residuals, recent, features, settings.row_share, seed)
+            (tree,) = PooledGrowth(draw, settings.growth, len(features), self.n_bins, seed).grow(scored, [tree_no])
+            trees.append(tree._replace(feature=features[tree.feature], value=settings.rate * tree.value))
+            recent = (*recent, trees[-1])
+        scored.unpersist()
+        return [trees[0]._replace(value=trees[0].value + offset), *trees[1:]]
+
+    def tree_weight(self, n_trees: int) -> float:
+        return 1.0
+
+
+def _add_trees(trees: Sequence[Tree], scored: tuple[Shard, np.ndarray]) -> tuple[Shard, np.ndarray]:
+    shard, log_odds_so_far = scored
+    return shard, sum((tree.predict(shard.bins) for tree in trees), log_odds_so_far)
+
+
+def _draw_residuals(
+    recent: Sequence[Tree], features: np.ndarray, share: float, seed: int, scored: tuple, tree_no: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The bins of `features`, and the residuals and curvatures of a `share` of a shard's rows and of all of them."""
+    shard, log_odds_so_far = _add_trees(recent, scored)
+    p = 1 / (1 + np.exp(-log_odds_so_far))
+    is_drawn = np.random.default_rng([seed, shard.number, tree_no]).random(len(p)) < share
+    residuals, curvatures = shard.labels - p, p * (1 - p)
+    return shard.bins[features], [is_drawn * residuals, is_drawn * curvatures, residuals, curvatures]
+
+
+def _class_log_odds(n_positive: float, n_rows: float) -> float:
+    return math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))
 
 
 def _by_name(*families: Family) -> dict[str, Family]:

@@ -2,8 +2,7 @@
 
 MLlib runs a job for every level of every boosted tree, some 180,000 for the default search. Here Spark bins the rows
 and deals them into shards of bounded size, and one task per shard, candidate and fold grows the trees and scores the
-held-out rows. The winner is grown again without folds, and one more job sends every training row down its trees to
-learn the values of their leaves.
+held-out rows. That only ranks the candidates: the winner is grown again on all training rows together.
 """
 
 import math
@@ -18,7 +17,7 @@ from typing import ClassVar, NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.random import Generator
-from pyspark import Broadcast
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +39,6 @@ _WORKING_PREFIX = "_tree_"
 _TREE_COLUMNS = "tree_no long, feature array<int>, last_bin array<int>, left array<int>, value array<double>"
 _NODE_TYPES = pa.int32(), pa.int32(), pa.int32(), pa.float64()
 
-# Leaf sums are counted in whole units, so that the order of adding them up cannot change a result.
-_UNITS_PER_ROW = 2**20
-
 
 @dataclass(eq=False)
 class OrderedBins(Step):
@@ -89,23 +85,26 @@ class TreeEnsemble(Step):
         return with_columns(summed, {PROBABILITY: probability})
 
 
-class _Shard(NamedTuple):
+class Shard(NamedTuple):
+    """Some of the training rows, with `bins` laid out as (feature, row)."""
+
+    number: int
     bins: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
 
     @classmethod
-    def unpack(cls, rows: bytes, n_features: int) -> "_Shard":
+    def unpack(cls, number: int, rows: bytes, n_features: int) -> "Shard":
         columns = np.frombuffer(rows, np.uint8).reshape(-1, n_features + 2).T.copy()
-        return cls(columns[:-2], columns[-2].astype(float), columns[-1])
+        return cls(number, columns[:-2], columns[-2].astype(float), columns[-1])
 
 
 @dataclass(frozen=True)
 class TreeFamily(Family):
     """An ensemble of trees that split between at most `n_bins` bins per feature, cut at exact quantiles of all rows.
 
-    The training rows are dealt evenly into shards of about `rows_per_shard`. Settings and splits are chosen on at most
-    `max_shards` of those, which bounds the size of the model; the values of its leaves are learned from all shards.
+    The training rows are dealt evenly into shards of about `rows_per_shard`. Candidates are ranked by ensembles that
+    each see one of at most `max_shards` of those. The winner is then fitted once, splits and leaves, on all shards.
     Results depend on the rows and the seed, but not on partitions or cores. Candidates that differ only in their
     number of trees share one fit.
     """
@@ -129,14 +128,12 @@ class TreeFamily(Family):
         """Tree after tree, without end."""
 
     @abstractmethod
-    def share_of_shard(self, n_trees: int, shard: int, n_shards: int) -> tuple[int, float]:
-        """How many trees a shard adds to the final ensemble, and with what weight."""
+    def grow_pooled(self, settings: tuple, n_trees: int, shards: RDD, n_features: int, seed: int) -> list[Tree]:
+        """As `grow`, on the rows of all `shards` together. Leaf values also count the rows that a tree did not draw."""
 
     @abstractmethod
-    def leaf_sums(
-        self, settings: tuple, trees: Iterable[Tree], bins: np.ndarray, labels: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For trees that `grow` made in this order: the two sums per node whose quotient is its value on these rows."""
+    def tree_weight(self, n_trees: int) -> float:
+        """How much each tree counts in an ensemble of this size."""
 
     def shared_fits(self, n_features: int) -> dict[tuple, list[int]]:
         """The indices of the candidates that each distinct fit serves."""
@@ -160,11 +157,7 @@ class TreeFamily(Family):
         )
         trials, best = self._judge(fold_scores(held_out, n_folds), n_folds)
 
-        refit = partial(self._refit, self.candidates[best], len(features), n_shards, seed)
-        trees = materialize(growing.repartition(n_shards).mapInArrow(refit, _TREE_COLUMNS))
-        # The trees of a lone shard were grown on all rows already.
-        if shards.count() > 1:
-            trees = self._pool_leaves(trees, shards, self.candidates[best], len(features), n_shards)
+        trees = materialize(self._refit(shards, self.candidates[best], len(features), seed))
         ensemble = TreeEnsemble(list(features), trees, self.adds_log_odds)
         return Search(trials, trials[best], PipelineModel([binner, ensemble]))
 
@@ -192,7 +185,7 @@ class TreeFamily(Family):
         fits = list(self.shared_fits(n_features).items())
         for task in (task for batch in batches for task in batch.to_pylist()):
             (settings, candidates), fold = fits[task["fit"] // n_folds], task["fit"] % n_folds
-            bins, labels, folds = _Shard.unpack(task["rows"], n_features)
+            _, bins, labels, folds = Shard.unpack(task["shard"], task["rows"], n_features)
             random = np.random.default_rng([seed, task["shard"], 1 + fold])
             trees = self.grow(settings, bins.compress(folds != fold, axis=1), labels[folds != fold], random)
             bins, labels = bins.compress(folds == fold, axis=1), labels[folds == fold]
@@ -203,51 +196,36 @@ class TreeFamily(Family):
                 marks = np.full(len(labels), candidate), np.full(len(labels), fold)
                 yield pa.record_batch([*marks, labels, scores], ["candidate", FOLD, LABEL, PROBABILITY])
 
-    def _refit(
-        self, candidate: Candidate, n_features: int, n_shards: int, seed: int, batches: Iterator[pa.RecordBatch]
+    def _refit(self, shards: DataFrame, candidate: Candidate, n_features: int, seed: int) -> DataFrame:
+        """The trees of `candidate` on all rows. A lone shard has no histograms to pool, so it needs only one job."""
+        spark, n_shards = shards.sparkSession, shards.count()
+        if n_shards == 1:
+            return shards.mapInArrow(partial(self._refit_in_task, candidate, n_features, seed), _TREE_COLUMNS)
+        n_tasks = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        dealt = shards.rdd.map(tuple).partitionBy(n_tasks)
+        unpacked = dealt.map(lambda row: Shard.unpack(*row, n_features)).persist(StorageLevel.MEMORY_AND_DISK)
+        trees = self.grow_pooled(self.settings(candidate, n_features), candidate[N_TREES], unpacked, n_features, seed)
+        unpacked.unpersist()
+        return spark.createDataFrame(pa.Table.from_batches(self._tree_rows(trees, candidate[N_TREES])), _TREE_COLUMNS)
+
+    def _refit_in_task(
+        self, candidate: Candidate, n_features: int, seed: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         for task in (task for batch in batches for task in batch.to_pylist()):
-            bins, labels, _ = _Shard.unpack(task["rows"], n_features)
-            random = np.random.default_rng([seed, task["shard"], 0])
-            trees = self.grow(self.settings(candidate, n_features), bins, labels, random)
-            n_trees, weight = self.share_of_shard(candidate[N_TREES], task["shard"], n_shards)
-            for place, tree in enumerate(islice(trees, n_trees)):
-                weighted = tree._replace(value=weight * tree.value)
-                nodes = (pa.array([values]).cast(pa.list_(kind)) for values, kind in zip(weighted, _NODE_TYPES))
-                yield pa.record_batch([[place * n_shards + task["shard"]], *nodes], ["tree_no", *Tree._fields])
-
-    def _pool_leaves(
-        self, trees: DataFrame, shards: DataFrame, candidate: Candidate, n_features: int, n_growing: int
-    ) -> DataFrame:
-        """The same trees with the leaf values of all `shards` together."""
-        add_up = partial(self._add_up_leaves, _broadcast_trees(trees), candidate, n_features, n_growing)
-        n_tasks = min(shards.count(), int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        sums = shards.repartition(n_tasks).mapInArrow(
-            add_up, "tree_no long, share double, node long, target long, weight long"
-        )
-        value = "coalesce(share * try_divide(sum(target), sum(weight)), 0)"
-        nodes = aggregate(sums, ["tree_no", "share", "node"], value=value)
-        values = aggregate(nodes, ["tree_no"], value="sort_array(collect_list(struct(node, value))).value")
-        return materialize(trees.drop("value").join(values, "tree_no"))
+            shard = Shard.unpack(task["shard"], task["rows"], n_features)
+            random = np.random.default_rng([seed, shard.number, 0])
+            trees = self.grow(self.settings(candidate, n_features), shard.bins, shard.labels, random)
+            yield from self._tree_rows(trees, candidate[N_TREES])
 
-    def _add_up_leaves(
-        self, trees: Broadcast, candidate: Candidate, n_features: int, n_growing: int, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        """The `leaf_sums` of all shards of a partition, with each tree's share of the ensemble."""
-        settings, totals = self.settings(candidate, n_features), defaultdict(int)
-        for rows in (rows for batch in batches for rows in batch["rows"]):
-            bins, labels, _ = _Shard.unpack(rows.as_py(), n_features)
-            for origin in range(n_growing):
-                for place, sums in enumerate(self.leaf_sums(settings, trees.value[origin::n_growing], bins, labels)):
-                    totals[place * n_growing + origin] += np.rint(_UNITS_PER_ROW * np.array(sums)).astype(np.int64)
-        for tree_no, (target, weight) in totals.items():
-            _, share = self.share_of_shard(candidate[N_TREES], tree_no % n_growing, n_growing)
-            marks = np.full(len(target), tree_no), np.full(len(target), share), np.arange(len(target))
-            yield pa.record_batch([*marks, target, weight], ["tree_no", "share", "node", "target", "weight"])
+    def _tree_rows(self, trees: Iterable[Tree], n_trees: int) -> Iterator[pa.RecordBatch]:
+        for tree_no, tree in enumerate(islice(trees, n_trees)):
+            weighted = tree._replace(value=self.tree_weight(n_trees) * tree.value)
+            nodes = (pa.array([values]).cast(pa.list_(kind)) for values, kind in zip(weighted, _NODE_TYPES))
+            yield pa.record_batch([[tree_no], *nodes], ["tree_no", *Tree._fields])
 
 
 def _broadcast_trees(table: DataFrame) -> Broadcast:
-    """The trees of a table in order. The settings of the family bound their number and their size."""
+    """The trees of a table in order. A tree has at most one leaf per combination of bins."""
     ship_library(table.sparkSession)
     columns = table.toArrow().sort_by("tree_no").select(Tree._fields).columns
     trees = [Tree(*(nodes.values.to_numpy() for nodes in tree)) for tree in zip(*columns)]
