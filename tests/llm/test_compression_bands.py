@@ -95,6 +95,16 @@ def test_tightened_rules_reject_padded_text_and_are_not_swayed_by_a_crowd_of_it(
     assert all(band.high == approx(QualityRules().band(band.n_bytes).high) for band in rules.bands)
 
 
+def test_padded_text_is_rejected_where_no_length_has_enough_texts_of_its_own(spark):
+    clean = [prose(seed, round(100 * 1.05**seed)) for seed in range(70)]
+    # Junk made up for the test: every word is followed by the same markup.
+    padded = [prose(n_words, n_words).replace(" ", "</td><td> ") for n_words in (130, 200, 270)]
+    docs = texts_of(spark, clean + padded)
+    assert all(row.kept for row in assess_quality(docs).collect())
+    verdicts = in_id_order(assess_quality(docs, tighten_rules(docs)))
+    assert [row.reason for row in verdicts] == [None] * 70 + ["repetitive"] * 3
+
+
 def test_too_few_different_texts_tighten_nothing(spark):
     for texts in ([], [None, ""], [prose(1, 300)] * 100):
         assert tighten_rules(texts_of(spark, texts)).bands == list(QualityRules().bands)

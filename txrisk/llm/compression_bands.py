@@ -9,11 +9,12 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from txrisk.frames import aggregate
 from txrisk.functions.sql import quote
@@ -113,12 +114,16 @@ def tighten_rules(
     rightly compresses worse than its neighbours.
 
     Copies and near copies count once, and null and empty texts not at all. A length with fewer than `min_texts`
-    different texts keeps its limit, so an empty table changes none. Other columns are ignored.
+    different texts takes its quartiles from one curve through the texts of all lengths. Only a whole table with fewer
+    than that, such as an empty one, changes no limit. Other columns are ignored.
     """
     kept = assess_quality(docs.selectExpr(f"{quote(text_column)} AS text"), rules).where("kept")
-    usual = _quartiles_by_length(kept, "text", _TIGHT_BANDS_PER_DOUBLING, min_texts)
+    lengths = _ratios_by_length(kept, "text", _TIGHT_BANDS_PER_DOUBLING)
+    usual = {length.step: Quartiles(*length.quartiles) for length in lengths if length.n_texts >= min_texts}
+    if lengths and sum(length.n_texts for length in lengths) >= min_texts:
+        usual = _pooled_quartiles(lengths) | usual
     bands = {band.n_bytes: band for band in rules.bands}
-    # The neighbours of a measured length keep its limit from reaching lengths that were not measured.
+    # The outer neighbours keep the limits from reaching lengths far from those of the corpus.
     for step in sorted({step + offset for step in usual for offset in (-1, 0, 1)}):
         band = rules.band(round(2 ** (step / _TIGHT_BANDS_PER_DOUBLING)))
         if step in usual:
@@ -134,26 +139,56 @@ def fit_bands(assessed: DataFrame, reach: float = 3.0, min_texts: int = 50, text
     Each doubling of the length with at least `min_texts` different texts gets a band, which ends `reach` interquartile
     ranges beyond the quartiles of their ratios. Near copies count once, so that a crowd of them cannot narrow a band.
     """
-    usual = _quartiles_by_length(assessed.where("NOT base_failed"), text_column, 1, min_texts)
-    return sorted(Band(2**doublings, *quartiles.fences(reach)) for doublings, quartiles in usual.items())
+    lengths = _ratios_by_length(assessed.where("NOT base_failed"), text_column, 1)
+    return [Band(2**row.step, *Quartiles(*row.quartiles).fences(reach)) for row in lengths if row.n_texts >= min_texts]
 
 
-def _quartiles_by_length(
-    assessed: DataFrame, text_column: str, steps_per_doubling: int, min_texts: int
-) -> dict[int, Quartiles]:
-    """The quartiles of the ratio at each step of the logarithm of the length.
+def _pooled_quartiles(lengths: Sequence[Row]) -> dict[int, Quartiles]:
+    """The quartiles at every step in and next to the range of `lengths`, from all their texts together.
+
+    The ratio and its spread both fall about as one over the root of the length. Along that scale a line is laid through
+    the median ratios, by weighted medians so that a stray length cannot tilt it, and the deviations from it are pooled.
+    """
+    points = [(length.mean_bytes**-0.5, length.quartiles[1], length.n_texts) for length in lengths]
+    slopes = [((y - v) / (x - u), n * m * (x - u) ** 2) for (x, y, n), (u, v, m) in combinations(points, 2)]
+    slope = max(_weighted_quartiles(slopes)[1], 0.0) if slopes else 0.0
+    floor = _weighted_quartiles([(y - slope * x, n) for x, y, n in points])[1]
+    rises = _weighted_quartiles(
+        [((ratio - floor) * length.mean_bytes**0.5, n) for length in lengths for ratio, n in length.counts]
+    )
+    return {
+        step: Quartiles(*(floor + rise / math.sqrt(2 ** (step / _TIGHT_BANDS_PER_DOUBLING)) for rise in rises))
+        for step in range(lengths[0].step - 1, lengths[-1].step + 2)
+    }
+
+
+def _weighted_quartiles(weighted: Sequence[tuple[float, float]]) -> list[float]:
+    values, weights = np.array(sorted(weighted)).T
+    return values[np.searchsorted(weights.cumsum(), weights.sum() * np.array([0.25, 0.5, 0.75]))].tolist()
+
+
+def _ratios_by_length(assessed: DataFrame, text_column: str, steps_per_doubling: int) -> list[Row]:
+    """By `step` of the logarithm of the length: `n_texts`, `mean_bytes`, and the ratio's `quartiles` and `counts`.
 
     Ratios are rounded and counted first. That bounds what one task sees, and reruns agree to the last digit.
     """
     texts = assessed.where("compression_ratio IS NOT NULL").selectExpr(
         f"{quote(text_column)} AS text",
         f"int(round({steps_per_doubling} * log2(octet_length({quote(text_column)})))) AS step",
+        f"octet_length({quote(text_column)}) AS n_bytes",
         "round(compression_ratio, 4) AS ratio",
     )
     related = describe_texts(texts, "text", families, "family array<long>")
-    counts = aggregate(aggregate(related, ["step", "family"], ratio="min(ratio)"), ["step", "ratio"], n="count(*)")
-    steps = aggregate(counts, ["step"], n_texts="sum(n)", quartiles="percentile(ratio, array(0.25, 0.5, 0.75), n)")
-    return {row.step: Quartiles(*row.quartiles) for row in steps.where(f"n_texts >= {min_texts}").collect()}
+    different = aggregate(related, ["step", "family"], ratio="min(ratio)", n_bytes="min(n_bytes)")
+    steps = aggregate(
+        aggregate(different, ["step", "ratio"], n="count(*)", n_bytes="sum(n_bytes)"),
+        ["step"],
+        n_texts="sum(n)",
+        mean_bytes="sum(n_bytes) / sum(n)",
+        quartiles="percentile(ratio, array(0.25, 0.5, 0.75), n)",
+        counts="collect_list(struct(ratio, n))",
+    )
+    return sorted(steps.collect())
 
 
 def _assess(rules: QualityRules, texts: Sequence[bytes]) -> Iterator[tuple]:
