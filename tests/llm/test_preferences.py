@@ -69,6 +69,25 @@ def test_random_pairs_match_formatting_by_hand_also_when_cut_into_parts(spark, t
             assert trained == [f"{text};" for role, text in turns[len(prompt) :] if role == "bot"]
 
 
+@pytest.mark.parametrize("turns_per_row", [1024, 3, 2, 1])
+def test_every_part_has_the_status_of_its_whole_pair(spark, turns_per_row):
+    ask, again, yes, no = ("user", "q"), ("user", "r"), ("bot", "yes"), ("bot", "no")
+    start = [ask, yes, ask, yes]
+    cases = [
+        ("ok", [*start, ask, yes, ask, yes], [*start, ask, no, ask, yes]),
+        ("ok", [*start, yes], [*start, no]),
+        ("ok", [*start, ask, ask, yes], [*start, again, ask, yes]),
+        ("identical", start, start),
+        ("no_prompt", [ask, *start], [again, *start]),
+        ("no_prompt", start, []),
+        ("no_answer", [*start, ask, yes], [*start, ask]),
+        ("no_answer", [ask, ask, ask, ask], [ask, again, ask, yes]),
+    ]
+    statuses, *sides = zip(*cases)
+    parts = format_preferences(*(conversations_of(spark, side) for side in sides), PLAIN, turns_per_row)
+    assert {(row.pair_id, row.status) for row in parts.collect()} == set(enumerate(statuses))
+
+
 def test_nulls_ties_repeated_rows_long_texts_clashing_names_and_empty_tables(spark):
     long = "word " * 400_000
     same = [(1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (1, None, None, None), (None, 0, "bot", "x")]

@@ -68,8 +68,9 @@ def format_preferences(
     Returns `pair_id`, `part`, `n_prompt_turns`, `prompt`, `chosen`, `chosen_mask`, `rejected`, `rejected_mask` and
     `status`. The status is 'ok', or the first that applies of 'identical' (no completions), 'no_prompt' and
     'no_answer' (a side has nothing to train on). A pair is one row with part 0, unless its turn numbers pass
-    `turns_per_row`. Then each range of that many is a row that describes only its own turns, and the pair's three
-    texts are those of its parts in order. So no row or task has to hold a conversation of any length.
+    `turns_per_row`. Then each range of that many is a row with its own turns, and the pair's three texts are those
+    of its parts in order. So no row or task has to hold a conversation of any length. Every part has the status of
+    the whole pair.
 
     Turns are ordered by number, then role and text, and are equal if role and text are. Repeated rows count once. A
     null number comes first in part 0, a null role is `missing_role`, and a null text is empty. Rows with a null id
@@ -86,7 +87,7 @@ def format_preferences(
     turns = union_tagged({"chosen": chosen.select(columns), "rejected": rejected.select(columns)}, "side")
     turns = turns.where("pair_id IS NOT NULL")
 
-    parts = _forks_of_long_pairs(turns).join_to(_compare_parts(turns), "pair_id")
+    parts = _judge_long_pairs(turns, template).join_to(_compare_parts(turns), "pair_id")
     parts = parts.withColumn("n_prompt_turns", F.expr("IF(part > fork_part, 0, n_common)"))
     completions = {side: F.expr(f"slice({side}_turns, n_prompt_turns + 1, size({side}_turns))") for side in SIDES}
     formatted = parts.select(
@@ -98,14 +99,21 @@ def format_preferences(
         template.mask(completions["chosen"]).alias("chosen_mask"),
         template.render(completions["rejected"]).alias("rejected"),
         template.mask(completions["rejected"]).alias("rejected_mask"),
+        "status",
     )
-    status = """
-        CASE WHEN chosen = '' AND rejected = '' THEN 'identical'
-             WHEN n_prompt_turns = 0 THEN 'no_prompt'
-             WHEN size(chosen_mask) = 0 OR size(rejected_mask) = 0 THEN 'no_answer'
-             ELSE 'ok' END
+    status = _status(
+        "chosen = '' AND rejected = ''", "n_prompt_turns > 0", "size(chosen_mask) > 0 AND size(rejected_mask) > 0"
+    )
+    return formatted.withColumn("status", F.coalesce("status", F.expr(status)))
+
+
+def _status(is_identical: str, has_prompt: str, has_answers: str) -> str:
+    return f"""
+        CASE WHEN {is_identical} THEN 'identical'
+             WHEN NOT ({has_prompt}) THEN 'no_prompt'
+             WHEN {has_answers} THEN 'ok'
+             ELSE 'no_answer' END
     """
-    return formatted.withColumn("status", F.expr(status))
 
 
 def _compare_parts(turns: DataFrame) -> DataFrame:
@@ -119,9 +127,21 @@ def _compare_parts(turns: DataFrame) -> DataFrame:
     return aggregate(turns, ["pair_id", "part"], **gathered).withColumn("n_common", n_common)
 
 
-def _forks_of_long_pairs(turns: DataFrame) -> Lookup:
-    """For the pairs with several parts, the first part in which the sides differ. Finding them reads no text."""
+def _judge_long_pairs(turns: DataFrame, template: ChatTemplate) -> Lookup:
+    """For the pairs with several parts, their `status` and the first part in which the sides differ.
+
+    Finding these pairs reads no text.
+    """
     long_pairs = aggregate(turns, ["pair_id"], is_long="min(part) < max(part)").where("is_long")
     parts = _compare_parts(Lookup.of(long_pairs).join_to(turns, "pair_id", "left_semi"))
-    forked = parts.where("n_common < greatest(size(chosen_turns), size(rejected_turns))")
-    return Lookup.of(aggregate(forked, ["pair_id"], fork_part="min(part)"))
+    parts = parts.withColumn("trained_roles", F.lit(list(template.trained_roles)).cast("array<string>"))
+    fork_part = "min(part) FILTER (WHERE n_common < greatest(size(chosen_turns), size(rejected_turns)))"
+
+    def has_answer(side: str) -> str:
+        roles = f"{side}_turns.role"
+        differing = f"slice({roles}, n_common + 1, size({roles}))"
+        last_trained_part = f"max(part) FILTER (WHERE arrays_overlap({roles}, trained_roles))"
+        return f"(bool_or(arrays_overlap({differing}, trained_roles)) OR {last_trained_part} > {fork_part})"
+
+    status = _status(f"{fork_part} IS NULL", "min_by(n_common, part) > 0", " AND ".join(map(has_answer, SIDES)))
+    return Lookup.of(aggregate(parts, ["pair_id"], fork_part=fork_part, status=status))
