@@ -125,6 +125,21 @@ def test_a_quote_that_is_open_at_the_end_of_a_file_costs_only_its_own_line():
     assert list(csv_records(['a,"b\r', 'c"\r', 'd,"e', "f,g"])) == ['a,"b\r\nc"', 'd,"e', "f,g"]
 
 
+def test_a_quoted_field_of_very_many_lines_is_loaded_as_one_row(spark, tmp_path, output):
+    rows = [{"channel_id": "\n".join(f'note {number}, "quoted"' for number in range(25_000))}, {}]
+    write_csv(ledger_of(spark, rows), f"{tmp_path}/csv")
+    loaded = ingest_exports(spark, f"{tmp_path}/csv", output, False, time_spellings=["iso"], multi_line=True)
+    assert (loaded.count(), spark.read.parquet(f"{output}/quarantine").count()) == (2, 0)
+    assert_same_rows(loaded.collect(), ledger_of(spark, rows).collect())
+
+
+def test_lines_that_wait_on_disk_come_back_whether_or_not_their_quote_closes():
+    # Records made up for the test, some with a stray quote.
+    inner = [f"{number},\xe9\r{'x' * 1000}" for number in range(20_000)]
+    assert list(csv_records(['a,"b', *inner, 'c",d', "e"])) == ["\n".join(['a,"b', *inner, 'c",d']), "e"]
+    assert list(csv_records(['a,"b', *inner, 'c,"d', 'e"'])) == ['a,"b', *inner, 'c,"d\ne"']
+
+
 def test_ingest_fails_clearly_without_loadable_input(spark, exports, output):
     with pytest.raises(FileNotFoundError):
         ingest_exports(spark, f"{exports}/absent", output)

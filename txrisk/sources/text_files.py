@@ -5,10 +5,10 @@ closes. Both need a task that walks through one file in order, hence the RDD.
 """
 
 import re
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from contextlib import closing
 from itertools import chain, islice
+from tempfile import SpooledTemporaryFile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +16,8 @@ from txrisk.frames import aggregate, small_table
 from txrisk.session import materialize, ship_library
 from txrisk.sources import files
 
-# A quote that is still open after this many lines is taken never to close.
-MAX_RECORD_LINES = 10_000
+# Beyond this size the lines after an open quote wait on disk, since a stray quote may hold the rest of a file.
+_HELD_BYTES_IN_MEMORY = 16 * 2**20
 
 # Up to as many files as Spark itself lists without a job, starting one takes longer than opening them all.
 _FEW_FILES_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
@@ -28,6 +28,7 @@ _WHOLE_FILES = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.fi
 _COLUMNS = "location string, text string"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\n]*+)'
 _WELL_FORMED_RECORD = re.compile(rf"{_FIELD}(?:,{_FIELD})*+\r?")
+_OPEN_RECORD = re.compile(rf'(?:{_FIELD},)*+"(?:[^"]++|"")*+')
 
 
 def read_first_lines(spark: SparkSession, path: str, locations: Sequence[str]) -> DataFrame:
@@ -51,26 +52,35 @@ def read_records_after_header(spark: SparkSession, path: str) -> DataFrame:
 
 
 def csv_records(lines: Iterable[str]) -> Iterator[str]:
-    """Join lines wherever a quoted field spans them.
+    """Join lines wherever a quoted field spans them, however many they are.
 
     If that does not give a well-formed record, the line that opened the quote is returned alone, and reading resumes
     right after it. One stray quote therefore costs one record, not the rest of the file.
     """
-    lines, returned = iter(lines), deque()
-
-    def next_line() -> str | None:
-        return returned.popleft() if returned else next(lines, None)
-
-    while (record := next_line()) is not None:
-        held, is_open = [record], record.count('"') % 2
-        while is_open and len(held) < MAX_RECORD_LINES and (line := next_line()) is not None:
-            held.append(line)
-            is_open ^= line.count('"') % 2
-        if len(held) > 1 and _WELL_FORMED_RECORD.fullmatch(joined := "\n".join(held)):
-            record = joined
+    lines = iter(lines)
+    line = next(lines, None)
+    while line is not None:
+        if line.count('"') % 2 and _OPEN_RECORD.fullmatch(line):
+            line = yield from _follow_quote(line, lines)
         else:
-            returned.extendleft(reversed(held[1:]))
-        yield record.removesuffix("\r")
+            yield line.removesuffix("\r")
+            line = next(lines, None)
+
+
+def _follow_quote(opening: str, lines: Iterator[str]) -> Generator[str, None, str | None]:
+    """Yield the record that `opening` starts, or its lines one by one if it is corrupt. Returns the next line."""
+    with SpooledTemporaryFile(_HELD_BYTES_IN_MEMORY) as held:
+        # A line inside a quoted field reads like one that opens the quote itself.
+        while (line := next(lines, None)) is not None and _OPEN_RECORD.fullmatch(f'"{line}'):
+            held.write(f"{line}\n".encode())
+        held.seek(0)
+        if line is not None and _WELL_FORMED_RECORD.fullmatch(f'"{line}'):
+            yield f"{opening}\n{held.read().decode()}{line}".removesuffix("\r")
+            return next(lines, None)
+        # The held lines have their quotes in pairs, so none of them opens a longer record.
+        yield opening.removesuffix("\r")
+        yield from (inner[:-1].decode().removesuffix("\r") for inner in held)
+        return line
 
 
 def _has_content(line: str) -> bool:
