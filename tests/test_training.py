@@ -24,6 +24,7 @@ from tests.support import (
 )
 from txrisk import ValidationError
 from txrisk.frames import small_table
+from txrisk.learning.cells import Cases
 from txrisk.learning.decision_tree import Growth, grow_tree
 from txrisk.learning.families import (
     BOOSTING_SPACE,
@@ -249,6 +250,27 @@ def test_the_winner_makes_a_split_that_no_single_shard_has_enough_rows_for(spark
     assert scores[0] == approx(0.5, abs=0.005) and scores[1] > 0.85
 
 
+@pytest.mark.parametrize("rows_per_shard", [300, 2], ids=["in tasks", "pooled"])
+@pytest.mark.parametrize(("kind", "candidate"), [(Forest, _FOREST), (BoostedTrees, _BOOSTING)])
+def test_candidates_are_judged_by_every_held_out_row(spark, kind, candidate, rows_per_shard):
+    rows = spark.range(6000).selectExpr(
+        "double(id % 4) AS kind", "int(id DIV 4 % 97 < 10 + 25 * (id % 4)) AS is_high_risk", "int(id % 3) AS fold"
+    )
+    candidates = [candidate | {"n_estimators": n_trees, "max_depth": 3} for n_trees in (1, 2)]
+    family = kind(candidates, rows_per_shard=rows_per_shard, max_shards=1)
+    by_kind = [pairwise_auc(fold.is_high_risk, fold.kind) for _, fold in rows.toPandas().groupby("fold")]
+    for trial in family.search(rows, ["kind"], 3, 42).trials:
+        assert trial.fold_aucs == approx(by_kind, abs=1e-12)
+
+
+def test_the_rows_of_a_cell_are_drawn_one_by_one():
+    sizes, generator = np.array([1, 7, 255, 4000]), np.random.default_rng(1)
+    cases = Cases(np.zeros((1, 80_000), np.uint8), np.tile(sizes, (2, 20_000)))
+    kept, redrawn = cases.subsample(generator, 0.7).reshape(-1, 4), cases.bootstrap(generator).reshape(-1, 4)
+    assert kept.mean(axis=0) == approx(0.7 * sizes, rel=0.02) and kept.var(axis=0) == approx(0.21 * sizes, rel=0.05)
+    assert redrawn.sum() == cases.counts.sum() and redrawn.var(axis=0) == approx(sizes, rel=0.05)
+
+
 def test_a_tree_over_several_shards_is_the_tree_over_all_their_rows(spark):
     generator, growth = np.random.default_rng(4), Growth(11, 5, 2, 4)
     bins = generator.integers(12, size=(4, 6000), dtype=np.uint8)

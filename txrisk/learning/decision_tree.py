@@ -1,5 +1,6 @@
 """One regression tree on binned features, grown level by level from histograms inside a task."""
 
+from collections.abc import Callable
 from itertools import count
 from typing import NamedTuple
 
@@ -8,6 +9,10 @@ import numpy as np
 MAX_BINS = 256
 
 _LEAST_GAIN = 1e-9
+_MOST_WAITING_SHARE = 0.15
+
+# For each node the number of its best (feature, bin), and whether it splits there.
+Cuts = tuple[np.ndarray, np.ndarray]
 
 
 class Growth(NamedTuple):
@@ -46,6 +51,30 @@ class Tree(NamedTuple):
             nodes = children
 
 
+class Level(NamedTuple):
+    """The rows that have reached one depth, the `nodes` that they are in, and each node's `totals` of their `values`.
+
+    `bins` holds all rows, laid out as (row, feature), and `rows` says where in its flat form each of these begins.
+    Target and weight are the two parts of a complex number, so that one pass adds up both. Rows that have already
+    ended in a leaf wait in a spare node after the last, until there are enough of them to be worth taking out.
+    """
+
+    bins: np.ndarray
+    n_bins: int
+    rows: np.ndarray
+    values: np.ndarray
+    nodes: np.ndarray
+    totals: np.ndarray
+
+
+class Placement(NamedTuple):
+    """A tree, the leaf in which each of its rows ended, and the weights of its nodes level by level."""
+
+    tree: Tree
+    leaves: np.ndarray
+    level_weights: list[np.ndarray]
+
+
 def grow_tree(
     bins: np.ndarray, targets: np.ndarray, weights: np.ndarray, growth: Growth, random: np.random.Generator
 ) -> Tree:
@@ -54,48 +83,155 @@ def grow_tree(
     With weighted 0/1 labels that is the share of class 1, and splits are those of the Gini criterion. With the
     residuals and curvatures of a loss it is a Newton step.
     """
-    n_features, n_bins = len(bins), int(bins.max(initial=0)) + 1
-    cells = bins + n_bins * np.arange(n_features)[:, None]
-    nodes, first, n_nodes, levels = np.zeros(len(targets), np.intp), 0, 1, []
+    return grow_and_place(bins, targets, weights, growth, random, best_cuts).tree
+
+
+def grow_and_place(
+    bins: np.ndarray,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    growth: Growth,
+    random: np.random.Generator,
+    find_cuts: Callable[[Level, Growth, np.random.Generator], Cuts],
+) -> Placement:
+    """The tree of `grow_tree`, with where its rows went."""
+    (n_features, n_rows), n_bins = bins.shape, int(bins.max(initial=0)) + 1
+    # With a row's bins side by side, `rows` can be thinned out without copying them.
+    bins, rows = np.ascontiguousarray(bins.T), np.arange(0, bins.size, n_features)
+    nodes, leaves, values = np.zeros(n_rows, np.intp), np.empty(n_rows, np.intp), np.empty(n_rows, complex)
+    values.real, values.imag = targets, weights
+    first, n_nodes, n_waiting, levels, level_weights = 0, 1, 0, [], []
     for depth in count():
-        target, weight = (np.bincount(nodes, values, n_nodes) for values in (targets, weights))
+        totals = _sums(nodes, values, n_nodes + 1)[:-1]
         if depth == growth.max_depth:
             best, splits = np.zeros(n_nodes, np.intp), np.zeros(n_nodes, bool)
         else:
-            places, shape = (cells + nodes * (n_features * n_bins)).ravel(), (n_nodes, n_features, n_bins)
-            to_the_left = (
-                np.bincount(places, np.tile(values, n_features), np.prod(shape)).reshape(shape).cumsum(axis=2)
-                for values in (targets, weights)
-            )
-            gains = split_gains(*to_the_left, growth, random).reshape(n_nodes, -1)
-            best, splits = gains.argmax(axis=1), gains.any(axis=1) & (weight >= growth.min_split_weight)
-
-        children = 2 * (np.cumsum(splits) - 1)
+            best, splits = find_cuts(Level(bins, n_bins, rows, values, nodes, totals), growth, random)
+
+        n_children = 2 * int(splits.sum())
+        children = np.where(splits, 2 * (np.cumsum(splits) - 1), n_children)
         left = first + np.where(splits, n_nodes + children, np.arange(n_nodes))
-        feature, last_bin = np.divmod(best, n_bins)
-        levels.append((feature, np.where(splits, last_bin, MAX_BINS), left, target / (weight + growth.penalty)))
-        if not splits.any():
-            return Tree(*map(np.concatenate, zip(*levels)))
+        feature = best // n_bins
+        last_bin = np.where(splits, best - feature * n_bins, MAX_BINS)
+        levels.append((feature, last_bin, left, totals.real / (totals.imag + growth.penalty)))
+        level_weights.append(totals.imag)
         if not splits.all():
-            going_on = np.flatnonzero(splits[nodes])
-            cells, nodes, targets, weights = (part.take(going_on, axis=-1) for part in (cells, nodes, targets, weights))
-        goes_right = cells.take((feature * len(nodes))[nodes] + np.arange(len(nodes))) > best[nodes]
-        nodes = children[nodes] + goes_right
-        first, n_nodes = first + n_nodes, 2 * int(splits.sum())
+            ended = np.flatnonzero(np.append(~splits, False)[nodes])
+            leaves[rows[ended] // n_features] = first + nodes[ended]
+            n_waiting += len(ended)
+        if not n_children:
+            return Placement(Tree(*map(np.concatenate, zip(*levels))), leaves, level_weights)
+        if n_waiting > _MOST_WAITING_SHARE * len(rows):
+            going_on, n_waiting = np.flatnonzero(np.append(splits, False)[nodes]), 0
+            rows, nodes, values = rows[going_on], nodes[going_on], values[going_on]
+        places = np.append(feature, 0)[nodes]
+        places += rows
+        goes_right = bins.ravel()[places] > np.append(last_bin, MAX_BINS).astype(np.uint16)[nodes]
+        nodes = np.append(children, n_children)[nodes]
+        nodes += goes_right
+        first, n_nodes = first + n_nodes, n_children
+
+
+def best_cuts(level: Level, growth: Growth, random: np.random.Generator) -> Cuts:
+    """Try every bin of every feature in every node."""
+    n_nodes, n_bins, bins = len(level.totals), level.n_bins, level.bins
+    if len(level.rows) < len(bins):
+        bins = bins.take(level.rows // bins.shape[1], axis=0)
+    starts = level.nodes * n_bins
+    sums = [_sums(starts + own, level.values, (n_nodes + 1) * n_bins).reshape(-1, n_bins)[:-1] for own in bins.T]
+    to_the_left = np.stack(sums, axis=1).cumsum(axis=2)
+    gains = split_gains(to_the_left.real, to_the_left.imag, growth, random).reshape(n_nodes, -1)
+    return gains.argmax(axis=1), gains.any(axis=1) & (level.totals.imag >= growth.min_split_weight)
+
+
+def best_class_cuts(level: Level, growth: Growth, random: np.random.Generator) -> Cuts:
+    """`best_cuts` for weighted 0/1 labels, at a cost that suits deep trees with their many small nodes.
+
+    Only nodes with both classes are tried, and their features in the order drawn until enough of them can split.
+    """
+    bins, n_bins, rows, values, nodes, totals = level
+    n_nodes, n_features = len(totals), bins.shape[1]
+    is_drawn = growth.features_per_split < n_features
+    draws = random.random((n_nodes, n_features)) if is_drawn else np.zeros((n_nodes, n_features))
+    least_weight = max(growth.min_split_weight, 2 * growth.min_leaf_weight)
+    is_open = (0 < totals.real) & (totals.real < totals.imag) & (totals.imag >= least_weight)
+    if len(rows) < n_nodes * n_bins:
+        is_open &= np.bincount(nodes, minlength=n_nodes)[:n_nodes] > 1
+    n_wanted = np.append(growth.features_per_split * is_open, 0)
+    best, best_gains = np.zeros(n_nodes, np.intp), np.zeros(n_nodes)
+    for turn in range(n_features):
+        if not len(tried := np.flatnonzero(n_wanted > 0)):
+            break
+        if turn >= growth.features_per_split:
+            kept = np.flatnonzero((n_wanted > 0)[nodes])
+            rows, nodes, values = rows[kept], nodes[kept], values[kept]
+        drawn = draws.take(tried, axis=0).argmin(axis=1)
+        draws.ravel()[tried * n_features + drawn] = np.inf
+        # The rows of all other nodes are summed up in one spare node.
+        features, starts = np.zeros(n_nodes + 1, np.intp), np.full(n_nodes + 1, len(tried) * n_bins)
+        features[tried], starts[tried] = drawn, np.arange(0, len(tried) * n_bins, n_bins)
+        own_bins, places = features[nodes], starts[nodes]
+        own_bins += rows
+        places += bins.ravel()[own_bins]
+        found, last_bins, gains = _best_filled_bins(places, values, totals[tried], n_bins, growth)
+        found, cuts = tried[found], drawn[found] * n_bins + last_bins
+        so_far = best_gains[found]
+        wins = np.flatnonzero((gains > so_far) | ((gains == so_far) & (cuts < best[found])))
+        best[found[wins]], best_gains[found[wins]] = cuts[wins], gains[wins]
+        n_wanted[found] -= 1
+    return best, best_gains > 0
+
+
+def _best_filled_bins(
+    places: np.ndarray, values: np.ndarray, totals: np.ndarray, n_bins: int, growth: Growth
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes that can split, with their first best bin and its gain. `places` number each row's (node, bin)."""
+    size = (len(totals) + 1) * n_bins
+    if size < len(places) // 2:
+        sums = _sums(places, values, size)
+        filled = np.flatnonzero(sums.imag[:-n_bins] > 0)
+        sums = sums[filled]
+    else:
+        is_filled, numbers = np.zeros(size, bool), np.empty(size, np.int32)
+        is_filled[places] = True
+        filled = np.flatnonzero(is_filled[:-n_bins])
+        numbers[filled], numbers[-n_bins:] = np.arange(len(filled), dtype=np.int32), len(filled)
+        sums = _sums(numbers[places], values, len(filled) + 1)[:-1]
+    nodes = filled // n_bins
+    # Nothing lies to the right of a node's last filled bin.
+    inner = np.flatnonzero(nodes[:-1] == nodes[1:])
+    nodes = nodes[inner]
+    left, whole = np.cumsum(sums)[inner] - (np.cumsum(totals) - totals)[nodes], totals[nodes]
+    gains, highest = _gains(left.real, left.imag, whole.real, whole.imag, growth), np.full(len(totals), _LEAST_GAIN)
+    np.maximum.at(highest, nodes, gains)
+    leaders = np.flatnonzero(gains == highest[nodes])
+    leaders = leaders[np.diff(nodes[leaders], prepend=-1) > 0]
+    return nodes[leaders], filled[inner[leaders]] - nodes[leaders] * n_bins, gains[leaders]
 
 
 def split_gains(target: np.ndarray, weight: np.ndarray, growth: Growth, random: np.random.Generator) -> np.ndarray:
     """The gain of cutting after each (node, feature, bin), from the sums up to there; 0 where that is not allowed."""
+    gains = _gains(target, weight, target[:, :, -1:], weight[:, :, -1:], growth)
+    if growth.features_per_split < gains.shape[1]:
+        # Features that cannot split the node are drawn last.
+        draws = random.random(gains.shape[:2]) - gains.any(axis=2)
+        gains *= (draws < np.sort(draws, axis=1)[:, [growth.features_per_split]])[:, :, None]
+    return gains
+
 
+def _gains(
+    target: np.ndarray, weight: np.ndarray, all_targets: np.ndarray, all_weights: np.ndarray, growth: Growth
+) -> np.ndarray:
     def fit(targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
         return targets * targets / (weights + growth.penalty)
 
-    all_targets, all_weights = target[:, :, -1:], weight[:, :, -1:]
     other_weight = all_weights - weight
     gains = fit(target, weight) + fit(all_targets - target, other_weight) - fit(all_targets, all_weights)
     gains *= (gains > _LEAST_GAIN) & (np.minimum(weight, other_weight) >= growth.min_leaf_weight)
-    if growth.features_per_split < gains.shape[1]:
-        # Features that cannot split the node are drawn last.
-        draws = random.random(gains.shape[:2]) - gains.any(axis=2)
-        gains *= (draws < np.sort(draws, axis=1)[:, [growth.features_per_split]])[:, :, None]
     return gains
+
+
+def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros(size, complex)
+    np.add.at(sums, places, values)
+    return sums

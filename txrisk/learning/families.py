@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 
 from txrisk.functions.numeric import sigmoid
 from txrisk.functions.sql import literal
-from txrisk.learning.decision_tree import Growth, Tree, grow_tree
+from txrisk.learning.cells import Cases
+from txrisk.learning.decision_tree import Growth, Placement, Tree, best_class_cuts, best_cuts, grow_and_place
 from txrisk.learning.logistic import Fit, fit_logistic, log_odds
 from txrisk.learning.pooled_trees import PooledGrowth
 from txrisk.learning.search import Candidate, Family, Search, fold_scores, grid, random_draws
-from txrisk.learning.trees import Shard, TreeFamily
+from txrisk.learning.trees import Grown, TreeFamily
 from txrisk.operators.sampling import FOLD
 from txrisk.schema import PROBABILITY
 
@@ -73,6 +74,7 @@ class Forest(TreeFamily):
 
     name = "random_forest"
     adds_log_odds = False
+    has_independent_trees = True
     candidates: Sequence[Candidate] = tuple(random_draws(FOREST_SPACE, FOREST_DRAWS))
 
     def settings(self, candidate: Candidate, n_features: int) -> Growth:
@@ -80,18 +82,15 @@ class Forest(TreeFamily):
         sizes = candidate["min_samples_split"], candidate["min_samples_leaf"]
         return Growth(candidate["max_depth"], *sizes, max(1, int(per_split)))
 
-    def grow(self, settings: Growth, bins: np.ndarray, labels: np.ndarray, random: Generator) -> Iterator[Tree]:
-        while True:
-            n_draws = np.bincount(random.choice(len(labels), len(labels)))
-            rows = np.flatnonzero(n_draws)
-            weights = n_draws[rows].astype(float)
-            yield grow_tree(bins.take(rows, axis=1), weights * labels[rows], weights, settings, random)
+    def grow(self, settings: Growth, cases: Cases, asked: np.ndarray, random: Generator) -> Iterator[Grown]:
+        for placement, leaves in _bootstrap_trees(settings, cases, asked, random):
+            yield placement.tree, placement.tree.value[leaves]
 
     def grow_pooled(self, settings: Growth, n_trees: int, shards: RDD, n_features: int, seed: int) -> list[Tree]:
-        def draw(shard: Shard, tree_no: int) -> tuple[np.ndarray, list[np.ndarray]]:
-            random, n_rows = np.random.default_rng([seed, shard.number, tree_no]), len(shard.labels)
-            weights = np.bincount(random.choice(n_rows, n_rows), minlength=n_rows)
-            return shard.bins, [weights * shard.labels, weights, shard.labels, np.ones(n_rows)]
+        def draw(shard: tuple[int, Cases], tree_no: int) -> tuple[np.ndarray, list[np.ndarray]]:
+            number, cases = shard
+            drawn = cases.bootstrap(np.random.default_rng([seed, number, tree_no]))
+            return cases.bins, [drawn[1], drawn.sum(axis=0), cases.counts[1], cases.counts.sum(axis=0)]
 
         return PooledGrowth(draw, settings, n_features, self.n_bins, seed).grow(shards, range(n_trees))
 
@@ -99,6 +98,21 @@ class Forest(TreeFamily):
         return 1 / n_trees
 
 
+def _bootstrap_trees(
+    growth: Growth, cases: Cases, asked: np.ndarray, random: Generator
+) -> Iterator[tuple[Placement, np.ndarray]]:
+    """Trees on bootstrap samples, without end, each with the leaves in which the `asked` cells end."""
+    while True:
+        negatives, positives = cases.bootstrap(random)
+        weights = negatives + positives
+        cells = np.flatnonzero(weights > 0)
+        drawn = cases.bins.take(cells, axis=1), positives[cells], weights[cells]
+        placement = grow_and_place(*drawn, growth, random, best_class_cuts)
+        leaves, missed = np.empty(len(weights), np.intp), asked[weights[asked] == 0]
+        leaves[cells], leaves[missed] = placement.leaves, placement.tree.leaves(cases.bins.take(missed, axis=1))
+        yield placement, leaves[asked]
+
+
 class Boosting(NamedTuple):
     """Each tree sees `row_share` of the rows and `growth.features_per_split` features, and counts `rate` times."""
 
@@ -113,6 +127,7 @@ class BoostedTrees(TreeFamily):
 
     name = "boosted_trees"
     adds_log_odds = True
+    has_independent_trees = False
     candidates: Sequence[Candidate] = tuple(grid(BOOSTING_SPACE))
 
     def settings(self, candidate: Candidate, n_features: int) -> Boosting:
@@ -120,23 +135,25 @@ class BoostedTrees(TreeFamily):
         growth = Growth(candidate["max_depth"], 0, _LEAST_LEAF_CURVATURE, per_tree, _LEAF_PENALTY)
         return Boosting(growth, candidate["learning_rate"], candidate["subsample"])
 
-    def grow(self, settings: Boosting, bins: np.ndarray, labels: np.ndarray, random: Generator) -> Iterator[Tree]:
+    def grow(self, settings: Boosting, cases: Cases, asked: np.ndarray, random: Generator) -> Iterator[Grown]:
         # The first tree also carries the log odds of the classes, from which boosting starts.
-        offset = _class_log_odds(labels.sum(), len(labels))
-        log_odds_so_far = np.full(len(labels), offset)
+        offset = _class_log_odds(*cases.counts.sum(axis=1))
+        log_odds_so_far = np.full(cases.bins.shape[1], offset)
         while True:
-            rows = np.flatnonzero(random.random(len(labels)) < settings.row_share)
-            features = random.permutation(len(bins))[: settings.growth.features_per_split]
-            p = 1 / (1 + np.exp(-log_odds_so_far[rows]))
-            tree = grow_tree(bins[features].take(rows, axis=1), labels[rows] - p, p * (1 - p), settings.growth, random)
+            drawn = cases.subsample(random, settings.row_share)
+            features = random.permutation(len(cases.bins))[: settings.growth.features_per_split]
+            bins, places = cases.merged(features)
+            sums = (np.bincount(places, values) for values in _loss_terms(drawn, log_odds_so_far))
+            tree, leaves, _ = grow_and_place(bins, *sums, settings.growth, random, best_cuts)
             tree = tree._replace(feature=features[tree.feature], value=settings.rate * tree.value)
-            yield tree._replace(value=tree.value + offset)
-            log_odds_so_far += tree.predict(bins)
+            steps = tree.value[leaves][places]
+            yield tree._replace(value=tree.value + offset), steps[asked] + offset
+            log_odds_so_far += steps
             offset = 0.0
 
     def grow_pooled(self, settings: Boosting, n_trees: int, shards: RDD, n_features: int, seed: int) -> list[Tree]:
-        offset = _class_log_odds(*shards.map(lambda shard: np.array([shard.labels.sum(), len(shard.labels)])).sum())
-        scored = shards.map(lambda shard: (shard, np.full(len(shard.labels), offset)))
+        offset = _class_log_odds(*shards.values().map(lambda cases: cases.counts.sum(axis=1)).sum())
+        scored = shards.map(lambda shard: (*shard, np.full(shard[1].bins.shape[1], offset)))
         random, trees, recent = np.random.default_rng(seed).spawn(1)[0], [], ()
         for tree_no in range(n_trees):
             if len(recent) == _TREES_PER_STORE:
@@ -156,24 +173,29 @@ class BoostedTrees(TreeFamily):
         return 1.0
 
 
-def _add_trees(trees: Sequence[Tree], scored: tuple[Shard, np.ndarray]) -> tuple[Shard, np.ndarray]:
-    shard, log_odds_so_far = scored
-    return shard, sum((tree.predict(shard.bins) for tree in trees), log_odds_so_far)
+def _add_trees(trees: Sequence[Tree], scored: tuple[int, Cases, np.ndarray]) -> tuple[int, Cases, np.ndarray]:
+    number, cases, log_odds_so_far = scored
+    return number, cases, sum((tree.predict(cases.bins) for tree in trees), log_odds_so_far)
 
 
 def _draw_residuals(
     recent: Sequence[Tree], features: np.ndarray, share: float, seed: int, scored: tuple, tree_no: int
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """The bins of `features`, and the residuals and curvatures of a `share` of a shard's rows and of all of them."""
-    shard, log_odds_so_far = _add_trees(recent, scored)
+    number, cases, log_odds_so_far = _add_trees(recent, scored)
+    drawn = cases.subsample(np.random.default_rng([seed, number, tree_no]), share)
+    return cases.bins[features], [*_loss_terms(drawn, log_odds_so_far), *_loss_terms(cases.counts, log_odds_so_far)]
+
+
+def _loss_terms(counts: np.ndarray, log_odds_so_far: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The residuals and the curvatures of the log loss, summed over the rows of each cell."""
     p = 1 / (1 + np.exp(-log_odds_so_far))
-    is_drawn = np.random.default_rng([seed, shard.number, tree_no]).random(len(p)) < share
-    residuals, curvatures = shard.labels - p, p * (1 - p)
-    return shard.bins[features], [is_drawn * residuals, is_drawn * curvatures, residuals, curvatures]
+    expected = (counts[0] + counts[1]) * p
+    return counts[1] - expected, expected * (1 - p)
 
 
-def _class_log_odds(n_positive: float, n_rows: float) -> float:
-    return math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))
+def _class_log_odds(n_negative: int, n_positive: int) -> float:
+    return math.log((n_positive + 0.5) / (n_negative + 0.5))
 
 
 def _by_name(*families: Family) -> dict[str, Family]:

@@ -1,43 +1,47 @@
 """Searching tree ensembles: all candidates and folds side by side in one Spark job.
 
-MLlib runs a job for every level of every boosted tree, some 180,000 for the default search. Here Spark bins the rows
-and deals them into shards of bounded size, and one task per shard, candidate and fold grows the trees and scores the
-held-out rows. That only ranks the candidates: the winner is grown again on all training rows together.
+MLlib runs a job for every level of every boosted tree, some 180,000 for the default search. Here Spark bins all rows
+and counts them per cell, label and fold. Trees need nothing but these counts, so the cost of growing one follows the
+number of cells, which the bins bound, and not the number of rows.
 """
 
 import math
 from abc import abstractmethod
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import islice
-from typing import ClassVar, NamedTuple
+from itertools import islice, repeat
+from typing import Any, ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.random import Generator
 from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from txrisk.frames import aggregate, with_columns
 from txrisk.functions.numeric import clip, sigmoid
 from txrisk.functions.sql import literal, quote
+from txrisk.learning.cells import Cases, Shard, cell_roc_auc
 from txrisk.learning.decision_tree import MAX_BINS, Tree
-from txrisk.learning.search import Candidate, Family, Search, fold_scores
+from txrisk.learning.search import Candidate, Family, FoldScores, Search
+from txrisk.operators.metrics import counted_roc_auc
 from txrisk.operators.quantiles import equal_count_cuts
 from txrisk.operators.sampling import FOLD
 from txrisk.schema import LABEL, PROBABILITY
-from txrisk.session import materialize, ship_library
+from txrisk.session import materialize, run_concurrently, ship_library
 from txrisk.stages.base import Step
 
 N_TREES = "n_estimators"
 
 _WORKING_PREFIX = "_tree_"
 _TREE_COLUMNS = "tree_no long, feature array<int>, last_bin array<int>, left array<int>, value array<double>"
-_NODE_TYPES = pa.int32(), pa.int32(), pa.int32(), pa.float64()
+
+# A tree, and its values for some cells.
+Grown = tuple[Tree, np.ndarray]
 
 
 @dataclass(eq=False)
@@ -85,31 +89,84 @@ class TreeEnsemble(Step):
         return with_columns(summed, {PROBABILITY: probability})
 
 
-class Shard(NamedTuple):
-    """Some of the training rows, with `bins` laid out as (feature, row)."""
+class TreeFit(NamedTuple):
+    """One ensemble that is grown without a `fold`, and the candidates that it serves as (number of trees, index)."""
+
+    settings: tuple
+    fold: int
+    candidates: list[tuple[int, int]]
+
+    @property
+    def n_trees(self) -> int:
+        return self.candidates[-1][0]
+
+    def running_sums(self, values: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each candidate with the sum of its trees' `values`, which ranks the cells as the probability does."""
+        scores, n_added = 0.0, 0
+        for n_trees, candidate in self.candidates:
+            scores, n_added = sum(islice(values, n_trees - n_added), scores), n_trees
+            yield candidate, scores
 
-    number: int
-    bins: np.ndarray
-    labels: np.ndarray
-    folds: np.ndarray
+
+@dataclass(frozen=True)
+class Shards:
+    """A stored table with the packed `cells` of each `shard`. So few rows that they fit one are grown `by_row`."""
+
+    table: DataFrame
+    n_shards: int
+    n_features: int
+    n_folds: int
+    by_row: bool
 
     @classmethod
-    def unpack(cls, number: int, rows: bytes, n_features: int) -> "Shard":
-        columns = np.frombuffer(rows, np.uint8).reshape(-1, n_features + 2).T.copy()
-        return cls(number, columns[:-2], columns[-2].astype(float), columns[-1])
+    def deal(cls, binned: DataFrame, bins: list[str], n_folds: int, rows_per_shard: int) -> "Shards":
+        """Count the rows of each cell, and deal the cells out by their hash."""
+        tallies = {
+            f"n_{fold}_{label}": f"count_if({FOLD} = {fold} AND {LABEL} = {label})"
+            for fold in range(n_folds)
+            for label in (0, 1)
+        }
+        key = ", ".join(f"lpad(hex({quote(column)}), 2, '0')" for column in bins)
+        counts = ", ".join(f"lpad(hex({column}), 16, '0')" for column in tallies)
+        counted = aggregate(binned, bins, n="count(*)", **tallies)
+        cells = materialize(counted.selectExpr(f"unhex(concat({key}, {counts})) AS cell", "n"))
+        n_cells, n_rows = aggregate(cells, [], n_cells="count(*)", n_rows="sum(n)").first()
+        n_shards = math.ceil(n_cells / rows_per_shard)
+        n_tasks = min(n_shards, int(binned.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        dealt = cells.selectExpr(f"pmod(xxhash64(cell), {n_shards}) AS shard", "cell").repartition(n_tasks, "shard")
+        table = materialize(aggregate(dealt, ["shard"], cells="listagg(cell)"))
+        return cls(table, n_shards, len(bins), n_folds, n_rows <= rows_per_shard)
+
+    def one_by_one(self) -> RDD:
+        """Each shard by itself."""
+        shape = self.n_features, self.n_folds
+        return self.table.rdd.map(lambda row: Shard.unpack(row.shard, [row.cells], *shape))
+
+    def run_tasks(self, work: Callable[[Shard, Any], Iterable], tasks: Sequence) -> RDD:
+        """What `work` makes of the cells of all shards and each of `tasks`. Every task reads the stored table."""
+        shape, by_row = (self.n_features, self.n_folds), self.by_row
+
+        def unpack(rows: Iterator[Row]) -> list[Shard]:
+            cells = Shard.unpack(0, (row.cells for row in rows), *shape)
+            return [cells.row_by_row() if by_row else cells]
+
+        together = self.table.coalesce(1).rdd.mapPartitions(unpack)
+        return together.cartesian(together.context.parallelize(tasks, len(tasks))).flatMap(lambda pair: work(*pair))
 
 
 @dataclass(frozen=True)
 class TreeFamily(Family):
     """An ensemble of trees that split between at most `n_bins` bins per feature, cut at exact quantiles of all rows.
 
-    The training rows are dealt evenly into shards of about `rows_per_shard`. Candidates are ranked by ensembles that
-    each see one of at most `max_shards` of those. The winner is then fitted once, splits and leaves, on all shards.
+    Every candidate is fitted on all rows outside each fold and judged by all rows inside it. The table of counts has
+    a row per cell, and is dealt into shards of about `rows_per_shard`. One task holds at most `max_shards` of those:
+    up to that size each fit is a task, and beyond it each level of a tree is a job that pools the shards' histograms.
     Results depend on the rows and the seed, but not on partitions or cores. Candidates that differ only in their
     number of trees share one fit.
     """
 
     adds_log_odds: ClassVar[bool]
+    has_independent_trees: ClassVar[bool]
     n_bins: int = 32
     rows_per_shard: int = 100_000
     max_shards: int = 20
@@ -124,12 +181,12 @@ class TreeFamily(Family):
         """Everything that decides how a candidate's trees grow."""
 
     @abstractmethod
-    def grow(self, settings: tuple, bins: np.ndarray, labels: np.ndarray, random: Generator) -> Iterator[Tree]:
-        """Tree after tree, without end."""
+    def grow(self, settings: tuple, cases: Cases, asked: np.ndarray, random: Generator) -> Iterator[Grown]:
+        """Tree after tree, without end, each with its values for the `asked` cells."""
 
     @abstractmethod
     def grow_pooled(self, settings: tuple, n_trees: int, shards: RDD, n_features: int, seed: int) -> list[Tree]:
-        """As `grow`, on the rows of all `shards` together. Leaf values also count the rows that a tree did not draw."""
+        """As `grow`, on all `shards` of (number, cases). Leaf values also count the rows that a tree did not draw."""
 
     @abstractmethod
     def tree_weight(self, n_trees: int) -> float:
@@ -146,82 +203,81 @@ class TreeFamily(Family):
         ship_library(train.sparkSession)
         cuts = equal_count_cuts(train, features, self.n_bins)
         binner = OrderedBins({feature: _bin_edges(cuts[feature]) for feature in features})
-        shards = materialize(self._deal(binner.transform(train), [_WORKING_PREFIX + feature for feature in features]))
-        growing = shards.where(f"shard < {self.max_shards}")
-        n_shards, n_fits = growing.count(), len(self.shared_fits(len(features))) * n_folds
-
-        tasks = growing.selectExpr("*", f"explode(sequence(0, {n_fits - 1})) AS fit").repartition(n_shards * n_fits)
-        held_out = tasks.mapInArrow(
-            partial(self._validate, len(features), n_folds, seed),
-            f"candidate long, {FOLD} long, {LABEL} double, {PROBABILITY} double",
-        )
-        trials, best = self._judge(fold_scores(held_out, n_folds), n_folds)
-
-        trees = materialize(self._refit(shards, self.candidates[best], len(features), seed))
+        bins = [_WORKING_PREFIX + feature for feature in features]
+        shards = Shards.deal(binner.transform(train), bins, n_folds, self.rows_per_shard)
+        is_pooled = shards.n_shards > self.max_shards
+        validate, refit = (self._validate_pooled, self._refit_pooled) if is_pooled else (self.validate, self._refit)
+
+        trials, best = self._judge(validate(shards, seed), n_folds)
+        trees = materialize(refit(shards, self.candidates[best], seed))
         ensemble = TreeEnsemble(list(features), trees, self.adds_log_odds)
         return Search(trials, trials[best], PipelineModel([binner, ensemble]))
 
-    def _deal(self, binned: DataFrame, bins: list[str]) -> DataFrame:
-        """One row per shard, holding its `rows` in sorted order at one byte per bin number, label and fold.
-
-        Rows that look alike are counted first and then dealt out in turn, so a crowd of them cannot fill one shard.
-        """
-        n_dealt = math.ceil(binned.count() / self.rows_per_shard)
-        columns = [*bins, LABEL, FOLD]
-        spelled = ", ".join(f"lpad(hex({quote(column)}), 2, '0')" for column in columns)
-        alike = aggregate(binned, columns, n="count(*)").selectExpr(
-            f"concat({spelled}) AS row", "n", f"explode(sequence(0, least(n, {n_dealt}) - 1)) AS turn"
-        )
-        dealt = alike.selectExpr(
-            f"int((pmod(xxhash64(row), {n_dealt}) + turn) % {n_dealt}) AS shard",
-            f"repeat(row, int((n - turn - 1) DIV {n_dealt} + 1)) AS copies",
-        )
-        return aggregate(dealt, ["shard"], rows="unhex(array_join(sort_array(collect_list(copies)), ''))")
-
-    def _validate(
-        self, n_features: int, n_folds: int, seed: int, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        """The held-out rows of each task with the sum of the trees so far, which ranks them as the probability does."""
-        fits = list(self.shared_fits(n_features).items())
-        for task in (task for batch in batches for task in batch.to_pylist()):
-            (settings, candidates), fold = fits[task["fit"] // n_folds], task["fit"] % n_folds
-            _, bins, labels, folds = Shard.unpack(task["shard"], task["rows"], n_features)
-            random = np.random.default_rng([seed, task["shard"], 1 + fold])
-            trees = self.grow(settings, bins.compress(folds != fold, axis=1), labels[folds != fold], random)
-            bins, labels = bins.compress(folds == fold, axis=1), labels[folds == fold]
-            scores, n_grown = np.zeros(len(labels)), 0
-            for n_trees, candidate in sorted((self.candidates[index][N_TREES], index) for index in candidates):
-                scores = sum((tree.predict(bins) for tree in islice(trees, n_trees - n_grown)), scores)
-                n_grown = n_trees
-                marks = np.full(len(labels), candidate), np.full(len(labels), fold)
-                yield pa.record_batch([*marks, labels, scores], ["candidate", FOLD, LABEL, PROBABILITY])
-
-    def _refit(self, shards: DataFrame, candidate: Candidate, n_features: int, seed: int) -> DataFrame:
-        """The trees of `candidate` on all rows. A lone shard has no histograms to pool, so it needs only one job."""
-        spark, n_shards = shards.sparkSession, shards.count()
-        if n_shards == 1:
-            return shards.mapInArrow(partial(self._refit_in_task, candidate, n_features, seed), _TREE_COLUMNS)
-        n_tasks = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        dealt = shards.rdd.map(tuple).partitionBy(n_tasks)
-        unpacked = dealt.map(lambda row: Shard.unpack(*row, n_features)).persist(StorageLevel.MEMORY_AND_DISK)
-        trees = self.grow_pooled(self.settings(candidate, n_features), candidate[N_TREES], unpacked, n_features, seed)
-        unpacked.unpersist()
-        return spark.createDataFrame(pa.Table.from_batches(self._tree_rows(trees, candidate[N_TREES])), _TREE_COLUMNS)
-
-    def _refit_in_task(
-        self, candidate: Candidate, n_features: int, seed: int, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        for task in (task for batch in batches for task in batch.to_pylist()):
-            shard = Shard.unpack(task["shard"], task["rows"], n_features)
-            random = np.random.default_rng([seed, shard.number, 0])
-            trees = self.grow(self.settings(candidate, n_features), shard.bins, shard.labels, random)
-            yield from self._tree_rows(trees, candidate[N_TREES])
-
-    def _tree_rows(self, trees: Iterable[Tree], n_trees: int) -> Iterator[pa.RecordBatch]:
-        for tree_no, tree in enumerate(islice(trees, n_trees)):
-            weighted = tree._replace(value=self.tree_weight(n_trees) * tree.value)
-            nodes = (pa.array([values]).cast(pa.list_(kind)) for values, kind in zip(weighted, _NODE_TYPES))
-            yield pa.record_batch([[tree_no], *nodes], ["tree_no", *Tree._fields])
+    def fits(self, shards: Shards) -> list[TreeFit]:
+        """All fits of a search. Those with the most trees come first, so that no long one is left to run alone at the end."""
+        fits = [
+            TreeFit(settings, fold, sorted((self.candidates[index][N_TREES], index) for index in candidates))
+            for settings, candidates in self.shared_fits(shards.n_features).items()
+            for fold in range(shards.n_folds)
+        ]
+        return sorted(fits, key=lambda fit: -fit.n_trees)
+
+    def validate(self, shards: Shards, seed: int) -> FoldScores:
+        """Judge every candidate on every fold, in tasks that each hold the counts of all cells."""
+
+        def score(cells: Shard, fit: TreeFit) -> Iterator[tuple[tuple[int, int], float | None]]:
+            asked, counts = cells.held_out(fit.fold)
+            random = np.random.default_rng([seed, 0, 1 + fit.fold])
+            grown = self.grow(fit.settings, cells.without(fit.fold), asked, random)
+            for candidate, scores in fit.running_sums(values for _, values in grown):
+                yield (candidate, fit.fold), cell_roc_auc(scores, counts)
+
+        return dict(shards.run_tasks(score, self.fits(shards)).collect())
+
+    def _refit(self, shards: Shards, candidate: Candidate, seed: int) -> DataFrame:
+        """The trees of `candidate` on all rows. Trees that do not build on each other are shared out to tasks."""
+        settings, n_trees = self.settings(candidate, shards.n_features), candidate[N_TREES]
+        n_parts = min(shards.n_shards, n_trees) if self.has_independent_trees else 1
+
+        def grow_part(cells: Shard, part: int) -> Iterator[tuple]:
+            grown = self.grow(settings, cells.without(None), np.arange(0), np.random.default_rng([seed, part, 0]))
+            for tree_no, (tree, _) in zip(range(part, n_trees, n_parts), grown):
+                yield self._tree_row(n_trees, (tree_no, tree))
+
+        return shards.run_tasks(grow_part, range(n_parts)).toDF(_TREE_COLUMNS)
+
+    def _validate_pooled(self, shards: Shards, seed: int) -> FoldScores:
+        def score(fit: TreeFit) -> FoldScores:
+            trees = self._pooled_trees(shards, fit.settings, fit.n_trees, fit.fold, seed)
+            held_out = shards.one_by_one().flatMap(partial(_held_out_scores, fit, trees))
+            counted = held_out.toDF(f"candidate long, {PROBABILITY} double, neg long, pos long")
+            return {(row.candidate, fit.fold): row.roc_auc for row in counted_roc_auc(counted, "candidate").collect()}
+
+        scores = run_concurrently(shards.table.sparkSession, [partial(score, fit) for fit in self.fits(shards)])
+        return {key: auc for found in scores for key, auc in found.items()}
+
+    def _refit_pooled(self, shards: Shards, candidate: Candidate, seed: int) -> DataFrame:
+        trees = self._pooled_trees(shards, self.settings(candidate, shards.n_features), candidate[N_TREES], None, seed)
+        numbered = shards.table.sparkSession.sparkContext.parallelize(list(enumerate(trees)))
+        return numbered.map(partial(self._tree_row, len(trees))).toDF(_TREE_COLUMNS)
+
+    def _pooled_trees(self, shards: Shards, settings: tuple, n_trees: int, fold: int | None, seed: int) -> list[Tree]:
+        cases = shards.one_by_one().map(lambda shard: (shard.number, shard.without(fold)))
+        cases.persist(StorageLevel.MEMORY_AND_DISK)
+        trees = self.grow_pooled(settings, n_trees, cases, shards.n_features, seed)
+        cases.unpersist()
+        return trees
+
+    def _tree_row(self, n_trees: int, numbered: tuple[int, Tree]) -> tuple:
+        tree_no, tree = numbered
+        return tree_no, *(nodes.tolist() for nodes in tree._replace(value=self.tree_weight(n_trees) * tree.value))
+
+
+def _held_out_scores(fit: TreeFit, trees: list[Tree], shard: Shard) -> Iterator[tuple[int, float, int, int]]:
+    asked, counts = shard.held_out(fit.fold)
+    bins = shard.bins.take(asked, axis=1)
+    for candidate, scores in fit.running_sums(tree.predict(bins) for tree in trees):
+        yield from zip(repeat(candidate), scores.tolist(), *counts.tolist())
 
 
 def _broadcast_trees(table: DataFrame) -> Broadcast:

@@ -49,6 +49,12 @@ def exact_roc_auc(scored: DataFrame, by: str) -> DataFrame:
     return _combine_ranges(_score_ranges(_score_counts(scored, by), by), by)
 
 
+def counted_roc_auc(counted: DataFrame, by: str) -> DataFrame:
+    """`exact_roc_auc` of rows that each stand for `pos` cases of class 1 and `neg` of class 0."""
+    counts = aggregate(counted, [by, PROBABILITY], pos="sum(pos)", neg="sum(neg)")
+    return _combine_ranges(_score_ranges(counts, by), by)
+
+
 def ranking_metrics(scored: DataFrame, by: str) -> DataFrame:
     """`exact_roc_auc` with the Gini coefficient and the exact Kolmogorov-Smirnov gap."""
     totals = Lookup.of(aggregate(scored, [by], all_pos=_CLASS_COUNTS["pos"], all_neg=_CLASS_COUNTS["neg"]))
