@@ -8,6 +8,7 @@ import zstandard
 from pytest import approx
 
 from tests.llm.corpus import ODD_TEXTS, edited, in_id_order, prose, texts_of, with_clashing_columns
+from tests.support import executed_plans
 from txrisk.frames import small_table
 from txrisk.llm import queries
 from txrisk.llm.compression_bands import Band, QualityRules, assess_quality, fit_bands, tighten_rules
@@ -128,3 +129,10 @@ def test_null_ids_repeated_rows_clashing_names_and_an_empty_table(spark):
 
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     assert assess_quality(spark.sql("SELECT string(X'61FF2062') AS text")).select("word_chars").first() == (3,)
+
+
+def test_tightening_takes_one_python_worker_per_task(spark):
+    with executed_plans(spark) as plans:
+        tightened = tighten_rules(small_table(spark, [(prose(seed, 100),) for seed in range(40)], "text string"))
+    assert tightened != QualityRules()
+    assert [plan.split("Initial Plan")[0].count("ArrowEvalPython") for plan in plans] == [1]

@@ -29,6 +29,8 @@ REPORT_COLUMNS = """
     compression_ratio double, n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long
 """
 
+_REPORT_NAMES = [column.split()[0] for column in REPORT_COLUMNS.split(",")]
+_FAMILY_COLUMN = "family array<long>"
 _COMPRESSION_LEVEL = 3
 _FRAME_BYTES = 9  # The frame and block header, which say nothing about the text.
 _WINDOW_WORDS = 3
@@ -117,8 +119,10 @@ def tighten_rules(
     different texts takes its quartiles from one curve through the texts of all lengths. Only a whole table with fewer
     than that, such as an empty one, changes no limit. Other columns are ignored.
     """
-    kept = assess_quality(docs.selectExpr(f"{quote(text_column)} AS text"), rules).where("kept")
-    lengths = _ratios_by_length(kept, "text", _TIGHT_BANDS_PER_DOUBLING)
+    # One function does both jobs: with two in a row, an executor starts twice as many Python workers, and keeps them.
+    texts = docs.selectExpr(f"{quote(text_column)} AS text")
+    rated = describe_texts(texts, "text", partial(_rate_kept, rules), f"compression_ratio double, {_FAMILY_COLUMN}")
+    lengths = _ratios_by_length(rated, _TIGHT_BANDS_PER_DOUBLING)
     usual = {length.step: Quartiles(*length.quartiles) for length in lengths if length.n_texts >= min_texts}
     if lengths and sum(length.n_texts for length in lengths) >= min_texts:
         usual = _pooled_quartiles(lengths) | usual
@@ -139,7 +143,8 @@ def fit_bands(assessed: DataFrame, reach: float = 3.0, min_texts: int = 50, text
     Each doubling of the length with at least `min_texts` different texts gets a band, which ends `reach` interquartile
     ranges beyond the quartiles of their ratios. Near copies count once, so that a crowd of them cannot narrow a band.
     """
-    lengths = _ratios_by_length(assessed.where("NOT base_failed"), text_column, 1)
+    rated = assessed.where("NOT base_failed").selectExpr(f"{quote(text_column)} AS text", "compression_ratio")
+    lengths = _ratios_by_length(describe_texts(rated, "text", families, _FAMILY_COLUMN), 1)
     return [Band(2**row.step, *Quartiles(*row.quartiles).fences(reach)) for row in lengths if row.n_texts >= min_texts]
 
 
@@ -167,18 +172,17 @@ def _weighted_quartiles(weighted: Sequence[tuple[float, float]]) -> list[float]:
     return values[np.searchsorted(weights.cumsum(), weights.sum() * np.array([0.25, 0.5, 0.75]))].tolist()
 
 
-def _ratios_by_length(assessed: DataFrame, text_column: str, steps_per_doubling: int) -> list[Row]:
+def _ratios_by_length(rated: DataFrame, steps_per_doubling: int) -> list[Row]:
     """By `step` of the logarithm of the length: `n_texts`, `mean_bytes`, and the ratio's `quartiles` and `counts`.
 
     Ratios are rounded and counted first. That bounds what one task sees, and reruns agree to the last digit.
     """
-    texts = assessed.where("compression_ratio IS NOT NULL").selectExpr(
-        f"{quote(text_column)} AS text",
-        f"int(round({steps_per_doubling} * log2(octet_length({quote(text_column)})))) AS step",
-        f"octet_length({quote(text_column)}) AS n_bytes",
+    related = rated.where("compression_ratio IS NOT NULL").selectExpr(
+        "family",
+        f"int(round({steps_per_doubling} * log2(octet_length(text)))) AS step",
+        "octet_length(text) AS n_bytes",
         "round(compression_ratio, 4) AS ratio",
     )
-    related = describe_texts(texts, "text", families, "family array<long>")
     different = aggregate(related, ["step", "family"], ratio="min(ratio)", n_bytes="min(n_bytes)")
     steps = aggregate(
         aggregate(different, ["step", "ratio"], n="count(*)", n_bytes="sum(n_bytes)"),
@@ -191,6 +195,13 @@ def _ratios_by_length(assessed: DataFrame, text_column: str, steps_per_doubling:
     return sorted(steps.collect())
 
 
+def _rate_kept(rules: QualityRules, texts: Sequence[bytes]) -> Iterator[tuple]:
+    """The compression ratio and the family of each text that `rules` keep; nulls for the others."""
+    for text, figures in zip(texts, _assess(rules, texts)):
+        report = dict(zip(_REPORT_NAMES, figures))
+        yield (report["compression_ratio"], *next(families([text]))) if report["kept"] else (None, None)
+
+
 def _assess(rules: QualityRules, texts: Sequence[bytes]) -> Iterator[tuple]:
     compressor = zstandard.ZstdCompressor(level=_COMPRESSION_LEVEL, write_content_size=False)
     chunk_band = rules.band(rules.chunk_bytes)
