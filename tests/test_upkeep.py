@@ -5,7 +5,8 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_matches_sql, by_key, executed_plans, feed_of, ledger_of
+from tests.support import assert_matches_sql, by_key, executed_plans, feed_of, ledger_of, session_settings
+from txrisk.operators.joins import BROADCAST_LIMIT_SETTING
 from txrisk.plans.upkeep import StoredLedger, StoredRfm, deliveries
 from txrisk.queries import feed as feed_queries
 from txrisk.sources.keyed_table import KeyedTable
@@ -74,6 +75,34 @@ def test_a_small_delivery_reads_one_bucket_of_each_stored_table(spark, output):
     assert store.read().select("frequency", "monetary_total").collect() == [(100, 104)]
 
 
+def test_the_history_is_shuffled_once_to_be_stored(spark, output):
+    store = StoredLedger(spark, output, ["transaction_id"])
+    with executed_plans(spark) as plans:
+        store.initialize(spark.range(0, 50_000, 1, 4).selectExpr("string(id % 40000) AS transaction_id"))
+    (write,) = (plan.split("Initial Plan")[0] for plan in plans if "WriteFiles" in plan)
+    assert write.count("Exchange") == 1 and store.table.read().count() == 40_000
+
+
+def test_a_crowd_of_copies_is_thinned_before_it_reaches_its_bucket(spark, output):
+    store = StoredLedger(spark, output, ["transaction_id"])
+    with executed_plans(spark) as plans:
+        store.initialize(spark.range(0, 50_000, 1, 4).selectExpr("string(id * (id % 2)) AS transaction_id"))
+    assert re.search(r"row_number\(\), 1, Partial", "".join(plans)) and "rowCount=5.00E+4" not in "".join(plans)
+    assert store.table.read().count() == store.table.read().distinct().count() == 25_001
+
+
+def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_history(spark, output):
+    store = StoredLedger(spark, output)
+    store.initialize(ledger_of(spark, [{}] * 100))
+    no_broadcast = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcast), executed_plans(spark) as plans:
+        for feed_id in (2, 1):
+            store.merge(feed_of(spark, [{"feed_id": feed_id, "transaction_id": "t0"}]))
+    assert set(re.findall(r"Bucketed: (\w+)", "".join(plans))) == {"true"}
+    rows = by_key(store.table.read(), "transaction_id")
+    assert len(rows) == 100 and rows["t0"].feed_id == 2
+
+
 def test_deliveries_cover_the_feed_once(spark):
     assert deliveries(feed_of(spark, []), 2) == []
     assert [delivery.count() for delivery in deliveries(feed_of(spark, [{"feed_id": 1}, {"feed_id": 2}]), 2)] == [0, 2]

@@ -89,6 +89,11 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> Data
     return spread.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def hot_key_hashes(facts: DataFrame, key: str) -> list[int]:
+    """The `xxhash64` of the keys that a join would salt. There are at most a few per shuffle partition."""
+    return [key_hash for key_hash, _ in _hot_keys(facts, key).collect()]
+
+
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
     """Hashes of the keys, null included, that fill more than one slice of the facts, and how many they fill.
 

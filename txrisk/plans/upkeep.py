@@ -17,7 +17,10 @@ from txrisk.schema import ACCOUNT, AMOUNT, LEDGER_COLUMNS, TIME, TRANSACTION
 from txrisk.session import materialize, run_concurrently
 from txrisk.sources.keyed_table import KeyedTable
 
-ROWS_PER_BUCKET = 20_000_000
+# A task can sort a bucket of whole ledger rows in memory.
+ROWS_PER_BUCKET = 750_000
+# RFM stores narrow rows, and keeps figures per account and bucket, so it is better off with few buckets.
+RFM_ROWS_PER_BUCKET = 20_000_000
 
 _LEAST_BUCKETS = 8
 
@@ -75,19 +78,19 @@ class StoredLedger:
                 *self.columns, "CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "bigint(NULL) AS feed_id"
             )
             n_buckets = max(math.ceil(ledger.count() / rows_per_bucket), _LEAST_BUCKETS)
-            self.table.replace(_first_per_transaction(unversioned, TRANSACTION), n_buckets)
+            self.table.replace(without_nan(unversioned), n_buckets, drop_copies=True)
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the delivery's new transactions and replace those of which it has a later version."""
         self.table.upsert(self.compare(delivery).winners)
 
     def compare(self, delivery: DataFrame) -> Comparison:
-        """Hold a delivery against the buckets that it touches, which are not shuffled if it fits a broadcast."""
+        """Hold a delivery against the buckets that it touches, which are never shuffled."""
         require_columns(delivery, [*self.columns, *_VERSION_COLUMNS], "The delivery")
         versions = delivery.select(*self.columns, *_VERSION_COLUMNS)
         latest = materialize(_first_per_transaction(versions, ", ".join(f"{c} DESC" for c in _VERSION_COLUMNS)))
         ids, buckets = Lookup.measured(latest.select(TRANSACTION)), self.table.buckets_of(latest)
-        stored = self.table.read(lambda rows: ids.join_to(rows, TRANSACTION, "left_semi"), buckets)
+        stored = self.table.read(self.table.among(ids), buckets)
         known = materialize(stored.selectExpr(TRANSACTION, ACCOUNT, f"{_VERSION} AS _stored"))
         contested = latest.join(known.drop(ACCOUNT), TRANSACTION, "left")
         winners = contested.where(f"_stored IS NULL OR {_VERSION} > _stored").drop("_stored")
@@ -119,7 +122,7 @@ class StoredRfm:
     def _accounts(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/accounts", ACCOUNT)
 
-    def initialize(self, ledger: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
+    def initialize(self, ledger: DataFrame, rows_per_bucket: int = RFM_ROWS_PER_BUCKET) -> None:
         """Build the table from the history, unless that has been done before."""
         self._ledger.initialize(ledger, rows_per_bucket)
         if not self._accounts.exists():

@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.sql import literal, quote
+from txrisk.operators.joins import Lookup, hot_key_hashes
 from txrisk.sources import files
 
 _VERSION_FOLDER = re.compile(r"\d{10}-(snapshot|changes)")
@@ -78,21 +80,28 @@ class KeyedTable:
         snapshot = keep(pruned(self._read_snapshot(state)))
         if len(state.folders) > 1:
             changes = pruned(self._read_changes(state))
-            # Spark would make a plain comparison of the keys part of the join key, and then not use the buckets.
-            same_keys = [
-                f"coalesce(old.{key} = new.{key}, old.{key} IS NULL AND new.{key} IS NULL)" for key in self._keys
-            ]
-            is_replaced = F.expr(" AND ".join([f"old.{_KEY_HASH} = new.{_KEY_HASH}", *same_keys]))
-            unchanged = snapshot.alias("old").join(changes.alias("new"), is_replaced, "left_anti")
+            unchanged = self._join_on_keys(snapshot, changes, "left_anti")
             snapshot = unchanged.unionByName(keep(self._newest(changes) if len(state.folders) > 2 else changes))
         return snapshot.drop(_KEY_HASH, _BUCKET)
 
-    def replace(self, rows: DataFrame, n_buckets: int | None = None) -> None:
-        """Make `rows`, one per key, the whole table, optionally with another number of buckets."""
+    def among(self, keys: Lookup) -> Callable[[DataFrame], DataFrame]:
+        """A `keep` for `read` that leaves the rows with these keys. However many they are, the snapshot stays put."""
+        wanted = self._placed(keys.table, self.n_buckets())
+        return partial(self._join_on_keys, new=F.broadcast(wanted) if keys.fits_broadcast else wanted, how="left_semi")
+
+    def replace(self, rows: DataFrame, n_buckets: int | None = None, drop_copies: bool = False) -> None:
+        """Make `rows` the whole table, optionally with another number of buckets.
+
+        They have to be one per key, unless `drop_copies` is set: then any one of a key's rows stays. That takes no
+        shuffle beyond the one that puts the rows into their buckets.
+        """
         n_buckets = n_buckets or self.n_buckets()
-        placed, folder = self._placed(rows, n_buckets), self._new_folder("snapshot")
+        folder = self._new_folder("snapshot")
+        placed = self._placed(self._thinned(rows) if drop_copies else rows, n_buckets).repartition(n_buckets, _KEY_HASH)
+        if drop_copies:
+            placed = _any_per_group(placed, [_KEY_HASH, *self._keys])
         with self._table_name() as name:
-            writer = placed.repartition(n_buckets, _KEY_HASH).write.bucketBy(n_buckets, _KEY_HASH).sortBy(_KEY_HASH)
+            writer = placed.write.bucketBy(n_buckets, _KEY_HASH).sortBy(_KEY_HASH)
             writer.saveAsTable(name, "parquet", path=self._location(folder))
         self._commit(_State(n_buckets, placed.schema.toNullable().toDDL(), [folder]))
 
@@ -126,6 +135,20 @@ class KeyedTable:
         key_hash, bucket = f"xxhash64({quote(self.key)})", self._bucket_of(n_buckets)
         return rows.selectExpr("*", f"{key_hash} AS {_KEY_HASH}", f"{bucket} AS {_BUCKET}")
 
+    def _thinned(self, rows: DataFrame) -> DataFrame:
+        """`rows` without the copies of the keys that have enough of them to swell a bucket."""
+        hot = hot_key_hashes(rows, self.key)
+        if not hot:
+            return rows
+        is_hot = F.xxhash64(quote(self.key)).isin(hot)
+        return rows.where(~is_hot).unionByName(_any_per_group(rows.where(is_hot), self._keys))
+
+    def _join_on_keys(self, old: DataFrame, new: DataFrame, how: str) -> DataFrame:
+        # Spark would make a plain comparison of the keys part of the join key, and then not use the buckets.
+        same_keys = [f"coalesce(old.{key} = new.{key}, old.{key} IS NULL AND new.{key} IS NULL)" for key in self._keys]
+        is_same = F.expr(" AND ".join([f"old.{_KEY_HASH} = new.{_KEY_HASH}", *same_keys]))
+        return old.alias("old").join(new.alias("new"), is_same, how)
+
     @contextmanager
     def _table_name(self) -> Iterator[str]:
         """Spark knows of buckets only through its catalog. Dropping an external table leaves the files alone."""
@@ -178,3 +201,9 @@ class KeyedTable:
         if (state := self._find_state()) is None:
             raise FileNotFoundError(f"No table at {self.path}")
         return state
+
+
+def _any_per_group(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Spark applies the limit of one row before any shuffle too, so countless copies never meet in a task."""
+    place = f"row_number() OVER (PARTITION BY {', '.join(columns)} ORDER BY {columns[-1]})"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
