@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_same_rows, session_settings
+from txrisk.operators import profile
 from txrisk.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from txrisk.operators.requests import check_requests
 from txrisk.plans.request_scoring import ServedModel
@@ -62,6 +63,14 @@ def test_top_values_are_cut_down_before_they_meet_in_one_task(spark, small_dir,
     assert re.search(r"WindowGroupLimit .*20, Partial", plan_of(exploration.top_values(spark, small_dir)))
 
 
+def test_top_values_of_a_larger_table_are_counted_in_more_tasks(spark, plan_of):
+    def n_tasks(n_rows):
+        plan = plan_of(profile.top_text_values(spark.range(n_rows).selectExpr("string(id) AS a", "string(-id) AS b")))
+        return int(re.search(r"hashpartitioning\(column_name#\d+, category#\d+, (\d+)\)", plan)[1])
+
+    assert n_tasks(600_000_000) == 2 * n_tasks(300_000_000)
+
+
 def test_weights_of_evidence_scan_the_ledger_once(spark, small_dir, plan_of):
     weights = encoding.woe_table(spark, small_dir)
     weights.collect()

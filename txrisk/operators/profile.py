@@ -1,7 +1,7 @@
 """Exploratory statistics: the tables behind the usual overview, histogram, density and bar charts."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from txrisk.functions.sql import choose, literal, quote
 from txrisk.operators.moments import Moments, column_moments
 from txrisk.operators.quality import filled_counts
 from txrisk.operators.quantiles import Quartiles, exact_quartiles
-from txrisk.session import run_concurrently
+from txrisk.session import run_concurrently, ship_library
 
 HISTOGRAM_BINS = 30
 DENSITY_POINTS = 1000
@@ -23,6 +23,7 @@ TOP_VALUES = 20
 
 _CELLS_PER_BANDWIDTH = 32
 _KERNEL_REACH = 8
+_VALUES_PER_TASK = 2_000_000
 _SUMMARY_DDL = (
     "mean_value double, std_value double, min_value double, q1 double, q2 double, q3 double, max_value double"
 )
@@ -168,13 +169,28 @@ def _fill_grid(grid: DataFrame, found: DataFrame, measure: str) -> DataFrame:
 def commonest(df: DataFrame, values: Mapping[str, str], n: int) -> DataFrame:
     """The `n` most frequent non-null values of each named expression; the smaller value wins a tie.
 
-    Every task passes on only its own `n` leaders, so ranking does not gather a column's values.
+    Values are counted batch by batch, and the counts are added up in as many tasks as the size of the table calls
+    for, so no task's memory grows with the number of different values. Every task passes on only its own `n` leaders,
+    so ranking does not gather a column's values.
     """
-    counts = aggregate(melt(df, values, ("column_name", "category")), ["column_name", "category"], n_rows="count(*)")
+    spark, pairs = df.sparkSession, melt(df, values, ("column_name", "category")).selectExpr("*", "1L AS n_rows").schema
+    ship_library(spark)
+    wide = df.select(*(F.expr(sql).cast(pairs["category"].dataType).alias(name) for name, sql in values.items()))
+    n_tasks = max(math.ceil(df.count() * len(values) / _VALUES_PER_TASK), spark.sparkContext.defaultParallelism)
+    dealt = wide.mapInArrow(_count_batches, pairs.toNullable()).repartition(n_tasks, "column_name", "category")
+    counts = aggregate(dealt, ["column_name", "category"], n_rows="sum(n_rows)")
     rank = "row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, category)"
     return counts.selectExpr("column_name", f"{rank} AS value_rank", "category", "n_rows").where(f"value_rank <= {n}")
 
 
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, column in zip(batch.column_names, batch.columns):
+            categories, counts = column.drop_null().value_counts().flatten()
+            names = pa.repeat(name, len(counts))
+            yield pa.record_batch([names, categories, counts], ["column_name", "category", "n_rows"])
+
+
 def top_text_values(df: DataFrame, columns: Sequence[str] | None = None, n: int = TOP_VALUES) -> DataFrame:
     """The `n` most frequent values of `columns` (default: all text columns), read as text."""
     columns = text_columns(df) if columns is None else columns
