@@ -271,6 +271,19 @@ def test_the_rows_of_a_cell_are_drawn_one_by_one():
     assert redrawn.sum() == cases.counts.sum() and redrawn.var(axis=0) == approx(sizes, rel=0.05)
 
 
+def test_boosting_on_many_rows_takes_no_job_per_tree(spark):
+    rows = spark.range(6000).selectExpr(
+        "double(id % 8) AS kind", "int(id % 8 < id % 7) AS is_high_risk", "int(id % 3) AS fold"
+    )
+    context = spark.sparkContext
+    context.addJobTag("boosting")
+    try:
+        BoostedTrees([_BOOSTING] * 2, rows_per_shard=3000).search(rows, ["kind"], 3, 42)
+    finally:
+        context.removeJobTag("boosting")
+    assert 0 < len(context._jsc.sc().statusTracker().getJobIdsForTag("boosting")) < _BOOSTING["n_estimators"]
+
+
 def test_a_tree_over_several_shards_is_the_tree_over_all_their_rows(spark):
     generator, growth = np.random.default_rng(4), Growth(11, 5, 2, 4)
     bins = generator.integers(12, size=(4, 6000), dtype=np.uint8)

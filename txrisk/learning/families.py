@@ -82,9 +82,13 @@ class Forest(TreeFamily):
         sizes = candidate["min_samples_split"], candidate["min_samples_leaf"]
         return Growth(candidate["max_depth"], *sizes, max(1, int(per_split)))
 
-    def grow(self, settings: Growth, cases: Cases, asked: np.ndarray, random: Generator) -> Iterator[Grown]:
-        for placement, leaves in _bootstrap_trees(settings, cases, asked, random):
-            yield placement.tree, placement.tree.value[leaves]
+    def grow(
+        self, settings: Growth, cases: Cases, asked: np.ndarray, random: Generator, count_undrawn: bool = False
+    ) -> Iterator[Grown]:
+        for (tree, _, _), leaves in _bootstrap_trees(settings, cases, np.arange(cases.bins.shape[1]), random):
+            if count_undrawn:
+                tree = _with_leaf_values(tree, leaves, cases.counts[1], cases.counts.sum(axis=0), settings)
+            yield tree, tree.value[leaves[asked]]
 
     def grow_pooled(self, settings: Growth, n_trees: int, shards: RDD, n_features: int, seed: int) -> list[Tree]:
         def draw(shard: tuple[int, Cases], tree_no: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -135,7 +139,9 @@ class BoostedTrees(TreeFamily):
         growth = Growth(candidate["max_depth"], 0, _LEAST_LEAF_CURVATURE, per_tree, _LEAF_PENALTY)
         return Boosting(growth, candidate["learning_rate"], candidate["subsample"])
 
-    def grow(self, settings: Boosting, cases: Cases, asked: np.ndarray, random: Generator) -> Iterator[Grown]:
+    def grow(
+        self, settings: Boosting, cases: Cases, asked: np.ndarray, random: Generator, count_undrawn: bool = False
+    ) -> Iterator[Grown]:
         # The first tree also carries the log odds of the classes, from which boosting starts.
         offset = _class_log_odds(*cases.counts.sum(axis=1))
         log_odds_so_far = np.full(cases.bins.shape[1], offset)
@@ -145,6 +151,9 @@ class BoostedTrees(TreeFamily):
             bins, places = cases.merged(features)
             sums = (np.bincount(places, values) for values in _loss_terms(drawn, log_odds_so_far))
             tree, leaves, _ = grow_and_place(bins, *sums, settings.growth, random, best_cuts)
+            if count_undrawn:
+                terms = _loss_terms(cases.counts, log_odds_so_far)
+                tree = _with_leaf_values(tree, leaves[places], *terms, settings.growth)
             tree = tree._replace(feature=features[tree.feature], value=settings.rate * tree.value)
             steps = tree.value[leaves][places]
             yield tree._replace(value=tree.value + offset), steps[asked] + offset
@@ -173,6 +182,12 @@ class BoostedTrees(TreeFamily):
         return 1.0
 
 
+def _with_leaf_values(tree: Tree, leaves: np.ndarray, targets: np.ndarray, weights: np.ndarray, growth: Growth) -> Tree:
+    """`tree` with the values that these cells give the `leaves` in which they end."""
+    target, weight = (np.bincount(leaves, values, len(tree.value)) for values in (targets, weights))
+    return tree._replace(value=np.where(weight > 0, target / (weight + growth.penalty), tree.value))
+
+
 def _add_trees(trees: Sequence[Tree], scored: tuple[int, Cases, np.ndarray]) -> tuple[int, Cases, np.ndarray]:
     number, cases, log_odds_so_far = scored
     return number, cases, sum((tree.predict(cases.bins) for tree in trees), log_odds_so_far)

@@ -181,8 +181,13 @@ class TreeFamily(Family):
         """Everything that decides how a candidate's trees grow."""
 
     @abstractmethod
-    def grow(self, settings: tuple, cases: Cases, asked: np.ndarray, random: Generator) -> Iterator[Grown]:
-        """Tree after tree, without end, each with its values for the `asked` cells."""
+    def grow(
+        self, settings: tuple, cases: Cases, asked: np.ndarray, random: Generator, count_undrawn: bool = False
+    ) -> Iterator[Grown]:
+        """Tree after tree, without end, each with its values for the `asked` cells.
+
+        With `count_undrawn`, leaf values also count the rows that a tree did not draw.
+        """
 
     @abstractmethod
     def grow_pooled(self, settings: tuple, n_trees: int, shards: RDD, n_features: int, seed: int) -> list[Tree]:
@@ -238,9 +243,11 @@ class TreeFamily(Family):
         """The trees of `candidate` on all rows. Trees that do not build on each other are shared out to tasks."""
         settings, n_trees = self.settings(candidate, shards.n_features), candidate[N_TREES]
         n_parts = min(shards.n_shards, n_trees) if self.has_independent_trees else 1
+        count_undrawn = not shards.by_row
 
         def grow_part(cells: Shard, part: int) -> Iterator[tuple]:
-            grown = self.grow(settings, cells.without(None), np.arange(0), np.random.default_rng([seed, part, 0]))
+            random = np.random.default_rng([seed, part, 0])
+            grown = self.grow(settings, cells.without(None), np.arange(0), random, count_undrawn)
             for tree_no, (tree, _) in zip(range(part, n_trees, n_parts), grown):
                 yield self._tree_row(n_trees, (tree_no, tree))
 
