@@ -25,7 +25,7 @@ from tests.support import (
 from txrisk import ValidationError
 from txrisk.frames import small_table
 from txrisk.learning.cells import Cases
-from txrisk.learning.decision_tree import Growth, grow_tree
+from txrisk.learning.decision_tree import Growth, best_class_cuts, grow_and_place, grow_tree
 from txrisk.learning.families import (
     BOOSTING_SPACE,
     FOREST_SPACE,
@@ -284,6 +284,28 @@ def test_boosting_on_many_rows_takes_no_job_per_tree(spark):
     assert 0 < len(context._jsc.sc().statusTracker().getJobIdsForTag("boosting")) < _BOOSTING["n_estimators"]
 
 
+@pytest.mark.parametrize("limits", [(None, 2, 1), (None, 5, 2), (4, 2, 1), (7, 30, 2)])
+def test_forest_trees_make_the_best_cuts_and_can_be_pruned_to_stricter_limits(limits):
+    generator = np.random.default_rng(5)
+    bins, weights = generator.integers(12, size=(4, 2000), dtype=np.uint8), generator.integers(1, 4, size=2000)
+    rows = bins, generator.binomial(weights, bins[0] / 15), weights
+    plain = grow_tree(*rows, Growth(*limits, 2), np.random.default_rng(0))
+    placement = grow_and_place(*rows, Growth(*limits, 2), np.random.default_rng(0), best_class_cuts)
+    assert np.array_equal(placement.leaves, plain.leaves(bins)) and np.array_equal(placement.tree.value, plain.value)
+
+    unlimited = grow_and_place(*rows, Growth(None, 2, limits[2], 4), generator, best_class_cuts)
+    limited = grow_tree(*rows, Growth(*limits, 4), generator)
+    assert np.array_equal(unlimited.pruned_values(Growth(*limits, 4))[unlimited.leaves], limited.predict(bins))
+
+
+def test_forests_that_share_their_trees_are_each_judged_at_their_own_depth_and_size(banded_data):
+    stump, deep = (candidate | {"n_estimators": 30} for candidate in FOREST.candidates)
+    (tuned,) = tune(banded_data, [Forest([stump, deep, deep | {"n_estimators": 1}], rows_per_shard=500)])
+    assert tuned.best.params == deep and tuned.best.cv_auc > 0.95
+    assert len({trial.cv_auc for trial in tuned.trials}) == 3
+    assert sorted(values_of(tuned.model.stages[1].stages[1].trees, "tree_no")) == list(range(30))
+
+
 def test_a_tree_over_several_shards_is_the_tree_over_all_their_rows(spark):
     generator, growth = np.random.default_rng(4), Growth(11, 5, 2, 4)
     bins = generator.integers(12, size=(4, 6000), dtype=np.uint8)

@@ -10,6 +10,8 @@ MAX_BINS = 256
 
 _LEAST_GAIN = 1e-9
 _MOST_WAITING_SHARE = 0.15
+# In a level this small, trying everything at once takes less time than choosing what to try.
+_FEW_NODES, _FEW_ROWS = 96, 10_000
 
 # For each node the number of its best (feature, bin), and whether it splits there.
 Cuts = tuple[np.ndarray, np.ndarray]
@@ -74,6 +76,18 @@ class Placement(NamedTuple):
     leaves: np.ndarray
     level_weights: list[np.ndarray]
 
+    def pruned_values(self, growth: Growth) -> np.ndarray:
+        """What the rows of each node would get if the tree had kept to the depth and split size of `growth`."""
+        values, is_cut_off, first = self.tree.value.copy(), False, 0
+        for depth, weights in enumerate(self.level_weights):
+            end = first + len(weights)
+            parents = np.flatnonzero(self.tree.left[first:end] >= end)
+            stops = is_cut_off | (weights < growth.min_split_weight) | (depth == growth.max_depth)
+            is_cut_off = stops[parents].repeat(2)
+            np.copyto(values[end : end + len(is_cut_off)], values[first + parents].repeat(2), where=is_cut_off)
+            first = end
+        return values
+
 
 def grow_tree(
     bins: np.ndarray, targets: np.ndarray, weights: np.ndarray, growth: Growth, random: np.random.Generator
@@ -151,6 +165,8 @@ def best_class_cuts(level: Level, growth: Growth, random: np.random.Generator) -
     """
     bins, n_bins, rows, values, nodes, totals = level
     n_nodes, n_features = len(totals), bins.shape[1]
+    if n_nodes <= _FEW_NODES and len(rows) <= _FEW_ROWS:
+        return best_cuts(level, growth, random)
     is_drawn = growth.features_per_split < n_features
     draws = random.random((n_nodes, n_features)) if is_drawn else np.zeros((n_nodes, n_features))
     least_weight = max(growth.min_split_weight, 2 * growth.min_leaf_weight)

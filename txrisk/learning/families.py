@@ -1,9 +1,12 @@
 """The three model families and the settings that are searched for each."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -13,12 +16,12 @@ from pyspark.sql import DataFrame
 
 from txrisk.functions.numeric import sigmoid
 from txrisk.functions.sql import literal
-from txrisk.learning.cells import Cases
+from txrisk.learning.cells import Cases, Shard, cell_roc_auc
 from txrisk.learning.decision_tree import Growth, Placement, Tree, best_class_cuts, best_cuts, grow_and_place
 from txrisk.learning.logistic import Fit, fit_logistic, log_odds
 from txrisk.learning.pooled_trees import PooledGrowth
-from txrisk.learning.search import Candidate, Family, Search, fold_scores, grid, random_draws
-from txrisk.learning.trees import Grown, TreeFamily
+from txrisk.learning.search import Candidate, Family, FoldScores, Search, fold_scores, grid, random_draws
+from txrisk.learning.trees import Grown, Shards, TreeFamily, TreeFit
 from txrisk.operators.sampling import FOLD
 from txrisk.schema import PROBABILITY
 
@@ -47,6 +50,8 @@ _LEAF_PENALTY = 1.0
 # The log odds of the rows are stored anew after this many trees, so that no job has to walk more of them.
 _TREES_PER_STORE = 8
 
+_TREES_PER_BATCH = 25
+
 
 @dataclass(frozen=True)
 class Logistic(Family):
@@ -90,6 +95,35 @@ class Forest(TreeFamily):
                 tree = _with_leaf_values(tree, leaves, cases.counts[1], cases.counts.sum(axis=0), settings)
             yield tree, tree.value[leaves[asked]]
 
+    def validate(self, shards: Shards, seed: int) -> FoldScores:
+        """On counted rows, forests that differ only in depth and split size are pruned from the same trees.
+
+        Those are grown in batches, a task each, whose held-out scores are then added up per fit.
+        """
+        if shards.by_row:
+            return super().validate(shards, seed)
+        fits = self.fits(shards)
+
+        def grow_batch(cells: Shard, batch: _Batch) -> Iterator[tuple[int, tuple]]:
+            asked, counts = cells.held_out(batch.fold)
+            random = np.random.default_rng([seed, batch.trees.start, 1 + batch.fold])
+            grown = _bootstrap_trees(batch.growth, cells.without(batch.fold), asked, random)
+            scores = {index: np.zeros(len(asked)) for index in batch.fits}
+            for placement, leaves in islice(grown, len(batch.trees)):
+                for index in batch.fits:
+                    scores[index] += placement.pruned_values(fits[index].settings)[leaves]
+            return ((index, (batch.trees.stop, own, counts)) for index, own in scores.items())
+
+        def judge(index: int, parts: Iterable[tuple]) -> Iterator[tuple[tuple[int, int], float | None]]:
+            scores, fit = 0.0, fits[index]
+            for n_added, part, counts in sorted(parts, key=itemgetter(0)):
+                scores = scores + part
+                for candidate in (candidate for n_trees, candidate in fit.candidates if n_trees == n_added):
+                    yield (candidate, fit.fold), cell_roc_auc(scores, counts)
+
+        by_fit = shards.run_tasks(grow_batch, _batches(fits)).groupByKey(len(fits))
+        return dict(by_fit.flatMap(lambda pair: judge(*pair)).collect())
+
     def grow_pooled(self, settings: Growth, n_trees: int, shards: RDD, n_features: int, seed: int) -> list[Tree]:
         def draw(shard: tuple[int, Cases], tree_no: int) -> tuple[np.ndarray, list[np.ndarray]]:
             number, cases = shard
@@ -102,6 +136,33 @@ class Forest(TreeFamily):
         return 1 / n_trees
 
 
+class _Batch(NamedTuple):
+    """Some `trees` that are grown without a `fold`, as far as any of the `fits` with these indices needs them."""
+
+    fold: int
+    trees: range
+    growth: Growth
+    fits: list[int]
+
+
+def _batches(fits: Sequence[TreeFit]) -> list[_Batch]:
+    """The batches that serve all `fits`, deepest first. No candidate's last tree lies inside of one."""
+    nests, batches = defaultdict(list), []
+    for index, fit in enumerate(fits):
+        nests[fit.fold, fit.settings._replace(max_depth=None, min_split_weight=0)].append(index)
+    for (fold, unlimited), indices in nests.items():
+        sizes = {n_trees for index in indices for n_trees, _ in fits[index].candidates}
+        for start, stop in pairwise(sorted({*sizes, *range(0, max(sizes), _TREES_PER_BATCH)})):
+            served = [index for index in indices if fits[index].n_trees >= stop]
+            depths = [fits[index].settings.max_depth for index in served]
+            growth = unlimited._replace(
+                max_depth=None if None in depths else max(depths),
+                min_split_weight=min(fits[index].settings.min_split_weight for index in served),
+            )
+            batches.append(_Batch(fold, range(start, stop), growth, served))
+    return sorted(batches, key=lambda batch: -(batch.growth.max_depth or math.inf))
+
+
 def _bootstrap_trees(
     growth: Growth, cases: Cases, asked: np.ndarray, random: Generator
 ) -> Iterator[tuple[Placement, np.ndarray]]:
