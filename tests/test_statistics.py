@@ -1,5 +1,6 @@
 """Quantiles, moments, correlations, profiles and estimates against NumPy and hand-computed values."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
-from tests.support import NAN, by_key, column_of, run_sql, values_of
+from tests.support import NAN, by_key, column_of, executed_plans, run_sql, values_of
 from txrisk.frames import small_table
+from txrisk.operators import profile
 from txrisk.operators.correlation import correlations
 from txrisk.operators.moments import column_moments
 from txrisk.operators.outliers import box_statistics, zscore_outliers
@@ -112,6 +114,15 @@ def test_exploration_chooses_columns_by_type(spark, output):
     assert {name: spark.read.parquet(f"{output}/{name}").count() for name in sizes} == sizes
 
 
+def test_exploration_bounds_the_text_values_that_a_task_counts(spark, output, monkeypatch):
+    monkeypatch.setattr(profile, "_VALUES_PER_TASK", 400)
+    with executed_plans(spark) as plans:
+        explore(spark.range(28_000).selectExpr("string(if(id % 4 = 0, 0, id)) AS word"), output)
+    (n_tasks,) = set(re.findall(r"hashpartitioning\(column_name#\d+, category#\d+, (\d+)\)", "".join(plans)))
+    leaders = spark.read.parquet(f"{output}/top_values").where("value_rank <= 2").select("category", "n_rows")
+    assert int(n_tasks) >= 70 and dict(leaders.collect()) == {"0": 7000, "1": 1}
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_estimated_quartiles_have_the_promised_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
