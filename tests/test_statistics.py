@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
-from tests.support import NAN, by_key, column_of, executed_plans, run_sql, values_of
+from tests.support import NAN, assert_same_rows, by_key, column_of, executed_plans, run_sql, values_of
 from txrisk.frames import small_table
 from txrisk.operators import profile
 from txrisk.operators.correlation import correlations
@@ -123,6 +123,29 @@ def test_exploration_bounds_the_text_values_that_a_task_counts(spark, output, mo
     assert int(n_tasks) >= 70 and dict(leaders.collect()) == {"0": 7000, "1": 1}
 
 
+@pytest.mark.parametrize("values_per_task", [300, 600])
+def test_exploration_bounds_the_counts_that_a_task_shuffles(spark, output, tmp_path, monkeypatch, values_per_task):
+    count_batches, n_cores = profile._count_batches, spark.sparkContext.defaultParallelism
+
+    def count_and_note_size(batches):
+        counted = list(count_batches(batches))
+        (tmp_path / f"{sum(map(len, counted))}.size").touch()
+        yield from counted
+
+    monkeypatch.setattr(profile, "_count_batches", count_and_note_size)
+    monkeypatch.setattr(profile, "_VALUES_PER_TASK", values_per_task)
+    columns = [f"string(nullif(if(id % {step} = 0, 0, id), 1)) AS id_{step}" for step in range(10, 15)]
+    table = spark.range(300 * n_cores, numPartitions=n_cores).selectExpr(*columns)
+    explore(table, output)
+
+    expected = []
+    for column in table.columns:
+        counts = Counter(sorted(filter(None, values_of(table, column))))
+        expected += [(column, rank, *leader) for rank, leader in enumerate(counts.most_common(20), start=1)]
+    assert_same_rows(spark.read.parquet(f"{output}/top_values").collect(), expected)
+    assert max(int(note.stem) for note in tmp_path.glob("*.size")) <= values_per_task
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_estimated_quartiles_have_the_promised_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

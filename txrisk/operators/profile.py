@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -170,14 +171,18 @@ def commonest(df: DataFrame, values: Mapping[str, str], n: int) -> DataFrame:
     """The `n` most frequent non-null values of each named expression; the smaller value wins a tie.
 
     Values are counted batch by batch, and the counts are added up in as many tasks as the size of the table calls
-    for, so no task's memory grows with the number of different values. Every task passes on only its own `n` leaders,
-    so ranking does not gather a column's values.
+    for. A scanning task may hold all its counts until they are shuffled, so a larger table is read fewer columns at a
+    time, down to one. Every task passes on only its own `n` leaders, so ranking does not gather a column's values.
     """
     spark, pairs = df.sparkSession, melt(df, values, ("column_name", "category")).selectExpr("*", "1L AS n_rows").schema
     ship_library(spark)
-    wide = df.select(*(F.expr(sql).cast(pairs["category"].dataType).alias(name) for name, sql in values.items()))
-    n_tasks = max(math.ceil(df.count() * len(values) / _VALUES_PER_TASK), spark.sparkContext.defaultParallelism)
-    dealt = wide.mapInArrow(_count_batches, pairs.toNullable()).repartition(n_tasks, "column_name", "category")
+    cells = [F.expr(sql).cast(pairs["category"].dataType).alias(name) for name, sql in values.items()]
+    n_cores = spark.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(df.count() * len(cells) / _VALUES_PER_TASK), n_cores)
+    n_scans = min(math.ceil(n_tasks / n_cores), len(cells))
+    scans = [df.select(cells[start::n_scans]) for start in range(n_scans)]
+    counted = reduce(DataFrame.union, (scan.mapInArrow(_count_batches, pairs.toNullable()) for scan in scans))
+    dealt = counted.repartition(n_tasks, "column_name", "category")
     counts = aggregate(dealt, ["column_name", "category"], n_rows="sum(n_rows)")
     rank = "row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, category)"
     return counts.selectExpr("column_name", f"{rank} AS value_rank", "category", "n_rows").where(f"value_rank <= {n}")
