@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -129,6 +130,21 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [execution.physicalPlanDescription() for execution in inside]
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of rows that each stage inside it read from files."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts += [store.lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
 def side_by_side(check: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
     """Run many small Spark checks at once, as each alone leaves most cores idle. Each outcome is kept apart."""
     with ThreadPoolExecutor(6) as pool:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, by_key, executed_plans, ledger_of, session_settings, values_of
+from tests.support import assert_same_rows, by_key, executed_plans, ledger_of, rows_read, session_settings, values_of
 from txrisk import ValidationError
 from txrisk.frames import small_table
 from txrisk.plans.ingest import ingest_exports
@@ -96,6 +96,31 @@ def test_headers_are_the_same_whether_or_not_a_job_reads_them(spark, exports):
     assert directly["late%20start.csv.gz"] == ["a", "b"] and directly["other/nothing.csv"] == []
 
 
+def test_the_headers_of_many_files_cost_one_line_each(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / f"{number}.csv").write_text(f"a,b{number}\n" + "1,2\n" * 500)
+    with rows_read(spark) as counts:
+        headers = dict(Exports.from_folder(spark, str(tmp_path), multi_line=True).headers.collect())
+    assert headers == {f"{number}.csv": ["a", f"b{number}"] for number in range(40)}
+    assert sum(counts) == 40
+
+
+def test_a_job_finds_the_headers_of_odd_files(spark, tmp_path):
+    # Files made up for the test, some of them deliberately corrupted.
+    cases = {
+        "blank.csv": (b"\n \t\r\n\n", []),
+        "late.csv": (b" \n" * 5000 + b"a,b\n1,2", ["a", "b"]),
+        "carriage_returns.csv": (b"\ra,b\r1,2", ["a", "b"]),
+        "repeated.csv": (b"a,a,\na,a,\n", ["a", "a", ""]),
+        "latin.csv": (b'\xe9,"b\xe9"\n1,2', ["\N{REPLACEMENT CHARACTER}", "b\N{REPLACEMENT CHARACTER}"]),
+    }
+    for name, (content, _) in cases.items():
+        (tmp_path / name).write_bytes(content)
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "0"}):
+        headers = dict(Exports.from_folder(spark, str(tmp_path)).headers.collect())
+    assert headers == {name: header for name, (_, header) in cases.items()}
+
+
 def test_ingest_parses_the_text_once(spark, exports, output):
     with executed_plans(spark) as plans:
         ingest_exports(spark, exports, output, validate=False)

@@ -1,7 +1,7 @@
 """Reading text files from their start, for the two things that Spark's splitting readers cannot do.
 
 One is to stop after a file's first line. The other is to follow quotes across lines and recover from one that never
-closes. Both need a task that walks through one file in order, hence the RDD.
+closes. Both need a task that goes through one file in order.
 """
 
 import re
@@ -13,6 +13,7 @@ from tempfile import SpooledTemporaryFile
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.frames import aggregate, small_table
+from txrisk.functions.parsing import is_blank
 from txrisk.session import materialize, ship_library
 from txrisk.sources import files
 
@@ -42,7 +43,7 @@ def read_first_lines(spark: SparkSession, path: str, locations: Sequence[str]) -
         return small_table(spark, zip(locations, map(first_line, locations)), _COLUMNS).coalesce(1)
     # Only the listing knows of the files without any line.
     listed = small_table(spark, [(location, None) for location in locations], _COLUMNS)
-    found = _walk_files(spark, path, None, lambda lines: islice(filter(_has_content, lines), 1))
+    found = _first_row_per_partition(_lines_by_file(spark, path).where(f"NOT {is_blank('value')}"))
     return materialize(aggregate(listed.union(found), ["location"], text="max(text)"))
 
 
@@ -87,8 +88,26 @@ def _has_content(line: str) -> bool:
     return bool(line.strip(" \t"))
 
 
+def _lines_by_file(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """The `file_path` and `value` of every line, with each file as one partition."""
+    reader = spark.newSession()
+    for name, value in _WHOLE_FILES.items():
+        reader.conf.set(name, value)
+    return reader.read.text(path, lineSep=line_end, recursiveFileLookup=True).select("_metadata.file_path", "value")
+
+
+def _first_row_per_partition(df: DataFrame) -> DataFrame:
+    """The local half of `limit(1)`, which ends each task's scan. DataFrames have no method for it alone.
+
+    A Python worker that stops early would not do: Spark reads megabytes ahead of it.
+    """
+    spark = df.sparkSession
+    local_limit = df.limit(1)._jdf.logicalPlan().child()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, local_limit), spark)
+
+
 def _walk_files(
-    spark: SparkSession, path: str, line_end: str | None, pick: Callable[[Iterator[str]], Iterator[str]]
+    spark: SparkSession, path: str, line_end: str, pick: Callable[[Iterator[str]], Iterator[str]]
 ) -> DataFrame:
     def walk(rows: Iterator[tuple[str | None, str]]) -> Iterator[tuple[str, str]]:
         for location, first_line in islice(rows, 1):
@@ -96,8 +115,5 @@ def _walk_files(
                 yield location, text
 
     ship_library(spark)
-    reader = spark.newSession()
-    for name, value in _WHOLE_FILES.items():
-        reader.conf.set(name, value)
-    lines = reader.read.text(path, lineSep=line_end, recursiveFileLookup=True).select("_metadata.file_path", "value")
+    lines = _lines_by_file(spark, path, line_end)
     return spark.createDataFrame(lines.rdd.mapPartitions(walk), _COLUMNS, verifySchema=False)
