@@ -5,8 +5,19 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_matches_sql, by_key, executed_plans, feed_of, ledger_of, session_settings
+from tests.support import (
+    NAN,
+    assert_matches_sql,
+    assert_same_rows,
+    by_key,
+    executed_plans,
+    feed_of,
+    ledger_of,
+    rows_read,
+    session_settings,
+)
 from txrisk.operators.joins import BROADCAST_LIMIT_SETTING
+from txrisk.operators.rfm import rfm_table
 from txrisk.plans.upkeep import StoredLedger, StoredRfm, deliveries
 from txrisk.queries import feed as feed_queries
 from txrisk.sources.keyed_table import KeyedTable
@@ -75,6 +86,46 @@ def test_a_small_delivery_reads_one_bucket_of_each_stored_table(spark, output):
     assert store.read().select("frequency", "monetary_total").collect() == [(100, 104)]
 
 
+def test_a_delivery_reads_the_stored_transactions_once(spark, output):
+    store = StoredRfm(spark, output)
+    store.initialize(ledger_of(spark, [{}] * 2000))
+    delivery = feed_of(spark, [{"feed_id": n, "transaction_id": f"t{n}", "amount": 2.0} for n in range(1900, 2100)])
+    with rows_read(spark) as counts:
+        store.merge(delivery)
+    assert 2000 <= sum(counts) < 2100
+    assert store.read().select("frequency", "monetary_total").collect() == [(2100, 2300)]
+
+
+@pytest.mark.parametrize("limit", ["0", "200", "1000000"], ids=["sorted", "hashed by bucket", "broadcast"])
+def test_moved_outdated_and_odd_rows_give_the_same_as_a_recomputation(spark, output, limit):
+    history = [{"account_id": ["a", "b", None][n % 3], "amount": float(n * n)} for n in range(90)]
+    history += [{"account_id": "emptied"}, {"account_id": "blank", "amount": None, TIME: None}]
+    corrections = {
+        0: {"account_id": "c", "amount": -4.0},
+        1: {"account_id": None, "amount": NAN},
+        2: {"account_id": "a", TIME: datetime(2024, 2, 1)},
+        87: {"account_id": "a", "amount": None, TIME: None},
+        90: {"account_id": "c", "amount": 7.0},
+    }
+    newer = [row | {"feed_id": 100 + n, "transaction_id": f"t{n}"} for n, row in corrections.items()]
+    older = [{"feed_id": n, "transaction_id": f"t{n}", "account_id": "outdated"} for n in corrections]
+    store = StoredRfm(spark, output)
+    store.initialize(ledger_of(spark, history))
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for delivery in (newer * 2, older):
+            store.merge(feed_of(spark, delivery))
+    corrected = ledger_of(spark, [corrections.get(n, row) for n, row in enumerate(history)])
+    assert_same_rows(store.read().collect(), rfm_table(corrected).collect())
+
+
+def test_rows_without_an_id_are_counted_and_an_empty_delivery_changes_nothing(spark, output):
+    store = StoredRfm(spark, output)
+    store.initialize(ledger_of(spark, [{}, {"transaction_id": None}]))
+    for delivery in ([{"feed_id": 1, "transaction_id": None, "account_id": "b"}], []):
+        store.merge(feed_of(spark, delivery))
+    assert dict(store.read().select("account_id", "frequency").collect()) == {"a": 2, "b": 1}
+
+
 def test_the_history_is_shuffled_once_to_be_stored(spark, output):
     store = StoredLedger(spark, output, ["transaction_id"])
     with executed_plans(spark) as plans:

rfm_incremental_refresh: scan the stored transactions once per delivery

Symptom: Every delivery read the stored transactions twice, for the versions it replaces and again for the figures of its accounts.
Evidence: On 2,000,000 ledger rows and two deliveries, those passes made up 8,519,448 of the 19,827,022 rows read.
Fix: One pass finds the stored versions and sums up the touched accounts' other rows, and the winning versions are merged into those sums. A bucket is read again only if one of its transactions changes its account.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 931 -> 792 s, shuffle 3.93 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 3.72 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6240 -> 4565 s, shuffle 54.19 -> 37.53 GB, spill 15.90 -> 9.59 GB, read 41.14 -> 30.03 GB, longest task 60 -> 74 s, peak JVM execution memory of a task 2785 -> 2785 MB; with hot keys, at 1 GB of input CPU 970 -> 1004 s, shuffle 3.70 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 5.21 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -42,12 +42,12 @@ def account_activity(
     )
 
 
-def partial_activity(transactions: DataFrame, part: str) -> DataFrame:
-    """Figures per account and value of the column `part`, which `combined_activity` can put together."""
+def partial_activity(transactions: DataFrame, *parts: str) -> DataFrame:
+    """Figures per account and values of the columns `parts`, which `combined_activity` can put together."""
     money = number(AMOUNT)
     return aggregate(
         transactions,
-        [ACCOUNT, part],
+        [ACCOUNT, *parts],
         last_time=f"max({clock(TIME)})",
         n_rows="count(*)",
         n_amounts=f"count({money})",
@@ -58,12 +58,33 @@ def partial_activity(transactions: DataFrame, part: str) -> DataFrame:
     )
 
 
+def merged_partials(partials: DataFrame, part: str) -> DataFrame:
+    """One `partial_activity` row per account and `part`, from a few that each cover some of its transactions."""
+    return aggregate(
+        _about_common_mean(partials, [ACCOUNT, part]),
+        [ACCOUNT, part],
+        last_time="max(last_time)",
+        n_rows="sum(n_rows)",
+        n_amounts="sum(n_amounts)",
+        total="sum(total)",
+        least="min(least)",
+        greatest="max(greatest)",
+        squared_deviations="sum(squared_deviations)",
+    )
+
+
+def _about_common_mean(partials: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Take each row's `squared_deviations` from the mean of its whole group, so that they add up."""
+    group = f"OVER (PARTITION BY {', '.join(by)})"
+    mean = f"try_divide(sum(total) {group}, sum(n_amounts) {group})"
+    about_mean = f"squared_deviations + n_amounts * pow(try_divide(total, n_amounts) - {mean}, 2)"
+    return with_columns(partials, {"squared_deviations": about_mean})
+
+
 def combined_activity(partials: DataFrame) -> DataFrame:
     """`account_activity` from all of each account's `partial_activity` rows, of which there must be few."""
-    mean = f"try_divide(sum(total) OVER (PARTITION BY {ACCOUNT}), sum(n_amounts) OVER (PARTITION BY {ACCOUNT}))"
-    about_mean = f"squared_deviations + n_amounts * pow(try_divide(total, n_amounts) - {mean}, 2)"
     return aggregate(
-        with_columns(partials, {"squared_deviations": about_mean}),
+        _about_common_mean(partials, [ACCOUNT]),
         [ACCOUNT],
         last_transaction_date="max(last_time)",
         frequency="sum(n_rows)",

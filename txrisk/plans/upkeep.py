@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.frames import require_columns, without_nan
+from txrisk.frames import require_columns, with_columns, without_nan
 from txrisk.functions.sql import literal
 from txrisk.operators.joins import Lookup
-from txrisk.operators.rfm import combined_activity, partial_activity, with_recency
+from txrisk.operators.rfm import combined_activity, merged_partials, partial_activity, with_recency
 from txrisk.schema import ACCOUNT, AMOUNT, LEDGER_COLUMNS, TIME, TRANSACTION
 from txrisk.session import materialize, run_concurrently
 from txrisk.sources.keyed_table import KeyedTable
@@ -28,6 +28,7 @@ _LEAST_BUCKETS = 8
 _VERSION_COLUMNS = ("received_at", "feed_id")
 _VERSION = f"struct({', '.join(_VERSION_COLUMNS)})"
 _PART = "transaction_bucket"
+_ACCOUNT_PART = (ACCOUNT, _PART)
 
 
 def deliveries(feed: DataFrame, n: int) -> list[DataFrame]:
@@ -46,14 +47,11 @@ def _first_per_transaction(rows: DataFrame, order: str) -> DataFrame:
     return without_nan(rows).selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
-class Comparison(NamedTuple):
-    """The delivered rows that are new or later than the stored ones, with what else a merge needs to know.
+class Delivered(NamedTuple):
+    """The latest delivered version of each transaction, their ids, and the buckets that those belong to."""
 
-    `owners` pairs each delivered transaction with the account of either version, and `buckets` hold those transactions.
-    """
-
-    winners: DataFrame
-    owners: DataFrame
+    latest: DataFrame
+    ids: Lookup
     buckets: list[int]
 
 
@@ -82,19 +80,25 @@ class StoredLedger:
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the delivery's new transactions and replace those of which it has a later version."""
-        self.table.upsert(self.compare(delivery).winners)
+        latest, ids, buckets = self.receive(delivery)
+        stored = self.table.read(self.table.among(ids), buckets)
+        known = materialize(stored.select(TRANSACTION, *_VERSION_COLUMNS))
+        self.table.upsert(_winners(self.compare(latest, known)))
 
-    def compare(self, delivery: DataFrame) -> Comparison:
-        """Hold a delivery against the buckets that it touches, which are never shuffled."""
+    def receive(self, delivery: DataFrame) -> Delivered:
+        """Read a delivery once, and find what it touches."""
         require_columns(delivery, [*self.columns, *_VERSION_COLUMNS], "The delivery")
         versions = delivery.select(*self.columns, *_VERSION_COLUMNS)
         latest = materialize(_first_per_transaction(versions, ", ".join(f"{c} DESC" for c in _VERSION_COLUMNS)))
-        ids, buckets = Lookup.measured(latest.select(TRANSACTION)), self.table.buckets_of(latest)
-        stored = self.table.read(self.table.among(ids), buckets)
-        known = materialize(stored.selectExpr(TRANSACTION, ACCOUNT, f"{_VERSION} AS _stored"))
-        contested = latest.join(known.drop(ACCOUNT), TRANSACTION, "left")
-        winners = contested.where(f"_stored IS NULL OR {_VERSION} > _stored").drop("_stored")
-        return Comparison(winners, latest.select(TRANSACTION, ACCOUNT).union(known.drop("_stored")), buckets)
+        return Delivered(latest, Lookup.measured(latest.select(TRANSACTION)), self.table.buckets_of(latest))
+
+    @staticmethod
+    def compare(latest: DataFrame, known: DataFrame) -> DataFrame:
+        """Give each delivered row its `_stored` version from `known`, and whether it `_wins` as new or later."""
+        stored = known.selectExpr(TRANSACTION, f"struct(* EXCEPT ({TRANSACTION})) AS _stored")
+        stored_version = f"struct({', '.join(f'_stored.{column}' for column in _VERSION_COLUMNS)})"
+        wins = f"_stored IS NULL OR {_VERSION} > {stored_version}"
+        return with_columns(latest.join(stored, TRANSACTION, "left"), {"_wins": wins})
 
 
 @dataclass(frozen=True)
@@ -102,8 +106,8 @@ class StoredRfm:
     """An RFM table that follows new and corrected transactions, counting each transaction once.
 
     A correction can lower a maximum or move a transaction to another account, which running totals cannot undo. So
-    the four columns that RFM needs are stored too, and each account's figures per bucket of those transactions. A
-    delivery recomputes only the buckets of an account that it touches, however long the account's history is.
+    the four columns that RFM needs are stored too, and figures per part: an account's transactions in one bucket. A
+    delivery recomputes only the parts of an account that it touches, however long the account's history is.
     Recency is added on reading, so untouched accounts age for free.
     """
 
@@ -132,39 +136,76 @@ class StoredRfm:
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply a delivery. After a stop at any point, applying it again completes the work."""
-        comparison = self._ledger.compare(delivery)
-        parts = self._with_part(comparison.owners).select(ACCOUNT, _PART).distinct()
-        winners, touched = run_concurrently(self.spark, [partial(Lookup.of, df) for df in (comparison.winners, parts)])
-
-        def of_touched_parts(rows: DataFrame) -> DataFrame:
-            return _matching(self._with_part(rows), touched, [ACCOUNT, _PART])
-
-        stored = self._ledger.table.read(of_touched_parts, comparison.buckets)
-        current = winners.join_to(stored, TRANSACTION, "left_anti").unionByName(self._with_part(winners.table))
-        figures = partial_activity(current, _PART).withColumnsRenamed({ACCOUNT: "_account", _PART: "_part"})
-        changes = touched.table.join(figures, F.expr(f"{ACCOUNT} <=> _account AND {_PART} = _part"), "left")
+        delivered = self._ledger.receive(delivery)
+        touched, known, rest = self._look_up(delivered)
+        if Lookup.measured(known).fits_broadcast:
+            known = F.broadcast(known)
+        compared = materialize(self._ledger.compare(delivered.latest, known))
+        current = with_columns(compared, {c: f"if(_wins, {c}, _stored.{c})" for c in (ACCOUNT, AMOUNT, TIME)})
+        figures = partial_activity(self._with_part(current), _PART).unionByName(rest)
 
         # The transactions go last: once they are replaced, their former accounts are no longer known.
-        self._partials.upsert(changes.drop("_account", "_part"))
+        # Every touched part gets a row, without figures if it has lost all its transactions.
+        self._partials.upsert(merged_partials(figures.unionByName(touched.table, allowMissingColumns=True), _PART))
         partials = self._partials.read(
             lambda rows: _matching(rows, touched, [ACCOUNT]), self._partials.buckets_of(touched.table)
         )
         self._accounts.upsert(combined_activity(partials))
-        self._ledger.table.upsert(winners.table)
+        self._ledger.table.upsert(_winners(compared))
 
     def read(self) -> DataFrame:
         """The current RFM table, without accounts that have lost all their transactions."""
         return with_recency(self._accounts.read().where("frequency IS NOT NULL"))
 
+    def _look_up(self, delivered: Delivered) -> tuple[Lookup, DataFrame, DataFrame]:
+        """The parts that a delivery touches, its transactions as stored, and the figures of those parts' other rows.
+
+        One scan finds all three. Only the bucket of a transaction that changes its account may be read again.
+        """
+        latest, ids, buckets = delivered
+        touched = Lookup.of(self._with_part(latest).select(*_ACCOUNT_PART).distinct())
+        found = materialize(self._stored_figures(touched, ids, buckets))
+        known = found.where("_known IS NOT NULL").selectExpr(
+            "_known.*", *_ACCOUNT_PART, "_in_parts", f"greatest AS {AMOUNT}", f"last_time AS {TIME}"
+        )
+        # A stored row without an id is no version of a delivered one, so it counts among the others.
+        rest = found.where(f"_known.{TRANSACTION} IS NULL")
+
+        moved = known.where("_in_parts IS NULL")
+        if former_buckets := self._ledger.table.buckets_of(moved):
+            former = Lookup.of(moved.select(*_ACCOUNT_PART).distinct())
+            rest = rest.union(self._stored_figures(former, ids, former_buckets).where("_known IS NULL"))
+            touched = Lookup(touched.table.union(former.table), touched.size_bytes + former.size_bytes)
+        return touched, known.drop(_PART, "_in_parts"), rest.drop("_known", "_in_parts")
+
+    def _stored_figures(self, parts: Lookup, ids: Lookup, buckets: Sequence[int]) -> DataFrame:
+        """`partial_activity` of the stored transactions that are `_in_parts` or have one of the `ids`.
+
+        Each of the latter stays a group of its own, with its id and version in `_known`.
+        """
+        flag_delivered = self._ledger.table.among(ids, "_known")
+        version = f"if(_known, struct({TRANSACTION}, {', '.join(_VERSION_COLUMNS)}), NULL)"
+
+        def needed(rows: DataFrame) -> DataFrame:
+            flagged = with_columns(flag_delivered(self._with_part(rows)), {"_known": version})
+            return _matching(flagged, parts, _ACCOUNT_PART, "_in_parts").where("_in_parts OR _known IS NOT NULL")
+
+        return partial_activity(self._ledger.table.read(needed, buckets), _PART, "_in_parts", "_known")
+
     def _with_part(self, transactions: DataFrame) -> DataFrame:
         return transactions.selectExpr("*", f"{self._ledger.table.bucket()} AS {_PART}")
 
 
-def _matching(rows: DataFrame, wanted: Lookup, columns: Sequence[str]) -> DataFrame:
-    """The rows that agree with one of `wanted` in `columns`.
+def _winners(compared: DataFrame) -> DataFrame:
+    return compared.where("_wins").drop("_stored", "_wins")
+
+
+def _matching(rows: DataFrame, wanted: Lookup, columns: Sequence[str], flag: str | None = None) -> DataFrame:
+    """The rows that agree with one of `wanted` in `columns`. With `flag`, all rows, and true or null in that column.
 
     Inside a struct nulls are equal, which matters because the rows without an account can hold the latest time.
     """
     key = f"struct({', '.join(columns)}) AS _wanted"
-    keys = Lookup(wanted.table.selectExpr(key), wanted.size_bytes)
-    return keys.join_to(rows.selectExpr("*", key), "_wanted", "left_semi").drop("_wanted")
+    added, how = ([f"true AS {flag}"], "left") if flag else ([], "left_semi")
+    keys = Lookup(wanted.table.selectExpr(key, *added), wanted.size_bytes)
+    return keys.join_to(rows.selectExpr("*", key), "_wanted", how).drop("_wanted")

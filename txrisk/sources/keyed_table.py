@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,10 +83,26 @@ class KeyedTable:
             snapshot = unchanged.unionByName(keep(self._newest(changes) if len(state.folders) > 2 else changes))
         return snapshot.drop(_KEY_HASH, _BUCKET)
 
-    def among(self, keys: Lookup) -> Callable[[DataFrame], DataFrame]:
-        """A `keep` for `read` that leaves the rows with these keys. However many they are, the snapshot stays put."""
-        wanted = self._placed(keys.table, self.n_buckets())
-        return partial(self._join_on_keys, new=F.broadcast(wanted) if keys.fits_broadcast else wanted, how="left_semi")
+    def among(self, keys: Lookup, flag: str | None = None) -> Callable[[DataFrame], DataFrame]:
+        """A `keep` for `read` that leaves the rows with these keys. However many they are, the snapshot stays put.
+
+        With `flag`, it leaves all rows and tells in that column which they are; no key may then be given twice.
+        """
+        n_buckets = self.n_buckets()
+        wanted = self._placed(keys.table, n_buckets)
+        if keys.fits_broadcast:
+            wanted = F.broadcast(wanted)
+        elif Lookup(keys.table, keys.size_bytes // n_buckets).fits_broadcast:
+            # A task holds its bucket's share of the keys, instead of sorting the bucket.
+            wanted = wanted.hint("shuffle_hash")
+
+        def keep(rows: DataFrame) -> DataFrame:
+            if flag is None:
+                return self._join_on_keys(rows, wanted, "left_semi")
+            is_wanted = f"new.{_KEY_HASH} IS NOT NULL AS {quote(flag)}"
+            return self._join_on_keys(rows, wanted, "left").selectExpr("old.*", is_wanted)
+
+        return keep
 
     def replace(self, rows: DataFrame, n_buckets: int | None = None, drop_copies: bool = False) -> None:
         """Make `rows` the whole table, optionally with another number of buckets.
