@@ -135,3 +135,9 @@ def test_partitioned_documents_are_neither_shuffled_again_nor_sent_to_python(spa
     lexicon.fingerprint(texts_of(spark, TEXTS).repartition("doc_id")).explain()
     plan = capsys.readouterr().out
     assert plan.count("hashpartitioning") == 1 and not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_the_text_of_a_known_term_is_dropped_before_the_codes_are_gathered(spark, lexicon, capsys):
+    lexicon.fingerprint(texts_of(spark, TEXTS)).explain("formatted")
+    gathered = re.search(r"ObjectHashAggregate\nInput.*", capsys.readouterr().out)[0]
+    assert re.findall(r"(\w+)#", gathered) == ["key_0", "code", "content"]

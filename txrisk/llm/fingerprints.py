op2_fingerprint_edits: sort fewer and narrower term rows in each task

Symptom: Tasks that gather each text's term codes filled their memory and spilled.
Evidence: On 0.51 GB, one task sorted up to 2.9 million term rows of both original and edited texts in 403 MB of heap, and the stage spilled 101 MB.
Fix: Original and edited texts are signed in separate stages over the same shuffle, and a known term enters the sort as its code alone.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1017 -> 1044 s, shuffle 1.32 -> 1.34 GB, spill 2.46 -> 0.08 GB, read 1.81 -> 1.81 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 213 -> 178 MB; at 6 GB of input CPU 7870 -> 7460 s, shuffle 19.64 -> 19.81 GB, spill 22.34 -> 0.00 GB, read 18.17 -> 18.17 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 144 -> 144 MB; with hot keys, at 0.6 GB of input CPU 551 -> 538 s, shuffle 0.61 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 112 -> 111 MB.

@@ -114,7 +114,8 @@ class Lexicon:
 
         Rows that share their keys (null too) are parts of one document, so repeated rows change nothing. Other
         columns are dropped, and an empty table stays empty. If `docs` is already partitioned by the keys and the
-        lexicon fits a broadcast, nothing is shuffled.
+        lexicon fits a broadcast, nothing is shuffled. A task holds the keys once for every lexicon term of its texts,
+        so they should be few and short.
         """
         text = F.coalesce(F.col(quote(text_column)), F.lit(""))
         slots = [f"key_{index}" for index in range(len(keys))]
@@ -122,14 +123,13 @@ class Lexicon:
         terms = F.array_append(distinct_terms(text), F.concat(F.md5(text), F.lit(_CONTENT_MARK)))
         occurrences = docs.select(*map(quote, keys), F.explode(terms)).toDF(*slots, "term")
         is_known = F.col("code").isNotNull()
+        # Spark sorts whole rows to collect them, so a known term goes in as its code alone.
         gathered = (
             self.terms.join_to(occurrences, "term")
             .where(is_known | F.col("term").endswith(_CONTENT_MARK))
+            .select(*slots, "code", F.when(~is_known, F.col("term")).alias("content"))
             .groupBy(*slots)
-            .agg(
-                F.sort_array(F.collect_set("code")).alias("known"),
-                F.min(F.when(~is_known, F.col("term"))).alias("content"),
-            )
+            .agg(F.sort_array(F.collect_set("code")).alias("known"), F.min("content").alias("content"))
         )
         named_keys = [F.col(slot).alias(key) for slot, key in zip(slots, keys)]
         return gathered.select(*named_keys, self._signatures().alias("fingerprint"), F.size("known").alias("n_terms"))
